@@ -1,12 +1,11 @@
 """Read the records of one HTML page, in a single pass over its tags and without building a tree.
 
 The rules are forgiving, as stored pages are rarely well formed: names ignore case, an unclosed element
-ends with its parent or the page, a stray end tag is skipped, and comments, scripts and styles hold
-neither elements nor text.
+ends with its parent or the page, a stray end tag is skipped, and comments, scripts and styles are
+left out whole, so they supply neither elements nor text.
 """
 
 import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -60,11 +59,11 @@ class PageReader:
         self._describe = lru_cache(maxsize=4096)(self._describe_tag)
 
     def _describe_tag(self, tag: str) -> tuple:
-        """The tag's name, whether it opens and closes an element, its scopes and the fields it offers."""
+        """The tag's name, whether it starts and ends an element, its scopes and the fields it can supply."""
         head = _TAG_NAME.match(tag)
         name = head[1].lower()
         if tag[0] == "/":
-            return name, False, True, (), ()
+            return name, False, True, None, None
         attributes, end = {}, head.end()
         for found in _ATTRIBUTE.finditer(tag, end):
             attributes[found[1].lower()], end = unescape(found[2] or found[3] or found[4] or ""), found.end()
@@ -75,47 +74,43 @@ class PageReader:
             if name == wanted and (field.attribute is None or field.attribute in attributes):
                 value = attributes.get(field.take[1:]) if field.take[0] == "@" else name
                 offers.append((slot, own, field.inside, field.take == "text", value))
-        closes = name in VOID_ELEMENTS or tag.endswith("/>", end)
-        return name, True, closes, tuple(self._scopes & attributes.keys()), offers
+        ends = name in VOID_ELEMENTS or tag.endswith("/>", end)
+        return name, True, ends, self._scopes.intersection(attributes), offers
 
     def records(self, html: str) -> list[list[str | None]]:
         """The field values of each record, in document order."""
         pieces = _MARKUP.split(html)
-        texts = pieces[::2]
-        # A record maps a field's slot to its value, or to the [start, end] range of its texts.
+        # A record maps a field's slot to its value, or to the [start, end] range of its pieces of text.
         records: list[dict] = []
-        open_records: list[dict] = []
+        # The records and scopes around the current place, and for each open element those outside it.
+        around, scopes = (), frozenset()
+        open_names: list[str] = []
         open_elements: list[tuple] = []
-        open_names: Counter = Counter()
-        open_scopes: Counter = Counter()
         for position, tag in enumerate(pieces[1::2], 1):
             if tag is None:
                 continue
-            name, opens, closes, scopes, offers = self._describe(tag)
-            if opens:
-                extent, own_values = [position, None], {}
-                for slot, own, inside, is_text, value in offers:
-                    if inside is None or open_scopes[inside]:
-                        for record in [own_values] if own else reversed(open_records):
-                            if slot in record:
-                                break
-                            record[slot] = extent if is_text else value
+            name, starts, ends, new_scopes, offers = self._describe(tag)
+            if starts:
+                extent, outer_records, outer_scopes = element = ([position, None], around, scopes)
+                open_names.append(name)
+                open_elements.append(element)
+                if new_scopes:
+                    scopes |= new_scopes
                 if name == self._record_tag:
-                    records.append(own_values)
-                    open_records.append(own_values)
-                open_elements.append((name, scopes, extent))
-                open_names[name] += 1
-                for scope in scopes:
-                    open_scopes[scope] += 1
-            closed = None
-            while closes and closed != name and open_names[name]:
-                closed, scopes, extent = open_elements.pop()
-                extent[1] = position
-                open_names[closed] -= 1
-                for scope in scopes:
-                    open_scopes[scope] -= 1
-                if closed == self._record_tag:
-                    open_records.pop()
+                    records.append({})
+                    around = (records[-1], *around)
+                for slot, own, inside, is_text, value in offers:
+                    if inside is None or inside in outer_scopes:
+                        for record in around[:1] if own else outer_records:
+                            record.setdefault(slot, extent if is_text else value)
+            if ends and name in open_names:
+                closed = None
+                while closed != name:
+                    closed = open_names.pop()
+                    extent, around, scopes = open_elements.pop()
+                    extent[1] = position
+
+        texts = pieces[::2]
 
         def resolve(value: list | str | None) -> str | None:
             return "".join(map(unescape, texts[slice(*value)])) if isinstance(value, list) else value

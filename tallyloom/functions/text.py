@@ -35,9 +35,13 @@ def text_length(text: Column) -> Column:
     return F.length(F.rtrim(text))
 
 
+def _empty_to_null(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
 def trim_to_null(text: Column) -> Column:
     """``text`` without outer spaces, or null if nothing is left."""
-    return F.nullif(F.trim(text), F.lit(""))
+    return _empty_to_null(F.trim(text))
 
 
 def nth_token(text: Column, separator: str, n: int) -> Column:
@@ -65,11 +69,14 @@ def parts_from_right(text: Column, separators: str, count: int, max_parts: int)
     Each character of ``separators`` ends a part. Empty and absent parts are null, and text of more
     than ``max_parts`` parts is malformed, so that all its parts are null.
     """
-    parts = F.split(text, f"[{re.escape(separators)}]", max_parts + 1)
-    return [
-        F.when(F.size(parts) <= max_parts, F.nullif(F.try_element_at(parts, F.lit(place)), F.lit("")))
-        for place in range(-count, 0)
-    ]
+    separator, *others = separators
+    for other in others:
+        text = F.replace(text, F.lit(other), F.lit(separator))
+    well_formed = F.substring_index(text, separator, max_parts) == text
+    # Padding turns absent parts into empty ones.
+    padded = F.when(well_formed, F.concat(F.lit(separator * count), text))
+    parts = [F.substring_index(F.substring_index(padded, separator, place), separator, 1) for place in range(-count, 0)]
+    return [_empty_to_null(part) for part in parts]
 
 
 def split_from_right(text: Column, separator: str, count: int) -> list[Column]:

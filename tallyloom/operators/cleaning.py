@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import named
-from tallyloom.operators.joins import join_on_keys
+from tallyloom.operators.joins import join_on_keys, salted_join
 from tallyloom.operators.ordering import number_within_groups
 from tallyloom.operators.skew import HotKeys
 
@@ -57,7 +57,7 @@ def peer_values(df: DataFrame, key: str, column: str) -> DataFrame:
     # The asking row is one of its key's nulls, and no peer of itself.
     peer_count = F.col("count") - F.col("peer_value").isNull().cast("int")
     offered = counts.select(key, "peer_value", peer_count.alias("peer_count")).where(F.col("peer_count") > 0)
-    return join_on_keys(keyed.where(F.col(column).isNull()).drop(column), offered, [key])
+    return salted_join(keyed.where(F.col(column).isNull()).drop(column), offered, [key])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import named
+from tallyloom.functions.columns import named, with_computed_once
 from tallyloom.functions.numbers import DECIMAL_PATTERN, parse_double, parse_integer
 
 # The spellings of a missing value.
@@ -25,8 +25,7 @@ def _with_fields(lines: DataFrame, field_count: int) -> DataFrame:
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z")
     matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     fields = F.when(~line.contains('"'), F.split(line, ",", field_count + 1)).when(well_formed, matched)
-    # Exploding a single value stops later filters from repeating the split for every use of a field.
-    split = lines.withColumn("_fields", F.explode(F.array(fields)))
+    split = with_computed_once(lines, {"_fields": fields})
     return split.withColumn("_fields", F.when(F.size("_fields") == field_count, F.col("_fields")))
 
 
@@ -60,8 +59,9 @@ def parse_lines(lines: DataFrame, schema: Mapping[str, str], missing: Sequence[s
     )
     typed = split.withColumns({name: _convert(texts[name], data_type) for name, data_type in schema.items()})
     unconverted = [F.when(text.isNotNull() & named(name).isNull(), name) for name, text in texts.items()]
-    reason = F.when(F.col("_fields").isNull(), "shape").when(F.col("column_name").isNotNull(), "type")
-    judged = typed.withColumn("column_name", F.coalesce(*unconverted)).withColumn("reason", reason)
+    first_unconverted = F.coalesce(*unconverted)
+    reason = F.when(F.col("_fields").isNull(), "shape").when(first_unconverted.isNotNull(), "type")
+    judged = with_computed_once(typed, {"reason": reason, "column_name": first_unconverted})
     return judged.drop("_fields", *texts.values())
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.functions import markup
 from tallyloom.functions.markup import Field, PageReader
+from tallyloom.session import use_all_cores
 
 # The page reader travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -18,7 +19,7 @@ cloudpickle.register_pickle_by_value(markup)
 def extract_records(
     pages: DataFrame, tag: str, fields: Mapping[str, Field], position: str, html: str = "html"
 ) -> DataFrame:
-    """One row per ``tag`` element of each page, in a batch or a stream and without a shuffle.
+    """One row per ``tag`` element of each page, in a batch or a stream; each page is read on its own.
 
     A row has the page's other columns, the element's ``position`` on the page from 1, and one text
     column per field, null where the record lacks it. Spark cannot prune columns through Python, so
@@ -46,4 +47,4 @@ def extract_records(
                 yield pa.record_batch(columns)
 
     readable = pages.where(F.col(html).isNotNull()).withColumn(html, F.make_valid_utf8(html))
-    return readable.mapInArrow(extract, schema)
+    return (readable if pages.isStreaming else use_all_cores(readable)).mapInArrow(extract, schema)

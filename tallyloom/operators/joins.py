@@ -1,4 +1,4 @@
-"""Joins between a table and a summary of it."""
+"""Joins between a table and a summary of it, in forms that withstand hot keys."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import all_of, named
+from tallyloom.session import shuffle_partitions
 
 
 def join_on_keys(
@@ -23,3 +24,17 @@ def join_on_keys(
     if where is not None:
         conditions.append(where)
     return rows.join(lookup.withColumnsRenamed(aliases), all_of(conditions), how).drop(*aliases.values())
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for a ``lookup`` with many rows per key, which spreads each key's output over all tasks.
+
+    Adaptive execution measures inputs, so it misses a key that only grows large in the join. Here ``rows``
+    are dealt into lanes by a hash of their values, and ``lookup`` is copied to just the lanes in use.
+    """
+    lanes = shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*map(named, rows.columns)), lanes))
+    copies = dealt.select(*keys, "_lane").distinct().join(lookup, list(keys))
+    # Both sides look small, and coalescing or broadcasting them would gather the lanes again.
+    joined = dealt.repartition(lanes, *keys, "_lane").join(copies.hint("merge"), [*keys, "_lane"])
+    return joined.select(*map(named, rows.columns), *[named(name) for name in lookup.columns if name not in keys])

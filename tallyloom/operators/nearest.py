@@ -1,7 +1,7 @@
 """The k nearest points to each query, found by equi-joins and never by comparing all pairs.
 
 Points are sorted along a Z-order curve and cut into small blocks, and blocks are bundled level by level
-into bounding boxes. A query takes a search radius from the block beside it on the curve, then descends
+into bounding boxes. A query takes a search radius from the points beside it on the curve, then descends
 the levels, keeping only the boxes within that radius and shrinking it as they get smaller. Blocks are cut
 by position, not by value, so no group is large however the points cluster.
 """
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import quoted
 from tallyloom.operators.ordering import with_running_count
 from tallyloom.session import materialize, shuffle_partitions
 
@@ -37,41 +38,40 @@ class Space:
     def columns(self) -> list[str]:
         return [*self.slots, *self.axes]
 
-    def curve_position(self) -> Column:
-        """The bits of all grid coordinates interleaved, so that close values mean close points."""
+    def with_curve(self, df: DataFrame) -> DataFrame:
+        """Add ``curve``, the interleaved bits of a row's grid cell: close values mean close rows."""
         count = len(self.axes)
         bits = min(62 // max(count, 1), 20)
-        terms = ["0L"]
+        cells, terms = {}, ["0L"]
         for axis, (name, (centre, scale)) in enumerate(self.axes.items()):
-            share = f"((`{name}` - {centre!r}D) / {scale!r}D + {CURVE_REACH}) / {2 * CURVE_REACH}"
-            cell = f"CAST(least(greatest({share}, 0D), 1D) * {2**bits - 1} AS BIGINT)"
-            terms += [f"shiftleft({cell} & {1 << bit}, {bit * (count - 1) + axis})" for bit in range(bits)]
-        return F.expr(" | ".join(terms))
-
-    # The three squared distances below use the same operations in the same order, so that rounding
-    # cannot put a point outside the bounds of its own box.
-
-    def to_point(self, point: Column) -> Column:
-        gaps = [point[name] - F.col(name) for name in self.axes]
-        return self._total(gaps, [(point[name] != F.col(name), point[name]) for name in self.slots])
-
-    def to_nearest_corner(self, low: Column, high: Column, stretch: float = 1.0) -> Column:
-        gaps = [F.greatest(low[name] - F.col(name), F.col(name) - high[name], F.lit(0.0)) for name in self.axes]
-        changes = [(~F.col(name).between(low[name], high[name]), low[name]) for name in self.slots]
-        return self._total([gap * stretch for gap in gaps], changes)
-
-    def to_farthest_corner(self, low: Column, high: Column) -> Column:
-        gaps = [F.greatest(F.col(name) - low[name], high[name] - F.col(name)) for name in self.axes]
-        changes = [((low[name] != F.col(name)) | (high[name] != F.col(name)), high[name]) for name in self.slots]
-        return self._total(gaps, changes)
-
-    def _total(self, gaps: Sequence[Column], changes: Sequence[tuple[Column, Column]]) -> Column:
-        scaled = [gap / scale for gap, (_, scale) in zip(gaps, self.axes.values())]
+            share = (F.col(name) - centre) / (2 * CURVE_REACH * scale) + 0.5
+            cells[f"_cell{axis}"] = (F.least(F.greatest(share, F.lit(0)), F.lit(1)) * (2**bits - 1)).cast("bigint")
+            spread = [f"shiftleft(_cell{axis} & {1 << bit}, {bit * (count - 1) + axis})" for bit in range(bits)]
+            terms.append(f"({' | '.join(spread)})")
+        return df.withColumns(cells).withColumn("curve", F.expr(" | ".join(terms))).drop(*cells)
+
+    def to_point(self) -> Column:
+        """The squared distance from a row to its struct column ``point``."""
+        return self._squared("point.{0} - {0}", differs="point.{0} != {0}", other="point")
+
+    def to_nearest_corner(self, stretch: float) -> Column:
+        """A lower bound for the box from ``low`` to ``high``, with numeric gaps multiplied by ``stretch``."""
+        gap = f"greatest(low.{{0}} - {{0}}, {{0}} - high.{{0}}, 0D) * {stretch!r}D"
+        return self._squared(gap, differs="{0} < low.{0} OR {0} > high.{0}", other="low")
+
+    def to_farthest_corner(self) -> Column:
+        """An upper bound for the box from ``low`` to ``high``."""
+        gap = "greatest({0} - low.{0}, high.{0} - {0})"
+        return self._squared(gap, differs="{0} != low.{0} OR {0} != high.{0}", other="high")
+
+    def _squared(self, gap: str, differs: str, other: str) -> Column:
+        # Gaps are scaled after subtracting, so that equal gaps tie exactly, and all three distances take
+        # the same steps, so that floating-point error cannot put a point outside the bounds of its box.
+        numbers = [f"pow(({gap.format(quoted(name))}) * {1 / scale!r}D, 2)" for name, (_, scale) in self.axes.items()]
         indicators = [
-            F.when(differs, F.signum(F.col(name)) + F.signum(other)).otherwise(0.0)
-            for name, (differs, other) in zip(self.slots, changes)
+            f"if({differs}, int({{0}} > 0) + int({other}.{{0}} > 0), 0)".format(quoted(name)) for name in self.slots
         ]
-        return sum((gap * gap for gap in scaled), F.lit(0.0)) + sum(indicators, F.lit(0.0))
+        return F.expr(f"({' + '.join(numbers) or '0D'}) + ({' + '.join(indicators) or '0'})")
 
 
 def nearest_points(
@@ -88,52 +88,41 @@ def nearest_points(
     blocks, block_count, placed = _lay_out(points, queries, space, k)
     levels = _bundle(blocks, block_count, space)
 
-    own_block = F.array_sort(F.transform("points", space.to_point))
-    searches = (
-        placed.join(blocks.select(F.col("box").alias("home"), "points"), "home")
-        .withColumn("radius", F.element_at(own_block, F.least(F.lit(k), F.size("points"))))
-        .select("query_id", *space.columns, "home", "radius", _ancestor("home", len(levels)).alias("box"))
-        # The rows multiply from here on, so they are spread before adaptive execution can find them few.
-        .repartition(shuffle_partitions(queries.sparkSession), "query_id")
-    )
+    # Rows multiply from here on, so they are spread before adaptive execution can find them few.
+    placed = placed.repartition(shuffle_partitions(placed.sparkSession), "query_id")
+    beside = _closest(placed.withColumn("box", F.explode(F.sequence("first_home", "last_home"))), blocks, space, k)
+    searches = beside.groupBy(*placed.columns).agg(F.max("squared").alias("radius"))
+    searches = searches.withColumn("box", _ancestor("first_home", len(levels)))
     for height, level in reversed(list(enumerate(levels))):
         searches = _descend(searches, level, height, space, slack)
-
-    candidates = searches.join(blocks, "box").withColumn("point", F.explode("points"))
-    within = candidates.withColumn("squared", space.to_point(F.col("point"))).where("squared <= radius")
-    closeness = Window.partitionBy("query_id").orderBy("squared", "point_id")
-    return (
-        within.select("query_id", "point.point_id", "point.value", "squared")
-        .withColumn("place", F.row_number().over(closeness))
-        .where(F.col("place") <= k)
-        .select("query_id", "point_id", "value", F.sqrt("squared").alias("distance"))
-    )
+    nearest = _closest(searches, blocks, space, k, within=F.col("squared") <= F.col("radius"))
+    return nearest.select("query_id", "point_id", "value", F.sqrt("squared").alias("distance"))
 
 
 def _lay_out(points: DataFrame, queries: DataFrame, space: Space, k: int) -> tuple[DataFrame, int, DataFrame]:
-    """The blocks with their points and bounds, their number, and the queries with their ``home`` block."""
+    """The blocks with their points and bounds, their number, and each query with the blocks beside it."""
     coordinates = [*space.slots, *[F.col(name).cast("double") for name in space.axes]]
     # Of coinciding points only the first k can be anyone's neighbours; all would tie in every search.
-    coinciding = Window.partitionBy(*space.columns).orderBy("point_id")
+    coinciding = Window.partitionBy(*space.axes, *space.slots).orderBy("point_id")
     eligible = points.withColumn("copy", F.row_number().over(coinciding)).where(F.col("copy") <= k)
     together = eligible.select("point_id", "value", *coordinates).unionByName(
         queries.select("query_id", *coordinates), allowMissingColumns=True
     )
     is_point = F.col("point_id").isNotNull()
     order = [*space.slots, "curve", *space.axes, "point_id", "query_id"]
-    on_curve = materialize(together.withColumn("curve", space.curve_position()))
-    numbered = materialize(with_running_count(on_curve, order, is_point, "points_so_far"))
+    numbered = materialize(with_running_count(materialize(space.with_curve(together)), order, is_point, "place"))
 
-    # The last block takes the remainder, so that every block has k points unless there are fewer in all.
     block_points = max(BLOCK_POINTS, k)
     block_count = max(numbered.where(is_point).count() // block_points, 1)
-    block = F.least(F.expr(f"greatest(points_so_far - 1, 0) DIV {block_points}"), F.lit(block_count - 1))
-    blocks = numbered.where(is_point).groupBy(block.alias("box")).agg(
-        F.collect_list(F.struct("point_id", "value", *space.columns)).alias("points"),
-        *_bounds(space, low="", high=""),
-    )
-    placed = numbered.where(~is_point).select("query_id", *space.columns, block.alias("home"))
-    return materialize(blocks), block_count, placed
+
+    def block(offset: int) -> Column:
+        # The last block takes the remainder, so every block has k points unless there are fewer in all.
+        return F.expr(f"least(greatest(place - 1 + {offset}, 0) DIV {block_points}, {block_count - 1})")
+
+    contents = F.collect_list(F.struct("point_id", "value", *space.columns)).alias("points")
+    blocks = numbered.where(is_point).groupBy(block(0).alias("box")).agg(contents, *_bounds(space, "", ""))
+    homes = block(1 - block_points // 2).alias("first_home"), block(block_points // 2).alias("last_home")
+    return materialize(blocks), block_count, numbered.where(~is_point).select("query_id", *space.columns, *homes)
 
 
 def _bounds(space: Space, low: str, high: str) -> list[Column]:
@@ -149,10 +138,10 @@ def _ancestor(box: str, generations: int) -> Column:
 
 def _bundle(blocks: DataFrame, block_count: int, space: Space) -> list[DataFrame]:
     """The levels above the blocks, up to a single box; each row is a ``box`` with its ``children``."""
+    contents = [F.collect_list(F.struct("box", "low", "high")).alias("children"), *_bounds(space, "low.", "high.")]
     levels, below = [], blocks
     while BOXES_PER_PARENT ** len(levels) < block_count:
-        children = F.collect_list(F.struct("box", "low", "high")).alias("children")
-        parents = below.groupBy(_ancestor("box", 1).alias("parent")).agg(children, *_bounds(space, "low.", "high."))
+        parents = below.groupBy(_ancestor("box", 1).alias("parent")).agg(*contents)
         below = materialize(parents.withColumnRenamed("parent", "box"))
         levels.append(below)
     return levels
@@ -160,15 +149,26 @@ def _bundle(blocks: DataFrame, block_count: int, space: Space) -> list[DataFrame
 
 def _descend(searches: DataFrame, level: DataFrame, height: int, space: Space, slack: float) -> DataFrame:
     """Replace each open box by those of its children, ``height`` levels above the blocks, that are in reach."""
-    low, high = F.col("low"), F.col("high")
-    opened = searches.join(level.select("box", "children"), "box").drop("box")
-    measured = opened.select("*", F.inline("children")).select(
-        *searches.columns,
-        space.to_nearest_corner(low, high, stretch=1 + slack).alias("near"),
-        space.to_farthest_corner(low, high).alias("far"),
-    )
-    # The box that gave the radius always stays, so even an approximate search ends with k points.
-    in_reach = (F.least("near", "far") <= F.col("radius")) | (F.col("box") == _ancestor("home", height))
+    opened = searches.join(level.select("box", "children"), "box").drop("box").select("*", F.inline("children"))
+    near, far = space.to_nearest_corner(stretch=1 + slack), space.to_farthest_corner()
+    measured = opened.select(*searches.columns, near.alias("near"), far.alias("far"))
+    in_reach = F.col("near") <= F.col("radius")
+    if slack:
+        # The boxes that gave the radius must stay, so that an approximate search also ends with k points.
+        is_home = F.col("box").between(_ancestor("first_home", height), _ancestor("last_home", height))
+        in_reach |= is_home | (F.col("far") <= F.col("radius"))
     # Every box holds k points, so no neighbour lies beyond the farthest corner of any of them.
     tighter = F.least("radius", F.min("far").over(Window.partitionBy("query_id")))
     return measured.where(in_reach).withColumn("radius", tighter).where(in_reach).drop("near", "far")
+
+
+def _closest(
+    searches: DataFrame, blocks: DataFrame, space: Space, k: int, within: Column | None = None
+) -> DataFrame:
+    """Each query's ``k`` closest points in its open blocks, with their ``squared`` distance."""
+    candidates = searches.join(blocks.select("box", "points"), "box").withColumn("point", F.explode("points"))
+    measured = candidates.select(*searches.columns, "point.point_id", "point.value", space.to_point().alias("squared"))
+    if within is not None:
+        measured = measured.where(within)
+    closeness = Window.partitionBy("query_id").orderBy("squared", "point_id")
+    return measured.withColumn("rank", F.row_number().over(closeness)).where(F.col("rank") <= k)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyloom.functions.columns import constant_array
+from tallyloom.functions.columns import constant_array, with_computed_once
 from tallyloom.operators.joins import join_on_keys
 from tallyloom.operators.skew import HotKeys
 from tallyloom.session import materialize, shuffle_partitions
@@ -53,7 +53,7 @@ class _Slices:
     ) -> "_Slices":
         key = F.struct(*order)
         cuts, cut_count = _cut_points(df.select(key.alias("key")), descending)
-        rows = df.withColumn("_slice", _slice_of(key, cuts, cut_count, descending))
+        rows = _with_slice(df, key, cuts, cut_count, descending)
         counted_rows = rows if counted is None else rows.where(counted)
         sizes = dict(counted_rows.groupBy("_slice").count().collect()) if cut_count else {}
         return cls(rows, [0, *accumulate(sizes.get(number, 0) for number in range(2 * cut_count))])
@@ -83,18 +83,18 @@ def _cut_points(keys: DataFrame, descending: bool) -> tuple[Column, int]:
     return F.sort_array(parsed, asc=not descending), len(cuts)
 
 
-def _slice_of(key: Column, cuts: Column, cut_count: int, descending: bool) -> Column:
-    """Binary search: twice the number of cut points before ``key``, plus one if it equals the next."""
+def _with_slice(df: DataFrame, key: Column, cuts: Column, cut_count: int, descending: bool) -> DataFrame:
+    """Add twice the number of cut points before ``key``, plus one if it equals the next.
 
-    def advance(passed: Column, step: Column) -> Column:
-        cut = F.try_element_at(cuts, passed + step)
-        return F.when(cut > key if descending else cut < key, passed + step).otherwise(passed)
-
-    def finish(passed: Column) -> Column:
-        return 2 * passed + F.get(cuts, passed).eqNullSafe(key).cast("int")
-
-    steps = [1 << bit for bit in reversed(range(max(cut_count.bit_length(), 1)))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance, finish)
+    The binary search is unrolled into projections, which Spark compiles, unlike a loop over an array.
+    """
+    searched = df.withColumns({"_key": key, "_passed": F.lit(0)})
+    key, passed = F.col("_key"), F.col("_passed")
+    for step in [1 << bit for bit in reversed(range(cut_count.bit_length()))]:
+        cut = F.get(cuts, passed + (step - 1))
+        searched = searched.withColumn("_passed", passed + F.when(cut > key if descending else cut < key, step).otherwise(0))
+    number = 2 * passed + F.get(cuts, passed).eqNullSafe(key).cast("int")
+    return with_computed_once(searched, {"_slice": number}).drop("_key", "_passed")
 
 
 def with_rank(

@@ -134,6 +134,12 @@ def describe(df: DataFrame) -> DataFrame:
     )
 
 
+def full_profile(df: DataFrame) -> DataFrame:
+    """One row per column: its type, missing and distinct values, and statistics if it is numeric."""
+    counted = column_info(df).join(distinct_counts(df), "column_name")
+    return counted.join(describe(df).drop("value_count"), "column_name", "left").orderBy("column_no")
+
+
 def approximate_percentiles(df: DataFrame, percents: Sequence[int], rank_error: float = 0.001) -> DataFrame:
     """A row per numeric column and ``pct`` with an ``estimate``, from one scan that shuffles no rows."""
     shares, accuracy = [pct / 100 for pct in percents], math.ceil(1 / rank_error)
@@ -196,8 +202,20 @@ def category_totals(df: DataFrame, category: str, measure: str, id_column: str)
         .agg(
             F.min(id_column).alias("first_id"),
             F.count("*").alias("row_count"),
-            to_bigint(F.coalesce(F.sum(summable(named(measure))), F.lit(0))).alias("total"),
+            _total(measure).alias("total"),
         )
     )
     numbered = with_rank(materialize(totals), ["first_id"], name="appearance_no")
     return numbered.select(category, "appearance_no", "row_count", "total")
+
+
+def category_summary(df: DataFrame, categories: Sequence[str], measure: str) -> DataFrame:
+    """Rows, and the ``total`` and ``mean`` of an integer ``measure``, per non-null value of each category."""
+    values = df.unpivot(named(measure), list(categories), "category", "value").dropna(subset="value")
+    return values.groupBy("category", "value").agg(
+        F.count("*").alias("row_count"), _total(measure).alias("total"), F.avg(named(measure)).alias("mean")
+    )
+
+
+def _total(measure: str) -> Column:
+    return to_bigint(F.coalesce(F.sum(summable(named(measure))), F.lit(0)))

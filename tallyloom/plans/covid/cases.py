@@ -50,6 +50,25 @@ def ranked_death_peaks(deaths: DataFrame, by: str) -> DataFrame:
     return with_rank(materialize(peaks), ["total_death_count"], descending=True)
 
 
+def ranked_death_rates(deaths: DataFrame, by: str) -> DataFrame:
+    """Rank locations or continents by deaths per hundred people, which makes large and small comparable.
+
+    Each country counts once, with its highest death count and its highest population. One that never
+    reported either is left out, since it would add to only one side of the rate.
+    """
+    reported = countries(deaths).where(F.col("location").isNotNull())
+    peaks = reported.groupBy(*dict.fromkeys([by, "location"])).agg(
+        F.max("total_deaths").alias("deaths"), F.max("population").alias("population")
+    )
+    totals = (
+        peaks.where(F.col("deaths").isNotNull() & (F.col("population") > 0))
+        .groupBy(by)
+        .agg(F.sum("population").alias("population"), F.sum("deaths").alias("total_death_count"))
+    )
+    rated = totals.withColumn("percent_population_dead", percent(F.col("total_death_count"), F.col("population")))
+    return with_rank(materialize(rated), ["percent_population_dead"], descending=True)
+
+
 def daily_totals(deaths: DataFrame) -> DataFrame:
     """New cases and deaths of all countries per date, in a batch or a stream.
 

@@ -44,6 +44,18 @@ DEATHS_BY_LOCATION = _DEATH_PEAKS.format(place="location")
 
 DEATHS_BY_CONTINENT = _DEATH_PEAKS.format(place="continent")
 
+_DEATH_RATES = """
+    SELECT {place}, sum(people) AS population, sum(deaths) AS total_death_count,
+           sum(deaths) / sum(people) * 100 AS percent_population_dead,
+           rank() OVER (ORDER BY percent_population_dead DESC) AS sort_rank
+    FROM (SELECT {place}, max(population) AS people, max(total_deaths) AS deaths FROM covid_deaths
+          WHERE continent IS NOT NULL AND location IS NOT NULL GROUP BY {place}, location)
+    WHERE people > 0 AND deaths IS NOT NULL GROUP BY {place}"""
+
+DEATH_RATE_BY_LOCATION = _DEATH_RATES.format(place="location")
+
+DEATH_RATE_BY_CONTINENT = _DEATH_RATES.format(place="continent")
+
 _DAILY = """
     SELECT date, sum(new_cases) AS day_cases, sum(new_deaths) AS day_deaths,
            if(day_cases = 0, 0, day_deaths / day_cases * 100) AS death_percentage

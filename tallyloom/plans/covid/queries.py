@@ -81,6 +81,16 @@ def covid_deaths_by_continent(spark: SparkSession, source: str) -> DataFrame:
     return cases.ranked_death_peaks(DEATHS.read(spark, source), "continent")
 
 
+def covid_death_rate_by_location(spark: SparkSession, source: str) -> DataFrame:
+    """Countries ranked by their deaths per hundred people."""
+    return cases.ranked_death_rates(DEATHS.read(spark, source), "location")
+
+
+def covid_death_rate_by_continent(spark: SparkSession, source: str) -> DataFrame:
+    """Continents ranked by the summed deaths of their countries per hundred people."""
+    return cases.ranked_death_rates(DEATHS.read(spark, source), "continent")
+
+
 def covid_global_daily(spark: SparkSession, source: str) -> DataFrame:
     """Worldwide new cases, new deaths and their ratio for each day."""
     return cases.daily_totals(DEATHS.read(spark, source)).orderBy("date")

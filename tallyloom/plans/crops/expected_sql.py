@@ -94,6 +94,13 @@ STATISTICS = f"WITH observations AS ({DISTINCT_OBSERVATIONS}) " + " UNION ALL ".
     for name in _NUMERIC
 )
 
+PROFILE = f"""
+    WITH distinct_observations AS ({DISTINCT_OBSERVATIONS}), statistics AS ({STATISTICS})
+    SELECT * EXCLUDE (value_count)
+    FROM (WITH crop_yield AS (FROM distinct_observations)
+          FROM ({COLUMN_INFO}) JOIN ({DISTINCT_COUNTS}) USING (column_name))
+    LEFT JOIN statistics USING (column_name)"""
+
 CORRELATIONS = f"WITH observations AS ({DISTINCT_OBSERVATIONS}) " + " UNION ALL ".join(
     f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS pair_count,
                CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS correlation
@@ -115,6 +122,12 @@ AREA_TOTALS = _TOTALS.format(category="area")
 
 ITEM_TOTALS = _TOTALS.format(category="item")
 
+CATEGORY_TOTALS = f"""
+    SELECT category, value, count(*) AS row_count, TRY_CAST(coalesce(sum(hg_ha_yield), 0) AS BIGINT) AS total,
+           avg(hg_ha_yield) AS mean
+    FROM (UNPIVOT ({DISTINCT_OBSERVATIONS}) ON area, item INTO NAME category VALUE value)
+    GROUP BY category, value"""
+
 SPLIT_EXAMPLES = f"""
     SELECT row_id, if(md5('0:' || row_id) < '33333333', 'test', 'train') AS split, year,
            average_rain_fall_mm_per_year, pesticides_tonnes, avg_temp, area, item, hg_ha_yield

@@ -99,6 +99,11 @@ def crop_describe(spark: SparkSession, source: str) -> DataFrame:
     return profiling.describe(materialize(_distinct(spark, source).drop("row_id", *YIELD.categorical)))
 
 
+def crop_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Types, missing and distinct values and exact statistics of all columns, without duplicates."""
+    return profiling.full_profile(materialize(_distinct(spark, source).drop("row_id")))
+
+
 def crop_quartiles_approx(spark: SparkSession, source: str, rank_error: float = 0.001) -> DataFrame:
     """Estimated quartiles of each numeric column, without duplicates, in fewer passes than exact ones take."""
     return profiling.approximate_percentiles(_distinct(spark, source).drop("row_id"), [25, 50, 75], rank_error)
@@ -129,6 +134,11 @@ def crop_item_totals(spark: SparkSession, source: str) -> DataFrame:
     return study.yield_totals(_distinct(spark, source), "item")
 
 
+def crop_category_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct observations with their summed and mean yield, per country and per crop in one pass."""
+    return profiling.category_summary(_distinct(spark, source), YIELD.categorical, YIELD.label)
+
+
 def crop_split(spark: SparkSession, source: str) -> DataFrame:
     """The features and label of each usable observation, divided repeatably into 80% training and 20% test."""
     return study.split_examples(OBSERVATIONS.read(spark, source))

@@ -1,6 +1,7 @@
 """Harvest observations, typed and as raw CSV lines, and requests for a yield prediction."""
 
 from tallyloom.ml.problem import Problem
+from tallyloom.sources.csv_files import read_lines
 from tallyloom.sources.tables import InputTable
 
 # The values of an observation in the order of the CSV files. The yield is in hectograms per hectare.
@@ -23,6 +24,8 @@ YIELD = Problem(
 
 # ``row_id`` and ``line_id`` are unique and follow the order of the files.
 OBSERVATIONS = InputTable("crop_yield", {"row_id": "bigint", **OBSERVED})
-CSV_LINES = InputTable("crop_csv_lines", {"line_id": "bigint", "file_name": "string", "line": "string"})
+CSV_LINES = InputTable(
+    "crop_csv_lines", {"line_id": "bigint", "file_name": "string", "line": "string"}, read_files=read_lines
+)
 # Requests with the same id are retries, and exact copies.
 REQUESTS = InputTable("crop_requests", {"request_id": "bigint", **{name: OBSERVED[name] for name in YIELD.features}})

@@ -1,7 +1,16 @@
 """Stored web pages: fetches of review listings, in which ``fetch_id`` is unique, and general pages."""
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyloom.sources.page_files import read_page_files
 from tallyloom.sources.tables import InputTable
 
+
+def _read_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    names = {"site": "company", "page_id": "fetch_id", "path": "url", "saved_at": "fetched_at"}
+    return read_page_files(spark, folder).withColumnsRenamed(names)
+
+
 REVIEW_PAGES = InputTable(
     "review_pages",
     {
@@ -12,6 +21,7 @@ REVIEW_PAGES = InputTable(
         "fetched_at": "timestamp_ntz",
         "html": "string",
     },
+    read_files=_read_fetches,
 )
 
-WEB_PAGES = InputTable("pages", {"page_id": "bigint", "html": "string"})
+WEB_PAGES = InputTable("pages", {"page_id": "bigint", "html": "string"}, read_files=read_page_files)

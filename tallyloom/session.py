@@ -80,6 +80,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than there are cores, ahead of costly work on each row.
+
+    Text compresses so well that a few small files can hold minutes of work. Larger scans are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few computed rows, such as a job's summary, as a DataFrame that needs no Python worker to read."""
     schema = StructType.fromDDL(ddl)

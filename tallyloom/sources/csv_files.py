@@ -8,12 +8,13 @@ from tallyloom.operators.cleaning import nan_to_null
 from tallyloom.operators.ordering import with_running_count
 from tallyloom.session import materialize
 
-# By default Spark escapes quotes with a backslash and trims values on writing.
+# By default Spark escapes quotes with a backslash, trims values and can drop NUL characters.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -26,9 +27,11 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with one record per line; without a ``schema``, types are inferred in an extra scan.
 
-    Empty fields, ``missing`` and NaN become null, and column names lose their outer spaces.
+    Empty fields, ``missing`` and NaN become null, and column names lose their outer spaces. A header that
+    differs from the schema, or a malformed line, fails the job; :func:`read_lines` suits dirty files.
     """
-    rows = spark.read.csv(path, schema, inferSchema=schema is None, nullValue=missing, **_DIALECT)
+    checks = {"inferSchema": schema is None, "enforceSchema": schema is None, "mode": "FAILFAST"}
+    rows = spark.read.csv(path, schema, nullValue=missing, **checks, **_DIALECT)
     return nan_to_null(rows.toDF(*[name.strip() for name in rows.columns]))
 
 

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per file ``<folder>/<site>/<anything><page number>.html``.
+    """A row per UTF-8 file ``<folder>/<site>/<name>.html``.
 
-    The columns are ``site``, ``page_number``, ``path``, ``saved_at`` and ``html``. Files whose name does
-    not end in a number are left out.
+    The columns are ``page_id``, a hash of the path, ``site``, ``page_number``, the number that ends the
+    name or else null, ``path``, ``saved_at`` and ``html``.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*[0-9].html").load(f"{folder}/*")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(f"{folder}/*")
     return files.select(
+        F.xxhash64("path").alias("page_id"),
         F.regexp_extract("path", r"([^/]+)/[^/]+\z", 1).alias("site"),
         F.regexp_extract("path", r"([0-9]+)\.html\z", 1).try_cast("int").alias("page_number"),
         "path",

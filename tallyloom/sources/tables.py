@@ -1,18 +1,23 @@
 """Input tables, found by name and checked against their declared columns.
 
-A *source* is a folder that holds ``<name>.parquet`` files or folders, or ``catalog:<namespace>`` for the
-tables of a catalog, as in ``catalog:spark_catalog.health``.
+A *source* says where the tables are, in one of three forms:
+
+* a folder that holds ``<name>.parquet`` files or folders;
+* ``catalog:<namespace>`` for the tables of a catalog, as in ``catalog:spark_catalog.health``;
+* ``files:<folder>`` for raw files, which are ``<name>.csv`` unless the table has its own reader.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.columns import named, quoted
+from tallyloom.sources.csv_files import read_csv
 from tallyloom.sources.files import is_file
 
 CATALOG_PREFIX = "catalog:"
+FILES_PREFIX = "files:"
 
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 # For each declared type, the other stored types that are converted to it on reading.
@@ -30,16 +35,19 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class InputTable:
-    """The name of a table and the Spark type of each column that jobs rely on."""
+    """A table's name, the Spark type of each column that jobs rely on, and any reader of its raw files."""
 
     name: str
     columns: Mapping[str, str]
+    read_files: Callable[[SparkSession, str], DataFrame] | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in self.columns.items())
 
     def _path(self, source: str) -> str:
+        if source.startswith(FILES_PREFIX):
+            raise ValueError(f"views and streams need Parquet or catalog tables, not {source}")
         return f"{source.rstrip('/')}/{self.name}.parquet"
 
     def relation(self, source: str) -> str:
@@ -52,6 +60,11 @@ class InputTable:
         """Scan the table; raises :class:`SchemaError` before any row is read if it does not conform."""
         if source.startswith(CATALOG_PREFIX):
             return self.conform(spark.table(self.relation(source)))
+        if source.startswith(FILES_PREFIX):
+            folder = source.removeprefix(FILES_PREFIX).rstrip("/")
+            if self.read_files:
+                return self.conform(self.read_files(spark, folder))
+            return read_csv(spark, f"{folder}/{self.name}.csv", self.ddl, missing="")
         return self.conform(spark.read.parquet(self._path(source)))
 
     def stream(self, spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:

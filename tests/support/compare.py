@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 # Spark's name for each DuckDB type that is called something else.
 _SPARK_TYPES = {
@@ -52,14 +52,16 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert not differing, f"{len(differing)} rows differ; got, then expected: {differing[0]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, source: str) -> None:
-    """The columns, their types and the rows are those of the DuckDB query."""
-    columns, rows = run_sql(sql, source)
-    assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
-    assert_same_rows(actual, rows)
+def assert_sorted(rows: Sequence[Row], order: Sequence[str]) -> None:
+    """The rows are in ascending order, nulls first."""
+    keys = [[(row[name] is not None, row[name]) for name in order] for row in rows]
+    assert keys == sorted(keys), f"not sorted by {order}"
 
 
-def assert_sorted(df: DataFrame, *columns: str) -> None:
-    """The rows arrive in ascending order, nulls first."""
-    keys = [[(row[name] is not None, row[name]) for name in columns] for row in df.collect()]
-    assert keys == sorted(keys)
+def assert_matches_sql(actual: DataFrame, sql: str, source: str, order: Sequence[str] = ()) -> None:
+    """The columns, their types and the rows are those of the DuckDB query, and arrive in ``order``."""
+    columns, expected = run_sql(sql, source)
+    assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
+    rows = actual.collect()
+    assert_same_rows(rows, expected)
+    assert_sorted(rows, order)
