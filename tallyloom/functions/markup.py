@@ -26,6 +26,12 @@ _MARKUP = re.compile(
 )
 _TAG_NAME = re.compile(r"/?([^\s/>]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+# A character number too large for Unicode; Python refuses to convert very long ones.
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+
+
+def _decode(text: str) -> str:
+    return unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 @dataclass(frozen=True)
@@ -66,7 +72,7 @@ class PageReader:
             return name, False, True, None, None
         attributes, end = {}, head.end()
         for found in _ATTRIBUTE.finditer(tag, end):
-            attributes[found[1].lower()], end = unescape(found[2] or found[3] or found[4] or ""), found.end()
+            attributes[found[1].lower()], end = _decode(found[2] or found[3] or found[4] or ""), found.end()
         offers = []
         for slot, field in enumerate(self._fields):
             own = not (field.tag or field.attribute or field.inside)
@@ -84,7 +90,7 @@ class PageReader:
         records: list[dict] = []
         # The records and scopes around the current place, and for each open element those outside it.
         around, scopes = (), frozenset()
-        open_names: list[str] = []
+        open_names = [""]
         open_elements: list[tuple] = []
         for position, tag in enumerate(pieces[1::2], 1):
             if tag is None:
@@ -102,8 +108,10 @@ class PageReader:
                 for slot, own, inside, is_text, value in offers:
                     if inside is None or inside in outer_scopes:
                         for record in around[:1] if own else outer_records:
-                            record.setdefault(slot, extent if is_text else value)
-            if ends and name in open_names:
+                            if slot in record:
+                                break
+                            record[slot] = extent if is_text else value
+            if ends and (name == open_names[-1] or name in open_names):
                 closed = None
                 while closed != name:
                     closed = open_names.pop()
@@ -113,6 +121,6 @@ class PageReader:
         texts = pieces[::2]
 
         def resolve(value: list | str | None) -> str | None:
-            return "".join(map(unescape, texts[slice(*value)])) if isinstance(value, list) else value
+            return "".join(map(_decode, texts[slice(*value)])) if isinstance(value, list) else value
 
         return [[resolve(record.get(slot)) for slot in range(len(self._fields))] for record in records]

@@ -27,6 +27,8 @@ MAX_EXACT_COMBINATIONS = 1_000_000
 COLLINEAR_VARIANCE = 1e-10
 # The lasso stops once its objective is provably within this share of the minimum.
 LASSO_TOLERANCE = 1e-11
+# It also stops once its steps are this small a share of the coefficients, near the limit of a double.
+LASSO_RESOLUTION = 1e-15
 LASSO_MAX_STEPS = 1_000_000
 
 
@@ -125,10 +127,12 @@ def _lasso_solution(covariance: np.ndarray, alpha: float) -> np.ndarray:
         cost = penalties @ np.abs(weights)
         feasible = 1 / max(np.max(np.abs(pull) / penalties), 1.0)
         gap = (1 - feasible) ** 2 * half_error + cost - feasible * pull @ weights
-        if gap <= LASSO_TOLERANCE * (half_error + cost):
-            return weights / deviations
         moved = ahead + step * (target - correlations @ ahead)
         shrunk = moved - np.clip(moved, -step * penalties, step * penalties)
+        if gap <= LASSO_TOLERANCE * (half_error + cost):
+            return weights / deviations
+        if np.abs(shrunk - ahead).max() <= LASSO_RESOLUTION * np.abs(shrunk).max():
+            return shrunk / deviations
         # Momentum starts afresh whenever it has carried the search uphill.
         streak = 0 if (ahead - shrunk) @ (shrunk - weights) > 0 else streak + 1
         weights, ahead = shrunk, shrunk + streak / (streak + 3) * (shrunk - weights)

@@ -1,6 +1,12 @@
-"""An unpruned squared-error regression tree, grown by MLlib."""
+"""An unpruned squared-error regression tree, grown by MLlib.
+
+The categories of a column are ordered once, by their mean training label, and then split like numbers (Wright
+and König, 2019). Indicators would peel off one category per level and need a very deep tree. MLlib's own
+categorical splits reorder at every node, which overfits badly where categories have few rows.
+"""
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -8,62 +14,66 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import constant_array
 from tallyloom.ml.encoding import Encoder
 from tallyloom.ml.training import TrainingSet
 
 # Each level is one pass over the rows and doubles the size of the model.
 MAX_DEPTH = 12
-MIN_BINS = 64
-HISTOGRAM_MEMORY_MB = 64
-
-
-def _features(encoder: Encoder) -> Column:
-    """The raw numbers, since scaling cannot change a tree, and the slots declared as categories.
-
-    A node can then part any two sets of categories, where indicators would peel off one per level.
-    """
-    numeric, slots = list(encoder.scaler.means), encoder.slots()
-    attributes = {
-        "numeric": [{"idx": place} for place in range(len(numeric))],
-        "nominal": [{"idx": place, "num_vals": count} for place, count in enumerate(slots.values(), len(numeric))],
-    }
-    vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in (*numeric, *slots)]))
-    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(numeric) + len(slots)}}
-    return vector.alias("_features", metadata=metadata)
+BINS_PER_FEATURE = 64
 
 
 @dataclass(frozen=True)
 class TreeRegressor:
-    """Predicts the mean training label of a row's leaf."""
+    """Predicts the mean training label of a row's leaf. ``ranks`` gives each slot's place by mean label."""
 
     tree: DecisionTreeRegressionModel
+    ranks: Mapping[str, Sequence[int]]
 
     def predict(self, rows: DataFrame, encoder: Encoder, id_column: str) -> DataFrame:
-        return self.tree.transform(rows.select("*", _features(encoder))).drop("_features")
+        return self.tree.transform(rows.withColumn("_features", _features(encoder, self.ranks))).drop("_features")
 
     def save(self, folder: str) -> dict:
         self.tree.write().save(f"{folder}/tree")
-        return {}
+        return {"ranks": self.ranks}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, settings: dict) -> "TreeRegressor":
-        return cls(DecisionTreeRegressionModel.read().session(spark).load(f"{folder}/tree"))
+        return cls(DecisionTreeRegressionModel.read().session(spark).load(f"{folder}/tree"), **settings)
 
 
 def fit_tree(training: TrainingSet, max_depth: int = MAX_DEPTH, seed: int = 0) -> TreeRegressor:
     """Grow a tree that depends on the training rows alone, not on their order or the cluster's size."""
-    problem, encoder = training.problem, training.encoder
+    problem, ranks = training.problem, _category_ranks(training)
+    examples = training.rows.select(problem.id_column, problem.label, *problem.numeric, *ranks)
     # MLlib samples its candidate splits partition by partition, so the layout is fixed by the ids. Each
     # partition also sends a histogram per node; a square root balances that cost against the scan.
     partitions = math.ceil(math.sqrt(training.row_count) / 50)
-    laid_out = training.rows.repartition(partitions, problem.id_column).sortWithinPartitions(problem.id_column)
+    laid_out = examples.repartition(partitions, problem.id_column).sortWithinPartitions(problem.id_column)
     learner = DecisionTreeRegressor(
         featuresCol="_features",
         labelCol=problem.label,
         predictionCol="predicted",
         maxDepth=max_depth,
-        maxBins=max([MIN_BINS, *encoder.slots().values()]),
-        maxMemoryInMB=HISTOGRAM_MEMORY_MB,
+        maxBins=BINS_PER_FEATURE,
         seed=seed,
     )
-    return TreeRegressor(learner.fit(laid_out.select(problem.label, _features(encoder))))
+    return TreeRegressor(learner.fit(laid_out.withColumn("_features", _features(training.encoder, ranks))), ranks)
+
+
+def _category_ranks(training: TrainingSet) -> dict[str, list[int]]:
+    slots, label = training.encoder.slots(), training.problem.label
+    if not slots:
+        return {}
+    means = training.rows.unpivot(label, list(slots), "_column", "_slot").groupBy("_column", "_slot").avg(label)
+    ranks = {column: [0] * count for column, count in slots.items()}
+    for rank, (column, slot, _) in enumerate(sorted(means.collect(), key=lambda row: row[::-1])):
+        ranks[column][slot] = rank
+    return ranks
+
+
+def _features(encoder: Encoder, ranks: Mapping[str, Sequence[int]]) -> Column:
+    # Scaling cannot change a tree, so the numbers stay raw.
+    numbers = [F.col(name).cast("double") for name in encoder.scaler.means]
+    categories = [constant_array(places, "double")[F.col(slot)] for slot, places in ranks.items()]
+    return array_to_vector(F.array(*numbers, *categories))

@@ -1,4 +1,4 @@
-"""Feeds of changes: dividing them into loads, and finding the changes that are still to be applied."""
+"""Feeds of changes: dividing them into loads, and finding what each load affects."""
 
 import re
 from collections.abc import Sequence
@@ -17,6 +17,16 @@ def split_at(time_column: str, cutoff: str) -> dict[str, Column]:
     return {f"before-{stamp}": before, f"from-{stamp}": ~before | F.col(time_column).isNull()}
 
 
+def from_start_of(load: DataFrame, column: str) -> Column:
+    """The condition that ``column`` is not below its least value in ``load``.
+
+    Unlike a join it reaches the Parquet scan. Where the column rises with time, it lets a load skip nearly
+    all of the stored history.
+    """
+    least = load.agg(F.min(column).cast("string")).first()[0]
+    return F.col(column) >= F.lit(least).cast(load.schema[column].dataType)
+
+
 def pending_changes(
     changes: DataFrame, applied: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -6,14 +6,17 @@ that holds much of the table costs no more than its size.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import named
-from tallyloom.operators.joins import join_on_keys, salted_join
+from tallyloom.operators.joins import fan_out_join, join_on_keys
 from tallyloom.operators.ordering import number_within_groups
 from tallyloom.operators.skew import HotKeys
 
+# One for each bit of the number that lists the lanes of a key.
+FILL_LANES = 64
+
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column, so that there is one kind of missing value."""
@@ -22,29 +25,39 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def fill_from_peers(
-    df: DataFrame, key: str, column: str, flag: str | None = None, whole: DataFrame | None = None
+    df: DataFrame, key: str, column: str, id_column: str, flag: str | None = None, peers: DataFrame | None = None
 ) -> DataFrame:
     """Fill a null ``column`` with the least value among the rows that have the same non-null ``key``.
 
-    Only the rows with a gap are joined; the others pass without a shuffle. ``flag`` names an optional
-    new column that tells which rows were filled. If ``df`` is only part of a table, pass the ``whole``
-    table to draw the values from.
+    ``flag`` names an optional new column that tells which rows were filled. ``peers`` holds further rows
+    to draw values from, for a ``df`` that is only part of a table.
+
+    Only the rows with a gap are joined; the others pass without a shuffle. Gaps are dealt into lanes by
+    their id, which spreads a hot key, and a key's value is copied to just the lanes in which it has gaps.
     """
     has_gap = F.col(column).isNull() & F.col(key).isNotNull()
+    dealt = df.withColumn("_lane", F.when(has_gap, F.pmod(F.hash(id_column), FILL_LANES)))
+    offers = dealt.select(key, column, F.expr("shiftleft(1L, _lane)").alias("_lanes"))
+    if peers is not None:
+        offers = offers.unionByName(peers.select(key, column), allowMissingColumns=True)
     donors = (
-        (df if whole is None else whole)
-        .where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(column).alias("_donated"), F.bool_or(has_gap).alias("_needed"))
-        .where("_needed")
-        .drop("_needed")
+        _grouped_for_sorting(offers.where(F.col(key).isNotNull()), [key])
+        .agg(F.min(column).alias("_donated"), F.bit_or("_lanes").alias("_lanes"))
+        .dropna(subset=["_donated", "_lanes"])
+        .withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(FILL_LANES - 1))))
+        .where(F.getbit("_lanes", "_lane") == 1)
+        .select(key, "_lane", "_donated")
     )
-    complete = df.where(~has_gap)
-    gaps = join_on_keys(df.where(has_gap), donors, [key], "left").withColumn(column, F.col("_donated"))
+    gaps = join_on_keys(dealt.where(has_gap), donors, [key, "_lane"], "left")
+    filled, complete = gaps.withColumn(column, F.col("_donated")).drop("_lane", "_donated"), df.where(~has_gap)
     if flag:
-        complete = complete.withColumn(flag, F.lit(False))
-        gaps = gaps.withColumn(flag, F.col(column).isNotNull())
-    return complete.unionByName(gaps.drop("_donated"))
+        filled, complete = filled.withColumn(flag, F.col(column).isNotNull()), complete.withColumn(flag, F.lit(False))
+    return complete.unionByName(filled)
+
+
+def _grouped_for_sorting(df: DataFrame, keys: Sequence[str]) -> GroupedData:
+    # Spark sorts rows to aggregate text or structs, and a leading hash settles nearly every comparison.
+    return df.groupBy(F.xxhash64(*map(named, keys)), *map(named, keys))
 
 
 def peer_values(df: DataFrame, key: str, column: str) -> DataFrame:
@@ -57,7 +70,7 @@ def peer_values(df: DataFrame, key: str, column: str) -> DataFrame:
     # The asking row is one of its key's nulls, and no peer of itself.
     peer_count = F.col("count") - F.col("peer_value").isNull().cast("int")
     offered = counts.select(key, "peer_value", peer_count.alias("peer_count")).where(F.col("peer_count") > 0)
-    return salted_join(keyed.where(F.col(column).isNull()).drop(column), offered, [key])
+    return fan_out_join(keyed.where(F.col(column).isNull()).drop(column), offered, [key])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -77,7 +90,7 @@ def _ranked_values(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _keep_one(df: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
-    kept = df.groupBy(*map(named, keys)).agg(choice.alias("_kept"))
+    kept = _grouped_for_sorting(df, keys).agg(choice.alias("_kept"))
     return kept.select(*map(named, keys), "_kept.*").select(*map(named, df.columns))
 
 

@@ -26,7 +26,7 @@ def join_on_keys(
     return rows.join(lookup.withColumnsRenamed(aliases), all_of(conditions), how).drop(*aliases.values())
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for a ``lookup`` with many rows per key, which spreads each key's output over all tasks.
 
     Adaptive execution measures inputs, so it misses a key that only grows large in the join. Here ``rows``

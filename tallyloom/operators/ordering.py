@@ -49,10 +49,15 @@ class _Slices:
 
     @classmethod
     def cut(
-        cls, df: DataFrame, order: Sequence[str], descending: bool = False, counted: Column | None = None
+        cls,
+        df: DataFrame,
+        order: Sequence[str],
+        row_count: int,
+        descending: bool = False,
+        counted: Column | None = None,
     ) -> "_Slices":
         key = F.struct(*order)
-        cuts, cut_count = _cut_points(df.select(key.alias("key")), descending)
+        cuts, cut_count = _cut_points(df.select(key.alias("key")), row_count, descending)
         rows = _with_slice(df, key, cuts, cut_count, descending)
         counted_rows = rows if counted is None else rows.where(counted)
         sizes = dict(counted_rows.groupBy("_slice").count().collect()) if cut_count else {}
@@ -67,9 +72,8 @@ class _Slices:
         return F.col("_slice") % 2 == 1
 
 
-def _cut_points(keys: DataFrame, descending: bool) -> tuple[Column, int]:
+def _cut_points(keys: DataFrame, row_count: int, descending: bool) -> tuple[Column, int]:
     """A constant array of sampled keys in sort order, and its length. Any choice gives exact results."""
-    row_count = keys.count()
     most = min(SLICES_PER_PARTITION * shuffle_partitions(keys.sparkSession), MAX_SLICES)
     slice_count = min(math.ceil(row_count / MIN_SLICE_ROWS), most)
     cuts: list[str] = []
@@ -92,7 +96,8 @@ def _with_slice(df: DataFrame, key: Column, cuts: Column, cut_count: int, descen
     key, passed = F.col("_key"), F.col("_passed")
     for step in [1 << bit for bit in reversed(range(cut_count.bit_length()))]:
         cut = F.get(cuts, passed + (step - 1))
-        searched = searched.withColumn("_passed", passed + F.when(cut > key if descending else cut < key, step).otherwise(0))
+        lies_before = cut > key if descending else cut < key
+        searched = searched.withColumn("_passed", passed + F.when(lies_before, step).otherwise(0))
     number = 2 * passed + F.get(cuts, passed).eqNullSafe(key).cast("int")
     return with_computed_once(searched, {"_slice": number}).drop("_key", "_passed")
 
@@ -105,7 +110,7 @@ def with_rank(
     The rows are shuffled once, but the ``order`` columns are read several times, so materialize an
     expensive input first.
     """
-    slices = _Slices.cut(df, order, descending)
+    slices = _Slices.cut(df, order, df.count(), descending)
     directed = [F.desc(column) if descending else F.asc(column) for column in order]
     # Rows of a one-key slice all have its first rank, so they need not meet in one task.
     spread = slices.rows.withColumn("_origin", F.when(slices.is_one_key, F.spark_partition_id()).otherwise(0))
@@ -120,25 +125,26 @@ def with_rank(
 
 def with_running_count(df: DataFrame, order: Sequence[str], counted: Column, name: str) -> DataFrame:
     """Add the number of rows up to and including this one that meet ``counted``, by a unique ``order``."""
-    slices = _Slices.cut(df, order, counted=counted)
+    slices = _Slices.cut(df, order, df.count(), counted=counted)
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return slices.rows.withColumn(name, slices.start + F.count_if(counted).over(so_far)).drop("_slice")
 
 
-def keys_at(df: DataFrame, order: Sequence[str], positions: Collection[int]) -> DataFrame:
-    """The ``order`` columns of the rows at a few 0-based ``positions`` of the ascending order.
+def keys_at(df: DataFrame, order: Sequence[str], positions: Collection[int], row_count: int) -> DataFrame:
+    """The ``order`` columns at a few 0-based ``positions`` of the ``row_count`` rows in ascending order.
 
     Only the slices that hold a position are shuffled, as counts per distinct key.
     """
-    slices = _Slices.cut(df, order)
+    slices = _Slices.cut(df, order, row_count)
     wanted = {bisect_right(slices.starts, position) - 1 for position in positions}
     counts = slices.rows.where(F.col("_slice").isin(wanted)).groupBy("_slice", *order).count()
     end = slices.start + F.sum("count").over(Window.partitionBy("_slice").orderBy(*order))
-    covered = F.filter(
-        F.lit(sorted(set(positions))).cast("array<bigint>"),
-        lambda position: position.between(F.col("_end") - F.col("count"), F.col("_end") - 1),
+    return (
+        counts.withColumn("_end", end)
+        .withColumn("position", F.explode(constant_array(set(positions), "bigint")))
+        .where(F.col("position").between(F.col("_end") - F.col("count"), F.col("_end") - 1))
+        .select("position", *order)
     )
-    return counts.withColumn("_end", end).select(F.explode(covered).alias("position"), *order)
 
 
 def first_rows(df: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Operators for panels: tables that follow many subjects over the same calendar."""
+"""Operators for panels: tables that follow many subjects over the same calendar.
+
+The totals of hot groups are materialized before they are joined back. Spark then sees how small they are
+and broadcasts them, so the many rows of those groups are not shuffled at all.
+"""
 
 from collections.abc import Sequence
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import any_of
 from tallyloom.operators.joins import join_on_keys
 from tallyloom.operators.skew import HotKeys
+from tallyloom.session import materialize
 
 
 def with_group_total(
@@ -22,8 +27,7 @@ def with_group_total(
         return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*keys)))
 
     def by_totals(rows: DataFrame) -> DataFrame:
-        # One row per hot key, of which there is at most one per shuffle partition.
-        return join_on_keys(rows, F.broadcast(_sums(rows, keys, value, name)), keys)
+        return join_on_keys(rows, materialize(rows.groupBy(*keys).agg(F.sum(value).alias(name))), keys)
 
     return (hot_keys or HotKeys.find(df, keys)).route(df, by_window, by_totals)
 
@@ -43,18 +47,12 @@ def with_running_total(
         return rows.withColumn(name, F.sum(value).over(so_far))
 
     def by_periods(rows: DataFrame) -> DataFrame:
-        totals = _sums(rows, [*keys, period], value, name).withColumn(name, F.sum(name).over(so_far))
-        return join_on_keys(rows, totals, [*keys, period])
+        totals = rows.groupBy(*keys, period).agg(F.sum(F.sum(value)).over(so_far).alias(name))
+        return join_on_keys(rows, materialize(totals), [*keys, period])
 
     return (hot_keys or HotKeys.find(df, keys)).route(df, by_window, by_periods)
 
 
-def _sums(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    # Grouping by a struct keeps Spark from relying on the partitioning of a join that made ``rows``,
-    # which would stop adaptive execution from splitting that join's hot keys.
-    return rows.groupBy(F.struct(*keys).alias("_key")).agg(F.sum(value).alias(name)).select("_key.*", name)
-
-
 def audit_join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that an inner join would drop or multiply, found without running the join.
 

@@ -102,7 +102,7 @@ def exact_quantiles(df: DataFrame, shares: Sequence[float]) -> dict[str, list[fl
     ]
     positions = {position + step for column in targets for position, _ in column for step in (0, 1)}
     values = numbers.select(F.posexplode(F.array(*columns)).alias("column_no", "value")).dropna()
-    found = dict(keys_at(values, ["column_no", "value"], positions).select("position", "value").collect())
+    found = dict(keys_at(values, values.columns, positions, sum(counts)).select("position", "value").collect())
 
     def interpolate(position: int, weight: float) -> float:
         low = found[position]

@@ -1,12 +1,13 @@
-"""Finding the keys that are too frequent for one task, so that windows can route them another way."""
+"""Finding the keys that are too frequent for one task, so that windows and joins can spread them."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.session import shuffle_partitions
+from tallyloom.functions.columns import named
+from tallyloom.session import materialize, shuffle_partitions
 
 SAMPLE_SHARE = 0.01
 # A key with fewer rows is never worth a second plan, whatever its share of the table.
@@ -37,9 +38,35 @@ class HotKeys:
         fair_share = largest.pop(None, 0) / partitions
         return cls(tuple(columns), tuple(key for key, count in largest.items() if count > fair_share))
 
+    @property
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.columns).isin(*self.hashes)
+
     def route(self, df: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Apply ``hot`` to the rows of the hot keys and ``ordinary`` to all others."""
         if not self.hashes:
             return ordinary(df)
-        is_hot = F.xxhash64(*self.columns).isin(*self.hashes)
-        return ordinary(df.where(~is_hot)).unionByName(hot(df.where(is_hot)))
+        return ordinary(df.where(~self.is_hot)).unionByName(hot(df.where(self.is_hot)))
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that spreads the keys that are hot on either side; without any, a plain join.
+
+    The rows of a hot key are dealt into one lane per task, and their partners are copied to every lane.
+    """
+    left, right = left.dropna(subset=keys), right.dropna(subset=keys)
+    hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
+    if not hot_left.hashes and not hot_right.hashes:
+        return left.join(right, list(keys))
+    lanes = shuffle_partitions(left.sparkSession)
+
+    def in_lanes(side: DataFrame, dealt: Column, copied: Column) -> DataFrame:
+        # The partition tells exact copies apart and, unlike a random salt, is the same when a task is retried.
+        own = F.pmod(F.xxhash64(*map(named, side.columns), F.spark_partition_id()), lanes).cast("int")
+        chosen = F.when(dealt, F.array(own)).when(copied, F.sequence(F.lit(0), F.lit(lanes - 1)))
+        return side.withColumn("_lanes", chosen.otherwise(F.lit([0]))).withColumn("_lane", F.explode("_lanes"))
+
+    by_left, by_right = hot_left.is_hot, hot_right.is_hot & ~hot_left.is_hot
+    joined = in_lanes(left, by_left, by_right).join(in_lanes(right, by_right, by_left), [*keys, "_lane"])
+    # Spark pushes no filter past the partition id, so each later branch would repeat the whole join.
+    return materialize(joined.drop("_lane", "_lanes"))

@@ -6,6 +6,7 @@ Every load has a name. Repeating a name, also after a stop, finishes that load a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.changes import from_start_of
 from tallyloom.operators.cleaning import keep_last
 from tallyloom.operators.joins import join_on_keys
 from tallyloom.plans.covid.cases import countries
@@ -42,7 +43,7 @@ class LatestReports:
         winners = keep_last(deaths.where(keyed), PANEL_KEY, REPORT_PRECEDENCE)
         if self.reports.exists():
             arrived = materialize(winners)
-            rivals = self.reports.read().join(arrived, PANEL_KEY, "semi")
+            rivals = self.reports.read().where(from_start_of(arrived, "date")).join(arrived, PANEL_KEY, "semi")
             winners = keep_last(arrived.unionByName(rivals), PANEL_KEY, REPORT_PRECEDENCE)
         self.reports.upsert(winners, batch=load)
 
@@ -86,9 +87,10 @@ class VaccinationProgress:
     def _revised_rows(self, arrived_keys: DataFrame) -> DataFrame:
         """Pair and total the affected dates again, starting from the last stored total before them."""
         since = materialize(arrived_keys.groupBy("location").agg(F.min("date").alias("since")))
+        recent = from_start_of(since.withColumnRenamed("since", "date"), "date")
         affected = F.col("date") >= F.col("since")
         cases, doses = (
-            join_on_keys(table.read(), since, ["location"], "semi", affected)
+            join_on_keys(table.read().where(recent), since, ["location"], "semi", affected)
             for table in (self.deaths, self.vaccinations)
         )
         settled = join_on_keys(self.progress.read(), since, ["location"], "semi", ~affected)

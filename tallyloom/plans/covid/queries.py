@@ -104,13 +104,15 @@ def covid_prefix_daily(spark: SparkSession, source: str, prefix: str = "Nig") ->
 
 def covid_population_vs_vaccinations(spark: SparkSession, source: str) -> DataFrame:
     """Each country's population beside its daily vaccinations."""
-    return sort_rows(vaccinations.pair_reports(*_both_tables(spark, source)), PANEL_KEY)
+    tables = _both_tables(spark, source)
+    return sort_rows(vaccinations.pair_reports(*tables, vaccinations.hot_locations(*tables)), PANEL_KEY)
 
 
 def covid_total_vaccinations(spark: SparkSession, source: str) -> DataFrame:
     """Each country's total doses beside every one of its daily rows."""
     tables = _both_tables(spark, source)
-    return vaccinations.total_report(vaccinations.pair_reports(*tables), vaccinations.hot_locations(*tables))
+    hot = vaccinations.hot_locations(*tables)
+    return vaccinations.total_report(vaccinations.pair_reports(*tables, hot), hot)
 
 
 def covid_running_vaccinations(spark: SparkSession, source: str) -> DataFrame:

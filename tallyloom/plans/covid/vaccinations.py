@@ -12,7 +12,7 @@ from tallyloom.functions.numbers import INTEGER_PATTERN, parse_integer, percent,
 from tallyloom.functions.text import trim_to_null
 from tallyloom.operators.ordering import sort_rows
 from tallyloom.operators.panel import audit_join_keys, with_group_total, with_running_total
-from tallyloom.operators.skew import HotKeys
+from tallyloom.operators.skew import HotKeys, salted_join
 from tallyloom.plans.covid.cases import countries
 from tallyloom.plans.covid.tables import DEATHS, PANEL_KEY, VACCINATIONS
 from tallyloom.sources.session_tables import SessionTable, create_view
@@ -74,21 +74,24 @@ def key_audit(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     )
 
 
-def pair_reports(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Join each country's population to its vaccination reports of the same date."""
-    columns = ["continent", *PANEL_KEY, "population"]
-    reported = vaccinations.select(*PANEL_KEY, "new_vaccinations")
-    return countries(deaths).select(*columns).join(reported, PANEL_KEY).select(*columns, "new_vaccinations")
-
-
 def hot_locations(deaths: DataFrame, vaccinations: DataFrame) -> HotKeys:
     """Look for hot locations in the inputs, which reads one column of each instead of running the join."""
-    return HotKeys.find(deaths.select("location").union(vaccinations.select("location")), ["location"])
+    return HotKeys.find(deaths.select("location").union(vaccinations.select("location")).dropna(), ["location"])
+
+
+def pair_reports(deaths: DataFrame, vaccinations: DataFrame, hot: HotKeys) -> DataFrame:
+    """Join each country's population to its vaccination reports of the same date."""
+    cases = countries(deaths).select("continent", *PANEL_KEY, "population")
+    reported = vaccinations.select(*PANEL_KEY, "new_vaccinations")
+    # Only a hot location can have a hot date, so other inputs are spared the search for one.
+    pairs = salted_join(cases, reported, PANEL_KEY) if hot.hashes else cases.join(reported, PANEL_KEY)
+    return pairs.select(*cases.columns, "new_vaccinations")
 
 
 def running_doses(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """The pairs with each location's doses to date, as an exact decimal from which the reports derive."""
-    pairs, hot = pair_reports(deaths, vaccinations), hot_locations(deaths, vaccinations)
+    hot = hot_locations(deaths, vaccinations)
+    pairs = pair_reports(deaths, vaccinations, hot)
     return with_running_total(pairs, ["location"], "date", summable(doses()), ROLLING, hot)
 
 

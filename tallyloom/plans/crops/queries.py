@@ -12,6 +12,7 @@ from tallyloom.ml.encoding import Encoder, OneHot, Scaler, slot_column
 from tallyloom.ml.evaluation import compare_models, regression_metrics
 from tallyloom.ml.model import Model
 from tallyloom.ml.problem import train_and_test
+from tallyloom.ml.tree import MAX_DEPTH
 from tallyloom.operators import profiling
 from tallyloom.operators.cleaning import nan_to_null
 from tallyloom.operators.ordering import first_rows
@@ -187,9 +188,9 @@ def crop_ridge(spark: SparkSession, source: str, alpha: float = 1.0) -> DataFram
     return _fitted(spark, source, "ridge", alpha=alpha).coefficients(spark)
 
 
-def crop_decision_tree(spark: SparkSession, source: str) -> DataFrame:
+def crop_decision_tree(spark: SparkSession, source: str, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Predict the held-out yields with a regression tree."""
-    return _held_out(spark, source, "tree").select("row_id", YIELD.label, "predicted")
+    return _held_out(spark, source, "tree", max_depth=max_depth).select("row_id", YIELD.label, "predicted")
 
 
 def crop_knn_regression(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
@@ -197,7 +198,7 @@ def crop_knn_regression(spark: SparkSession, source: str, k: int = 5) -> DataFra
     return _with_neighbours(_held_out(spark, source, "knn", k=k))
 
 
-def crop_knn_approx(spark: SparkSession, source: str, k: int = 5, slack: float = 0.5) -> DataFrame:
+def crop_knn_approx(spark: SparkSession, source: str, k: int = 5, slack: float = 1.0) -> DataFrame:
     """Predict each held-out yield from neighbours at most 1 + slack times as far as the true ones."""
     return _with_neighbours(_held_out(spark, source, "knn", k=k, slack=slack))
 

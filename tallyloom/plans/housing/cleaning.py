@@ -43,9 +43,9 @@ def address_candidates(sales: DataFrame) -> DataFrame:
     return peer_values(addresses, "parcel_id", "property_address").withColumnRenamed("peer_value", "peer_address")
 
 
-def fill_addresses(sales: DataFrame, flag: str | None = None, whole: DataFrame | None = None) -> DataFrame:
+def fill_addresses(sales: DataFrame, flag: str | None = None, peers: DataFrame | None = None) -> DataFrame:
     """Give a sale without an address the least address among the sales of its parcel."""
-    return fill_from_peers(sales, "parcel_id", "property_address", flag, whole)
+    return fill_from_peers(sales, "parcel_id", "property_address", "unique_id", flag, peers)
 
 
 def property_parts() -> dict[str, Column]:
@@ -71,13 +71,13 @@ def recoded_vacancy() -> Column:
     return recode(F.col("sold_as_vacant"), VACANT_SPELLINGS)
 
 
-def clean_sales(sales: DataFrame, whole: DataFrame | None = None) -> DataFrame:
+def clean_sales(sales: DataFrame, peers: DataFrame | None = None) -> DataFrame:
     """Date by day, fill addresses, keep each sale's first entry, split addresses and recode the flag.
 
     Dating and filling come first because they can reveal duplicates. Splitting and recoding cannot, so
-    they follow the shuffle and keep it narrow. ``whole`` supplies addresses when ``sales`` is only a part.
+    they follow the shuffle and keep it narrow. ``peers`` supplies addresses when ``sales`` is only a part.
     """
-    kept = keep_first(fill_addresses(with_sale_day(sales), whole=whole), DUPLICATE_KEY, ["unique_id"])
+    kept = keep_first(fill_addresses(with_sale_day(sales), peers=peers), DUPLICATE_KEY, ["unique_id"])
     return kept.withColumns({"sold_as_vacant": recoded_vacancy(), **property_parts(), **owner_parts()})
 
 
@@ -97,6 +97,7 @@ def cleaning_audit(sales: DataFrame) -> DataFrame:
     """One row that counts the entries each step would change, gathered in the pass that groups duplicates."""
     stamp, address = F.col("sale_date"), F.col("property_address")
     marked = sales.select(
+        "unique_id",
         *DUPLICATE_KEY,
         (stamp != stamp.cast("date").cast("timestamp_ntz")).alias("had_time"),
         (recoded_vacancy() != F.col("sold_as_vacant")).alias("was_recoded"),

@@ -12,7 +12,7 @@ from tallyloom.operators.cleaning import keep_last
 from tallyloom.operators.extraction import extract_records
 from tallyloom.plans.reviews import cards
 from tallyloom.plans.reviews.tables import REVIEW_PAGES, WEB_PAGES
-from tallyloom.session import materialize, output_folder
+from tallyloom.session import materialize, output_folder, use_all_cores
 from tallyloom.sources.csv_files import read_export, write_export
 from tallyloom.sources.stored import VersionedFolder
 
@@ -21,6 +21,10 @@ FIRST_PAGE = 1
 LAST_PAGE = 462
 
 
+def _pages_to_parse(spark: SparkSession, source: str) -> DataFrame:
+    return use_all_cores(REVIEW_PAGES.read(spark, source))
+
+
 def _page_range(spark: SparkSession, source: str, first_page: int, last_page: int) -> DataFrame:
     return REVIEW_PAGES.read(spark, source).where(F.col("page_number").between(first_page, last_page))
 
@@ -33,7 +37,8 @@ def reviews_export(
     last_page: int = LAST_PAGE,
 ) -> DataFrame:
     """Export the reviews of a page range as CSV files, replacing any earlier export, and read them back."""
-    reviews = cards.extract_reviews(_page_range(spark, source, first_page, last_page), ["company", "page_number"])
+    pages = use_all_cores(_page_range(spark, source, first_page, last_page))
+    reviews = cards.extract_reviews(pages, ["company", "page_number"])
     rows = reviews.select("company", *cards.REVIEW_FIELDS, "page_number")
     export = VersionedFolder(spark, f"{output_folder(spark, output)}/reviews_csv")
     return read_export(spark, export.publish(lambda path: write_export(rows, path)), rows.schema)
@@ -49,28 +54,28 @@ def reviews_scan_pages(
 
 def reviews_extract(spark: SparkSession, source: str) -> DataFrame:
     """One row for each review on each fetched page; a part that a review lacks is null."""
-    return cards.reviews_by_fetch(REVIEW_PAGES.read(spark, source))
+    return cards.reviews_by_fetch(_pages_to_parse(spark, source))
 
 
 def reviews_rating(spark: SparkSession, source: str) -> DataFrame:
     """Each review's rating label, and the number of stars in it as text."""
-    return cards.extract_ratings(REVIEW_PAGES.read(spark, source), ["fetch_id"])
+    return cards.extract_ratings(_pages_to_parse(spark, source), ["fetch_id"])
 
 
 def reviews_rating_counts(spark: SparkSession, source: str) -> DataFrame:
     """The number of reviews per company and star rating."""
-    ratings = cards.extract_ratings(REVIEW_PAGES.read(spark, source), ["company"])
+    ratings = cards.extract_ratings(_pages_to_parse(spark, source), ["company"])
     return ratings.dropna(subset="rating").groupBy("company", "rating").agg(F.count("*").alias("review_count"))
 
 
 def reviews_distinct(spark: SparkSession, source: str) -> DataFrame:
     """The reviews without the repeats caused by shifting listings and repeated fetches, with their counts."""
-    return cards.distinct_reviews(REVIEW_PAGES.read(spark, source))
+    return cards.distinct_reviews(_pages_to_parse(spark, source))
 
 
 def reviews_page_audit(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
     """Find the fetches without reviews or with incomplete ones; a strict audit fails on the latter."""
-    audit = cards.audit_pages(REVIEW_PAGES.read(spark, source))
+    audit = cards.audit_pages(_pages_to_parse(spark, source))
     if strict:
         audit = materialize(audit)
         cards.require_complete(audit)
@@ -80,4 +85,4 @@ def reviews_page_audit(spark: SparkSession, source: str, strict: bool = False) -
 def pages_article_text(spark: SparkSession, source: str) -> DataFrame:
     """The heading and the full text of each article on general web pages."""
     fields = {"title": Field(tag="h1"), "article_text": Field()}
-    return extract_records(WEB_PAGES.read(spark, source), "article", fields, position="article_no")
+    return extract_records(use_all_cores(WEB_PAGES.read(spark, source)), "article", fields, position="article_no")

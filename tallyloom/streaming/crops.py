@@ -1,9 +1,9 @@
 """Yield requests answered as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.ml.model import Model
+from tallyloom.operators.changes import from_start_of
 from tallyloom.plans.crops.study import prepare
 from tallyloom.plans.crops.tables import OBSERVATIONS, REQUESTS
 from tallyloom.session import materialize, output_folder
@@ -13,10 +13,9 @@ from tallyloom.streaming.runner import run_batches
 
 def _unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
     requests = materialize(requests)
-    lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-    # Ids mostly rise over time, so their range lets the scan skip nearly all earlier answers.
-    nearby = answers.where(F.col("request_id").between(lowest, highest))
-    return requests.join(nearby.join(requests, "request_id", "semi"), "request_id", "anti")
+    # The semi join can broadcast the batch, where a direct anti join would shuffle all stored answers.
+    retried = answers.where(from_start_of(requests, "request_id")).join(requests, "request_id", "semi")
+    return requests.join(retried, "request_id", "anti")
 
 
 def stream_crop_predictions(

@@ -61,7 +61,7 @@ def source(data_folder: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def larger_source(data_folder: Path) -> str:
-    """Sample tables with enough rows to judge the accuracy of models and estimates."""
+    """Sample tables with enough rows to measure the accuracy of models and estimates."""
     return str(data_folder / "sf0.01")
 
 

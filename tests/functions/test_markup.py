@@ -58,6 +58,10 @@ def test_long_runs_of_junk_are_read_whole(junk):
     assert read("<article><h2>title</h2>" + junk * 50_000, Field(tag="h2")) == ["title"]
 
 
+def test_a_character_number_of_any_length_is_survived():
+    assert read(f"<article>a&#{'9' * 5000};b", Field()) == ["a\N{REPLACEMENT CHARACTER}b"]
+
+
 def test_an_unknown_kind_of_value_is_refused():
     with pytest.raises(ValueError, match="takes"):
         Field(take="alt")

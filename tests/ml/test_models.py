@@ -1,11 +1,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.ml import encoding, linear
 from tallyloom.ml.encoding import Encoder
-from tallyloom.ml.evaluation import regression_metrics
-from tallyloom.ml.model import Model
+from tallyloom.ml.evaluation import compare_models, regression_metrics
+from tallyloom.ml.model import KINDS, Model
 from tallyloom.ml.problem import Problem, with_split
 from tallyloom.ml.training import TrainingSet
 from tallyloom.session import small_table
@@ -84,6 +85,26 @@ def test_lasso(spark, training, design):
     assert fitted["crop=spelt"] == fitted["constant"] == 0
 
 
+@pytest.mark.parametrize("label", ["1e16 * y", "1e6 * x", "7D"], ids=["huge", "noiseless", "constant"])
+def test_the_lasso_converges_where_its_penalty_hardly_matters(spark, rows, label):
+    training = TrainingSet(PROBLEM, rows.withColumn("y", F.expr(label)))
+    lasso, plain = (coefficients(spark, kind, training)["x"] for kind in ("lasso", "linear"))
+    assert lasso == pytest.approx(plain, rel=1e-6, abs=1e-9)
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_one_training_row_is_predicted_for_everything(rows, design, kind):
+    only = rows.where("id = 0")
+    predictions = Model.fit(kind, TrainingSet(PROBLEM, only)).predict(only.withColumn("x", F.lit(1e6)))
+    assert predictions.first().predicted == pytest.approx(design.train.y[0])
+
+
+@pytest.mark.parametrize("problem", [Problem("id", ["x"], [], "y"), Problem("id", [], ["place"], "y")])
+def test_one_sort_of_feature_is_enough(rows, problem):
+    board = compare_models(TrainingSet(problem, rows), rows).leaderboard.collect()
+    assert len(board) == 5 and all(row.test_rows == 300 and row.r2 > 0 for row in board)
+
+
 def test_wide_models_reach_the_same_optimum(spark, training, design, monkeypatch):
     monkeypatch.setattr(linear, "MAX_EXACT_TERMS", 2)
     assert coefficients(spark, "ridge", training, alpha=3.0) == pytest.approx(design.ridge(3), abs=1e-2)
@@ -91,14 +112,18 @@ def test_wide_models_reach_the_same_optimum(spark, training, design, monkeypatch
 
 
 def test_a_tree_learns_a_step_function_exactly(spark):
-    steps = spark.range(400).selectExpr("id", "id % 20 AS x", "string(id % 7) AS kind", "int(x > 9) + id % 7 % 2 * 10 AS y")
+    steps = spark.range(400).selectExpr(
+        "id", "id % 20 AS x", "string(id % 7) AS kind", "int(x > 9) + id % 7 % 2 * 10 AS y"
+    )
     model = Model.fit("tree", TrainingSet(Problem("id", ["x"], ["kind"], "y"), steps))
     assert regression_metrics(model.predict(steps), "y").first() == (400, 0.0, 1.0)
     assert model.regressor.tree.depth == 2
 
 
 def test_a_tree_does_not_depend_on_the_layout_of_its_rows(spark):
-    noisy = spark.range(30_000).selectExpr("id", "hash(id) / 1e6 AS x", "string(id % 3) AS kind", "int(x) + id % 99 AS y")
+    noisy = spark.range(30_000).selectExpr(
+        "id", "hash(id) / 1e6 AS x", "string(id % 3) AS kind", "int(x) + id % 99 AS y"
+    )
     problem = Problem("id", ["x"], ["kind"], "y")
     one, other = (
         Model.fit("tree", TrainingSet(problem, layout), max_depth=3).regressor.tree.toDebugString.splitlines()[1:]

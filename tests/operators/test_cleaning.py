@@ -10,25 +10,28 @@ GAPS = [(1, "p", None), (2, "p", "B"), (3, "p", "A"), (4, None, None), (5, None,
 
 def test_filling_takes_the_least_value_of_a_non_null_key(spark):
     rows = small_table(spark, GAPS, "id int, key string, value string")
-    filled = cleaning.fill_from_peers(rows, "key", "value", flag="filled")
-    assert_same_rows(filled, [(id, key, "A", True) if id in (1, 7) else (id, key, value, False) for id, key, value in GAPS])
-    assert_same_rows(cleaning.fill_from_peers(filled, "key", "value"), filled)
+    filled = cleaning.fill_from_peers(rows, "key", "value", "id", flag="filled")
+    unchanged = [(*row, False) for row in GAPS[1:-1]]
+    assert_same_rows(filled, [(1, "p", "A", True), *unchanged, (7, "p", "A", True)])
+    assert_same_rows(cleaning.fill_from_peers(filled, "key", "value", "id"), filled)
 
 
 def test_a_row_is_not_its_own_peer(spark):
     rows = small_table(spark, GAPS, "id int, key string, value string")
-    expected = [(id, "p", value, 1) for id in (1, 7) for value in ("A", "B", None)]
+    expected = [(asking, "p", value, 1) for asking in (1, 7) for value in ("A", "B", None)]
     assert_same_rows(cleaning.peer_values(rows, "key", "value"), expected)
 
 
 def test_kept_rows_and_duplicates_divide_the_table(spark):
-    rows = small_table(spark, [(7, None, "a"), (3, None, "z"), (5, None, None), (9, "k", "b")], "id int, key string, note string")
+    entries = [(7, None, "a"), (3, None, "z"), (5, None, None), (9, "k", "b")]
+    rows = small_table(spark, entries, "id int, key string, note string")
     assert_same_rows(cleaning.keep_first(rows, ["key"], ["id"]), [(3, None, "z"), (9, "k", "b")])
     assert_same_rows(cleaning.find_duplicates(rows, ["key"], "id", "n"), [(5, None, None, 2), (7, None, "a", 3)])
 
 
 def test_the_last_row_is_kept_whole_with_its_nulls(spark):
-    rows = small_table(spark, [("k", 1, "old"), ("k", 2, None), ("k", None, "undated")], "key string, at int, note string")
+    entries = [("k", 1, "old"), ("k", 2, None), ("k", None, "undated")]
+    rows = small_table(spark, entries, "key string, at int, note string")
     assert_same_rows(cleaning.keep_last(rows, ["key"], ["at"]), [("k", 2, None)])
 
 
@@ -38,6 +41,7 @@ def test_missing_values_and_signed_zeros_are_equal_in_duplicates(spark):
 
 
 def test_only_changes_later_than_the_applied_ones_are_pending(spark):
-    changes = small_table(spark, [("old", 1), ("same", 2), ("new", 3), ("new", 4), ("new", 4), ("first", 1)], "key string, at int")
+    feed = [("old", 1), ("same", 2), ("new", 3), ("new", 4), ("new", 4), ("first", 1)]
+    changes = small_table(spark, feed, "key string, at int")
     applied = small_table(spark, [("old", 2), ("same", 2), ("new", 2)], "key string, at int")
     assert_same_rows(pending_changes(changes, applied, ["key"], ["at"]), [("new", 4), ("first", 1)])

@@ -30,7 +30,8 @@ def rows(spark):
 def test_rank_equals_a_global_window(rows, descending):
     direction = F.desc if descending else F.asc
     ranked = ordering.with_rank(rows, ["name", "score"], descending).collect()
-    assert_same_rows(ranked, rows.withColumn("rank", F.rank().over(Window.orderBy(direction("name"), direction("score")))))
+    everything = Window.orderBy(direction("name"), direction("score"))
+    assert_same_rows(ranked, rows.withColumn("rank", F.rank().over(everything)))
     assert [row.sort_rank for row in ranked] == sorted(row.sort_rank for row in ranked)
 
 
@@ -58,7 +59,7 @@ def test_keys_at_positions(rows):
     scores = rows.dropna(subset="score")
     ordered = sorted(row.score for row in scores.collect())
     positions = [*range(0, len(ordered), 97), len(ordered) - 1]
-    found = ordering.keys_at(scores, ["score"], [*positions, len(ordered)])
+    found = ordering.keys_at(scores, ["score"], [*positions, len(ordered)], len(ordered))
     assert_same_rows(found, [(position, ordered[position]) for position in positions])
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.cleaning import fill_from_peers, peer_values
+from tallyloom.operators.joins import join_on_keys
 from tallyloom.operators.panel import with_group_total, with_running_total
-from tallyloom.operators.skew import HotKeys
+from tallyloom.operators.skew import HotKeys, salted_join
+from tests.support.compare import assert_same_rows
 from tests.support.execution import final_plan, largest_share
 
 
@@ -65,8 +67,25 @@ def test_running_total_splits_a_single_hot_day(panel, as_on_a_cluster):
     assert largest_share(with_running_total(one_day, ["place"], "day", F.col("doses"), "total")) < 0.15
 
 
-def test_filling_lets_spark_split_the_hot_key(panel, as_on_a_cluster):
-    assert "skew=true" in final_plan(fill_from_peers(panel, "place", "doses"))
+def test_a_salted_join_spreads_copies_on_either_side(spark, as_on_a_cluster):
+    def side(hot_key, name):
+        rows = spark.range(0, 60_000, 1, 16)
+        return rows.selectExpr(f"if(id % 3 = 0, {hot_key}, nullif(id, 4)) AS key", f"key * 2 AS {name}")
+
+    left, right = side(1, "a"), side(2, "b")
+    joined = salted_join(left, right, ["key"])
+    assert_same_rows(joined, left.join(right, "key"))
+    hot_per_task = joined.where("key <= 2").groupBy("key", F.input_file_name()).count()
+    assert hot_per_task.agg(F.max("count")).first()[0] < 10_000
+
+
+def test_joining_an_aggregate_back_lets_spark_split_the_hot_key(panel, as_on_a_cluster):
+    assert "skew=true" in final_plan(join_on_keys(panel, panel.groupBy("place").count(), ["place"]))
+
+
+def test_filling_spreads_the_gaps_of_a_hot_key_without_adaptive_execution(panel, as_on_a_cluster, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert largest_share(fill_from_peers(panel, "place", "doses", "id", flag="filled").where("filled")) < 0.2
 
 
 def test_peer_values_spread_a_key_that_grows_in_the_join(spark, configure):

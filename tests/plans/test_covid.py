@@ -62,6 +62,19 @@ def test_empty_tables_give_no_rows(spark, empty_source, query):
     assert_matches_sql(query(spark, empty_source), EXPECTED[query][0], empty_source)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.covid_total_vaccinations, queries.covid_vaccinated_refresh, queries.covid_deaths_sorted]
+)
+def test_most_rows_may_be_copies_of_one_report(spark, source, tmp_path, query):
+    for table, day in ((DEATHS, 3), (VACCINATIONS, 2)):
+        rows = read_rows(source, table)
+        copied = next(row for row in rows if row[2:4] == ("Odd eSTATES", date(2021, 3, day)))
+        write_rows(tmp_path, table, rows + [copied] * 21_000)
+    assert vaccinations.hot_locations(DEATHS.read(spark, str(tmp_path)), VACCINATIONS.read(spark, source)).hashes
+    expected, order = EXPECTED[query]
+    assert_matches_sql(query(spark, str(tmp_path)), expected, str(tmp_path), order)
+
+
 def test_the_exploration_delivers_each_result_once_after_a_stop(spark, source, tmp_path):
     with stopped_while_writing("covid_global_daily"):
         queries.covid_exploration_job(spark, source, str(tmp_path))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.ml.model import Model
 from tallyloom.plans.crops import expected_sql as sql
 from tallyloom.plans.crops import queries, study
-from tallyloom.plans.crops.tables import CSV_LINES, REQUESTS, YIELD
+from tallyloom.plans.crops.tables import CSV_LINES, OBSERVATIONS, REQUESTS, YIELD
 from tallyloom.sources.stored import StoredTable
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.models import Design, metrics
@@ -131,6 +131,13 @@ def test_the_tree_is_accurate_and_blind_to_test_labels(spark, larger_source):
     assert by_id(Model.fit("tree", training).predict(held_out)).predicted.equals(predicted)
 
 
+def test_the_tree_is_accurate_with_few_rows_for_each_of_many_areas(spark, data_folder, tmp_path):
+    write_rows(tmp_path, OBSERVATIONS, sorted(read_rows(data_folder / "sf0.1", OBSERVATIONS))[::15])
+    design, test = design_and_test(str(tmp_path))
+    predicted = by_id(queries.crop_decision_tree(spark, str(tmp_path))).predicted
+    assert_a_good_tree(*metrics(test.hg_ha_yield, predicted)[1:], design, test)
+
+
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, larger_source):
     design, test = design_and_test(larger_source)
     found = by_id(queries.crop_knn_approx(spark, larger_source))

@@ -4,7 +4,7 @@ from tallyloom.session import small_table
 from tallyloom.sources.csv_files import read_csv, read_export, read_lines, write_export
 from tests.support.compare import assert_same_rows
 
-AWKWARD = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "﻿", "NA", "null", "😀"]
+AWKWARD = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "\ufeff", "NA", "null", "😀"]
 
 
 def test_an_export_reads_back_unchanged(spark, tmp_path):
@@ -16,7 +16,8 @@ def test_an_export_reads_back_unchanged(spark, tmp_path):
 
 
 def test_an_export_quotes_only_where_needed(spark, tmp_path):
-    write_export(small_table(spark, [(" a\\", 'say "hi"', None, "")], "a string, b string, c string, d string"), f"{tmp_path}/export")
+    rows = small_table(spark, [(" a\\", 'say "hi"', None, "")], "a string, b string, c string, d string")
+    write_export(rows, f"{tmp_path}/export")
     (written,) = tmp_path.glob("export/*.csv")
     assert written.read_text() == 'a,b,c,d\n a\\,"say ""hi""",,\n'
 

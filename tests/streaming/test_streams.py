@@ -41,7 +41,12 @@ def run(spark, tmp_path):
     [
         (covid.stream_covid_global_daily, [DEATHS], "global_daily", covid_sql.GLOBAL_DAILY),
         (covid.stream_covid_peak_infection, [DEATHS], "peak_infection", covid_sql.INFECTION_PEAKS),
-        (covid.stream_covid_percent_vaccinated, [DEATHS, VACCINATIONS], "vaccination_progress", covid_sql.PERCENT_VACCINATED),
+        (
+            covid.stream_covid_percent_vaccinated,
+            [DEATHS, VACCINATIONS],
+            "vaccination_progress",
+            covid_sql.PERCENT_VACCINATED,
+        ),
         (housing.stream_housing_clean, [SALES], "clean_sales", housing_sql.CLEAN_SALES),
     ],
     ids=["daily", "peaks", "vaccinated", "sales"],

@@ -38,7 +38,9 @@ class Element:
 
     def value(self, wanted: Field) -> str | None:
         found = self.find(wanted)
-        return found and {"text": found.text(), "tag": found.tag}.get(wanted.take, found.attributes.get(wanted.take[1:]))
+        if found is None:
+            return None
+        return {"text": found.text(), "tag": found.tag}.get(wanted.take, found.attributes.get(wanted.take[1:]))
 
 
 class _TreeBuilder(HTMLParser):

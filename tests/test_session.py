@@ -35,7 +35,8 @@ def test_steps_that_run_together_keep_the_job_group_and_report_failures(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
     try:
-        assert run_together(spark, {"step": lambda: context.getLocalProperty("spark.jobGroup.id")}) == {"step": "nightly"}
+        groups = run_together(spark, {"step": lambda: context.getLocalProperty("spark.jobGroup.id")})
+        assert groups == {"step": "nightly"}
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     with pytest.raises(ZeroDivisionError):
