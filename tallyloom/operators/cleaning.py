@@ -14,7 +14,7 @@ from tallyloom.operators.joins import fan_out_join, join_on_keys
 from tallyloom.operators.ordering import number_within_groups
 from tallyloom.operators.skew import HotKeys
 
-# One for each bit of the number that lists the lanes of a key.
+# As many as a bigint has bits. Adaptive execution splits a lane further if it is still too large.
 FILL_LANES = 64
 
 
@@ -37,22 +37,26 @@ def fill_from_peers(
     """
     has_gap = F.col(column).isNull() & F.col(key).isNotNull()
     dealt = df.withColumn("_lane", F.when(has_gap, F.pmod(F.hash(id_column), FILL_LANES)))
-    offers = dealt.select(key, column, F.expr("shiftleft(1L, _lane)").alias("_lanes"))
-    if peers is not None:
-        offers = offers.unionByName(peers.select(key, column), allowMissingColumns=True)
-    donors = (
-        _grouped_for_sorting(offers.where(F.col(key).isNotNull()), [key])
-        .agg(F.min(column).alias("_donated"), F.bit_or("_lanes").alias("_lanes"))
-        .dropna(subset=["_donated", "_lanes"])
+    candidates = dealt if peers is None else dealt.unionByName(peers.select(key, column), allowMissingColumns=True)
+    gaps = join_on_keys(dealt.where(has_gap), _least_value_per_lane(candidates, key, column), [key, "_lane"], "left")
+    filled = gaps.withColumn(column, F.col("_least")).drop("_lane", "_least")
+    complete = df.where(~has_gap)
+    if flag:
+        filled = filled.withColumn(flag, F.col(column).isNotNull())
+        complete = complete.withColumn(flag, F.lit(False))
+    return complete.unionByName(filled)
+
+
+def _least_value_per_lane(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """Each key's least value, once for every ``_lane`` that its rows have. The lanes are gathered as bits."""
+    return (
+        _grouped_for_sorting(rows.where(F.col(key).isNotNull()), [key])
+        .agg(F.min(column).alias("_least"), F.bit_or(F.expr("shiftleft(1L, _lane)")).alias("_lanes"))
+        .where("_least IS NOT NULL AND _lanes IS NOT NULL")
         .withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(FILL_LANES - 1))))
         .where(F.getbit("_lanes", "_lane") == 1)
-        .select(key, "_lane", "_donated")
+        .select(key, "_lane", "_least")
     )
-    gaps = join_on_keys(dealt.where(has_gap), donors, [key, "_lane"], "left")
-    filled, complete = gaps.withColumn(column, F.col("_donated")).drop("_lane", "_donated"), df.where(~has_gap)
-    if flag:
-        filled, complete = filled.withColumn(flag, F.col(column).isNotNull()), complete.withColumn(flag, F.lit(False))
-    return complete.unionByName(filled)
 
 
 def _grouped_for_sorting(df: DataFrame, keys: Sequence[str]) -> GroupedData:

@@ -48,7 +48,7 @@ def _convert(text: Column, data_type: str) -> Column:
 
 
 def parse_lines(lines: DataFrame, schema: Mapping[str, str], missing: Sequence[str] = MISSING) -> DataFrame:
-    """Add the typed columns of ``schema`` to a table with a ``line`` column, and a verdict on each line.
+    """Add the typed columns of ``schema`` to a table with a ``line`` column, and the outcome for each line.
 
     ``reason`` is null for a good line, ``shape`` for broken quoting or a wrong number of fields, and
     ``type`` for a value that does not convert; ``column_name`` then names the first such column.
@@ -61,8 +61,8 @@ def parse_lines(lines: DataFrame, schema: Mapping[str, str], missing: Sequence[s
     unconverted = [F.when(text.isNotNull() & named(name).isNull(), name) for name, text in texts.items()]
     first_unconverted = F.coalesce(*unconverted)
     reason = F.when(F.col("_fields").isNull(), "shape").when(first_unconverted.isNotNull(), "type")
-    judged = with_computed_once(typed, {"reason": reason, "column_name": first_unconverted})
-    return judged.drop("_fields", *texts.values())
+    checked = with_computed_once(typed, {"reason": reason, "column_name": first_unconverted})
+    return checked.drop("_fields", *texts.values())
 
 
 def infer_types(

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.functions import markup
@@ -16,34 +17,34 @@ cloudpickle.register_pickle_by_value(markup)
 
 
 def extract_records(
-    pages: DataFrame, tag: str, fields: Mapping[str, Field], position: str, html: str = "html"
+    pages: DataFrame, tag: str, fields: Mapping[str, Field], position: str, html: str = "html", outer: bool = False
 ) -> DataFrame:
     """One row per ``tag`` element of each page, in a batch or a stream and without a shuffle.
 
-    A row has the page's other columns, the element's ``position`` on the page from 1, and one text
-    column per field, null where the record lacks it. Spark cannot prune columns through Python, so
-    select only the page columns that are wanted in the result.
+    A row has the page's other columns, the element's ``position`` on the page from 1, and one text column per
+    field, null where the record lacks it; these replace page columns of the same name. With ``outer``, a page
+    without records gives one row with a null position.
+
+    Spark cannot prune columns through Python, so select only the page columns that are wanted in the result.
     """
-    carried = [name for name in pages.columns if name != html]
-    schema = StructType([pages.schema[name] for name in carried]).add(position, "integer")
-    for name in fields:
-        schema.add(name, "string")
-    wanted = dict(fields)
+    carried = [name for name in pages.columns if name not in (html, position, *fields)]
+    wanted = list(fields.values())
+    added = pa.schema({position: pa.int32()} | dict.fromkeys(fields, pa.string()))
+    no_records = [[None] * len(added)] if outer else []
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = PageReader(tag, list(wanted.values()))
+        reader = PageReader(tag, wanted)
         for batch in batches:
-            page_rows, positions, records = [], [], []
+            page_rows, rows = [], []
             for page_row, page in enumerate(batch.column(html)):
-                found = reader.records(page.as_py())
-                page_rows += [page_row] * len(found)
-                positions += range(1, len(found) + 1)
-                records += found
-            if records:
+                records = reader.records(page.as_py() or "")
+                numbered = [[number, *values] for number, values in enumerate(records, 1)] or no_records
+                page_rows += [page_row] * len(numbered)
+                rows += numbered
+            if rows:
                 columns = {name: batch.column(name).take(page_rows) for name in carried}
-                columns[position] = pa.array(positions, pa.int32())
-                columns |= {name: pa.array(values, pa.string()) for name, values in zip(wanted, zip(*records))}
+                columns |= {field.name: pa.array(values, field.type) for field, values in zip(added, zip(*rows))}
                 yield pa.record_batch(columns)
 
-    readable = pages.where(F.col(html).isNotNull()).withColumn(html, F.make_valid_utf8(html))
-    return readable.mapInArrow(extract, schema)
+    schema = StructType([*[pages.schema[name] for name in carried], *from_arrow_schema(added)])
+    return pages.withColumn(html, F.make_valid_utf8(html)).mapInArrow(extract, schema)

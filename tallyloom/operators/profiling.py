@@ -212,8 +212,9 @@ def category_totals(df: DataFrame, category: str, measure: str, id_column: str)
 def category_summary(df: DataFrame, categories: Sequence[str], measure: str) -> DataFrame:
     """Rows, and the ``total`` and ``mean`` of an integer ``measure``, per non-null value of each category."""
     values = df.unpivot(named(measure), list(categories), "category", "value").dropna(subset="value")
+    mean = F.try_divide(F.sum(summable(named(measure))).cast("double"), F.count(named(measure)))
     return values.groupBy("category", "value").agg(
-        F.count("*").alias("row_count"), _total(measure).alias("total"), F.avg(named(measure)).alias("mean")
+        F.count("*").alias("row_count"), _total(measure).alias("total"), mean.alias("mean")
     )
 
 

@@ -171,7 +171,7 @@ FEATURE_VECTORS = f"""{_ENCODED}
     FROM encoded"""
 
 _SQUARED_GAPS = " + ".join(
-    f"pow((known.{name} - asked.{name}) / {_scale(name)}, 2)" for name in _NUMERIC if name != "hg_ha_yield"
+    f"pow((known.{name}::DOUBLE - asked.{name}) / {_scale(name)}, 2)" for name in _NUMERIC if name != "hg_ha_yield"
 )
 
 _CHANGED_INDICATORS = " + ".join(

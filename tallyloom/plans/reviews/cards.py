@@ -27,8 +27,10 @@ class IncompletePagesError(ValueError):
     """Some reviews lack a required element, which usually means that the site changed its layout."""
 
 
-def _cards(pages: DataFrame, page_columns: Sequence[str], fields: Mapping[str, Field]) -> DataFrame:
-    return extract_records(pages.select(*page_columns, "html"), "article", fields, position="card_no")
+def _cards(
+    pages: DataFrame, page_columns: Sequence[str], fields: Mapping[str, Field], outer: bool = False
+) -> DataFrame:
+    return extract_records(pages.select(*page_columns, "html"), "article", fields, position="card_no", outer=outer)
 
 
 def extract_reviews(pages: DataFrame, page_columns: Sequence[str]) -> DataFrame:
@@ -64,25 +66,20 @@ def audit_pages(pages: DataFrame) -> DataFrame:
     required = {
         name: replace(field, take="tag") for name, field in REVIEW_FIELDS.items() if name not in OPTIONAL_FIELDS
     }
-    lacking = any_of(F.col(name).isNull() for name in required)
-    cards = _cards(pages, ["fetch_id"], required).select("fetch_id", lacking.alias("lacking"))
-    fetches = pages.select("fetch_id", F.col("html").isNull().alias("no_html"))
-    articles, incomplete = F.count("lacking"), F.count_if(F.col("lacking"))
+    marked = pages.withColumn("no_html", F.col("html").isNull())
+    is_lacking = F.col("card_no").isNotNull() & any_of(F.col(name).isNull() for name in required)
+    counts = (
+        _cards(marked, ["fetch_id", "no_html"], required, outer=True)
+        .groupBy("fetch_id", "no_html")
+        .agg(F.count("card_no").cast("int").alias("articles"), F.count_if(is_lacking).cast("int").alias("incomplete"))
+    )
     status = (
-        F.when(F.bool_or("no_html"), "no_html")
-        .when(articles == 0, "no_articles")
-        .when(incomplete > 0, "incomplete")
+        F.when(F.col("no_html"), "no_html")
+        .when(F.col("articles") == 0, "no_articles")
+        .when(F.col("incomplete") > 0, "incomplete")
         .otherwise("ok")
     )
-    return (
-        cards.unionByName(fetches, allowMissingColumns=True)
-        .groupBy("fetch_id")
-        .agg(
-            articles.cast("int").alias("articles"),
-            incomplete.cast("int").alias("incomplete"),
-            status.alias("status"),
-        )
-    )
+    return counts.select("fetch_id", "articles", "incomplete", status.alias("status"))
 
 
 def require_complete(audit: DataFrame) -> None:

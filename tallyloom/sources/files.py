@@ -1,5 +1,7 @@
 """The few file-system calls that jobs need, through Hadoop so that any path Spark reads will do."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -8,10 +10,10 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, last name first. Each is fetched from the JVM only when asked for."""
     file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(path) or []))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

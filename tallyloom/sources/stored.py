@@ -11,7 +11,7 @@ none, also on object stores. Nothing is overwritten or deleted: running readers
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,6 @@ _FOLDER_NAME = re.compile(r"(\d{8})-(full|append|change)(?:-([\w.-]+))?", re.ASC
 class _Write(NamedTuple):
     number: int
     kind: str
-    batch: str | None
     path: str
 
 
@@ -41,7 +40,7 @@ class VersionedFolder:
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return any(self._writes())
 
     def publish(self, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new subfolder, make that the current one and return its path."""
@@ -53,34 +52,39 @@ class VersionedFolder:
 
     def obsolete_folders(self) -> list[str]:
         """Subfolders that new readers do not use: replaced contents and the remains of stopped writes."""
-        live = self._live()
-        earlier = [write for write in self._writes(complete=False) if write.number < live[-1].number]
-        return [write.path for write in earlier if write not in live]
+        live = {write.number for write in self._live()}
+        newest = max(live)
+        unused = [write for write in self._writes(complete=False) if write.number not in live]
+        return sorted(write.path for write in unused if write.number < newest)
 
-    def _writes(self, complete: bool = True) -> list[_Write]:
+    def _writes(self, batch: str | None = None, complete: bool = True) -> Iterator[_Write]:
+        """All writes or those of one batch, newest first; stopped and running ones too unless ``complete``."""
         suffix = f"/{MARKER}" if complete else ""
-        writes = []
-        for found in matching_paths(self.spark, f"{self.path}/*{suffix}"):
+        for found in matching_paths(self.spark, f"{self.path}/*{batch or ''}{suffix}"):
             path = found.removesuffix(suffix)
-            if name := _FOLDER_NAME.fullmatch(path.rpartition("/")[2]):
-                writes.append(_Write(int(name[1]), name[2], name[3], path))
-        return writes
+            name = _FOLDER_NAME.fullmatch(path.rpartition("/")[2])
+            if name and batch in (None, name[3]):
+                yield _Write(int(name[1]), name[2], path)
 
     def _live(self) -> list[_Write]:
-        """The last full write and everything after it."""
-        writes = self._writes()
-        if not writes:
+        """The last full write and everything after it, oldest first."""
+        live = []
+        for write in self._writes():
+            live.append(write)
+            if write.kind == "full":
+                break
+        if not live:
             raise FileNotFoundError(f"nothing complete is stored in {self.path}")
-        start = max((place for place, write in enumerate(writes) if write.kind == "full"), default=0)
-        return writes[start:]
+        return live[::-1]
 
     def _commit(self, kind: str, batch: str | None, write: Callable[[_Write], None]) -> str:
-        number = 1 + max((earlier.number for earlier in self._writes(complete=False)), default=0)
+        newest = next(self._writes(complete=False), None)
+        number = newest.number + 1 if newest else 1
         name = f"{number:08d}-{kind}" + ("" if batch is None else f"-{batch}")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a batch name may hold only letters, digits, '.', '_' and '-': {batch!r}")
         path = f"{self.path}/{name}"
-        write(_Write(number, kind, batch, path))
+        write(_Write(number, kind, path))
         if not is_file(self.spark, f"{path}/{MARKER}"):
             write_text(self.spark, f"{path}/{MARKER}", "")
         return path
@@ -94,7 +98,7 @@ class StoredTable(VersionedFolder):
         self._schema: StructType | None = None
 
     def has_batch(self, batch: str) -> bool:
-        return any(write.batch == batch for write in self._writes())
+        return any(self._writes(batch))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
@@ -121,7 +125,7 @@ class GrowingTable(StoredTable):
 
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Add ``rows``, unless a batch of this name is already there, and return that batch as stored."""
-        earlier = [write.path for write in self._writes() if write.batch == batch]
+        earlier = [write.path for write in self._writes(batch)]
         return self._scan(earlier or [self._store("append", batch, rows)])
 
 
