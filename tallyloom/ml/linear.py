@@ -63,6 +63,8 @@ def fit_least_squares(training: TrainingSet) -> LinearRegressor:
 
 def fit_ridge(training: TrainingSet, alpha: float = 1.0) -> LinearRegressor:
     """Minimize the summed squared errors plus ``alpha`` times the summed squared coefficients."""
+    if alpha == 0:
+        return fit_least_squares(training)
     penalty = alpha / training.row_count
     if not _is_narrow(training.encoder):
         # MLlib divides a squared penalty by the deviation of the label.
@@ -78,6 +80,8 @@ def fit_ridge(training: TrainingSet, alpha: float = 1.0) -> LinearRegressor:
 
 def fit_lasso(training: TrainingSet, alpha: float = 1.0) -> LinearRegressor:
     """Minimize half the mean squared error plus ``alpha`` times the summed absolute coefficients."""
+    if alpha == 0:
+        return fit_least_squares(training)
     if not _is_narrow(training.encoder):
         return _fit_iteratively(training, alpha, l1_share=1.0)
     return _fit_exactly(training, lambda covariance: _lasso_solution(covariance, alpha))

@@ -10,8 +10,10 @@ from tallyloom.operators.cleaning import keep_last
 from tallyloom.operators.joins import join_on_keys
 
 
-def split_at(time_column: str, cutoff: str) -> dict[str, Column]:
-    """The name and the condition of two loads: the history before ``cutoff``, and all other rows."""
+def named_loads(time_column: str, cutoff: str, single_load: str | None = None) -> dict[str, Column]:
+    """The name and the condition of each load: the rows before ``cutoff`` and the rest, or all as ``single_load``."""
+    if single_load:
+        return {single_load: F.lit(True)}
     before = F.col(time_column) < F.lit(cutoff).cast("timestamp_ntz")
     stamp = re.sub(r"\D", "", cutoff)
     return {f"before-{stamp}": before, f"from-{stamp}": ~before | F.col(time_column).isNull()}

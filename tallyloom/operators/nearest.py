@@ -3,7 +3,8 @@
 Points are sorted along a Z-order curve and cut into small blocks, and blocks are bundled level by level
 into bounding boxes. A query takes a search radius from the points beside it on the curve, then descends
 the levels, keeping only the boxes within that radius and shrinking it as they get smaller. Blocks are cut
-by position, not by value, so no group is large however the points cluster.
+by position, not by value, so no group is large however the points cluster. Like any search by bounding
+boxes, it suits a handful of numeric axes; the number of categories hardly matters.
 """
 
 from collections.abc import Mapping, Sequence
@@ -92,7 +93,7 @@ def nearest_points(
     placed = placed.repartition(shuffle_partitions(placed.sparkSession), "query_id")
     beside = _closest(placed.withColumn("box", F.explode(F.sequence("first_home", "last_home"))), blocks, space, k)
     searches = beside.groupBy(*placed.columns).agg(F.max("squared").alias("radius"))
-    searches = searches.withColumn("box", _ancestor("first_home", len(levels)))
+    searches = searches.withColumns({"box": _ancestor("first_home", len(levels)), "enclosed": F.lit(False)})
     for height, level in reversed(list(enumerate(levels))):
         searches = _descend(searches, level, height, space, slack)
     nearest = _closest(searches, blocks, space, k, within=F.col("squared") <= F.col("radius"))
@@ -152,14 +153,19 @@ def _descend(searches: DataFrame, level: DataFrame, height: int, space: Space, s
     opened = searches.join(level.select("box", "children"), "box").drop("box").select("*", F.inline("children"))
     near, far = space.to_nearest_corner(stretch=1 + slack), space.to_farthest_corner()
     measured = opened.select(*searches.columns, near.alias("near"), far.alias("far"))
-    in_reach = F.col("near") <= F.col("radius")
-    if slack:
-        # The boxes that gave the radius must stay, so that an approximate search also ends with k points.
-        is_home = F.col("box").between(_ancestor("first_home", height), _ancestor("last_home", height))
-        in_reach |= is_home | (F.col("far") <= F.col("radius"))
+    # The radius comes from a home block or from an enclosed box. These always stay open, so that an
+    # approximate search also ends with k points.
+    is_home = F.col("box").between(_ancestor("first_home", height), _ancestor("last_home", height))
+    in_reach = (F.col("near") <= F.col("radius")) | ((is_home | F.col("enclosed")) & F.lit(slack > 0))
     # Every box holds k points, so no neighbour lies beyond the farthest corner of any of them.
     tighter = F.least("radius", F.min("far").over(Window.partitionBy("query_id")))
-    return measured.where(in_reach).withColumn("radius", tighter).where(in_reach).drop("near", "far")
+    return (
+        measured.where(in_reach)
+        .withColumn("radius", tighter)
+        .withColumn("enclosed", F.col("far") <= F.col("radius"))
+        .where(in_reach)
+        .drop("near", "far")
+    )
 
 
 def _closest(

@@ -15,7 +15,13 @@ def countries(deaths: DataFrame) -> DataFrame:
     return deaths.where(F.col("continent").isNotNull())
 
 
+def with_name_part(deaths: DataFrame, name_part: str | None) -> DataFrame:
+    """The reports of the locations that have ``name_part`` in their name, in any case; all if it is None."""
+    return deaths if name_part is None else deaths.where(contains_ignoring_case(F.col("location"), name_part))
+
+
 def core_columns(deaths: DataFrame) -> DataFrame:
+    """Cases, deaths and population, by location and date."""
     core = deaths.select(*PANEL_KEY, "total_cases", "new_cases", "total_deaths", "population")
     return sort_rows(core, PANEL_KEY)
 
@@ -23,11 +29,12 @@ def core_columns(deaths: DataFrame) -> DataFrame:
 def death_percentage(deaths: DataFrame, name_part: str = "states") -> DataFrame:
     """Deaths per hundred cases over time, for the locations that have ``name_part`` in their name."""
     rate = percent(F.col("total_deaths"), F.col("total_cases")).alias("death_percentage")
-    matching = deaths.where(contains_ignoring_case(F.col("location"), name_part))
+    matching = with_name_part(deaths, name_part)
     return sort_rows(matching.select(*PANEL_KEY, "total_cases", "total_deaths", rate), PANEL_KEY)
 
 
 def percent_infected(deaths: DataFrame) -> DataFrame:
+    """Cases per hundred people, by location and date."""
     rate = percent(F.col("total_cases"), F.col("population")).alias("percent_population_infected")
     return sort_rows(deaths.select(*PANEL_KEY, "population", "total_cases", rate), PANEL_KEY)
 
@@ -41,6 +48,7 @@ def infection_peaks(deaths: DataFrame) -> DataFrame:
 
 
 def ranked_infection_peaks(deaths: DataFrame) -> DataFrame:
+    """The peaks, highest rate first."""
     return with_rank(materialize(infection_peaks(deaths)), ["percent_population_infected"], descending=True)
 
 

@@ -1,14 +1,14 @@
 """Entry points for the epidemic reports.
 
 ``source`` holds the input tables. Jobs that write take an ``output`` folder, and without one use a new
-folder under ``spark.checkpoint.dir``.
+folder under ``spark.checkpoint.dir``. ``name_part`` narrows a report to the locations with that text in their name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import starts_with_ignoring_case
-from tallyloom.operators.changes import split_at
+from tallyloom.operators.changes import named_loads
 from tallyloom.operators.ordering import sort_rows, with_rank
 from tallyloom.plans.covid import cases, vaccinations
 from tallyloom.plans.covid.exploration import MISFITS_TABLE, run_exploration
@@ -61,24 +61,24 @@ def covid_death_percentage(spark: SparkSession, source: str, name_part: str = "s
     return cases.death_percentage(DEATHS.read(spark, source), name_part)
 
 
-def covid_percent_infected(spark: SparkSession, source: str) -> DataFrame:
+def covid_percent_infected(spark: SparkSession, source: str, name_part: str | None = None) -> DataFrame:
     """Cases per hundred people for every report, blocs of countries included."""
-    return cases.percent_infected(DEATHS.read(spark, source))
+    return cases.percent_infected(cases.with_name_part(DEATHS.read(spark, source), name_part))
 
 
-def covid_peak_infection(spark: SparkSession, source: str) -> DataFrame:
+def covid_peak_infection(spark: SparkSession, source: str, name_part: str | None = None) -> DataFrame:
     """Locations ranked by their highest infection rate; a revised population gives a second row."""
-    return cases.ranked_infection_peaks(DEATHS.read(spark, source))
+    return cases.ranked_infection_peaks(cases.with_name_part(DEATHS.read(spark, source), name_part))
 
 
-def covid_deaths_by_location(spark: SparkSession, source: str) -> DataFrame:
+def covid_deaths_by_location(spark: SparkSession, source: str, name_part: str | None = None) -> DataFrame:
     """Countries ranked by their highest cumulative death count."""
-    return cases.ranked_death_peaks(DEATHS.read(spark, source), "location")
+    return cases.ranked_death_peaks(cases.with_name_part(DEATHS.read(spark, source), name_part), "location")
 
 
-def covid_deaths_by_continent(spark: SparkSession, source: str) -> DataFrame:
+def covid_deaths_by_continent(spark: SparkSession, source: str, name_part: str | None = None) -> DataFrame:
     """Continents ranked by the death count of their worst-hit country, not by a sum over countries."""
-    return cases.ranked_death_peaks(DEATHS.read(spark, source), "continent")
+    return cases.ranked_death_peaks(cases.with_name_part(DEATHS.read(spark, source), name_part), "continent")
 
 
 def covid_death_rate_by_location(spark: SparkSession, source: str) -> DataFrame:
@@ -151,22 +151,30 @@ def covid_vaccinated_view(spark: SparkSession, source: str, persistent: bool = F
 
 
 def covid_latest_reports_upsert(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: str = "2022-01-01"
+    spark: SparkSession, source: str, output: str | None = None, cutoff: str = "2022-01-01", load: str | None = None
 ) -> DataFrame:
-    """Store the current report per location and date: those received before a cutoff, then the rest."""
+    """Keep the current case report for each location and date in a stored table.
+
+    The source is merged as one delivery called load. Without that name it is taken as a backlog of two
+    loads: the reports received before the cutoff, then the rest. A load that was merged earlier is skipped.
+    """
     deaths = DEATHS.read(spark, source)
     latest = LatestReports(spark, output_folder(spark, output))
-    for load, in_load in split_at("received_at", cutoff).items():
-        latest.merge(deaths.where(in_load), load)
+    for name, in_load in named_loads("received_at", cutoff, load).items():
+        latest.merge(deaths.where(in_load), name)
     return latest.read()
 
 
 def covid_vaccinated_refresh(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: str = "2021-07-01"
+    spark: SparkSession, source: str, output: str | None = None, cutoff: str = "2021-07-01", load: str | None = None
 ) -> DataFrame:
-    """Store vaccination progress from the reports received before a cutoff, then refresh it with the rest."""
+    """Bring a stored table of vaccination progress up to date with new and late reports.
+
+    The source is added as one delivery called load. Without that name it is taken as a backlog of two
+    loads: the reports received before the cutoff, then the rest. A load that was added earlier is skipped.
+    """
     deaths, reported = _both_tables(spark, source)
     progress = VaccinationProgress(spark, output_folder(spark, output))
-    for load, in_load in split_at("received_at", cutoff).items():
-        progress.refresh(deaths.where(in_load), reported.where(in_load), load)
+    for name, in_load in named_loads("received_at", cutoff, load).items():
+        progress.refresh(deaths.where(in_load), reported.where(in_load), name)
     return progress.read()

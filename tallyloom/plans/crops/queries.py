@@ -7,6 +7,7 @@ from the training rows, and are measured on the test rows whose area and item oc
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.ml.encoding import Encoder, OneHot, Scaler, slot_column
 from tallyloom.ml.evaluation import compare_models, regression_metrics
@@ -35,9 +36,9 @@ def _examples_and_train(spark: SparkSession, source: str) -> tuple[DataFrame, Da
     return examples, train_and_test(examples)[0]
 
 
-def _fitted(spark: SparkSession, source: str, kind: str, **settings: float) -> Model:
+def _coefficients(spark: SparkSession, source: str, kind: str, alpha: float) -> DataFrame:
     training, _ = study.prepare(OBSERVATIONS.read(spark, source))
-    return Model.fit(kind, training, **settings)
+    return Model.fit(kind, training, alpha=alpha).coefficients(spark)
 
 
 def _held_out(spark: SparkSession, source: str, kind: str, **settings: float) -> DataFrame:
@@ -46,9 +47,9 @@ def _held_out(spark: SparkSession, source: str, kind: str, **settings: float) ->
 
 
 def _with_neighbours(predictions: DataFrame) -> DataFrame:
-    found = "neighbour_ids" in predictions.columns
-    ids = F.col("neighbour_ids") if found else F.lit(None).cast("array<bigint>").alias("neighbour_ids")
-    return predictions.select("row_id", YIELD.label, ids, "predicted")
+    # Unlike a select, this also works when there were no training rows, and so no column of neighbours.
+    columns = "row_id bigint, hg_ha_yield bigint, neighbour_ids array<bigint>, predicted double"
+    return predictions.to(StructType.fromDDL(columns))
 
 
 def crop_training_job(spark: SparkSession, source: str, output: str | None = None, kind: str = "tree") -> DataFrame:
@@ -180,12 +181,12 @@ def crop_linear_regression(spark: SparkSession, source: str) -> DataFrame:
 
 def crop_lasso(spark: SparkSession, source: str, alpha: float = 1.0) -> DataFrame:
     """The coefficients of a regression of yield that penalizes their absolute values."""
-    return _fitted(spark, source, "lasso", alpha=alpha).coefficients(spark)
+    return _coefficients(spark, source, "lasso", alpha)
 
 
 def crop_ridge(spark: SparkSession, source: str, alpha: float = 1.0) -> DataFrame:
     """The coefficients of a regression of yield that penalizes their squares."""
-    return _fitted(spark, source, "ridge", alpha=alpha).coefficients(spark)
+    return _coefficients(spark, source, "ridge", alpha)
 
 
 def crop_decision_tree(spark: SparkSession, source: str, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -216,7 +217,7 @@ def crop_metrics_by_item(spark: SparkSession, source: str, kind: str = "linear")
 def crop_predictions(spark: SparkSession, source: str, output: str | None = None, kind: str = "tree") -> DataFrame:
     """Fit and save a model with its preprocessing, then store its answer to each prediction request."""
     folder = output_folder(spark, output)
-    _fitted(spark, source, kind).save(spark, f"{folder}/model")
+    study.fit_and_save(OBSERVATIONS.read(spark, source), f"{folder}/model", kind)
     return crop_scoring_job(spark, source, f"{folder}/model", folder)
 
 

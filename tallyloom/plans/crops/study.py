@@ -41,6 +41,12 @@ def prepare(observations: DataFrame) -> tuple[TrainingSet, DataFrame]:
     return TrainingSet(YIELD, train), test
 
 
+def fit_and_save(observations: DataFrame, model_path: str, kind: str) -> None:
+    """Fit one kind of model and publish it, once its saved copy has predicted the test rows as it does."""
+    training, test = prepare(observations)
+    Model.fit(kind, training).save(observations.sparkSession, model_path, check_rows=test)
+
+
 def score_requests(spark: SparkSession, model_path: str, requests: DataFrame) -> DataFrame:
     """Answer each distinct request from the saved model alone."""
     return Model.load(spark, model_path).score(requests.distinct(), "request_id")

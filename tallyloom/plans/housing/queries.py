@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import text_length
-from tallyloom.operators.changes import split_at
+from tallyloom.operators.changes import named_loads
 from tallyloom.operators.ordering import sort_rows, with_rank
 from tallyloom.operators.profiling import approximate_profile
 from tallyloom.plans.housing import cleaning
@@ -18,10 +18,16 @@ from tallyloom.session import materialize, output_folder, run_together
 from tallyloom.sources.stored import StoredTable
 
 
-def housing_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Clean the sales and store them, with a report of the split values that exceed their declared widths."""
+def housing_clean(spark: SparkSession, source: str, output: str | None = None, trim: bool = False) -> DataFrame:
+    """Clean the sales and store them, with a report of the split values that exceed their declared widths.
+
+    With trim, addresses are split at commas only and their parts lose their outer spaces.
+    """
     folder = output_folder(spark, output)
-    stored = StoredTable(spark, f"{folder}/clean_sales").replace(cleaning.clean_sales(SALES.read(spark, source)))
+    clean = cleaning.clean_sales(SALES.read(spark, source))
+    if trim:
+        clean = clean.withColumns(cleaning.trimmed_parts())
+    stored = StoredTable(spark, f"{folder}/clean_sales").replace(clean)
     StoredTable(spark, f"{folder}/width_violations").replace(cleaning.overlong_parts(stored))
     return stored
 
@@ -131,6 +137,6 @@ def housing_clean_incremental(
     sales, changes = SALES.read(spark, source), CHANGES.read(spark, source)
     register, clean = SalesRegister(spark, folder), CleanSales(spark, folder)
     run_together(spark, {"raw": lambda: register.start_from(sales), "clean": lambda: clean.start_from(sales)})
-    for in_batch in split_at("changed_at", cutoff).values():
+    for in_batch in named_loads("changed_at", cutoff).values():
         apply_changes(register, clean, changes.where(in_batch))
     return clean.read()

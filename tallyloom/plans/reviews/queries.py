@@ -35,9 +35,15 @@ def reviews_export(
     output: str | None = None,
     first_page: int = FIRST_PAGE,
     last_page: int = LAST_PAGE,
+    strict: bool = False,
 ) -> DataFrame:
-    """Export the reviews of a page range as CSV files, replacing any earlier export, and read them back."""
+    """Export the reviews of a page range as CSV files, replacing any earlier export, and read them back.
+
+    A strict export fails, before it writes anything, if a review lacks a required element.
+    """
     pages = use_all_cores(_page_range(spark, source, first_page, last_page))
+    if strict:
+        cards.require_complete(cards.audit_pages(pages))
     reviews = cards.extract_reviews(pages, ["company", "page_number"])
     rows = reviews.select("company", *cards.REVIEW_FIELDS, "page_number")
     export = VersionedFolder(spark, f"{output_folder(spark, output)}/reviews_csv")

@@ -102,7 +102,10 @@ class StoredTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
-        return self._scan([write.path for write in self._live()])
+        live = self._live()
+        if live[-1].kind == "change":
+            raise ValueError(f"{self.path} holds changes by key, and must be read as a KeyedTable")
+        return self._scan([write.path for write in live])
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.ml.model import Model
 from tallyloom.operators.changes import from_start_of
-from tallyloom.plans.crops.study import prepare
+from tallyloom.plans.crops.study import fit_and_save
 from tallyloom.plans.crops.tables import OBSERVATIONS, REQUESTS
 from tallyloom.session import materialize, output_folder
 from tallyloom.sources.stored import GrowingTable, VersionedFolder
@@ -35,8 +35,7 @@ def stream_crop_predictions(
     if model is None:
         model = f"{folder}/model"
         if not VersionedFolder(spark, model).exists():
-            training, _ = prepare(OBSERVATIONS.read(spark, source))
-            Model.fit("tree", training).save(spark, model)
+            fit_and_save(OBSERVATIONS.read(spark, source), model, "tree")
     saved, answers = Model.load(spark, model), GrowingTable(spark, f"{folder}/answers")
 
     def answer(requests: DataFrame, batch: str) -> None:

@@ -71,8 +71,9 @@ def test_too_many_categories_are_refused(rows, monkeypatch):
         encoding.OneHot.fit(rows, ["place"])
 
 
-def test_least_squares_takes_the_smallest_of_equal_solutions(spark, training, design):
-    assert coefficients(spark, "linear", training) == pytest.approx(design.ridge(0), abs=1e-7)
+@pytest.mark.parametrize(("kind", "settings"), [("linear", {}), ("ridge", {"alpha": 0}), ("lasso", {"alpha": 0})])
+def test_least_squares_takes_the_smallest_of_equal_solutions(spark, training, design, kind, settings):
+    assert coefficients(spark, kind, training, **settings) == pytest.approx(design.ridge(0), abs=1e-7)
 
 
 def test_ridge(spark, training, design):

@@ -132,6 +132,25 @@ def test_progress_ignores_the_order_and_repetition_of_loads(spark, source, tmp_p
     assert_matches_sql(progress.read(), sql.PERCENT_VACCINATED, source)
 
 
+def test_a_late_delivery_rewrites_totals_only_from_its_date_onward(spark, tmp_path):
+    def deliver(load, case_days, dose_days):
+        place, received = ("A", "Oddia", "Alpha"), datetime(2021, 2, 1)
+        cases = [(*place, date(2021, 1, day), 100.0, None, None, None, None, received) for day in case_days]
+        write_rows(tmp_path / load, DEATHS, cases)
+        write_rows(tmp_path / load, VACCINATIONS, [(*place, date(2021, 1, day), "5", received) for day in dose_days])
+        return queries.covid_vaccinated_refresh(spark, f"{tmp_path}/{load}", f"{tmp_path}/out", load=load)
+
+    deliver("monday", case_days=[1, 2, 3, 4], dose_days=[1, 2, 4])
+    refreshed = deliver("tuesday", case_days=[], dose_days=[3])
+    assert_same_rows(refreshed.select(vaccinations.ROLLING), [(5,), (10,), (15,), (20,)])
+    written = spark.read.parquet(VaccinationProgress(spark, f"{tmp_path}/out").progress.current())
+    assert_same_rows(written.selectExpr("day(date)"), [(3,), (4,)])
+
+
+def test_a_report_can_be_narrowed_to_a_part_of_the_name(spark, source):
+    assert queries.covid_deaths_by_location(spark, source, name_part="ODD est").collect() == [("Odd eSTATES", 9.0, 1)]
+
+
 def test_a_range_is_pushed_to_both_scans_and_unused_columns_are_not_read(spark, source):
     plan = physical_plan(queries.covid_percent_vaccinated_range(spark, source, "Huge", "2021-03-02", "2021-03-04"))
     assert plan.count("EqualTo(location,Huge)") == plan.count("GreaterThanOrEqual(date,2021-03-02)") == 2

@@ -92,6 +92,12 @@ def test_an_export_replaces_a_stopped_one(spark, source, reviews, tmp_path):
     assert headers == {",".join(["company", *REVIEW_FIELDS, "page_number"])}
 
 
+def test_a_strict_export_writes_nothing_if_a_review_is_incomplete(spark, source, tmp_path):
+    with pytest.raises(IncompletePagesError):
+        queries.reviews_export(spark, source, str(tmp_path), strict=True)
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_export_of_nothing_is_empty(spark, empty_source):
     assert queries.reviews_export(spark, empty_source).collect() == []
 
