@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.ml.encoding import Encoder, OneHot, Scaler
@@ -65,7 +65,7 @@ class Model:
 
     def predict(self, rows: DataFrame, id_column: str | None = None) -> DataFrame:
         """The raw rows that the model can score, with ``predicted``."""
-        scorable = self._with_status(rows).where(F.col("status") == "scored")
+        scorable = self.encoder.one_hot.with_slots(rows).where(self._is_scorable())
         if self.regressor is None:
             predicted = scorable.withColumn("predicted", F.lit(None).cast("double"))
         else:
@@ -78,14 +78,13 @@ class Model:
         The status is 'missing' if a feature is null, NaN or infinite, 'unseen' if a category did not
         occur in training, and otherwise 'scored'.
         """
-        scored = self.predict(rows, id_column).select(id_column, "status", "predicted")
-        others = self._with_status(rows).where(F.col("status") != "scored").select(id_column, "status")
-        return scored.unionByName(others, allowMissingColumns=True)
-
-    def _with_status(self, rows: DataFrame) -> DataFrame:
-        known = self.encoder.one_hot.is_known() & F.lit(self.regressor is not None)
-        status = F.when(~self.problem.has_features(), "missing").when(known, "scored").otherwise("unseen")
-        return self.encoder.one_hot.with_slots(rows).withColumn("status", status)
+        scored = self.predict(rows, id_column).select(id_column, F.lit("scored").alias("status"), "predicted")
+        others = self.encoder.one_hot.with_slots(rows).where(~self._is_scorable())
+        obstacle = F.when(self.problem.has_features(), "unseen").otherwise("missing")
+        return scored.unionByName(others.select(id_column, obstacle.alias("status")), allowMissingColumns=True)
+
+    def _is_scorable(self) -> Column:
+        return self.problem.has_features() & self.encoder.one_hot.is_known() & F.lit(self.regressor is not None)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """A linear model's ``coefficient`` for each ``term``, the intercept first."""

@@ -19,12 +19,12 @@ class NeighbourRegressor:
     slack: float
 
     def predict(self, rows: DataFrame, encoder: Encoder, id_column: str) -> DataFrame:
-        scaler = encoder.scaler
-        space = Space({name: (mean, scaler.scales[name]) for name, mean in scaler.means.items()}, [*encoder.slots()])
-        queries = rows.select(F.col(id_column).alias("query_id"), *space.columns)
+        axes = {name: (mean, encoder.scaler.scales[name]) for name, mean in encoder.scaler.means.items()}
+        space = Space(axes, slots=list(encoder.slots()))
+        queries = rows.withColumn("query_id", F.col(id_column))
         neighbours = nearest_points(self.points, queries, space, self.k, self.slack)
         answers = neighbours.groupBy(F.col("query_id").alias(id_column)).agg(
-            F.sort_array(F.collect_list("point_id")).alias("neighbour_ids"), F.avg("value").alias("predicted")
+            F.sort_array(F.collect_list("point_id")).alias("neighbour_ids"), F.avg("point_value").alias("predicted")
         )
         return rows.join(answers, id_column)
 
@@ -42,7 +42,7 @@ def fit_neighbours(training: TrainingSet, k: int = 5, slack: float = 0.0) -> Nei
     problem = training.problem
     points = training.rows.select(
         F.col(problem.id_column).alias("point_id"),
-        F.col(problem.label).alias("value"),
+        F.col(problem.label).alias("point_value"),
         *problem.numeric,
         *training.encoder.slots(),
     )

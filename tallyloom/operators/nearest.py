@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import quoted
+from tallyloom.functions.columns import named
 from tallyloom.operators.ordering import with_running_count
 from tallyloom.session import materialize, shuffle_partitions
 
@@ -37,55 +37,63 @@ class Space:
 
     @property
     def columns(self) -> list[str]:
-        return [*self.slots, *self.axes]
+        """The names that the coordinates have during a search, which cannot clash with any other."""
+        return [f"slot{n}" for n in range(len(self.slots))] + [f"axis{n}" for n in range(len(self.axes))]
+
+    def coordinates(self) -> list[Column]:
+        given = [*map(named, self.slots), *[named(axis).cast("double") for axis in self.axes]]
+        return [value.alias(name) for value, name in zip(given, self.columns)]
 
     def with_curve(self, df: DataFrame) -> DataFrame:
         """Add ``curve``, the interleaved bits of a row's grid cell: close values mean close rows."""
         count = len(self.axes)
         bits = min(62 // max(count, 1), 20)
         cells, terms = {}, ["0L"]
-        for axis, (name, (centre, scale)) in enumerate(self.axes.items()):
-            share = (F.col(name) - centre) / (2 * CURVE_REACH * scale) + 0.5
-            cells[f"_cell{axis}"] = (F.least(F.greatest(share, F.lit(0)), F.lit(1)) * (2**bits - 1)).cast("bigint")
-            spread = [f"shiftleft(_cell{axis} & {1 << bit}, {bit * (count - 1) + axis})" for bit in range(bits)]
+        for n, (centre, scale) in enumerate(self.axes.values()):
+            share = (F.col(f"axis{n}") - centre) / (2 * CURVE_REACH * scale) + 0.5
+            cells[f"cell{n}"] = (F.least(F.greatest(share, F.lit(0)), F.lit(1)) * (2**bits - 1)).cast("bigint")
+            spread = [f"shiftleft(cell{n} & {1 << bit}, {bit * (count - 1) + n})" for bit in range(bits)]
             terms.append(f"({' | '.join(spread)})")
         return df.withColumns(cells).withColumn("curve", F.expr(" | ".join(terms))).drop(*cells)
 
     def to_point(self) -> Column:
         """The squared distance from a row to its struct column ``point``."""
-        return self._squared("point.{0} - {0}", differs="point.{0} != {0}", other="point")
+        return self._squared("point.{x} - {x}", differs="point.{x} != {x}", other="point.{x}")
 
     def to_nearest_corner(self, stretch: float) -> Column:
         """A lower bound for the box from ``low`` to ``high``, with numeric gaps multiplied by ``stretch``."""
-        gap = f"greatest(low.{{0}} - {{0}}, {{0}} - high.{{0}}, 0D) * {stretch!r}D"
-        return self._squared(gap, differs="{0} < low.{0} OR {0} > high.{0}", other="low")
+        gap = "greatest(low.{x} - {x}, {x} - high.{x}, 0D)" + f" * {stretch}D"
+        return self._squared(gap, differs="{x} < low.{x} OR {x} > high.{x}", other="low.{x}")
 
     def to_farthest_corner(self) -> Column:
         """An upper bound for the box from ``low`` to ``high``."""
-        gap = "greatest({0} - low.{0}, high.{0} - {0})"
-        return self._squared(gap, differs="{0} != low.{0} OR {0} != high.{0}", other="high")
+        gap = "greatest({x} - low.{x}, high.{x} - {x})"
+        return self._squared(gap, differs="{x} != low.{x} OR {x} != high.{x}", other="high.{x}")
 
     def _squared(self, gap: str, differs: str, other: str) -> Column:
-        # Gaps are scaled after subtracting, so that equal gaps tie exactly, and all three distances take
-        # the same steps, so that floating-point error cannot put a point outside the bounds of its box.
-        numbers = [f"pow(({gap.format(quoted(name))}) * {1 / scale!r}D, 2)" for name, (_, scale) in self.axes.items()]
-        indicators = [
-            f"if({differs}, int({{0}} > 0) + int({other}.{{0}} > 0), 0)".format(quoted(name)) for name in self.slots
-        ]
+        """Sum SQL templates over the coordinates: each axis's ``gap``, and each slot that ``differs`` from ``other``.
+
+        Gaps are scaled after subtracting, so that equal gaps tie exactly. All three distances take the same
+        steps, so floating-point error cannot put a point outside the bounds of its box.
+        """
+        scales = [scale for _, scale in self.axes.values()]
+        numbers = [f"pow(({gap}) * {1 / scale}D, 2)".format(x=f"axis{n}") for n, scale in enumerate(scales)]
+        changed = f"if({differs}, int({{x}} > 0) + int({other} > 0), 0)"
+        indicators = [changed.format(x=f"slot{n}") for n in range(len(self.slots))]
         return F.expr(f"({' + '.join(numbers) or '0D'}) + ({' + '.join(indicators) or '0'})")
 
 
-def nearest_points(
-    points: DataFrame, queries: DataFrame, space: Space, k: int, slack: float = 0.0
-) -> DataFrame:
-    """A row of ``query_id``, ``point_id``, ``value`` and ``distance`` for each query's ``k`` nearest points.
+def nearest_points(points: DataFrame, queries: DataFrame, space: Space, k: int, slack: float = 0.0) -> DataFrame:
+    """A row of ``query_id``, ``point_id``, ``point_value`` and ``distance`` for each query's ``k`` nearest points.
 
-    ``points`` has a unique ``point_id`` and a ``value`` to carry along, ``queries`` a unique ``query_id``,
+    ``points`` has a unique ``point_id`` and a ``point_value`` to carry along, ``queries`` a unique ``query_id``,
     and both the columns of ``space``, finite and not null. Ties go to the lower ``point_id``.
 
     With ``slack`` above 0 the search is approximate and opens fewer boxes: a listed point is then at
     most ``1 + slack`` times as far as the true one of its rank.
     """
+    if k < 1 or slack < 0:
+        raise ValueError(f"k must be at least 1 and slack at least 0, not {k} and {slack}")
     blocks, block_count, placed = _lay_out(points, queries, space, k)
     levels = _bundle(blocks, block_count, space)
 
@@ -97,20 +105,19 @@ def nearest_points(
     for height, level in reversed(list(enumerate(levels))):
         searches = _descend(searches, level, height, space, slack)
     nearest = _closest(searches, blocks, space, k, within=F.col("squared") <= F.col("radius"))
-    return nearest.select("query_id", "point_id", "value", F.sqrt("squared").alias("distance"))
+    return nearest.select("query_id", "point_id", "point_value", F.sqrt("squared").alias("distance"))
 
 
 def _lay_out(points: DataFrame, queries: DataFrame, space: Space, k: int) -> tuple[DataFrame, int, DataFrame]:
     """The blocks with their points and bounds, their number, and each query with the blocks beside it."""
-    coordinates = [*space.slots, *[F.col(name).cast("double") for name in space.axes]]
+    located = points.select("point_id", "point_value", *space.coordinates())
     # Of coinciding points only the first k can be anyone's neighbours; all would tie in every search.
-    coinciding = Window.partitionBy(*space.axes, *space.slots).orderBy("point_id")
-    eligible = points.withColumn("copy", F.row_number().over(coinciding)).where(F.col("copy") <= k)
-    together = eligible.select("point_id", "value", *coordinates).unionByName(
-        queries.select("query_id", *coordinates), allowMissingColumns=True
-    )
+    coinciding = Window.partitionBy(*space.columns).orderBy("point_id")
+    eligible = located.withColumn("copy", F.row_number().over(coinciding)).where(F.col("copy") <= k).drop("copy")
+    together = eligible.unionByName(queries.select("query_id", *space.coordinates()), allowMissingColumns=True)
     is_point = F.col("point_id").isNotNull()
-    order = [*space.slots, "curve", *space.axes, "point_id", "query_id"]
+    slots, axes = space.columns[: len(space.slots)], space.columns[len(space.slots) :]
+    order = [*slots, "curve", *axes, "point_id", "query_id"]
     numbered = materialize(with_running_count(materialize(space.with_curve(together)), order, is_point, "place"))
 
     block_points = max(BLOCK_POINTS, k)
@@ -120,13 +127,14 @@ def _lay_out(points: DataFrame, queries: DataFrame, space: Space, k: int) -> tup
         # The last block takes the remainder, so every block has k points unless there are fewer in all.
         return F.expr(f"least(greatest(place - 1 + {offset}, 0) DIV {block_points}, {block_count - 1})")
 
-    contents = F.collect_list(F.struct("point_id", "value", *space.columns)).alias("points")
-    blocks = numbered.where(is_point).groupBy(block(0).alias("box")).agg(contents, *_bounds(space, "", ""))
+    contents = F.collect_list(F.struct("point_id", "point_value", *space.columns)).alias("points")
+    blocks = numbered.where(is_point).groupBy(block(0).alias("box")).agg(contents, *_bounds(space))
     homes = block(1 - block_points // 2).alias("first_home"), block(block_points // 2).alias("last_home")
     return materialize(blocks), block_count, numbered.where(~is_point).select("query_id", *space.columns, *homes)
 
 
-def _bounds(space: Space, low: str, high: str) -> list[Column]:
+def _bounds(space: Space, low: str = "", high: str = "") -> list[Column]:
+    """The box around a group of rows, whose own corners have the name prefixes ``low`` and ``high``."""
     return [
         F.struct(*[F.min(f"{low}{name}").alias(name) for name in space.columns]).alias("low"),
         F.struct(*[F.max(f"{high}{name}").alias(name) for name in space.columns]).alias("high"),
@@ -173,7 +181,8 @@ def _closest(
 ) -> DataFrame:
     """Each query's ``k`` closest points in its open blocks, with their ``squared`` distance."""
     candidates = searches.join(blocks.select("box", "points"), "box").withColumn("point", F.explode("points"))
-    measured = candidates.select(*searches.columns, "point.point_id", "point.value", space.to_point().alias("squared"))
+    squared = space.to_point().alias("squared")
+    measured = candidates.select(*searches.columns, "point.point_id", "point.point_value", squared)
     if within is not None:
         measured = measured.where(within)
     closeness = Window.partitionBy("query_id").orderBy("squared", "point_id")

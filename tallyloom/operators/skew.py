@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import named
+from tallyloom.functions.columns import all_of, named
 from tallyloom.session import materialize, shuffle_partitions
 
 SAMPLE_SHARE = 0.01
@@ -54,7 +54,8 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
     The rows of a hot key are dealt into one lane per task, and their partners are copied to every lane.
     """
-    left, right = left.dropna(subset=keys), right.dropna(subset=keys)
+    can_match = all_of(F.col(key).isNotNull() for key in keys)
+    left, right = left.where(can_match), right.where(can_match)
     hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
     if not hot_left.hashes and not hot_right.hashes:
         return left.join(right, list(keys))

@@ -5,7 +5,8 @@ from tallyloom.operators.nearest import Space, nearest_points
 from tallyloom.session import small_table
 from tests.support.execution import physical_plan
 
-SPACE = Space({"x": (0.0, 2.0), "y": (10.0, 0.5)}, ["kind"])
+# The second axis has the name of a column that the search uses itself.
+SPACE = Space({"x": (0.0, 2.0), "radius": (10.0, 0.5)}, ["kind"])
 
 
 def scatter(count: int, seed: int) -> list[tuple]:
@@ -31,9 +32,10 @@ def distances(points: list[tuple], queries: list[tuple]) -> np.ndarray:
 
 
 def search(spark, points, queries, k, slack=0.0):
-    columns = "kind int, x double, y double"
+    columns = "kind int, x double, radius double"
+    known = [(n, -n, *row) for n, row in enumerate(points)]
     found = nearest_points(
-        small_table(spark, [(n, -n, *row) for n, row in enumerate(points)], f"point_id bigint, value int, {columns}"),
+        small_table(spark, known, f"point_id bigint, point_value int, {columns}"),
         small_table(spark, [(n, *row) for n, row in enumerate(queries)], f"query_id bigint, {columns}"),
         SPACE,
         k,
@@ -41,7 +43,7 @@ def search(spark, points, queries, k, slack=0.0):
     )
     assert "NestedLoop" not in physical_plan(found) and "Cartesian" not in physical_plan(found)
     table = found.toPandas().sort_values(["query_id", "distance", "point_id"])
-    assert (table.value == -table.point_id).all()
+    assert (table.point_value == -table.point_id).all()
     return [table[name].to_numpy().reshape(len(queries), -1) for name in ("point_id", "distance")]
 
 
