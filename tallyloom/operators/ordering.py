@@ -56,12 +56,12 @@ class _Slices:
         descending: bool = False,
         counted: Column | None = None,
     ) -> "_Slices":
-        key = F.struct(*order)
-        cuts, cut_count = _cut_points(df.select(key.alias("key")), row_count, descending)
-        rows = _with_slice(df, key, cuts, cut_count, descending)
+        keyed = df.withColumn("_key", F.struct(*order))
+        cuts = _cut_points(keyed, row_count, descending)
+        rows = _with_slice(keyed, cuts, descending).drop("_key")
         counted_rows = rows if counted is None else rows.where(counted)
-        sizes = dict(counted_rows.groupBy("_slice").count().collect()) if cut_count else {}
-        return cls(rows, [0, *accumulate(sizes.get(number, 0) for number in range(2 * cut_count))])
+        sizes = dict(counted_rows.groupBy("_slice").count().collect()) if cuts else {}
+        return cls(rows, [0, *accumulate(sizes.get(number, 0) for number in range(2 * len(cuts)))])
 
     @property
     def start(self) -> Column:
@@ -72,34 +72,37 @@ class _Slices:
         return F.col("_slice") % 2 == 1
 
 
-def _cut_points(keys: DataFrame, row_count: int, descending: bool) -> tuple[Column, int]:
-    """A constant array of sampled keys in sort order, and its length. Any choice gives exact results."""
-    most = min(SLICES_PER_PARTITION * shuffle_partitions(keys.sparkSession), MAX_SLICES)
+def _cut_points(keyed: DataFrame, row_count: int, descending: bool) -> list[str]:
+    """Evenly spaced keys of a sample, in sort order and as JSON. Any choice gives exact results."""
+    most = min(SLICES_PER_PARTITION * shuffle_partitions(keyed.sparkSession), MAX_SLICES)
     slice_count = min(math.ceil(row_count / MIN_SLICE_ROWS), most)
-    cuts: list[str] = []
-    if slice_count > 1:
-        sample = keys.sample(min(1.0, SAMPLES_PER_SLICE * slice_count / row_count), seed=0)
-        spaced = F.filter(
-            F.sort_array(F.collect_list("key")), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0
-        )
-        cuts = sample.agg(F.transform(spaced, lambda key: F.to_json(key))).first()[0]
-    parsed = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema["key"].dataType))
-    return F.sort_array(parsed, asc=not descending), len(cuts)
+    if slice_count <= 1:
+        return []
+    sample = keyed.select("_key").sample(min(1.0, SAMPLES_PER_SLICE * slice_count / row_count), seed=0)
+    ordered = F.sort_array(F.collect_list("_key"), asc=not descending)
+    spaced = F.filter(ordered, lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0)
+    return sample.agg(F.transform(spaced, lambda key: F.to_json(key))).first()[0]
 
 
-def _with_slice(df: DataFrame, key: Column, cuts: Column, cut_count: int, descending: bool) -> DataFrame:
-    """Add twice the number of cut points before ``key``, plus one if it equals the next.
+def _with_slice(keyed: DataFrame, cuts: Sequence[str], descending: bool) -> DataFrame:
+    """Add twice the number of cut points before the row's key, plus one if it equals the next.
 
-    The binary search is unrolled into projections, which Spark compiles, unlike a loop over an array.
+    The binary search is unrolled into projections, which Spark compiles, unlike a loop over an array. Each
+    step holds only the cut points that it can reach, so that tasks stay small.
     """
-    searched = df.withColumns({"_key": key, "_passed": F.lit(0)})
     key, passed = F.col("_key"), F.col("_passed")
-    for step in [1 << bit for bit in reversed(range(cut_count.bit_length()))]:
-        cut = F.get(cuts, passed + (step - 1))
+    array_type = ArrayType(keyed.schema["_key"].dataType)
+
+    def cut_at(some_cuts: Sequence[str], place: Column) -> Column:
+        return F.get(F.from_json(F.lit(f"[{','.join(some_cuts)}]"), array_type), place)
+
+    searched = keyed.withColumn("_passed", F.lit(0))
+    for step in [1 << bit for bit in reversed(range(len(cuts).bit_length()))]:
+        cut = cut_at(cuts[step - 1 :: 2 * step], passed)
         lies_before = cut > key if descending else cut < key
-        searched = searched.withColumn("_passed", passed + F.when(lies_before, step).otherwise(0))
-    number = 2 * passed + F.get(cuts, passed).eqNullSafe(key).cast("int")
-    return with_computed_once(searched, {"_slice": number}).drop("_key", "_passed")
+        searched = searched.withColumn("_passed", 2 * passed + F.when(lies_before, 1).otherwise(0))
+    number = 2 * passed + cut_at(cuts, passed).eqNullSafe(key).cast("int")
+    return with_computed_once(searched, {"_slice": number}).drop("_passed")
 
 
 def with_rank(
