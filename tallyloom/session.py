@@ -48,14 +48,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     A local session without the setting gets a temporary folder. A cluster has no safe default.
     """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="tallyloom-")
-    spark.conf.set(SHARED_FOLDER_SETTING, folder)
-    return folder
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return configured.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:

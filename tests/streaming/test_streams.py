@@ -1,6 +1,8 @@
 """Each stream gets its rows shuffled, in several deliveries, and is stopped in the middle of one."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -66,6 +68,31 @@ def test_a_single_file_can_be_streamed(spark, data_folder):
     assert_matches_sql(covid.stream_covid_global_daily(spark, source), covid_sql.GLOBAL_DAILY, source)
 
 
+def test_a_catalog_table_can_be_streamed(spark, source):
+    spark.sql("CREATE DATABASE IF NOT EXISTS health")
+    DEATHS.read(spark, source).write.saveAsTable("health.covid_deaths")
+    assert_matches_sql(covid.stream_covid_global_daily(spark, "catalog:health"), covid_sql.GLOBAL_DAILY, source)
+
+
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, source, deliver, tmp_path):
+    deliver([DEATHS], 0)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(covid.stream_covid_global_daily, spark, f"{tmp_path}/in", interval="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver([DEATHS], 1)
+            deliver([DEATHS], 2)
+            # The first wait can end on a trigger that listed the folder before the files came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_matches_sql(running.result(), covid_sql.GLOBAL_DAILY, source)
+
+
 def test_reviews_are_not_repeated_when_a_batch_is_delivered_again(spark, source, deliver, run, tmp_path):
     deliver([REVIEW_PAGES], 0)
     deliver([REVIEW_PAGES], 1)

@@ -30,7 +30,10 @@ def write_rows(source: Path | str, table: InputTable, rows: Iterable[Sequence])
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in table.columns.items()})
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    # A running stream must not see half a file.
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def read_rows(source: Path | str, table: InputTable) -> list[tuple]:

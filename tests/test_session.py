@@ -6,8 +6,10 @@ from tallyloom.session import materialize, run_together, shared_folder
 
 
 def session_like(master: str, settings: dict[str, str]) -> SimpleNamespace:
-    conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
-    return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    """A stand-in whose settings, like those of a running session, cannot be changed."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf=SimpleNamespace(get=settings.get), sparkContext=context)
 
 
 def test_the_shared_folder_comes_from_the_session():
