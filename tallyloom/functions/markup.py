@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 # The elements that HTML defines as having no content and no end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,6 +54,27 @@ class Field:
         if self.take not in ("text", "tag") and not self.take.startswith("@"):
             raise ValueError(f"a field takes 'text', 'tag' or '@attribute', not {self.take!r}")
 
+    @property
+    def is_own(self) -> bool:
+        return not (self.tag or self.attribute or self.inside)
+
+
+class _Match(NamedTuple):
+    """A field that an element can supply. ``value`` is unused for text, which is known only at its end."""
+
+    slot: int
+    field: Field
+    value: str | None
+
+
+class _Tag(NamedTuple):
+    name: str
+    starts: bool
+    ends: bool
+    # Those of the tag's attributes that some field must lie inside.
+    scopes: frozenset[str] = frozenset()
+    matches: Sequence[_Match] = ()
+
 
 class PageReader:
     """Finds each ``record_tag`` element of a page, nested ones included, and its ``fields``."""
@@ -60,67 +82,73 @@ class PageReader:
     def __init__(self, record_tag: str, fields: Sequence[Field]) -> None:
         self._record_tag = record_tag
         self._fields = fields
-        self._scopes = {field.inside for field in fields if field.inside}
+        self._scopes = frozenset(field.inside for field in fields if field.inside)
         # Pages of one site repeat the same tags, so most are analysed only once.
-        self._describe = lru_cache(maxsize=4096)(self._describe_tag)
-
-    def _describe_tag(self, tag: str) -> tuple:
-        """The tag's name, whether it starts and ends an element, its scopes and the fields it can supply."""
-        head = _TAG_NAME.match(tag)
-        name = head[1].lower()
-        if tag[0] == "/":
-            return name, False, True, None, None
-        attributes, end = {}, head.end()
-        for found in _ATTRIBUTE.finditer(tag, end):
-            attributes[found[1].lower()], end = _decode(found[2] or found[3] or found[4] or ""), found.end()
-        offers = []
-        for slot, field in enumerate(self._fields):
-            own = not (field.tag or field.attribute or field.inside)
-            wanted = self._record_tag if own else field.tag or name
-            if name == wanted and (field.attribute is None or field.attribute in attributes):
-                value = attributes.get(field.take[1:]) if field.take[0] == "@" else name
-                offers.append((slot, own, field.inside, field.take == "text", value))
-        ends = name in VOID_ELEMENTS or tag.endswith("/>", end)
-        return name, True, ends, self._scopes.intersection(attributes), offers
+        self._analysed = lru_cache(maxsize=4096)(self._analyse)
 
     def records(self, html: str) -> list[list[str | None]]:
         """The field values of each record, in document order."""
         pieces = _MARKUP.split(html)
-        # A record maps a field's slot to its value, or to the [start, end] range of its pieces of text.
+        texts, tags = pieces[::2], pieces[1::2]
+
+        def resolve(value: list | str | None) -> str | None:
+            return "".join(map(_decode, texts[slice(*value)])) if isinstance(value, list) else value
+
+        return [[resolve(record.get(slot)) for slot in range(len(self._fields))] for record in self._walk(tags)]
+
+    def _walk(self, tags: Sequence[str | None]) -> list[dict]:
+        """For each record, the fields found by slot: a value, or the [start, end] extent of its texts."""
         records: list[dict] = []
-        # The records and scopes around the current place, and for each open element those outside it.
+        # The records and scopes around the current place. An open element remembers those outside it.
         around, scopes = (), frozenset()
-        open_names = [""]
-        open_elements: list[tuple] = []
-        for position, tag in enumerate(pieces[1::2], 1):
-            if tag is None:
+        open_names, open_elements = [""], []
+        for position, source in enumerate(tags, 1):
+            if source is None:
                 continue
-            name, starts, ends, new_scopes, offers = self._describe(tag)
-            if starts:
-                extent, outer_records, outer_scopes = element = ([position, None], around, scopes)
-                open_names.append(name)
-                open_elements.append(element)
-                if new_scopes:
-                    scopes |= new_scopes
-                if name == self._record_tag:
-                    records.append({})
-                    around = (records[-1], *around)
-                for slot, own, inside, is_text, value in offers:
-                    if inside is None or inside in outer_scopes:
-                        for record in around[:1] if own else outer_records:
-                            if slot in record:
-                                break
-                            record[slot] = extent if is_text else value
-            if ends and (name == open_names[-1] or name in open_names):
+            tag = self._analysed(source)
+            if tag.starts:
+                extent = [position, None]
+                open_names.append(tag.name)
+                open_elements.append((extent, around, scopes))
+                own = ({},) if tag.name == self._record_tag else ()
+                for slot, field, value in tag.matches:
+                    if field.inside is None or field.inside in scopes:
+                        _supply(own if field.is_own else around, slot, extent if field.take == "text" else value)
+                if own:
+                    records += own
+                    around = own + around
+                if tag.scopes:
+                    scopes |= tag.scopes
+            if tag.ends and (tag.name == open_names[-1] or tag.name in open_names):
                 closed = None
-                while closed != name:
+                while closed != tag.name:
                     closed = open_names.pop()
                     extent, around, scopes = open_elements.pop()
                     extent[1] = position
-
-        texts = pieces[::2]
-
-        def resolve(value: list | str | None) -> str | None:
-            return "".join(map(_decode, texts[slice(*value)])) if isinstance(value, list) else value
-
-        return [[resolve(record.get(slot)) for slot in range(len(self._fields))] for record in records]
+        return records
+
+    def _analyse(self, source: str) -> _Tag:
+        head = _TAG_NAME.match(source)
+        name, end = head[1].lower(), head.end()
+        if source.startswith("/"):
+            return _Tag(name, starts=False, ends=True)
+        attributes = {}
+        for found in _ATTRIBUTE.finditer(source, end):
+            attributes[found[1].lower()] = _decode(found[2] or found[3] or found[4] or "")
+            end = found.end()
+        matches = []
+        for slot, field in enumerate(self._fields):
+            wanted_name = self._record_tag if field.is_own else field.tag
+            if wanted_name in (None, name) and field.attribute in (None, *attributes):
+                value = attributes.get(field.take[1:]) if field.take.startswith("@") else name
+                matches.append(_Match(slot, field, value))
+        ends = name in VOID_ELEMENTS or source.endswith("/>", end)
+        return _Tag(name, starts=True, ends=ends, scopes=self._scopes.intersection(attributes), matches=matches)
+
+
+def _supply(records: Sequence[dict], slot: int, value: list | str | None) -> None:
+    """Give a value to the records, innermost first, that lack one. If one has it, so have all around it."""
+    for record in records:
+        if slot in record:
+            return
+        record[slot] = value

@@ -3,8 +3,10 @@
 Points are sorted along a Z-order curve and cut into small blocks, and blocks are bundled level by level
 into bounding boxes. A query takes a search radius from the points beside it on the curve, then descends
 the levels, keeping only the boxes within that radius and shrinking it as they get smaller. Blocks are cut
-by position, not by value, so no group is large however the points cluster. Like any search by bounding
-boxes, it suits a handful of numeric axes; the number of categories hardly matters.
+by position, not by value, so no group is large however the points cluster.
+
+The result is exact for any data. The work stays at a few hundred distances per query as long as there are
+only a handful of numeric axes and most queries have k points that share their categories.
 """
 
 from collections.abc import Mapping, Sequence
@@ -111,7 +113,8 @@ def nearest_points(points: DataFrame, queries: DataFrame, space: Space, k: int,
 def _lay_out(points: DataFrame, queries: DataFrame, space: Space, k: int) -> tuple[DataFrame, int, DataFrame]:
     """The blocks with their points and bounds, their number, and each query with the blocks beside it."""
     located = points.select("point_id", "point_value", *space.coordinates())
-    # Of coinciding points only the first k can be anyone's neighbours; all would tie in every search.
+    # Of coinciding points only the first k can be anyone's neighbours; all would tie in every search. Spark
+    # applies such a limit before the shuffle too, so a huge set of them never meets in one task.
     coinciding = Window.partitionBy(*space.columns).orderBy("point_id")
     eligible = located.withColumn("copy", F.row_number().over(coinciding)).where(F.col("copy") <= k).drop("copy")
     together = eligible.unionByName(queries.select("query_id", *space.coordinates()), allowMissingColumns=True)
@@ -176,9 +179,7 @@ def _descend(searches: DataFrame, level: DataFrame, height: int, space: Space, s
     )
 
 
-def _closest(
-    searches: DataFrame, blocks: DataFrame, space: Space, k: int, within: Column | None = None
-) -> DataFrame:
+def _closest(searches: DataFrame, blocks: DataFrame, space: Space, k: int, within: Column | None = None) -> DataFrame:
     """Each query's ``k`` closest points in its open blocks, with their ``squared`` distance."""
     candidates = searches.join(blocks.select("box", "points"), "box").withColumn("point", F.explode("points"))
     squared = space.to_point().alias("squared")
