@@ -9,7 +9,7 @@ from tallyloom.operators.ordering import sort_rows, with_rank
 from tallyloom.plans.covid import cases, vaccinations
 from tallyloom.plans.covid.tables import DEATHS, PANEL_KEY, VACCINATIONS
 from tallyloom.session import materialize, run_together, small_table
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.stored import StoredTable, set_aside
 
 MISFITS_TABLE = "vaccination_progress_misfits"
 
@@ -43,7 +43,7 @@ def run_exploration(spark: SparkSession, source: str, output: str) -> DataFrame:
         return StoredTable(spark, f"{output}/{name}").replace(reports[name]()).count()
 
     def fill_session_table() -> int:
-        StoredTable(spark, f"{output}/{MISFITS_TABLE}").replace(vaccinations.rebuild_session_table(running))
+        set_aside(vaccinations.rebuild_session_table(running), f"{output}/{MISFITS_TABLE}")
         return spark.table(vaccinations.SESSION_TABLE).count()
 
     delivered = run_together(

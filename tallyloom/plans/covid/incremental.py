@@ -39,7 +39,7 @@ class LatestReports:
         if self.reports.has_batch(load):
             return
         keyed = F.col("location").isNotNull() & F.col("date").isNotNull()
-        self.quarantine.append(deaths.where(~keyed), load)
+        self.quarantine.append(deaths.where(~keyed).hint("rebalance"), load)
         winners = keep_last(deaths.where(keyed), PANEL_KEY, REPORT_PRECEDENCE)
         if self.reports.exists():
             arrived = materialize(winners)

@@ -15,7 +15,7 @@ from tallyloom.plans.covid.exploration import MISFITS_TABLE, run_exploration
 from tallyloom.plans.covid.incremental import LatestReports, VaccinationProgress
 from tallyloom.plans.covid.tables import DEATHS, PANEL_KEY, VACCINATIONS
 from tallyloom.session import output_folder
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.stored import StoredTable, set_aside
 
 
 def _both_tables(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
@@ -32,7 +32,7 @@ def covid_vaccinations_typed(spark: SparkSession, source: str, output: str | Non
     folder = output_folder(spark, output)
     typed = vaccinations.typed_reports(VACCINATIONS.read(spark, source))
     stored = StoredTable(spark, f"{folder}/typed_vaccinations").replace(typed)
-    StoredTable(spark, f"{folder}/invalid_vaccinations").replace(stored.where(F.col("status") == "invalid"))
+    set_aside(stored.where(F.col("status") == "invalid"), f"{folder}/invalid_vaccinations")
     return stored
 
 
@@ -141,7 +141,7 @@ def covid_percent_vaccinated_range(
 def covid_vaccinated_temp_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Vaccination progress through a typed session table; rows that do not fit its types are set aside."""
     misfits = vaccinations.rebuild_session_table(vaccinations.running_doses(*_both_tables(spark, source)))
-    StoredTable(spark, f"{output_folder(spark, output)}/{MISFITS_TABLE}").replace(misfits)
+    set_aside(misfits, f"{output_folder(spark, output)}/{MISFITS_TABLE}")
     return vaccinations.session_table_report(spark)
 
 

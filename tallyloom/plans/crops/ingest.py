@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.csv_lines import infer_types, parse_lines
 from tallyloom.plans.crops.tables import OBSERVED
 from tallyloom.session import materialize, run_together
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.stored import StoredTable, set_aside
 
 # Each file begins with a header, whose first field, over the saved row index, has no name.
 HEADER_START = ",Area,Item,"
@@ -18,8 +18,9 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line") != "") & ~F.col("line").startswith(HEADER_START))
 
 
-def _rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason", "column_name")
+def _quarantine(parsed: DataFrame, folder: str) -> DataFrame:
+    rejected = parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason", "column_name")
+    return set_aside(rejected, f"{folder}/rejected_lines")
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:
@@ -29,8 +30,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
 
 def quarantine_rejects(lines: DataFrame, folder: str) -> DataFrame:
     """Store and return the lines that cannot be loaded, each with its reason."""
-    rejected = _rejected(parse_lines(_records(lines), CSV_COLUMNS))
-    return StoredTable(lines.sparkSession, f"{folder}/rejected_lines").replace(rejected)
+    return _quarantine(parse_lines(_records(lines), CSV_COLUMNS), folder)
 
 
 def load_observations(lines: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def load_observations(lines: DataFrame, folder: str) -> DataFrame:
         spark,
         {
             "accepted": lambda: StoredTable(spark, f"{folder}/observations").replace(accepted),
-            "rejected": lambda: StoredTable(spark, f"{folder}/rejected_lines").replace(_rejected(parsed)),
+            "rejected": lambda: _quarantine(parsed, folder),
         },
     )
     return stored["accepted"]

@@ -20,7 +20,7 @@ from tallyloom.operators.ordering import first_rows
 from tallyloom.plans.crops import ingest, study
 from tallyloom.plans.crops.tables import CSV_LINES, OBSERVATIONS, REQUESTS, YIELD
 from tallyloom.session import materialize, output_folder
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.stored import StoredTable, set_aside
 
 
 def _values(spark: SparkSession, source: str) -> DataFrame:
@@ -170,7 +170,7 @@ def crop_features(spark: SparkSession, source: str, output: str | None = None) -
     encoder = Encoder.fit(train, YIELD.numeric, YIELD.categorical)
     encoded = encoder.with_features(examples)
     unseen = encoded.where(~encoder.one_hot.is_known()).select("row_id", *YIELD.categorical)
-    StoredTable(spark, f"{output_folder(spark, output)}/unseen_categories").replace(unseen)
+    set_aside(unseen, f"{output_folder(spark, output)}/unseen_categories")
     return encoded.select("row_id", "split", "features", YIELD.label)
 
 

@@ -73,8 +73,8 @@ class CleanSales:
             .agg(F.min("property_address").alias("property_address"))
         )
         deeds = summary.where(F.col("gap").isNotNull()).select("gap.*").union(touched_deeds)
-        cleaned = clean_sales(materialize(join_on_keys(sales, deeds, DEED, "semi")), peers=summary)
-        self.table.upsert(cleaned, clearing=touched_deeds)
+        entries = materialize(join_on_keys(sales, deeds, DEED, "semi").hint("rebalance"))
+        self.table.upsert(clean_sales(entries, peers=summary), clearing=touched_deeds)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -15,7 +15,7 @@ from tallyloom.plans.housing import cleaning
 from tallyloom.plans.housing.incremental import CleanSales, SalesRegister, apply_changes
 from tallyloom.plans.housing.tables import CHANGES, SALES
 from tallyloom.session import materialize, output_folder, run_together
-from tallyloom.sources.stored import StoredTable
+from tallyloom.sources.stored import StoredTable, set_aside
 
 
 def housing_clean(spark: SparkSession, source: str, output: str | None = None, trim: bool = False) -> DataFrame:
@@ -28,7 +28,7 @@ def housing_clean(spark: SparkSession, source: str, output: str | None = None, t
     if trim:
         clean = clean.withColumns(cleaning.trimmed_parts())
     stored = StoredTable(spark, f"{folder}/clean_sales").replace(clean)
-    StoredTable(spark, f"{folder}/width_violations").replace(cleaning.overlong_parts(stored))
+    set_aside(cleaning.overlong_parts(stored), f"{folder}/width_violations")
     return stored
 
 

@@ -177,3 +177,11 @@ class KeyedTable(StoredTable):
         self._commit("change", batch, write)
         if len(self._live()) > self.max_changes:
             self.replace(self.read())
+
+
+def set_aside(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a table of exceptions, such as a quarantine, and return its rows as stored.
+
+    Such rows are sifted from a large scan. Rebalancing them avoids one tiny file for each of its tasks.
+    """
+    return StoredTable(rows.sparkSession, path).replace(rows.hint("rebalance"))

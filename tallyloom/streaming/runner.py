@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyloom.sources.files import matching_paths
+
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> None:
     """Process everything that has arrived and return; with an ``interval``, such as '1 minute', keep going."""
@@ -22,7 +24,10 @@ def run_batches(
     """Pass the new or changed rows of each micro-batch to ``handle``, with a name for the batch.
 
     After a stop Spark delivers the unfinished batch again under the same name, so ``handle`` takes
-    effect exactly once provided that it is safe to repeat.
+    effect exactly once provided that it is safe to repeat. If nothing has ever arrived, ``handle`` gets
+    one empty batch, so that its tables exist.
     """
     writer = rows.writeStream.outputMode("update")
     run_stream(writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}")), checkpoint, interval)
+    if not any(matching_paths(rows.sparkSession, f"{checkpoint}/offsets/*")):
+        handle(rows.sparkSession.createDataFrame([], rows.schema), "empty")

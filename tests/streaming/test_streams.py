@@ -63,6 +63,21 @@ def test_a_stream_ends_at_the_batch_result(source, deliver, run, job, tables, ou
     assert_matches_sql(run(job), expected, source)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (covid.stream_covid_global_daily, DEATHS),
+        (housing.stream_housing_clean, SALES),
+        (reviews.stream_reviews_extract, REVIEW_PAGES),
+    ],
+)
+def test_a_stream_can_start_before_any_file_has_arrived(deliver, run, tmp_path, job, table):
+    (tmp_path / "in" / f"{table.name}.parquet").mkdir(parents=True)
+    assert run(job).collect() == []
+    deliver([table], 0)
+    assert run(job).collect()
+
+
 def test_a_single_file_can_be_streamed(spark, data_folder):
     source = str(data_folder / "sf0.001")
     assert_matches_sql(covid.stream_covid_global_daily(spark, source), covid_sql.GLOBAL_DAILY, source)
