@@ -13,10 +13,12 @@ def _matches_ignoring_case(text: Column, pattern: str) -> Column:
 
 
 def contains_ignoring_case(text: Column, part: str) -> Column:
+    """Whether the literal ``part`` occurs anywhere in ``text``."""
     return _matches_ignoring_case(text, re.escape(part))
 
 
 def starts_with_ignoring_case(text: Column, prefix: str) -> Column:
+    """Whether ``text`` begins with the literal ``prefix``."""
     return _matches_ignoring_case(text, rf"\A{re.escape(prefix)}")
 
 

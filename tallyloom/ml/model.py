@@ -20,6 +20,8 @@ from tallyloom.sources.stored import VersionedFolder
 
 
 class Regressor(Protocol):
+    """The fitted part of a model, which works on encoded rows."""
+
     def predict(self, rows: DataFrame, encoder: Encoder, id_column: str) -> DataFrame:
         """Add ``predicted`` to rows that have a unique id, all features and all slots."""
 
@@ -32,6 +34,8 @@ class Regressor(Protocol):
 
 
 class Kind(NamedTuple):
+    """A kind of model: its title in reports, how it is fitted, and the class that loads it."""
+
     title: str
     fit: Callable[..., Regressor]
     regressor: type[Regressor]

@@ -47,4 +47,5 @@ def with_split(df: DataFrame, id_column: str, test_share: float = 0.2, seed: int
 
 
 def train_and_test(split_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of rows that went through :func:`with_split`."""
     return split_rows.where(F.col("split") == "train"), split_rows.where(F.col("split") == "test")

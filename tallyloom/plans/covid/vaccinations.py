@@ -103,10 +103,12 @@ def total_report(pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 
 
 def running_report(running: DataFrame) -> DataFrame:
+    """The result of :func:`running_doses`, sorted and with 64-bit totals."""
     return sort_rows(running.withColumn(ROLLING, to_bigint(F.col(ROLLING))), PANEL_KEY)
 
 
 def percent_report(running: DataFrame) -> DataFrame:
+    """The result of :func:`running_doses` with 64-bit totals and the doses per hundred people."""
     return _with_percent_vaccinated(running.withColumn(ROLLING, to_bigint(F.col(ROLLING))))
 
 
@@ -123,6 +125,7 @@ def rebuild_session_table(running: DataFrame) -> DataFrame:
 
 
 def session_table_report(spark: SparkSession) -> DataFrame:
+    """The session table, sorted, with the doses per hundred of its rounded population."""
     return sort_rows(_with_percent_vaccinated(spark.table(SESSION_TABLE)), PANEL_KEY)
 
 

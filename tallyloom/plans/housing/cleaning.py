@@ -68,6 +68,7 @@ def trimmed_parts() -> dict[str, Column]:
 
 
 def recoded_vacancy() -> Column:
+    """The sold-as-vacant flag with its short spellings written out."""
     return recode(F.col("sold_as_vacant"), VACANT_SPELLINGS)
 
 
