@@ -56,13 +56,10 @@ INFERRED_TYPES = f"""
     FROM (SELECT file_name, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS text FROM ({_FIELDS}))
     GROUP BY file_name, column_no"""
 
-_OBSERVATIONS = """
-    SELECT row_id, area, item, year, hg_ha_yield,
-           if(isnan(average_rain_fall_mm_per_year), NULL, average_rain_fall_mm_per_year)
-               AS average_rain_fall_mm_per_year,
-           if(isnan(pesticides_tonnes), NULL, pesticides_tonnes) AS pesticides_tonnes,
-           if(isnan(avg_temp), NULL, avg_temp) AS avg_temp
-    FROM crop_yield"""
+# NaN is recognized by its text, because DuckDB can decide ``isnan`` from Parquet statistics that omit NaN.
+_WITHOUT_NAN = ", ".join(f"CASE WHEN {name}::VARCHAR NOT LIKE '%nan' THEN {name} END AS {name}" for name in _NUMERIC)
+
+_OBSERVATIONS = f"SELECT row_id, area, item, {_WITHOUT_NAN} FROM crop_yield"
 
 DISTINCT_OBSERVATIONS = f"SELECT min(row_id) AS row_id, {_VALUES} FROM ({_OBSERVATIONS}) GROUP BY {_VALUES}"
 

@@ -73,6 +73,11 @@ def test_empty_tables(spark, empty_source, query):
     assert_matches_sql(query(spark, empty_source), EXPECTED[query][0], empty_source)
 
 
+def test_nan_is_missing_in_a_column_without_nulls(spark, data_folder):
+    sample = str(data_folder / "sf0.001")
+    assert_matches_sql(queries.crop_column_info(spark, sample), sql.COLUMN_INFO, sample)
+
+
 def test_models_without_training_rows(spark, source, empty_source, tmp_path):
     assert queries.crop_lasso(spark, empty_source).collect() == []
     assert_same_rows(queries.crop_model_leaderboard(spark, empty_source).drop("model"), [(0, None, None, 1)] * 5)
