@@ -21,16 +21,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; fails if it exists."""
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small file."""
     file_system, hadoop_path = _locate(spark, path)
