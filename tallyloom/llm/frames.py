@@ -33,14 +33,19 @@ class Carried:
         """The column as text, with null as empty."""
         return F.coalesce(self[name].cast("string"), F.lit(""))
 
+    def identity(self, id_column: str, text: str) -> Column:
+        """A key for joins that tells documents apart even if ids are null or repeated. It sorts by id, nulls last."""
+        own = self[id_column]
+        return F.struct(own.isNull().alias("no_id"), own.alias("id"), F.xxhash64(self.text(text)).alias("text_hash"))
+
     def others(self, *names: str) -> list[Column]:
         """All columns but those named."""
         return [F.col(private) for name, private in zip(self._names, self.rows.columns) if name not in names]
 
-    def restore(self, df: DataFrame, *added: str) -> DataFrame:
+    def restore(self, df: DataFrame, *added: str, without: str | None = None) -> DataFrame:
         """The input's columns of ``df`` under their own names, then the ``added`` ones, which replace namesakes."""
         replaced = {name.lower() for name in added}
-        own = zip(self._names, self.rows.columns)
+        own = [(name, private) for name, private in zip(self._names, self.rows.columns) if name != without]
         return df.select(*[F.col(private).alias(name) for name, private in own if name.lower() not in replaced], *added)
 
 

@@ -4,10 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.exact_copies import find_copies
+from tallyloom.llm.fuzzy_lines import drop_repeated_lines
+from tallyloom.llm.main_text import extract_main_text
 from tallyloom.llm.mixing import balanced_weights, with_schedule
+from tallyloom.llm.near_copies import find_near_copies
+from tallyloom.llm.pieces import with_piece_ids
 from tallyloom.llm.quality import fit_profiles, with_quality
 from tallyloom.llm.secret_scan import RandomnessModel, samples_from_corpus, with_secret_spans
-from tallyloom.llm.tables import DOCUMENTS
+from tallyloom.llm.tables import DOCUMENTS, LABELS, PAGES
+from tallyloom.llm.token_counts import with_token_counts
+from tallyloom.llm.toxicity import fit_toxicity, label_sentences, with_toxicity
+
+CONTEXT_TOKENS = 4096
+FOLDS = 5
 
 
 def secret_scan(spark: SparkSession, source: str) -> DataFrame:
@@ -49,3 +58,44 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """Each document's place in a stream that gives the sources weights as even as their sizes allow."""
     docs = DOCUMENTS.read(spark, source).select("doc_id", "text", "source")
     return with_schedule(docs, balanced_weights(docs)).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the fifth of the ids that is ``held_out``."""
+    docs = DOCUMENTS.read(spark, source).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
+    model = fit_toxicity(label_sentences(docs, LABELS.read(spark, source).where(~held_out)))
+    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def piece_encoding(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text again."""
+    docs = DOCUMENTS.read(spark, source).select("doc_id", "text")
+    return with_piece_ids(docs, model_path, verify=True).drop("text")
+
+
+def token_counts(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, whether it overflows the context, and how many of its characters fit."""
+    docs = DOCUMENTS.read(spark, source).select("doc_id", "text")
+    return with_token_counts(docs, [CONTEXT_TOKENS], model_path).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+        F.col("fitting_chars")[0].alias("fitting_chars"),
+    )
+
+
+def line_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return drop_repeated_lines(DOCUMENTS.read(spark, source).select("doc_id", "text"))
+
+
+def html_extraction(spark: SparkSession, source: str) -> DataFrame:
+    """Each page's article, without its site's template."""
+    return extract_main_text(PAGES.read(spark, source))
+
+
+def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies: a Jaccard similarity of 0.8 or more on five-word shingles links two."""
+    return find_near_copies(DOCUMENTS.read(spark, source))

@@ -61,6 +61,18 @@ def map_slices(
     return F.arrow_udf(in_slices, ddl).asNondeterministic()(column)
 
 
+def map_texts(
+    spark: SparkSession, text: Column, work: Callable[[pa.Array], pa.Array], ddl: str, size: int = SLICE_SIZE
+) -> Column:
+    """:func:`map_slices` for a text column. Bytes that are not UTF-8 arrive as replacement characters."""
+    return map_slices(spark, F.make_valid_utf8(text), work, ddl, size)
+
+
+def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray | list[int]) -> pa.Array:
+    """``values`` cut into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
