@@ -6,6 +6,7 @@ left out whole, so they supply neither elements nor text.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -15,11 +16,14 @@ from typing import NamedTuple
 # The elements that HTML defines as having no content and no end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+>"""
+_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_TAG_REST = f"(?:[^>=]++|{_VALUE})*+>"
+# The same for a tag that does not close itself. A slash at the end of an unquoted value belongs to the value.
+_OPEN_TAG_REST = rf"(?:[^>=/]++|/(?!>)|{_VALUE})*+>"
 _MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]){_TAG_REST}(?<!/>).*?(?:</script\s*>|\Z)
-            | style(?=[\s/>]){_TAG_REST}(?<!/>).*?(?:</style\s*>|\Z)
+    rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+            | script(?=[\s/>]){_OPEN_TAG_REST}.*?(?:</script\s*>|\Z)
+            | style(?=[\s/>]){_OPEN_TAG_REST}.*?(?:</style\s*>|\Z)
             | (/?[a-z]{_TAG_REST})  # a start or end tag, the only markup that is kept
             | /?[a-z].*             # a tag cut off by the end of the page
             | [!?/][^>]*+>? )""",
@@ -27,12 +31,16 @@ _MARKUP = re.compile(
 )
 _TAG_NAME = re.compile(r"/?([^\s/>]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
-# A character number too large for Unicode; Python refuses to convert very long ones.
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+def shorten_references(html: str) -> str:
+    """Cut character numbers to eight significant digits, which is beyond Unicode; Python refuses very long ones."""
+    return _LONG_REFERENCE.sub(r"&#\1", html)
 
 
 def _decode(text: str) -> str:
-    return unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    return unescape(shorten_references(text)) if "&" in text else text
 
 
 @dataclass(frozen=True)
@@ -101,15 +109,15 @@ class PageReader:
         records: list[dict] = []
         # The records and scopes around the current place. An open element remembers those outside it.
         around, scopes = (), frozenset()
-        open_names, open_elements = [""], []
+        open_elements, open_counts = [], defaultdict(int)
         for position, source in enumerate(tags, 1):
             if source is None:
                 continue
             tag = self._analysed(source)
             if tag.starts:
                 extent = [position, None]
-                open_names.append(tag.name)
-                open_elements.append((extent, around, scopes))
+                open_counts[tag.name] += 1
+                open_elements.append((tag.name, extent, around, scopes))
                 own = ({},) if tag.name == self._record_tag else ()
                 for slot, field, value in tag.matches:
                     if field.inside is None or field.inside in scopes:
@@ -119,11 +127,11 @@ class PageReader:
                     around = own + around
                 if tag.scopes:
                     scopes |= tag.scopes
-            if tag.ends and (tag.name == open_names[-1] or tag.name in open_names):
+            if tag.ends and open_counts[tag.name]:
                 closed = None
                 while closed != tag.name:
-                    closed = open_names.pop()
-                    extent, around, scopes = open_elements.pop()
+                    closed, extent, around, scopes = open_elements.pop()
+                    open_counts[closed] -= 1
                     extent[1] = position
         return records
 

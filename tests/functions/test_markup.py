@@ -1,5 +1,7 @@
 """All pages here are made up, and most are malformed on purpose."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,3 +67,23 @@ def test_a_character_number_of_any_length_is_survived():
 def test_an_unknown_kind_of_value_is_refused():
     with pytest.raises(ValueError, match="takes"):
         Field(take="alt")
+
+
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ('<article>a<script src=/js/>var x="<article>q</article>"</script>b</article>', ["ab"]),
+        ('<article>a<script src="x"/>b</article>', ["ab"]),
+        ("<!--><article>a</article><!---><article>b</article><!-- c --!><article>d</article>", ["a", "b", "d"]),
+        (f"<article>&#{'0' * 5000}65;&#{'0' * 9};</article>", ["A\N{REPLACEMENT CHARACTER}"]),
+    ],
+    ids=["slash in a value", "closed script", "short comments", "leading zeros"],
+)
+def test_rare_markup(html, texts):
+    assert read(html, Field()) == texts
+
+
+def test_stray_end_tags_take_linear_time():
+    start = time.process_time()
+    assert read("<article>" + "<p>x</i>" * 125_000, Field()) == ["x" * 125_000]
+    assert time.process_time() - start < 10
