@@ -8,8 +8,9 @@ from html.parser import HTMLParser
 
 import xxhash
 
-# Elements without content, without visible text, and those that do not start a new block.
-VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
+from tallyloom.functions.markup import VOID_ELEMENTS, shorten_references
+
+# Elements without visible text, and those that do not start a new block.
 HIDDEN_TAGS = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 INLINE_TAGS = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s samp "
@@ -88,7 +89,7 @@ class _Outline(HTMLParser):
         return element.tag
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag in VOID_TAGS:
+        if tag in VOID_ELEMENTS:
             if tag == "hr":
                 self._end_block()
             elif tag == "br":
@@ -122,7 +123,14 @@ class _Outline(HTMLParser):
             self._texts.append(data)
             self._linked += len(data.strip()) if self._open_tags["a"] else 0
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do; the inherited method raises on unknown keywords."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
+        # A tag or comment that the end of the page cuts off is not text.
+        if self.rawdata.startswith("<"):
+            self.rawdata = ""
         super().close()
         while self._open:
             self._close_innermost()
@@ -134,7 +142,7 @@ def page_blocks(html: str) -> list[tuple[int, str | None]]:
     A hash covers the tags that lead to the block's element and all text below it, but no attributes.
     """
     outline = _Outline()
-    outline.feed(html)
+    outline.feed(shorten_references(html))
     outline.close()
     root, *elements = outline.elements
     for element in elements:
