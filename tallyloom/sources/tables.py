@@ -18,6 +18,8 @@ from tallyloom.sources.files import is_file
 
 CATALOG_PREFIX = "catalog:"
 FILES_PREFIX = "files:"
+# By default a stream ignores files a week older than the newest one, which would lose a backfill.
+MAX_FILE_AGE = "36500d"
 
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 # For each declared type, the other stored types that are converted to it on reading.
@@ -69,7 +71,7 @@ class InputTable:
 
     def stream(self, spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow the table as files are added to it, taking at most ``files_per_batch`` at a time."""
-        reader = spark.readStream
+        reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if source.startswith(CATALOG_PREFIX):

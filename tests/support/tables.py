@@ -1,5 +1,7 @@
 """Writing input tables, and the odd rows that every job has to cope with. All rows are made up."""
 
+import os
+import time
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from math import inf, nan
@@ -24,7 +26,7 @@ _ARROW_TYPES = {
 }
 
 
-def write_rows(source: Path | str, table: InputTable, rows: Iterable[Sequence]) -> None:
+def write_rows(source: Path | str, table: InputTable, rows: Iterable[Sequence], days_old: int = 0) -> None:
     """Add one file to the table's folder."""
     folder = Path(source) / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
@@ -33,6 +35,7 @@ def write_rows(source: Path | str, table: InputTable, rows: Iterable[Sequence])
     name = f"{len(list(folder.iterdir()))}.parquet"
     # A running stream must not see half a file.
     pq.write_table(pa.Table.from_pylist(records, schema), folder / f"_{name}")
+    os.utime(folder / f"_{name}", (time.time() - days_old * 86_400,) * 2)
     (folder / f"_{name}").rename(folder / name)
 
 
