@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; fails if it exists."""
     file_system, hadoop_path = _locate(spark, path)

@@ -19,16 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.operators.joins import join_on_keys
-from tallyloom.sources.files import is_file, matching_paths, write_text
+from tallyloom.sources.files import is_file, matching_paths, total_bytes, write_text
 
 MARKER = "_SUCCESS"
 
-_FOLDER_NAME = re.compile(r"(\d{8})-(full|append|change)(?:-([\w.-]+))?", re.ASCII)
+# Compaction rewrites a table only once the later writes reach this share of its size. Until then it merges those.
+REWRITE_SHARE = 0.25
+# A lookup in a sorted table reads about one page of this many rows from each file.
+PAGE_ROWS = 500
+
+# A write of one of these kinds stands for all since the last full one.
+_MERGED_KINDS = ("appends", "changes")
+_FOLDER_NAME = re.compile(r"(\d{8})-(full|appends?|changes?)(?:-([\w.-]+))?", re.ASCII)
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
+    batch: str | None
     path: str
 
 
@@ -50,6 +58,10 @@ class VersionedFolder:
         """The path of the newest complete subfolder."""
         return self._live()[-1].path
 
+    def version(self) -> int:
+        """A number that rises with every complete write; 0 before the first."""
+        return next((write.number for write in self._writes()), 0)
+
     def obsolete_folders(self) -> list[str]:
         """Subfolders that new readers do not use: replaced contents and the remains of stopped writes."""
         live = {write.number for write in self._live()}
@@ -64,13 +76,14 @@ class VersionedFolder:
             path = found.removesuffix(suffix)
             name = _FOLDER_NAME.fullmatch(path.rpartition("/")[2])
             if name and batch in (None, name[3]):
-                yield _Write(int(name[1]), name[2], path)
+                yield _Write(int(name[1]), name[2], name[3], path)
 
     def _live(self) -> list[_Write]:
-        """The last full write and everything after it, oldest first."""
+        """The last full write and everything after it that was not merged since, oldest first."""
         live = []
         for write in self._writes():
-            live.append(write)
+            if write.kind == "full" or not live or live[-1].kind not in _MERGED_KINDS:
+                live.append(write)
             if write.kind == "full":
                 break
         if not live:
@@ -84,26 +97,35 @@ class VersionedFolder:
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a batch name may hold only letters, digits, '.', '_' and '-': {batch!r}")
         path = f"{self.path}/{name}"
-        write(_Write(number, kind, path))
+        write(_Write(number, kind, batch, path))
         if not is_file(self.spark, f"{path}/{MARKER}"):
             write_text(self.spark, f"{path}/{MARKER}", "")
         return path
 
 
 class StoredTable(VersionedFolder):
-    """A Parquet table that is replaced as a whole."""
+    """A Parquet table that is replaced as a whole.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    With ``sorted_by``, each file is sorted by that column, so that a filter on it skips nearly all pages. This needs no
+    shuffle, and leaves a frequent value spread over the files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None) -> None:
         super().__init__(spark, path)
+        self.sorted_by = sorted_by
         self._schema: StructType | None = None
 
+    def first_batch(self) -> str | None:
+        """The name of the batch with which the current contents began."""
+        return self._live()[0].batch
+
     def has_batch(self, batch: str) -> bool:
         return any(self._writes(batch))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
         live = self._live()
-        if live[-1].kind == "change":
+        if live[-1].kind.startswith("change"):
             raise ValueError(f"{self.path} holds changes by key, and must be read as a KeyedTable")
         return self._scan([write.path for write in live])
 
@@ -112,10 +134,30 @@ class StoredTable(VersionedFolder):
         return self._scan([self._store("full", batch, rows)])
 
     def _store(self, kind: str, batch: str | None, rows: DataFrame) -> str:
-        path = self._commit(kind, batch, lambda folder: rows.write.parquet(folder.path))
+        path = self._commit(kind, batch, lambda folder: self._write_files(rows, folder.path))
         self._schema = rows.schema
         return path
 
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        if self.sorted_by is None:
+            rows.write.parquet(path)
+        else:
+            writer = rows.sortWithinPartitions(self.sorted_by).write
+            writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+
+    def _compact(self, max_writes: int, merged_kind: str, scan: Callable[[Sequence[str]], DataFrame]) -> None:
+        """Keep the number of folders to read below ``max_writes``, at a cost in proportion to what was added."""
+        base, *later = self._live()
+        if len(later) < max_writes:
+            return
+        paths = [write.path for write in later]
+        if base.kind != "full":
+            self.replace(self.read())
+        elif sum(total_bytes(self.spark, path) for path in paths) >= REWRITE_SHARE * total_bytes(self.spark, base.path):
+            self.replace(self.read(), base.batch)
+        else:
+            self._commit(merged_kind, None, lambda new: self._write_files(scan(paths).hint("rebalance"), new.path))
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*paths)
@@ -126,21 +168,33 @@ class StoredTable(VersionedFolder):
 class GrowingTable(StoredTable):
     """A stored table that grows by named batches, each of which it takes only once."""
 
+    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None, max_batches: int = 64) -> None:
+        super().__init__(spark, path, sorted_by)
+        self.max_batches = max_batches
+
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Add ``rows``, unless a batch of this name is already there, and return that batch as stored."""
-        earlier = [write.path for write in self._writes(batch)]
-        return self._scan(earlier or [self._store("append", batch, rows)])
+        """Add ``rows``, unless a batch of this name is already there, and return that batch as stored.
+
+        Compaction comes first, so the folder of the newest batch, which a stream may repeat, is never obsolete.
+        """
+        if earlier := [write.path for write in self._writes(batch)]:
+            return self._scan(earlier)
+        if self.exists():
+            self._compact(self.max_batches, "appends", self._scan)
+        return self._scan([self._store("append", batch, rows)])
 
 
 class KeyedTable(StoredTable):
     """A stored table in which all rows of a key can be replaced, at the cost of writing only those rows.
 
-    Changes lie beside the last full copy and are applied by an anti join on reading. After
-    ``max_changes`` of them a new full copy is written, which keeps that join small.
+    Changes lie beside the last full copy and are applied by an anti join on reading. Every ``max_changes`` of
+    them are merged, or go into a new full copy if they have grown large.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 32) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], sorted_by: str | None = None, max_changes: int = 32
+    ) -> None:
+        super().__init__(spark, path, sorted_by)
         self.keys = list(keys)
         self.max_changes = max_changes
 
@@ -149,8 +203,7 @@ class KeyedTable(StoredTable):
         rows = self._scan([base.path])
         if not later:
             return rows
-        schema = StructType(list(rows.schema)).add("_write", "integer").add("_removed", "boolean")
-        changes = self.spark.read.schema(schema).parquet(*[write.path for write in later])
+        changes = self._scan_changes([write.path for write in later])
         newest = changes.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
         candidates = rows.withColumn("_write", F.lit(base.number)).unionByName(
             changes.where(~F.col("_removed")).drop("_removed")
@@ -158,6 +211,11 @@ class KeyedTable(StoredTable):
         outdated = F.col("_write") < F.col("_newest")
         return join_on_keys(candidates, newest, self.keys, "anti", outdated).drop("_write")
 
+    def _scan_changes(self, paths: Sequence[str]) -> DataFrame:
+        columns = self._schema or self._scan([self._live()[0].path]).schema
+        schema = StructType(list(columns)).add("_write", "integer").add("_removed", "boolean")
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def upsert(self, rows: DataFrame, clearing: DataFrame | None = None, batch: str | None = None) -> None:
         """Put ``rows`` in place of all stored rows with the same keys; null keys equal each other.
 
@@ -172,11 +230,10 @@ class KeyedTable(StoredTable):
             changes = changes.unionByName(removals, allowMissingColumns=True)
 
         def write(folder: _Write) -> None:
-            changes.withColumn("_write", F.lit(folder.number)).write.parquet(folder.path)
+            self._write_files(changes.withColumn("_write", F.lit(folder.number)), folder.path)
 
         self._commit("change", batch, write)
-        if len(self._live()) > self.max_changes:
-            self.replace(self.read())
+        self._compact(self.max_changes, "changes", self._scan_changes)
 
 
 def set_aside(rows: DataFrame, path: str) -> DataFrame:

@@ -22,3 +22,9 @@ def largest_share(df: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     sizes = df.rdd.glom().map(len).collect()
     return max(sizes) / sum(sizes)
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the one Parquet scan of a plan without shuffles decodes."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
