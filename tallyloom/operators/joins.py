@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import all_of, named
 from tallyloom.session import shuffle_partitions
 
+# Lanes are hashed to tasks, so it takes many per task to load the tasks evenly.
+LANES_PER_TASK = 32
+
 
 def join_on_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
@@ -32,9 +35,9 @@ def fan_out_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
     Adaptive execution measures inputs, so it misses a key that only grows large in the join. Here ``rows``
     are dealt into lanes by a hash of their values, and ``lookup`` is copied to just the lanes in use.
     """
-    lanes = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*map(named, rows.columns)), lanes))
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*map(named, rows.columns)), LANES_PER_TASK * tasks))
     copies = dealt.select(*keys, "_lane").distinct().join(lookup, list(keys))
     # Both sides look small, and coalescing or broadcasting them would gather the lanes again.
-    joined = dealt.repartition(lanes, *keys, "_lane").join(copies.hint("merge"), [*keys, "_lane"])
+    joined = dealt.repartition(tasks, *keys, "_lane").join(copies.hint("merge"), [*keys, "_lane"])
     return joined.select(*map(named, rows.columns), *[named(name) for name in lookup.columns if name not in keys])

@@ -25,15 +25,22 @@ SLICES_PER_PARTITION = 4
 # Together these bound the sample of keys that is collected, at about a million.
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
+# The fractional parts of its multiples are evenly spread, however many are taken.
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
 
-def sort_rows(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def sort_rows(df: DataFrame, order: Sequence[str], hot_keys: HotKeys | None = None) -> DataFrame:
     """Sort ascending with nulls first.
 
     Ties are broken by the partition that a row comes from, so the rows of a hot key stay spread over
     as many tasks as held them before. Unlike a random salt, this is the same when a task is retried.
     """
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    marked, keys = df.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    if not (hot_keys and hot_keys.hashes):
+        return marked.orderBy(*keys).drop("_origin")
+    # Copies compress so well that adaptive execution would take them for few and gather them again.
+    ranged = marked.repartitionByRange(shuffle_partitions(df.sparkSession), *keys)
+    return ranged.sortWithinPartitions(*keys).drop("_origin")
 
 
 @dataclass(frozen=True)
@@ -113,16 +120,20 @@ def with_rank(
     The rows are shuffled once, but the ``order`` columns are read several times, so materialize an
     expensive input first.
     """
-    slices = _Slices.cut(df, order, df.count(), descending)
+    row_count = df.count()
+    slices = _Slices.cut(df, order, row_count, descending)
+    tasks = min(shuffle_partitions(df.sparkSession), len(slices.starts))
+    # The slices' places are known, so they go to tasks in order without being sampled again. Rows of a one-key
+    # slice all have its first rank, so they are spread over its whole extent by the partition that they come from.
+    size = constant_array([*slices.starts[1:], row_count], "bigint")[F.col("_slice")] - slices.start
+    place = slices.start + F.when(slices.is_one_key, F.spark_partition_id() * _GOLDEN_RATIO % 1 * size).otherwise(0)
+    dealt = slices.rows.withColumn("_task", F.least(place * tasks / max(row_count, 1), F.lit(tasks - 1)).cast("int"))
     directed = [F.desc(column) if descending else F.asc(column) for column in order]
-    # Rows of a one-key slice all have its first rank, so they need not meet in one task.
-    spread = slices.rows.withColumn("_origin", F.when(slices.is_one_key, F.spark_partition_id()).otherwise(0))
-    window = Window.partitionBy("_slice", "_origin").orderBy(*directed)
     return (
-        spread.repartitionByRange("_slice", "_origin")
-        .withColumn(name, slices.start + F.rank().over(window))
-        .orderBy("_slice", "_origin", *directed)
-        .drop("_slice", "_origin")
+        dealt.repartitionById(tasks, "_task")
+        .withColumn(name, slices.start + F.rank().over(Window.partitionBy("_task", "_slice").orderBy(*directed)))
+        .sortWithinPartitions("_task", "_slice", *directed)
+        .drop("_task", "_slice")
     )
 
 

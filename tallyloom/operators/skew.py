@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import all_of, named
+from tallyloom.functions.columns import all_of
+from tallyloom.operators.joins import fan_out_join
 from tallyloom.session import materialize, shuffle_partitions
 
 SAMPLE_SHARE = 0.01
@@ -29,14 +30,19 @@ class HotKeys:
 
     @classmethod
     def find(cls, df: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Estimate the hot keys from one scan of ``columns``; there is at most one per partition."""
+        """Estimate the hot keys from a sample of ``columns``."""
+        return cls.heaviest(df.select(*columns).sample(SAMPLE_SHARE, seed=0), columns, F.lit(1 / SAMPLE_SHARE))
+
+    @classmethod
+    def heaviest(cls, df: DataFrame, columns: Sequence[str], weight: Column) -> "HotKeys":
+        """The hot keys if each row stands for ``weight`` rows; there is at most one per partition."""
         partitions = shuffle_partitions(df.sparkSession)
-        hashes = df.select(F.xxhash64(*columns).alias("hash")).sample(SAMPLE_SHARE, seed=0)
-        # The rollup adds the grand total, with a null hash, to the counts per key.
-        counts = hashes.rollup("hash").count().where(F.col("count") >= MIN_HOT_ROWS * SAMPLE_SHARE)
-        largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
+        weighted = df.select(F.xxhash64(*columns).alias("hash"), weight.alias("rows"))
+        # The rollup adds the grand total, with a null hash, to the totals per key.
+        totals = weighted.rollup("hash").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= MIN_HOT_ROWS)
+        largest = dict(totals.orderBy(F.desc("rows")).take(partitions + 1))
         fair_share = largest.pop(None, 0) / partitions
-        return cls(tuple(columns), tuple(key for key, count in largest.items() if count > fair_share))
+        return cls(tuple(columns), tuple(key for key, rows in largest.items() if rows > fair_share))
 
     @property
     def is_hot(self) -> Column:
@@ -49,25 +55,37 @@ class HotKeys:
         return ordinary(df.where(~self.is_hot)).unionByName(hot(df.where(self.is_hot)))
 
 
+def join_loads(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the ``load`` of rows that an inner join would read and make, and whether its ``left_is_longer``.
+
+    These are exact counts: no sample shows a key that has few rows on each side but very many pairs.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    on_left, on_right = F.count_if("_left").cast("double"), F.count_if(~F.col("_left"))
+    return (
+        sides.where(all_of(F.col(key).isNotNull() for key in keys))
+        .groupBy(*keys)
+        .agg((on_left * on_right + on_left + on_right).alias("load"), (on_left >= on_right).alias("left_is_longer"))
+    )
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join that spreads the keys that are hot on either side; without any, a plain join.
+    """An inner join that spreads the keys with very many rows or pairs; without any, a plain join.
 
-    The rows of a hot key are dealt into one lane per task, and their partners are copied to every lane.
+    The longer side of a hot key is dealt into lanes, and the shorter side is copied to each of them.
     """
-    can_match = all_of(F.col(key).isNotNull() for key in keys)
-    left, right = left.where(can_match), right.where(can_match)
-    hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
-    if not hot_left.hashes and not hot_right.hashes:
+    loads = materialize(join_loads(left, right, keys))
+    hot = HotKeys.heaviest(loads, keys, F.col("load"))
+    if not hot.hashes:
         return left.join(right, list(keys))
-    lanes = shuffle_partitions(left.sparkSession)
-
-    def in_lanes(side: DataFrame, dealt: Column, copied: Column) -> DataFrame:
-        # The partition tells exact copies apart and, unlike a random salt, is the same when a task is retried.
-        own = F.pmod(F.xxhash64(*map(named, side.columns), F.spark_partition_id()), lanes).cast("int")
-        chosen = F.when(dealt, F.array(own)).when(copied, F.sequence(F.lit(0), F.lit(lanes - 1)))
-        return side.withColumn("_lanes", chosen.otherwise(F.lit([0]))).withColumn("_lane", F.explode("_lanes"))
-
-    by_left, by_right = hot_left.is_hot, hot_right.is_hot & ~hot_left.is_hot
-    joined = in_lanes(left, by_left, by_right).join(in_lanes(right, by_right, by_left), [*keys, "_lane"])
-    # Spark pushes no filter past the partition id, so each later branch would repeat the whole join.
-    return materialize(joined.drop("_lane", "_lanes"))
+    longer_left = loads.where(hot.is_hot & F.col("left_is_longer")).select(F.xxhash64(*keys)).collect()
+    by_left = HotKeys(hot.columns, tuple(row[0] for row in longer_left)).is_hot
+
+    def spread(rows: DataFrame, partners: DataFrame, chosen: Column) -> DataFrame:
+        # The number tells exact copies apart. Being stored, it is the same when a task is retried.
+        numbered = materialize(rows.where(chosen).withColumn("_copy", F.monotonically_increasing_id()))
+        return fan_out_join(numbered, partners.where(chosen), keys).drop("_copy")
+
+    joined = left.where(~hot.is_hot).join(right.where(~hot.is_hot), list(keys))
+    joined = joined.unionByName(spread(left, right, by_left)).unionByName(spread(right, left, hot.is_hot & ~by_left))
+    return materialize(joined)

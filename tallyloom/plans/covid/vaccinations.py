@@ -12,9 +12,10 @@ from tallyloom.functions.numbers import INTEGER_PATTERN, parse_integer, percent,
 from tallyloom.functions.text import trim_to_null
 from tallyloom.operators.ordering import sort_rows
 from tallyloom.operators.panel import audit_join_keys, with_group_total, with_running_total
-from tallyloom.operators.skew import HotKeys, salted_join
+from tallyloom.operators.skew import HotKeys, join_loads, salted_join
 from tallyloom.plans.covid.cases import countries
 from tallyloom.plans.covid.tables import DEATHS, PANEL_KEY, VACCINATIONS
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.session_tables import SessionTable, create_view
 
 ROLLING = "rolling_people_vaccinated"
@@ -30,21 +31,33 @@ SESSION_TABLE_COLUMNS = {
 }
 
 VIEW = "percent_population_vaccinated"
-# A view cannot know which locations will be hot, so it reduces all of them to one row per day first.
+# A view cannot look for hot keys beforehand, so it counts each day's reports itself. The counts give the day's doses
+# over all its pairs, and the number of lanes over which the pairs are then built, once. Row numbers are taken straight
+# from the scan, so they are the same when a task is retried.
 _VIEW_QUERY = """
-    WITH pairs AS (
-        SELECT cases.continent, location, date, cases.population, doses.new_vaccinations
-        FROM {deaths} AS cases JOIN {vaccinations} AS doses USING (location, date)
-        WHERE cases.continent IS NOT NULL),
+    WITH cases AS (
+        SELECT continent, location, date, population FROM {deaths} WHERE continent IS NOT NULL),
     days AS (
-        SELECT struct(location, date) AS day,
-               sum(CAST(try_cast(trim(new_vaccinations) AS BIGINT) AS DECIMAL(28, 0)))
-                   FILTER (WHERE trim(new_vaccinations) RLIKE r'{integer}') AS doses
-        FROM pairs GROUP BY day),
+        SELECT location, date, count_if(is_case) AS case_count, count_if(NOT is_case) AS report_count,
+               sum(CAST(try_cast(doses AS BIGINT) AS DECIMAL(28, 0))) FILTER (WHERE doses RLIKE r'{integer}') AS doses
+        FROM (SELECT location, date, true AS is_case, NULL AS doses FROM cases
+              UNION ALL SELECT location, date, false, trim(new_vaccinations) FROM {vaccinations})
+        WHERE location IS NOT NULL AND date IS NOT NULL GROUP BY location, date),
     totals AS (
-        SELECT day, sum(doses) OVER (PARTITION BY day.location ORDER BY day.date) AS doses FROM days)
-    SELECT pairs.*, try_cast(doses AS BIGINT) AS rolling_people_vaccinated
-    FROM pairs JOIN totals ON struct(location, date) = day
+        SELECT struct(location, date) AS day,
+               least(case_count, ceil(sqrt(case_count) * sqrt(report_count) / 8)) AS lanes,
+               sum(case_count * doses) OVER (PARTITION BY location ORDER BY date) AS doses
+        FROM days WHERE case_count > 0 AND report_count > 0),
+    dealt AS (
+        SELECT /*+ REPARTITION({tasks}, day, lane) */ continent, location, date, population, doses, day,
+               pmod(xxhash64(number), lanes) AS lane
+        FROM (SELECT *, monotonically_increasing_id() AS number FROM cases) JOIN totals ON struct(location, date) = day),
+    copied AS (
+        SELECT new_vaccinations, day, explode(sequence(0, lanes - 1)) AS lane
+        FROM {vaccinations} JOIN totals ON struct(location, date) = day)
+    SELECT /*+ MERGE(copied) */ continent, location, date, population, new_vaccinations,
+           try_cast(doses AS BIGINT) AS rolling_people_vaccinated
+    FROM dealt JOIN copied USING (day, lane)
 """
 
 
@@ -75,8 +88,8 @@ def key_audit(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
 
 def hot_locations(deaths: DataFrame, vaccinations: DataFrame) -> HotKeys:
-    """Look for hot locations in the inputs, which reads one column of each instead of running the join."""
-    return HotKeys.find(deaths.select("location").union(vaccinations.select("location")).dropna(), ["location"])
+    """The locations with very many reports or pairs, found from the keys alone without running the join."""
+    return HotKeys.heaviest(join_loads(countries(deaths), vaccinations, PANEL_KEY), ["location"], F.col("load"))
 
 
 def pair_reports(deaths: DataFrame, vaccinations: DataFrame, hot: HotKeys) -> DataFrame:
@@ -99,7 +112,7 @@ def total_report(pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The pairs, sorted, with each location's doses over all its dates."""
     name = "total_people_vaccinated"
     totals = with_group_total(pairs, ["location"], summable(doses()), name, hot)
-    return sort_rows(totals.withColumn(name, to_bigint(F.col(name))), PANEL_KEY)
+    return sort_rows(totals.withColumn(name, to_bigint(F.col(name))), PANEL_KEY, hot)
 
 
 def running_report(running: DataFrame) -> DataFrame:
@@ -132,6 +145,9 @@ def session_table_report(spark: SparkSession) -> DataFrame:
 def define_view(spark: SparkSession, source: str, persistent: bool = False) -> DataFrame:
     """Publish the running doses as a view that always shows the current contents of the two tables."""
     query = _VIEW_QUERY.format(
-        deaths=DEATHS.relation(source), vaccinations=VACCINATIONS.relation(source), integer=INTEGER_PATTERN
+        deaths=DEATHS.relation(source),
+        vaccinations=VACCINATIONS.relation(source),
+        integer=INTEGER_PATTERN,
+        tasks=shuffle_partitions(spark),
     )
     return create_view(spark, VIEW, query, persistent)
