@@ -62,11 +62,14 @@ def ranked_death_rates(deaths: DataFrame, by: str) -> DataFrame:
     """Rank locations or continents by deaths per hundred people, which makes large and small comparable.
 
     Each country counts once, with its highest death count and its highest population. One that never
-    reported either is left out, since it would add to only one side of the rate.
+    reported either is left out, since it would add to only one side of the rate. Names that differ only in
+    case or outer spaces are one country, which goes by the name and continent of most of its reports.
     """
     reported = countries(deaths).where(F.col("location").isNotNull())
-    peaks = reported.groupBy(*dict.fromkeys([by, "location"])).agg(
-        F.max("total_deaths").alias("deaths"), F.max("population").alias("population")
+    peaks = reported.groupBy(F.upper(F.trim("location"))).agg(
+        F.mode(by, deterministic=True).alias(by),
+        F.max("total_deaths").alias("deaths"),
+        F.max("population").alias("population"),
     )
     totals = (
         peaks.where(F.col("deaths").isNotNull() & (F.col("population") > 0))

@@ -48,8 +48,11 @@ _DEATH_RATES = """
     SELECT {place}, sum(people) AS population, sum(deaths) AS total_death_count,
            sum(deaths) / sum(people) * 100 AS percent_population_dead,
            rank() OVER (ORDER BY percent_population_dead DESC) AS sort_rank
-    FROM (SELECT {place}, max(population) AS people, max(total_deaths) AS deaths FROM covid_deaths
-          WHERE continent IS NOT NULL AND location IS NOT NULL GROUP BY {place}, location)
+    FROM (SELECT first({place} ORDER BY reports DESC, {place}) AS {place}, max(people) AS people, max(deaths) AS deaths
+          FROM (SELECT upper(trim(location)) AS country, {place}, count(*) AS reports,
+                       max(population) AS people, max(total_deaths) AS deaths
+                FROM covid_deaths WHERE continent IS NOT NULL AND location IS NOT NULL GROUP BY ALL)
+          GROUP BY country)
     WHERE people > 0 AND deaths IS NOT NULL GROUP BY {place}"""
 
 DEATH_RATE_BY_LOCATION = _DEATH_RATES.format(place="location")
