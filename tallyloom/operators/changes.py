@@ -1,22 +1,56 @@
 """Feeds of changes: dividing them into loads, and finding what each load affects."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import any_of
 from tallyloom.operators.cleaning import keep_last
 from tallyloom.operators.joins import join_on_keys
 
+# A batch with more distinct keys than this is served by a full scan instead of by lookups.
+MAX_LOOKUPS = 128
 
-def named_loads(time_column: str, cutoff: str, single_load: str | None = None) -> dict[str, Column]:
-    """The name and the condition of each load: the rows before ``cutoff`` and the rest, or all as ``single_load``."""
-    if single_load:
-        return {single_load: F.lit(True)}
+
+def split_at(time_column: str, cutoff: str) -> list[Column]:
+    """The conditions of two loads: the rows before ``cutoff``, and the rest."""
     before = F.col(time_column) < F.lit(cutoff).cast("timestamp_ntz")
-    stamp = re.sub(r"\D", "", cutoff)
-    return {f"before-{stamp}": before, f"from-{stamp}": ~before | F.col(time_column).isNull()}
+    return [before, ~before | F.col(time_column).isNull()]
+
+
+def with_provenance(scan: DataFrame, delivery: str) -> DataFrame:
+    """Add the ``delivery`` and the ``source_file`` of each row; where there is no file, the delivery stands for it."""
+    file = F.coalesce(F.nullif(F.input_file_name(), F.lit("")), F.lit(delivery))
+    return scan.withColumns({"delivery": F.lit(delivery), "source_file": file})
+
+
+def not_yet_taken(offered: DataFrame, taken: DataFrame, time_column: str) -> DataFrame:
+    """The offered rows that are new, going by their provenance.
+
+    Loads divide files by time, so a file's rows of one time are always taken together.
+    """
+    origin = ["source_file", time_column]
+    return join_on_keys(offered, taken.select(*origin).distinct(), origin, "anti")
+
+
+def check_unchanged(offered: DataFrame, taken: DataFrame, time_column: str, delivery: str) -> None:
+    """Raise if rows that were taken have changed or left the delivery, since new files might then repeat them."""
+    origin = ["source_file", time_column]
+    before = taken.groupBy(*origin, "delivery").agg(F.count("*").alias("taken"))
+    compared = join_on_keys(before, offered.groupBy(*origin).count(), origin, "left")
+    changed = compared.where(F.coalesce(F.col("count") != F.col("taken"), F.col("delivery") == delivery)).first()
+    if changed:
+        raise ValueError(
+            f"{changed.source_file} has changed or gone since it was loaded: "
+            "give new reports a load name of their own, or rebuild into a new output folder"
+        )
+
+
+def among(batch: DataFrame, column: str) -> Column:
+    """A condition that holds at least for the values of ``column`` in ``batch``. Unlike a join it reaches the scan."""
+    values = batch.select(column).distinct().take(MAX_LOOKUPS + 1)
+    return F.lit(True) if len(values) > MAX_LOOKUPS else any_of(F.col(column).eqNullSafe(row[0]) for row in values)
 
 
 def from_start_of(load: DataFrame, column: str) -> Column:

@@ -1,12 +1,14 @@
 """Stored tables that take reports load by load, in any order and however late.
 
-Every load has a name. Repeating a name, also after a stop, finishes that load and changes nothing else.
+Offering reports again, also after a stop, adds only what is new. Each stored report names the file that it came from.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.changes import from_start_of
+from tallyloom.operators.changes import check_unchanged, from_start_of, not_yet_taken, with_provenance
 from tallyloom.operators.cleaning import keep_last
 from tallyloom.operators.joins import join_on_keys
 from tallyloom.plans.covid.cases import countries
@@ -28,6 +30,16 @@ REPORT_PRECEDENCE = [
 ]
 
 
+def _new_rows(offered: DataFrame, table: GrowingTable) -> DataFrame:
+    return not_yet_taken(offered, table.read(), "received_at") if table.exists() else offered
+
+
+def _pairable(deaths: DataFrame, vaccinations: DataFrame, *more: str) -> list[DataFrame]:
+    cases = countries(deaths).select("continent", *PANEL_KEY, "population", *more)
+    doses = vaccinations.select(*PANEL_KEY, "new_vaccinations", *more)
+    return [reports.dropna(subset=PANEL_KEY) for reports in (cases, doses)]
+
+
 class LatestReports:
     """The current case report for each location and date; reports that lack either are quarantined."""
 
@@ -35,17 +47,16 @@ class LatestReports:
         self.reports = KeyedTable(spark, f"{folder}/latest_reports", PANEL_KEY)
         self.quarantine = GrowingTable(spark, f"{folder}/unkeyed_reports")
 
-    def merge(self, deaths: DataFrame, load: str) -> None:
-        if self.reports.has_batch(load):
-            return
+    def merge(self, deaths: DataFrame, delivery: str) -> None:
         keyed = F.col("location").isNotNull() & F.col("date").isNotNull()
-        self.quarantine.append(deaths.where(~keyed).hint("rebalance"), load)
+        unkeyed = _new_rows(with_provenance(deaths.where(~keyed), delivery), self.quarantine)
+        self.quarantine.append(unkeyed.hint("rebalance"), f"load-{self.quarantine.version()}")
         winners = keep_last(deaths.where(keyed), PANEL_KEY, REPORT_PRECEDENCE)
         if self.reports.exists():
             arrived = materialize(winners)
             rivals = self.reports.read().where(from_start_of(arrived, "date")).join(arrived, PANEL_KEY, "semi")
             winners = keep_last(arrived.unionByName(rivals), PANEL_KEY, REPORT_PRECEDENCE)
-        self.reports.upsert(winners, batch=load)
+        self.reports.upsert(winners)
 
     def read(self) -> DataFrame:
         return self.reports.read()
@@ -63,11 +74,30 @@ class VaccinationProgress:
         self.vaccinations = GrowingTable(spark, f"{folder}/vaccination_reports")
         self.progress = KeyedTable(spark, f"{folder}/vaccination_progress", PANEL_KEY)
 
-    def refresh(self, deaths: DataFrame, vaccinations: DataFrame, load: str) -> None:
-        if self.progress.has_batch(load):
-            return
-        cases = countries(deaths).select("continent", *PANEL_KEY, "population").dropna(subset=PANEL_KEY)
-        doses = vaccinations.select(*PANEL_KEY, "new_vaccinations").dropna(subset=PANEL_KEY)
+    def refresh(self, deaths: DataFrame, vaccinations: DataFrame, batch: str) -> None:
+        """Add a batch whose name always stands for the same reports, as in a stream. A repeat adds nothing."""
+        if not self.progress.has_batch(batch):
+            self._add(*_pairable(deaths, vaccinations), batch)
+
+    def take_new(self, deaths: DataFrame, vaccinations: DataFrame, delivery: str, loads: Iterable[Column]) -> None:
+        """Add the reports of two scans that were not taken before, in one write for each of the disjoint ``loads``."""
+        tables = (self.deaths, self.vaccinations)
+        offered = [with_provenance(reports, delivery) for reports in _pairable(deaths, vaccinations, "received_at")]
+        if any(table.has_batch(self._next_load()) for table in tables):
+            # A stopped run stored reports but not their totals.
+            self._add(*[reports.limit(0) for reports in offered], self._next_load())
+        if self.progress.exists():
+            for reports, table in zip(offered, tables):
+                check_unchanged(reports, table.read(), "received_at", delivery)
+            offered = [materialize(_new_rows(reports, table)) for reports, table in zip(offered, tables)]
+            loads = [load for load in loads if not all(reports.where(load).isEmpty() for reports in offered)]
+        for load in loads:
+            self._add(*[reports.where(load) for reports in offered], self._next_load())
+
+    def _next_load(self) -> str:
+        return f"load-{self.progress.version()}"
+
+    def _add(self, cases: DataFrame, doses: DataFrame, load: str) -> None:
         arrived = run_together(
             self.spark,
             {

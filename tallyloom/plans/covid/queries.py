@@ -4,11 +4,11 @@
 folder under ``spark.checkpoint.dir``. ``name_part`` narrows a report to the locations with that text in their name.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import starts_with_ignoring_case
-from tallyloom.operators.changes import named_loads
+from tallyloom.operators.changes import split_at
 from tallyloom.operators.ordering import sort_rows, with_rank
 from tallyloom.plans.covid import cases, vaccinations
 from tallyloom.plans.covid.exploration import MISFITS_TABLE, run_exploration
@@ -17,6 +17,12 @@ from tallyloom.plans.covid.tables import DEATHS, PANEL_KEY, VACCINATIONS
 from tallyloom.session import output_folder
 from tallyloom.sources.stored import StoredTable, set_aside
 
+BACKLOG = "backlog"
+
+
+def _loads(cutoff: str, load: str | None) -> list[Column]:
+    return [F.lit(True)] if load else split_at("received_at", cutoff)
+
 
 def _both_tables(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     return DEATHS.read(spark, source), VACCINATIONS.read(spark, source)
@@ -105,7 +111,8 @@ def covid_prefix_daily(spark: SparkSession, source: str, prefix: str = "Nig") ->
 def covid_population_vs_vaccinations(spark: SparkSession, source: str) -> DataFrame:
     """Each country's population beside its daily vaccinations."""
     tables = _both_tables(spark, source)
-    return sort_rows(vaccinations.pair_reports(*tables, vaccinations.hot_locations(*tables)), PANEL_KEY)
+    hot = vaccinations.hot_locations(*tables)
+    return sort_rows(vaccinations.pair_reports(*tables, hot), PANEL_KEY, hot)
 
 
 def covid_total_vaccinations(spark: SparkSession, source: str) -> DataFrame:
@@ -156,12 +163,12 @@ def covid_latest_reports_upsert(
     """Keep the current case report for each location and date in a stored table.
 
     The source is merged as one delivery called load. Without that name it is taken as a backlog of two
-    loads: the reports received before the cutoff, then the rest. A load that was merged earlier is skipped.
+    loads: the reports received before the cutoff, then the rest. Merging a report again changes nothing.
     """
     deaths = DEATHS.read(spark, source)
     latest = LatestReports(spark, output_folder(spark, output))
-    for name, in_load in named_loads("received_at", cutoff, load).items():
-        latest.merge(deaths.where(in_load), name)
+    for in_load in _loads(cutoff, load):
+        latest.merge(deaths.where(in_load), load or BACKLOG)
     return latest.read()
 
 
@@ -171,10 +178,10 @@ def covid_vaccinated_refresh(
     """Bring a stored table of vaccination progress up to date with new and late reports.
 
     The source is added as one delivery called load. Without that name it is taken as a backlog of two
-    loads: the reports received before the cutoff, then the rest. A load that was added earlier is skipped.
+    loads: the reports received before the cutoff, then the rest. Only reports that were not taken before
+    are added, so the source may grow between runs. If a file that was taken has changed or gone, the job refuses.
     """
     deaths, reported = _both_tables(spark, source)
     progress = VaccinationProgress(spark, output_folder(spark, output))
-    for name, in_load in named_loads("received_at", cutoff, load).items():
-        progress.refresh(deaths.where(in_load), reported.where(in_load), name)
+    progress.take_new(deaths, reported, load or BACKLOG, _loads(cutoff, load))
     return progress.read()

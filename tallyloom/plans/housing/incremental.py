@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.changes import pending_changes
+from tallyloom.operators.changes import among, pending_changes
 from tallyloom.operators.joins import join_on_keys
 from tallyloom.plans.housing.cleaning import DEED, clean_sales, with_sale_day
 from tallyloom.plans.housing.tables import CHANGES, SALES
@@ -11,6 +11,7 @@ from tallyloom.session import materialize
 from tallyloom.sources.stored import KeyedTable
 
 CHANGE_ORDER = ["changed_at", "change_id"]
+OPENING = "opening"
 
 
 def _undeleted(entries: DataFrame) -> DataFrame:
@@ -21,10 +22,12 @@ class SalesRegister:
     """The raw sales, each with the change that last set it.
 
     Deletes stay on record, so an older update that is delivered after one cannot bring the sale back.
+    The entries are laid out for lookups by id. A register that feeds a clean table has a copy laid out by parcel.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.entries = KeyedTable(spark, f"{folder}/sales_register", ["unique_id"])
+        self.entries = KeyedTable(spark, f"{folder}/sales_register", ["unique_id"], sorted_by="unique_id")
+        self.by_parcel = KeyedTable(spark, f"{folder}/sales_by_parcel", ["unique_id"], sorted_by="parcel_id")
 
     def start_from(self, sales: DataFrame) -> None:
         """Store the opening state, unless the register already exists."""
@@ -34,11 +37,13 @@ class SalesRegister:
 
     def pending(self, changes: DataFrame) -> DataFrame:
         """Each sale's winning change, if it is later than the one on record."""
-        applied = self.entries.read().where(F.col("change_id").isNotNull())
+        applied = self.entries.read().where(F.col("change_id").isNotNull() & among(changes, "unique_id"))
         return pending_changes(changes, applied, ["unique_id"], CHANGE_ORDER)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes in one write; an update of an unknown sale inserts it."""
+        if self.by_parcel.exists():
+            raise ValueError(f"{self.entries.path} feeds a clean table, which would miss these changes")
         self.entries.upsert(self.pending(changes))
 
     def read(self) -> DataFrame:
@@ -52,9 +57,11 @@ class CleanSales:
         self.table = KeyedTable(spark, f"{folder}/clean_sales", DEED)
 
     def start_from(self, sales: DataFrame) -> None:
-        """Clean and store the opening state, unless the table already exists."""
+        """Clean and store the opening state, unless that was done before. A table from another job is refused."""
         if not self.table.exists():
-            self.table.replace(clean_sales(sales))
+            self.table.replace(clean_sales(sales), OPENING)
+        elif self.table.first_batch() != OPENING:
+            raise ValueError(f"{self.table.path} was written by another job; choose another output folder")
 
     def revise(self, sales: DataFrame, touched: DataFrame) -> None:
         """Catch up with the raw ``sales``, given the old and new rows of all that changed as ``touched``.
@@ -63,8 +70,8 @@ class CleanSales:
         that lack an address, whose fill it can alter. A parcel's other sales are scanned for their least
         address, but not rewritten, however many they are.
         """
-        sales = with_sale_day(sales)
         touched_deeds = materialize(with_sale_day(touched).select(*DEED).distinct())
+        sales = with_sale_day(sales.where(among(touched_deeds, "parcel_id")))
         parcels = touched_deeds.select("parcel_id").dropna().distinct()
         # Per parcel: one row with its least address, and one for each deed that has an entry without any.
         summary = materialize(
@@ -87,7 +94,10 @@ def apply_changes(register: SalesRegister, clean: CleanSales, changes: DataFrame
     the same work to do.
     """
     before = register.read()
+    if not register.by_parcel.exists():
+        register.by_parcel.replace(before)
     pending = materialize(register.pending(changes))
-    after = before.join(pending, "unique_id", "anti").unionByName(_undeleted(pending))
-    clean.revise(after, touched=before.join(pending, "unique_id", "semi").unionByName(_undeleted(changes)))
+    register.by_parcel.upsert(_undeleted(pending), clearing=pending)
+    replaced = before.where(among(pending, "unique_id")).join(pending, "unique_id", "semi")
+    clean.revise(register.by_parcel.read(), touched=replaced.unionByName(_undeleted(changes)))
     register.entries.upsert(pending)

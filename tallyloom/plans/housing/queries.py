@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import text_length
-from tallyloom.operators.changes import named_loads
+from tallyloom.operators.changes import split_at
 from tallyloom.operators.ordering import sort_rows, with_rank
 from tallyloom.operators.profiling import approximate_profile
 from tallyloom.plans.housing import cleaning
 from tallyloom.plans.housing.incremental import CleanSales, SalesRegister, apply_changes
 from tallyloom.plans.housing.tables import CHANGES, SALES
-from tallyloom.session import materialize, output_folder, run_together
+from tallyloom.session import materialize, output_folder
 from tallyloom.sources.stored import StoredTable, set_aside
 
 
@@ -61,9 +61,13 @@ def housing_address_candidates(spark: SparkSession, source: str) -> DataFrame:
 
 def housing_fill_address(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the sales with missing addresses filled from their parcel, and show which were filled."""
-    filled = cleaning.fill_addresses(SALES.read(spark, source), flag="was_filled")
-    stored = StoredTable(spark, f"{output_folder(spark, output)}/filled_sales").replace(filled)
-    return stored.select("unique_id", "parcel_id", "property_address", "was_filled")
+    sales = SALES.read(spark, source)
+    stored = StoredTable(spark, f"{output_folder(spark, output)}/filled_sales").replace(cleaning.fill_addresses(sales))
+    gaps = sales.where(F.col("property_address").isNull()).select("unique_id", F.lit(True).alias("had_gap"))
+    was_filled = F.col("had_gap").isNotNull() & F.col("property_address").isNotNull()
+    return stored.join(gaps, "unique_id", "left").select(
+        "unique_id", "parcel_id", "property_address", was_filled.alias("was_filled")
+    )
 
 
 def housing_split_property(spark: SparkSession, source: str) -> DataFrame:
@@ -136,7 +140,8 @@ def housing_clean_incremental(
     folder = output_folder(spark, output)
     sales, changes = SALES.read(spark, source), CHANGES.read(spark, source)
     register, clean = SalesRegister(spark, folder), CleanSales(spark, folder)
-    run_together(spark, {"raw": lambda: register.start_from(sales), "clean": lambda: clean.start_from(sales)})
-    for in_batch in named_loads("changed_at", cutoff).values():
+    register.start_from(sales)
+    clean.start_from(register.read())
+    for in_batch in split_at("changed_at", cutoff):
         apply_changes(register, clean, changes.where(in_batch))
     return clean.read()

@@ -10,7 +10,7 @@ from tallyloom.plans.covid.incremental import VaccinationProgress
 from tallyloom.plans.covid.tables import DEATHS, PANEL_KEY, VACCINATIONS
 from tallyloom.session import output_folder
 from tallyloom.sources.stored import KeyedTable
-from tallyloom.streaming.runner import run_batches
+from tallyloom.streaming.runner import own_folder, run_batches
 
 
 def _keep_current(aggregate: DataFrame, keys: Sequence[str], path: str, interval: str | None) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_covid_percent_vaccinated(
     A join of two streams without a watermark would hold every report in executor state. The streams are
     therefore merged, and each batch is paired with the reports already stored in tables.
     """
-    folder = output_folder(spark, output)
+    folder = own_folder(spark, output)
     progress = VaccinationProgress(spark, folder)
     cases = DEATHS.stream(spark, source, files_per_batch).select("continent", *PANEL_KEY, "population")
     doses = VACCINATIONS.stream(spark, source, files_per_batch).select(*PANEL_KEY, "new_vaccinations")

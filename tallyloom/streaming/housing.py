@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.plans.housing.incremental import CleanSales
 from tallyloom.plans.housing.tables import SALES
-from tallyloom.session import output_folder
 from tallyloom.sources.stored import GrowingTable
-from tallyloom.streaming.runner import run_batches
+from tallyloom.streaming.runner import own_folder, run_batches
 
 
 def stream_housing_clean(
@@ -20,9 +19,10 @@ def stream_housing_clean(
 
     A new sale can change an earlier fill, and so unite or part earlier duplicates. The raw sales are
     therefore kept beside the clean ones, and each batch cleans again the deeds that it can affect.
+    Both tables lie in the subfolder streamed, apart from those of the batch jobs.
     """
-    folder = output_folder(spark, output)
-    raw, clean = GrowingTable(spark, f"{folder}/raw_sales"), CleanSales(spark, folder)
+    folder = own_folder(spark, output)
+    raw, clean = GrowingTable(spark, f"{folder}/raw_sales", sorted_by="parcel_id"), CleanSales(spark, folder)
 
     def merge(sales: DataFrame, batch: str) -> None:
         arrived = raw.append(sales, batch)

@@ -2,12 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyloom.session import output_folder
 from tallyloom.sources.files import matching_paths
 
 
+def own_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a stream keeps tables that a batch job with the same output would otherwise write to as well."""
+    return f"{output_folder(spark, output)}/streamed"
+
+
 def run_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> None:
     """Process everything that has arrived and return; with an ``interval``, such as '1 minute', keep going."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -2,6 +2,7 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.plans.covid import expected_sql as sql
 from tallyloom.plans.covid import queries, vaccinations
@@ -118,7 +119,61 @@ def test_latest_reports_ignore_the_order_and_repetition_of_loads(spark, source,
     for number in (1, 0, 0, 2):
         latest.merge(loads[number], str(number))
     assert_matches_sql(latest.read(), sql.LATEST_REPORTS, source)
-    assert_matches_sql(latest.quarantine.read(), "FROM covid_deaths WHERE location IS NULL OR date IS NULL", source)
+    quarantined = latest.quarantine.read().drop("delivery", "source_file")
+    assert_matches_sql(quarantined, "FROM covid_deaths WHERE location IS NULL OR date IS NULL", source)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(queries.covid_latest_reports_upsert, "latest_reports"), (queries.covid_vaccinated_refresh, "vaccination_reports")],
+)
+def test_a_source_may_grow_between_runs_and_the_cutoff_may_change(spark, source, tmp_path, query, table):
+    def grow_and_run(third, cutoff):
+        for reports in (DEATHS, VACCINATIONS):
+            write_rows(tmp_path, reports, read_rows(source, reports)[third::3])
+        return query(spark, str(tmp_path), f"{tmp_path}/out", cutoff)
+
+    grow_and_run(0, "2021-07-01")
+    with stopped_while_writing(table):
+        grow_and_run(1, "2021-07-01")
+    assert_matches_sql(grow_and_run(2, "2021-07-01"), EXPECTED[query][0], source)
+    assert_matches_sql(query(spark, str(tmp_path), f"{tmp_path}/out", "2021-08-01"), EXPECTED[query][0], source)
+
+
+def test_a_refresh_refuses_files_that_may_repeat_earlier_ones(spark, source, tmp_path):
+    for reports in (DEATHS, VACCINATIONS):
+        write_rows(tmp_path, reports, read_rows(source, reports))
+    queries.covid_vaccinated_refresh(spark, str(tmp_path), f"{tmp_path}/out", load="all")
+    (tmp_path / "covid_deaths.parquet/0.parquet").rename(tmp_path / "covid_deaths.parquet/compacted.parquet")
+    with pytest.raises(ValueError, match="changed or gone"):
+        queries.covid_vaccinated_refresh(spark, str(tmp_path), f"{tmp_path}/out", load="all")
+
+
+def test_death_rates_count_each_country_once(spark, tmp_path):
+    reports = [("North", "Alpha", 1000.0, 10.0), ("North", "Alpha", 1000.0, 20.0), ("North", "Alpha ", 1000.0, 30.0)]
+    reports += [("South", "ALPHA", 900.0, 40.0), ("North", "Beta", 3000.0, 0.0), ("South", "Gamma", 100.0, 2.0)]
+    received = datetime(2021, 2, 1)
+    rows = [("X", *place, None, people, None, None, dead, None, received) for *place, people, dead in reports]
+    write_rows(tmp_path, DEATHS, rows)
+    by_continent = [("South", 100.0, 2.0, 2.0, 1), ("North", 4000.0, 40.0, 1.0, 2)]
+    assert_same_rows(queries.covid_death_rate_by_continent(spark, str(tmp_path)), by_continent)
+    by_location = [("Alpha", 1000.0, 40.0, 4.0, 1), ("Gamma", 100.0, 2.0, 2.0, 2), ("Beta", 3000.0, 0.0, 0.0, 3)]
+    assert_same_rows(queries.covid_death_rate_by_location(spark, str(tmp_path)), by_location)
+
+
+@pytest.mark.parametrize(
+    "query", [queries.covid_percent_vaccinated, queries.covid_total_vaccinations, queries.covid_vaccinated_view]
+)
+def test_a_key_that_only_grows_in_the_join_is_spread(spark, tmp_path, configure, query):
+    configure({"spark.sql.files.minPartitionNum": "32", "spark.sql.shuffle.partitions": "32"})
+    key, received = ("A", "Oddia", "Alpha", date(2021, 1, 1)), datetime(2021, 2, 1)
+    write_rows(tmp_path, DEATHS, [(*key, 100.0, None, None, None, None, received)] * 2_000)
+    write_rows(tmp_path, VACCINATIONS, [(*key, "1", received)] * 2_000)
+    pairs = query(spark, str(tmp_path))
+    pairs.write.parquet(f"{tmp_path}/pairs")
+    per_task = spark.read.parquet(f"{tmp_path}/pairs").groupBy(F.input_file_name(), pairs.columns[5]).count().collect()
+    assert {total for _, total, _ in per_task} == {sum(rows for *_, rows in per_task)} == {4_000_000}
+    assert max(rows for *_, rows in per_task) <= 1_000_000
 
 
 def test_progress_ignores_the_order_and_repetition_of_loads(spark, source, tmp_path):

@@ -11,9 +11,11 @@ from tallyloom.plans.covid.tables import DEATHS, VACCINATIONS
 from tallyloom.plans.crops.queries import crop_predictions
 from tallyloom.plans.crops.tables import OBSERVATIONS, REQUESTS
 from tallyloom.plans.housing import expected_sql as housing_sql
+from tallyloom.plans.housing.queries import housing_clean
 from tallyloom.plans.housing.tables import SALES
 from tallyloom.plans.reviews.queries import reviews_extract
 from tallyloom.plans.reviews.tables import REVIEW_PAGES
+from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming import covid, crops, housing, reviews
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import stopped_while_writing
@@ -22,13 +24,13 @@ from tests.support.tables import read_rows, write_rows
 
 @pytest.fixture
 def deliver(source, tmp_path):
-    """Adds the given third of each table to the folder that the stream follows."""
+    """Adds the given third of each table to the folder that the stream follows. Later files are dated earlier."""
 
     def add(tables, third):
         for table in tables:
             rows = read_rows(source, table)
             random.Random(table.name).shuffle(rows)
-            write_rows(tmp_path / "in", table, rows[third::3])
+            write_rows(tmp_path / "in", table, rows[third::3], days_old=30 * third)
 
     return add
 
@@ -83,10 +85,22 @@ def test_a_single_file_can_be_streamed(spark, data_folder):
     assert_matches_sql(covid.stream_covid_global_daily(spark, source), covid_sql.GLOBAL_DAILY, source)
 
 
-def test_a_catalog_table_can_be_streamed(spark, source):
+def test_a_catalog_table_can_be_streamed(spark, source, deliver, tmp_path):
+    deliver([DEATHS], 0)
     spark.sql("CREATE DATABASE IF NOT EXISTS health")
-    DEATHS.read(spark, source).write.saveAsTable("health.covid_deaths")
-    assert_matches_sql(covid.stream_covid_global_daily(spark, "catalog:health"), covid_sql.GLOBAL_DAILY, source)
+    spark.catalog.createTable("health.covid_deaths", f"{tmp_path}/in/covid_deaths.parquet")
+    covid.stream_covid_global_daily(spark, "catalog:health", f"{tmp_path}/out")
+    deliver([DEATHS], 1)
+    deliver([DEATHS], 2)
+    daily = covid.stream_covid_global_daily(spark, "catalog:health", f"{tmp_path}/out")
+    assert_matches_sql(daily, covid_sql.GLOBAL_DAILY, source)
+
+
+def test_a_stream_leaves_a_batch_table_in_the_same_folder_alone(spark, source, deliver, run, tmp_path):
+    housing_clean(spark, source, f"{tmp_path}/out")
+    deliver([SALES], 0)
+    assert_matches_sql(run(housing.stream_housing_clean), housing_sql.CLEAN_SALES, f"{tmp_path}/in")
+    assert_matches_sql(StoredTable(spark, f"{tmp_path}/out/clean_sales").read(), housing_sql.CLEAN_SALES, source)
 
 
 def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, source, deliver, tmp_path):
