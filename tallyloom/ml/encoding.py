@@ -6,12 +6,16 @@ indicators. Models work from the slots, so rows stay narrow however many categor
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import all_of
+from tallyloom.operators.joins import join_on_keys
+from tallyloom.operators.ordering import with_rank
+from tallyloom.session import materialize
 
 # The categories become part of the model and go to every executor, so their number is checked.
 MAX_CATEGORIES = 1_000_000
@@ -21,6 +25,17 @@ def slot_column(name: str) -> str:
     return f"{name}_slot"
 
 
+def with_joined_slots(rows: DataFrame, train: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """The rows with a column's slot as :class:`OneHot` gives it, and the number of indicators.
+
+    No model is made and nothing is collected, so there may be any number of categories.
+    """
+    categories = materialize(train.select(name).dropna().distinct())
+    slot = slot_column(name)
+    ranked = with_rank(categories, [name], name=slot).withColumn(slot, (F.col(slot) - 1).cast("int"))
+    return join_on_keys(rows, ranked, [name], "left"), max(categories.count() - 1, 0)
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Standardizes by the training mean and population deviation; a constant column is only centred."""
@@ -63,11 +78,17 @@ class OneHot:
         """The number of indicators of a column."""
         return max(len(self.categories[name]) - 1, 0)
 
+    @cached_property
+    def _indexers(self) -> dict[str, StringIndexerModel]:
+        return {
+            name: StringIndexerModel.from_labels(list(categories), name, slot_column(name), handleInvalid="keep")
+            for name, categories in self.categories.items()
+        }
+
     def with_slots(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_slot`` for each column; null, never 0, for a category that training did not see."""
         for name, categories in self.categories.items():
-            slot = slot_column(name)
-            indexer = StringIndexerModel.from_labels(list(categories), name, slot, handleInvalid="keep")
+            slot, indexer = slot_column(name), self._indexers[name]
             df = indexer.transform(df).withColumn(slot, F.nullif(F.col(slot).cast("int"), F.lit(len(categories))))
         return df
 

@@ -1,6 +1,6 @@
 """Measuring predictions against held-out labels, and comparing kinds of model."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,12 +36,17 @@ class Comparison:
     leaderboard: DataFrame
 
 
-def compare_models(training: TrainingSet, test: DataFrame, kinds: Iterable[str] = KINDS) -> Comparison:
-    """Fit the kinds of model side by side, with one encoder, and measure each on the same test rows."""
+def compare_models(
+    training: TrainingSet,
+    test: DataFrame,
+    kinds: Iterable[str] = KINDS,
+    settings: Mapping[str, Mapping[str, float]] | None = None,
+) -> Comparison:
+    """Fit the kinds of model side by side, each with its ``settings``, and measure them on the same test rows."""
     spark = test.sparkSession
 
     def fit_and_measure(kind: str) -> tuple[Model, Row]:
-        model = Model.fit(kind, training)
+        model = Model.fit(kind, training, **(settings or {}).get(kind, {}))
         return model, regression_metrics(model.predict(test), training.problem.label).first()
 
     outcomes = run_together(spark, {kind: partial(fit_and_measure, kind) for kind in kinds})

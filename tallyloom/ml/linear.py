@@ -1,35 +1,35 @@
 """Least squares, ridge and lasso, each with an intercept that is not penalized.
 
-Spark reduces the training rows to their moments, from which the optimum follows exactly. Models too wide
-for that are fitted by MLlib's iterative solver instead.
+Spark reduces the training rows to their moments, from which the optimum follows. Every fit gives the same guarantee at
+any width, and raises ``ArithmeticError`` if it cannot.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import islice
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import constant_array
 from tallyloom.ml.encoding import Encoder
+from tallyloom.ml.moments import Moments
 from tallyloom.ml.training import TrainingSet
 
-# Bounds on what is collected: a square matrix of terms, and sums for each combination of categories.
+# Up to this many terms the covariance matrix is written out. Wider models only multiply by it.
 MAX_EXACT_TERMS = 4096
-MAX_EXACT_COMBINATIONS = 1_000_000
 # Directions with less than this share of the largest variance are taken as exact collinearity.
 COLLINEAR_VARIANCE = 1e-10
+# Conjugate gradients stop once the residual is this small a share of the labels.
+GRADIENT_TOLERANCE = 1e-12
 # The lasso stops once its objective is provably within this share of the minimum.
 LASSO_TOLERANCE = 1e-11
-# It also stops once its steps are this small a share of the coefficients, near the limit of a double.
+# Once its steps are this small a share of the coefficients, near the limit of a double, a looser proof will do.
 LASSO_RESOLUTION = 1e-15
-LASSO_MAX_STEPS = 1_000_000
+LASSO_GUARANTEE = 1e-6
+MAX_STEPS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -56,112 +56,93 @@ class LinearRegressor:
 
 def fit_least_squares(training: TrainingSet) -> LinearRegressor:
     """Minimize the summed squared errors; among equal fits, take the smallest coefficients."""
-    if not _is_narrow(training.encoder):
-        return _fit_iteratively(training, penalty=0.0, l1_share=0.0)
-    return _fit_exactly(training, _smallest_solution)
+    return fit_ridge(training, alpha=0.0)
 
 
 def fit_ridge(training: TrainingSet, alpha: float = 1.0) -> LinearRegressor:
     """Minimize the summed squared errors plus ``alpha`` times the summed squared coefficients."""
-    if alpha == 0:
-        return fit_least_squares(training)
-    penalty = alpha / training.row_count
-    if not _is_narrow(training.encoder):
-        # MLlib divides a squared penalty by the deviation of the label.
-        deviation = training.rows.agg(F.stddev_samp(training.problem.label)).first()[0] or 0.0
-        return _fit_iteratively(training, penalty * deviation, l1_share=0.0)
-
-    def solve(covariance: np.ndarray) -> np.ndarray:
-        features = covariance[:-1, :-1]
-        return np.linalg.solve(features + penalty * np.eye(len(features)), covariance[:-1, -1])
-
-    return _fit_exactly(training, solve)
+    moments = training.moments()
+    return _with_intercept(moments, _ridge_solution(moments, alpha / training.row_count))
 
 
 def fit_lasso(training: TrainingSet, alpha: float = 1.0) -> LinearRegressor:
     """Minimize half the mean squared error plus ``alpha`` times the summed absolute coefficients."""
     if alpha == 0:
         return fit_least_squares(training)
-    if not _is_narrow(training.encoder):
-        return _fit_iteratively(training, alpha, l1_share=1.0)
-    return _fit_exactly(training, lambda covariance: _lasso_solution(covariance, alpha))
-
+    return _with_intercept(training.moments(), _lasso_solution(training.moments(), alpha))
 
-def _is_narrow(encoder: Encoder) -> bool:
-    return len(encoder.terms) <= MAX_EXACT_TERMS and math.prod(encoder.slots().values()) <= MAX_EXACT_COMBINATIONS
 
+def _with_intercept(moments: Moments, coefficients: np.ndarray) -> LinearRegressor:
+    return LinearRegressor(float(moments.label_mean - moments.means @ coefficients), coefficients.tolist())
 
-def _fit_exactly(training: TrainingSet, solve: Callable[[np.ndarray], np.ndarray]) -> LinearRegressor:
-    moments = training.moments()
-    coefficients = solve(moments.covariance)
-    return LinearRegressor(float(moments.means[-1] - moments.means[:-1] @ coefficients), coefficients.tolist())
 
+def _deviations(moments: Moments) -> np.ndarray:
+    """Working in these units keeps the tiny variance of a rare category from passing for rounding error."""
+    return np.sqrt(np.where(moments.variances > 0, moments.variances, 1.0))
 
-def _with_unit_variance(covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features' correlations, their covariances with the label once rescaled, and their deviations.
 
-    Solving at this scale keeps the tiny variance of a rare category from passing for rounding error.
-    """
-    variances = np.diag(covariance)[:-1]
-    deviations = np.sqrt(np.where(variances > 0, variances, 1.0))
-    return covariance[:-1, :-1] / np.outer(deviations, deviations), covariance[:-1, -1] / deviations, deviations
-
-
-def _smallest_solution(covariance: np.ndarray) -> np.ndarray:
-    correlations, target, deviations = _with_unit_variance(covariance)
-    variances, directions = np.linalg.eigh(correlations)
+def _ridge_solution(moments: Moments, penalty: float) -> np.ndarray:
+    if len(moments.means) > MAX_EXACT_TERMS:
+        return _conjugate_gradients(moments, penalty)
+    if penalty:
+        return np.linalg.solve(moments.matrix() + penalty * np.eye(len(moments.means)), moments.with_label)
+    deviations = _deviations(moments)
+    variances, directions = np.linalg.eigh(moments.matrix() / np.outer(deviations, deviations))
     informative = variances > COLLINEAR_VARIANCE * variances.max()
     basis = directions[:, informative]
-    solution = basis @ (basis.T @ target / variances[informative]) / deviations
+    solution = basis @ (basis.T @ (moments.with_label / deviations) / variances[informative]) / deviations
     # Moving along the other directions changes no fitted value, so remove the part that lies in them.
     free, _ = np.linalg.qr(directions[:, ~informative] / deviations[:, None])
     return solution - free @ (free.T @ solution)
 
 
-def _lasso_solution(covariance: np.ndarray, alpha: float) -> np.ndarray:
+def _conjugate_gradients(moments: Moments, penalty: float) -> np.ndarray:
+    """Started at zero and not rescaled, the steps never enter a direction that changes no fitted value."""
+    deviations = _deviations(moments)
+    goal = GRADIENT_TOLERANCE * math.sqrt(moments.label_variance + moments.label_mean**2)
+    weights, residual, direction = np.zeros_like(deviations), moments.with_label, moments.with_label
+    for _ in range(MAX_STEPS):
+        if np.linalg.norm(residual / deviations) <= goal:
+            return weights
+        response = moments.times(direction) + penalty * direction
+        if not direction @ response > 0:
+            break
+        step = residual @ residual / (direction @ response)
+        weights, remaining = weights + step * direction, residual - step * response
+        residual, direction = remaining, remaining + remaining @ remaining / (residual @ residual) * direction
+    raise ArithmeticError("conjugate gradients did not converge")
+
+
+def _lasso_solution(moments: Moments, alpha: float) -> np.ndarray:
     """Accelerated proximal gradient descent (Beck and Teboulle, 2009), stopped by the duality gap."""
-    correlations, target, deviations = _with_unit_variance(covariance)
-    penalties = alpha / deviations
-    step = 1 / max(np.linalg.eigvalsh(correlations).max(), 1.0)
+    deviations = _deviations(moments)
+    target, penalties = moments.with_label / deviations, alpha / deviations
+    times = moments.times if len(target) > MAX_EXACT_TERMS else moments.matrix().dot
+
+    def correlated(vector: np.ndarray) -> np.ndarray:
+        return times(vector / deviations) / deviations
+
     weights = ahead = np.zeros_like(target)
-    streak = 0
-    for _ in range(LASSO_MAX_STEPS):
-        pull = target - correlations @ weights
-        half_error = max(covariance[-1, -1] - (target + pull) @ weights, 0.0) / 2
+    pull = pull_ahead = target
+    step, streak = 1 / moments.eigenvalue_bound, 0
+    for _ in range(MAX_STEPS):
+        half_error = max(moments.label_variance - (target + pull) @ weights, 0.0) / 2
         cost = penalties @ np.abs(weights)
         feasible = 1 / max(np.max(np.abs(pull) / penalties), 1.0)
         gap = (1 - feasible) ** 2 * half_error + cost - feasible * pull @ weights
-        moved = ahead + step * (target - correlations @ ahead)
-        shrunk = moved - np.clip(moved, -step * penalties, step * penalties)
         if gap <= LASSO_TOLERANCE * (half_error + cost):
             return weights / deviations
+        moved = ahead + step * pull_ahead
+        shrunk = moved - np.clip(moved, -step * penalties, step * penalties)
         if np.abs(shrunk - ahead).max() <= LASSO_RESOLUTION * np.abs(shrunk).max():
-            return shrunk / deviations
+            # Where the penalty is lost in rounding, the least-squares error is the better bound on the minimum.
+            excess = weights - _ridge_solution(moments, 0.0) * deviations
+            if min(gap, cost + excess @ correlated(excess) / 2) <= LASSO_GUARANTEE * (half_error + cost):
+                return weights / deviations
+            break
         # Momentum starts afresh whenever it has carried the search uphill.
         streak = 0 if (ahead - shrunk) @ (shrunk - weights) > 0 else streak + 1
-        weights, ahead = shrunk, shrunk + streak / (streak + 3) * (shrunk - weights)
-    raise ArithmeticError(f"the lasso did not converge in {LASSO_MAX_STEPS} steps")
-
-
-def _fit_iteratively(training: TrainingSet, penalty: float, l1_share: float) -> LinearRegressor:
-    """Fit on sparse vectors with one pass per iteration. Among equal fits, the choice is MLlib's."""
-    encoder = training.encoder
-    numbers = {f"number_{place}": number for place, number in enumerate(encoder.numbers())}
-    # MLlib drops the last category, so the first is moved there.
-    slots = {slot: F.pmod(F.col(slot) - 1, count) for slot, count in encoder.slots().items() if count > 1}
-    indicators = [f"{slot}_indicators" for slot in slots]
-    stages = [
-        *[OneHotEncoder(inputCol=slot, outputCol=vector) for slot, vector in zip(slots, indicators)],
-        VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
-        LinearRegression(
-            labelCol=training.problem.label,
-            regParam=penalty,
-            elasticNetParam=l1_share,
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=1000,
-            tol=1e-12,
-        ),
-    ]
-    fitted = Pipeline(stages=stages).fit(training.rows.withColumns(numbers | slots)).stages[-1]
-    return LinearRegressor(fitted.intercept, fitted.coefficients.toArray().tolist())
+        momentum, new_pull = streak / (streak + 3), target - correlated(shrunk)
+        ahead, pull_ahead = shrunk + momentum * (shrunk - weights), new_pull + momentum * (new_pull - pull)
+        weights, pull = shrunk, new_pull
+    raise ArithmeticError("the lasso could not be brought provably close to its minimum")

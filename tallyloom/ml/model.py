@@ -70,11 +70,7 @@ class Model:
     def predict(self, rows: DataFrame, id_column: str | None = None) -> DataFrame:
         """The raw rows that the model can score, with ``predicted``."""
         scorable = self.encoder.one_hot.with_slots(rows).where(self._is_scorable())
-        if self.regressor is None:
-            predicted = scorable.withColumn("predicted", F.lit(None).cast("double"))
-        else:
-            predicted = self.regressor.predict(scorable, self.encoder, id_column or self.problem.id_column)
-        return predicted.drop(*self.encoder.slots())
+        return self._apply(scorable, id_column or self.problem.id_column).drop(*self.encoder.slots())
 
     def score(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The id, ``status`` and ``predicted`` value of every raw row.
@@ -82,10 +78,19 @@ class Model:
         The status is 'missing' if a feature is null, NaN or infinite, 'unseen' if a category did not
         occur in training, and otherwise 'scored'.
         """
-        scored = self.predict(rows, id_column).select(id_column, F.lit("scored").alias("status"), "predicted")
-        others = self.encoder.one_hot.with_slots(rows).where(~self._is_scorable())
-        obstacle = F.when(self.problem.has_features(), "unseen").otherwise("missing")
-        return scored.unionByName(others.select(id_column, obstacle.alias("status")), allowMissingColumns=True)
+        scorable = self._is_scorable()
+        status = F.when(scorable, "scored").when(self.problem.has_features(), "unseen").otherwise("missing")
+        # The other rows go through the regressor as an average row, so that the input is read only once.
+        average = {**self.encoder.scaler.means, **dict.fromkeys(self.encoder.slots(), 0)}
+        usable = {name: F.when(scorable, F.col(name)).otherwise(value) for name, value in average.items()}
+        encoded = self.encoder.one_hot.with_slots(rows).withColumns({"_status": status, **usable})
+        predicted = F.when(F.col("_status") == "scored", F.col("predicted")).alias("predicted")
+        return self._apply(encoded, id_column).select(id_column, F.col("_status").alias("status"), predicted)
+
+    def _apply(self, encoded: DataFrame, id_column: str) -> DataFrame:
+        if self.regressor is None:
+            return encoded.withColumn("predicted", F.lit(None).cast("double"))
+        return self.regressor.predict(encoded, self.encoder, id_column)
 
     def _is_scorable(self) -> Column:
         return self.problem.has_features() & self.encoder.one_hot.is_known() & F.lit(self.regressor is not None)

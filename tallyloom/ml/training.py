@@ -1,25 +1,14 @@
 """Training rows together with what is learned from them once and shared by all models."""
 
 import threading
-from dataclasses import dataclass
-from itertools import accumulate, combinations_with_replacement, product
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyloom.ml.encoding import Encoder
+from tallyloom.ml.moments import Moments
 from tallyloom.ml.problem import Problem
 
 
-@dataclass(frozen=True)
-class Moments:
-    """The means and population covariances of the encoded features, with the label in last place."""
-
-    means: np.ndarray
-    covariance: np.ndarray
-
-
 class TrainingSet:
     """Complete training rows with their slots, and the encoder fitted on them.
 
@@ -35,32 +24,7 @@ class TrainingSet:
         self._lock = threading.Lock()
 
     def moments(self) -> Moments:
-        """All that a linear model needs, gathered in one pass however many models ask for it."""
+        """All that a linear model needs, gathered once however many models ask for it."""
         with self._lock:
-            self._moments = self._moments or self._gather_moments()
+            self._moments = self._moments or Moments(self.rows, self.encoder, self.problem.label)
             return self._moments
-
-    def _gather_moments(self) -> Moments:
-        # Indicators are constant within a combination of categories, so sums per combination determine
-        # every product of two features, and a row costs the same whatever the number of categories.
-        slots = self.encoder.slots()
-        values = [F.lit(1.0), *self.encoder.numbers(), F.col(self.problem.label).cast("double")]
-        pairs = list(combinations_with_replacement(range(len(values)), 2))
-        sums = [F.sum(values[i] * values[j]).alias(f"sum_{i}_{j}") for i, j in pairs]
-        cells = self.rows.groupBy(*slots).agg(*sums).toArrow()
-
-        *firsts, size = accumulate(slots.values(), initial=len(values))
-        indicators = [first + cells[slot].to_numpy() for first, slot in zip(firsts, slots)]
-        products = np.zeros((size, size))
-        for i, j in pairs:
-            products[i, j] = cells[f"sum_{i}_{j}"].to_numpy().sum()
-        for j, indicator in product(range(len(values)), indicators):
-            np.add.at(products[j], indicator, cells[f"sum_0_{j}"].to_numpy())
-        for one, other in combinations_with_replacement(indicators, 2):
-            np.add.at(products, (one, other), cells["sum_0_0"].to_numpy())
-        products = (products + np.triu(products, 1).T) / self.row_count
-
-        label = len(values) - 1
-        kept = [*[place for place in range(1, size) if place not in (label, *firsts)], label]
-        means = products[0, kept]
-        return Moments(means, products[np.ix_(kept, kept)] - np.outer(means, means))

@@ -21,6 +21,7 @@ from tallyloom.ml.training import TrainingSet
 # Each level is one pass over the rows and doubles the size of the model.
 MAX_DEPTH = 12
 BINS_PER_FEATURE = 64
+MAX_PARTITION_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ def fit_tree(training: TrainingSet, max_depth: int = MAX_DEPTH, seed: int = 0) -
     examples = training.rows.select(problem.id_column, problem.label, *problem.numeric, *ranks)
     # MLlib samples its candidate splits partition by partition, so the layout is fixed by the ids. Each
     # partition also sends a histogram per node; a square root balances that cost against the scan.
-    partitions = math.ceil(math.sqrt(training.row_count) / 50)
+    partitions = math.ceil(max(math.sqrt(training.row_count) / 50, training.row_count / MAX_PARTITION_ROWS))
     laid_out = examples.repartition(partitions, problem.id_column).sortWithinPartitions(problem.id_column)
     learner = DecisionTreeRegressor(
         featuresCol="_features",

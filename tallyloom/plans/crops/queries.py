@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.ml.encoding import Encoder, OneHot, Scaler, slot_column
+from tallyloom.ml.encoding import Encoder, Scaler, slot_column, with_joined_slots
 from tallyloom.ml.evaluation import compare_models, regression_metrics
 from tallyloom.ml.model import Model
 from tallyloom.ml.problem import train_and_test
@@ -52,9 +52,11 @@ def _with_neighbours(predictions: DataFrame) -> DataFrame:
     return predictions.to(StructType.fromDDL(columns))
 
 
-def crop_training_job(spark: SparkSession, source: str, output: str | None = None, kind: str = "tree") -> DataFrame:
+def crop_training_job(
+    spark: SparkSession, source: str, output: str | None = None, kind: str = "tree", max_depth: int = MAX_DEPTH
+) -> DataFrame:
     """Run the whole study, from raw CSV through profiling and five compared regressors to one saved model."""
-    return study.run_study(CSV_LINES.read(spark, source), output_folder(spark, output), kind)
+    return study.run_study(CSV_LINES.read(spark, source), output_folder(spark, output), kind, max_depth)
 
 
 def crop_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -157,11 +159,11 @@ def crop_standard_scale(spark: SparkSession, source: str) -> DataFrame:
 def crop_one_hot(spark: SparkSession, source: str) -> DataFrame:
     """Country and crop as places among the training categories, with the number of indicators for each."""
     examples, train = _examples_and_train(spark, source)
-    one_hot = OneHot.fit(train, YIELD.categorical)
     columns = ["row_id", "split"]
     for name in YIELD.categorical:
-        columns += [slot_column(name), F.lit(one_hot.width(name)).alias(f"{name}_width")]
-    return one_hot.with_slots(examples).select(*columns)
+        examples, width = with_joined_slots(examples, train, name)
+        columns += [slot_column(name), F.lit(width).alias(f"{name}_width")]
+    return examples.select(*columns)
 
 
 def crop_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -204,9 +206,10 @@ def crop_knn_approx(spark: SparkSession, source: str, k: int = 5, slack: float =
     return _with_neighbours(_held_out(spark, source, "knn", k=k, slack=slack))
 
 
-def crop_model_leaderboard(spark: SparkSession, source: str) -> DataFrame:
+def crop_model_leaderboard(spark: SparkSession, source: str, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Five regressors measured on the same held-out observations, best coefficient of determination first."""
-    return compare_models(*study.prepare(OBSERVATIONS.read(spark, source))).leaderboard
+    training, test = study.prepare(OBSERVATIONS.read(spark, source))
+    return compare_models(training, test, settings={"tree": {"max_depth": max_depth}}).leaderboard
 
 
 def crop_metrics_by_item(spark: SparkSession, source: str, kind: str = "linear") -> DataFrame:
@@ -214,11 +217,20 @@ def crop_metrics_by_item(spark: SparkSession, source: str, kind: str = "linear")
     return regression_metrics(_held_out(spark, source, kind), YIELD.label, by=["item"])
 
 
-def crop_predictions(spark: SparkSession, source: str, output: str | None = None, kind: str = "tree") -> DataFrame:
-    """Fit and save a model with its preprocessing, then store its answer to each prediction request."""
+def crop_predictions(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    kind: str = "tree",
+    max_depth: int = MAX_DEPTH,
+    model: str | None = None,
+) -> DataFrame:
+    """Store an answer to each prediction request, from a model saved earlier or else one fitted and saved now."""
     folder = output_folder(spark, output)
-    study.fit_and_save(OBSERVATIONS.read(spark, source), f"{folder}/model", kind)
-    return crop_scoring_job(spark, source, f"{folder}/model", folder)
+    if model is None:
+        model = f"{folder}/model"
+        study.fit_and_save(OBSERVATIONS.read(spark, source), model, kind, max_depth)
+    return crop_scoring_job(spark, source, model, folder)
 
 
 def crop_predictions_ridge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyloom.ml.evaluation import compare_models
 from tallyloom.ml.model import KINDS, Model
 from tallyloom.ml.problem import train_and_test, with_split
 from tallyloom.ml.training import TrainingSet
+from tallyloom.ml.tree import MAX_DEPTH
 from tallyloom.operators import profiling
 from tallyloom.operators.cleaning import drop_duplicate_rows, nan_to_null
 from tallyloom.plans.crops.ingest import load_observations
@@ -41,10 +42,11 @@ def prepare(observations: DataFrame) -> tuple[TrainingSet, DataFrame]:
     return TrainingSet(YIELD, train), test
 
 
-def fit_and_save(observations: DataFrame, model_path: str, kind: str) -> None:
+def fit_and_save(observations: DataFrame, model_path: str, kind: str, max_depth: int = MAX_DEPTH) -> None:
     """Fit one kind of model and publish it, once its saved copy has predicted the test rows as it does."""
     training, test = prepare(observations)
-    Model.fit(kind, training).save(observations.sparkSession, model_path, check_rows=test)
+    settings = {"max_depth": max_depth} if kind == "tree" else {}
+    Model.fit(kind, training, **settings).save(observations.sparkSession, model_path, check_rows=test)
 
 
 def score_requests(spark: SparkSession, model_path: str, requests: DataFrame) -> DataFrame:
@@ -52,10 +54,9 @@ def score_requests(spark: SparkSession, model_path: str, requests: DataFrame) ->
     return Model.load(spark, model_path).score(requests.distinct(), "request_id")
 
 
-def store_profile(observations: DataFrame, folder: str) -> dict[str, DataFrame]:
+def store_profile(observations: DataFrame, distinct: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Store the reports on gaps and duplicates, and the statistics of what remains without duplicates."""
     spark = observations.sparkSession
-    distinct = materialize(distinct_observations(observations))
     raw_values, values = observations.drop("row_id"), distinct.drop("row_id")
     reports: dict[str, Callable[[], DataFrame]] = {
         "column_info": lambda: profiling.column_info(raw_values),
@@ -73,11 +74,12 @@ def store_profile(observations: DataFrame, folder: str) -> dict[str, DataFrame]:
     return run_together(spark, {name: partial(store, name) for name in reports})
 
 
-def compare_and_save(observations: DataFrame, folder: str, kept_kind: str) -> DataFrame:
+def compare_and_save(distinct: DataFrame, folder: str, kept_kind: str, max_depth: int) -> DataFrame:
     """Store the leaderboard of all kinds of model, and save one of them whatever its rank."""
-    spark, kept_title = observations.sparkSession, KINDS[kept_kind].title
-    training, test = prepare(observations)
-    comparison = compare_models(training, test)
+    spark, kept_title = distinct.sparkSession, KINDS[kept_kind].title
+    train, test = train_and_test(with_split(YIELD.examples(distinct), "row_id"))
+    training = TrainingSet(YIELD, train)
+    comparison = compare_models(training, test, settings={"tree": {"max_depth": max_depth}})
     comparison.models[kept_kind].save(spark, f"{folder}/model", check_rows=test)
     summary = comparison.leaderboard.select(
         "model",
@@ -89,11 +91,12 @@ def compare_and_save(observations: DataFrame, folder: str, kept_kind: str) -> Da
     return summary
 
 
-def run_study(lines: DataFrame, folder: str, kept_kind: str = "tree") -> DataFrame:
+def run_study(lines: DataFrame, folder: str, kept_kind: str = "tree", max_depth: int = MAX_DEPTH) -> DataFrame:
     """From CSV lines to stored observations, profile, leaderboard and model; returns the leaderboard."""
     observations = load_observations(lines, folder).withColumnRenamed("line_id", "row_id").drop("file_name")
+    distinct = materialize(distinct_observations(observations))
     steps = {
-        "profile": lambda: store_profile(observations, f"{folder}/profile"),
-        "models": lambda: compare_and_save(observations, folder, kept_kind),
+        "profile": lambda: store_profile(observations, distinct, f"{folder}/profile"),
+        "models": lambda: compare_and_save(distinct, folder, kept_kind, max_depth),
     }
     return run_together(lines.sparkSession, steps)["models"]

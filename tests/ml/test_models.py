@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.ml import encoding, linear
+from tallyloom.ml import encoding, linear, moments
 from tallyloom.ml.encoding import Encoder
 from tallyloom.ml.evaluation import compare_models, regression_metrics
 from tallyloom.ml.model import KINDS, Model
@@ -65,8 +65,11 @@ def test_encoding_is_learned_from_training_rows_alone(spark):
     assert [row.features for row in encoded.collect()] == [[3.0, 0.0, 0.0], [0.0, 0.0, 1.0], None]
 
 
-def test_too_many_categories_are_refused(rows, monkeypatch):
+def test_too_many_categories_for_a_model_can_still_be_given_slots(rows, design, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_CATEGORIES", 4)
+    slotted, width = encoding.with_joined_slots(rows, rows, "place")
+    assert width == 4
+    assert_same_rows(slotted.select("place_slot", "place").distinct(), enumerate(design.categories("place")))
     with pytest.raises(ValueError, match="too many"):
         encoding.OneHot.fit(rows, ["place"])
 
@@ -108,10 +111,37 @@ def test_one_sort_of_feature_is_enough(rows, problem):
 
 def test_wide_models_reach_the_same_optimum(spark, training, design, monkeypatch):
     monkeypatch.setattr(linear, "MAX_EXACT_TERMS", 2)
-    assert coefficients(spark, "ridge", training, alpha=3.0) == pytest.approx(design.ridge(3), abs=1e-2)
+    assert coefficients(spark, "linear", training) == pytest.approx(design.ridge(0), abs=1e-7)
+    assert coefficients(spark, "ridge", training, alpha=3.0) == pytest.approx(design.ridge(3), abs=1e-7)
     design.assert_lasso_optimum(coefficients(spark, "lasso", training, alpha=5.0), alpha=5.0)
 
 
+def test_pairs_of_categories_may_stay_in_spark(spark, rows, design, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_EXACT_TERMS", 2)
+    monkeypatch.setattr(moments, "MAX_COLLECTED_PAIRS", 2)
+    assert coefficients(spark, "linear", TrainingSet(PROBLEM, rows)) == pytest.approx(design.ridge(0), abs=1e-7)
+
+
+@pytest.mark.parametrize(("places", "crops"), [(4_200, 3), (1_001, 1_001)])
+def test_very_many_categories_still_give_the_smallest_solution(spark, places, crops):
+    """Rain follows from the place, so an exact fit can shift weight between them in one direction."""
+    table = spark.range(12 * places).selectExpr("id", f"id % {places} AS p", f"pmod(hash(id), {crops}) AS c")
+    table = table.selectExpr("id", "p % 10 AS rain", "string(1e4 + p) AS place", "string(c) AS crop", "3 * rain + c AS y")
+    training = TrainingSet(Problem("id", ["rain"], ["place", "crop"], "y"), table)
+    model = Model.fit("linear", training)
+    assert regression_metrics(model.predict(table), "y").first().mae < 1e-6
+    rain, *others = model.regressor.coefficients
+    rain_by_place = np.arange(1, places) % 10 / training.encoder.scaler.scales["rain"]
+    assert rain == pytest.approx(rain_by_place @ others[: places - 1], abs=1e-4)
+    assert Model.fit("lasso", training, alpha=0.01).regressor.coefficients[0] > 0
+
+
+def test_a_lasso_that_cannot_prove_its_optimum_fails(training, monkeypatch):
+    monkeypatch.setattr(linear, "LASSO_RESOLUTION", 0.1)
+    with pytest.raises(ArithmeticError):
+        Model.fit("lasso", training)
+
+
 def test_a_tree_learns_a_step_function_exactly(spark):
     steps = spark.range(400).selectExpr(
         "id", "id % 20 AS x", "string(id % 7) AS kind", "int(x > 9) + id % 7 % 2 * 10 AS y"

@@ -169,6 +169,19 @@ def test_the_leaderboard_agrees_with_the_single_models(spark, source):
     }
     expected = [(model, *metrics(test.hg_ha_yield, predicted)) for model, predicted in predictions.items()]
     assert_same_rows([row[:4] for row in board if row.model in predictions], expected)
+    lasso = dict(queries.crop_lasso(spark, source).collect())
+    design.assert_lasso_optimum(lasso, alpha=1.0)
+    listed = next(row[1:4] for row in board if row.model == "Lasso")
+    assert listed == pytest.approx(metrics(test.hg_ha_yield, design.predict(lasso, test)), rel=0.005)
+
+
+def test_a_tree_of_chosen_depth_is_saved_and_follows_the_crops_mean_yields(spark, larger_source, tmp_path):
+    answers = by_id(queries.crop_predictions(spark, larger_source, str(tmp_path), max_depth=6))
+    assert Model.load(spark, f"{tmp_path}/model").regressor.tree.depth == 6
+    assert by_id(queries.crop_predictions(spark, larger_source, model=f"{tmp_path}/model")).equals(answers)
+    means = design_and_test(larger_source)[0].train.groupby("item").hg_ha_yield.mean()
+    expected = by_id(REQUESTS.read(spark, larger_source).select("request_id", "item").distinct())["item"].map(means)
+    assert by_id(queries.crop_predictions(spark, larger_source)).predicted.corr(expected) >= 0.6
 
 
 def test_requests_are_scored_from_the_saved_model_alone(spark, source, tmp_path):
