@@ -5,10 +5,13 @@ into bounding boxes. A query takes a search radius from the points beside it on
 the levels, keeping only the boxes within that radius and shrinking it as they get smaller. Blocks are cut
 by position, not by value, so no group is large however the points cluster.
 
-The result is exact for any data. The work stays at a few hundred distances per query as long as there are
-only a handful of numeric axes and most queries have k points that share their categories.
+A differing category adds a fixed distance, so categories are searched in tiers. Each point is laid out under its own
+category and under "any", and a query looks under its own, under number 0 and under "any", skipping a tier whose fixed
+distance is beyond its radius. The result is exact for any data. With a handful of numeric axes the work stays at a few
+hundred distances per query, however sparse the categories are.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +26,11 @@ BLOCK_POINTS = 32
 BOXES_PER_PARENT = 32
 # The curve covers this many scale units around each centre. Points beyond are found all the same.
 CURVE_REACH = 8
+# Each tiered column doubles the layout. Further columns count towards distances but prune nothing.
+MAX_TIERED_SLOTS = 3
+_ANY = -1
+_FOUND = ("point_id", "point_value", "squared")
+_TIER_DISTANCE = "if(tier{n} = slot{n}, 0, int(slot{n} > 0) + int(tier{n} != 0))"
 
 
 @dataclass(frozen=True)
@@ -42,6 +50,17 @@ class Space:
         """The names that the coordinates have during a search, which cannot clash with any other."""
         return [f"slot{n}" for n in range(len(self.slots))] + [f"axis{n}" for n in range(len(self.axes))]
 
+    @property
+    def tiers(self) -> list[str]:
+        """For each tiered slot, the column with the category under which a row is laid out or sought."""
+        return [f"tier{n}" for n in range(min(len(self.slots), MAX_TIERED_SLOTS))]
+
+    def in_tiers(self, df: DataFrame, *others: int) -> DataFrame:
+        """Repeat each row for every combination of its own categories and ``others``, with its hash as ``shelf``."""
+        for n, tier in enumerate(self.tiers):
+            df = df.withColumn(tier, F.explode(F.array_distinct(F.array(f"slot{n}", *map(F.lit, others)))))
+        return df.withColumn("shelf", F.xxhash64(F.lit(0), *[F.col(tier).cast("bigint") for tier in self.tiers]))
+
     def coordinates(self) -> list[Column]:
         given = [*map(named, self.slots), *[named(axis).cast("double") for axis in self.axes]]
         return [value.alias(name) for value, name in zip(given, self.columns)]
@@ -60,28 +79,33 @@ class Space:
 
     def to_point(self) -> Column:
         """The squared distance from a row to its struct column ``point``."""
-        return self._squared("point.{x} - {x}", differs="point.{x} != {x}", other="point.{x}")
+        changed = "if(point.slot{n} = slot{n}, 0, int(slot{n} > 0) + int(point.slot{n} > 0))"
+        return self._squared("point.{x} - {x}", tiered=changed, untiered=changed)
+
+    def to_tier(self) -> Column:
+        """The squared distance that the row's tier adds."""
+        return self._squared("0D", _TIER_DISTANCE, untiered="0")
 
     def to_nearest_corner(self, stretch: float) -> Column:
-        """A lower bound for the box from ``low`` to ``high``, with numeric gaps multiplied by ``stretch``."""
+        """A lower bound for the tier's own points in the box from ``low`` to ``high``, with gaps times ``stretch``."""
         gap = "greatest(low.{x} - {x}, {x} - high.{x}, 0D)" + f" * {stretch}D"
-        return self._squared(gap, differs="{x} < low.{x} OR {x} > high.{x}", other="low.{x}")
+        is_on_shelf = F.col("shelf").between(F.col("low.shelf"), F.col("high.shelf"))
+        return F.when(is_on_shelf, self._squared(gap, _TIER_DISTANCE, untiered="0")).otherwise(math.inf)
 
     def to_farthest_corner(self) -> Column:
-        """An upper bound for the box from ``low`` to ``high``."""
-        gap = "greatest({x} - low.{x}, high.{x} - {x})"
-        return self._squared(gap, differs="{x} != low.{x} OR {x} != high.{x}", other="high.{x}")
+        """An upper bound for all points in the box from ``low`` to ``high``."""
+        tiered = f"if(shelf = low.shelf AND shelf = high.shelf, {_TIER_DISTANCE}, 2)"
+        return self._squared("greatest({x} - low.{x}, high.{x} - {x})", tiered, untiered="2")
 
-    def _squared(self, gap: str, differs: str, other: str) -> Column:
-        """Sum SQL templates over the coordinates: each axis's ``gap``, and each slot that ``differs`` from ``other``.
+    def _squared(self, gap: str, tiered: str, untiered: str) -> Column:
+        """Sum SQL templates over the coordinates: each axis's ``gap``, and what each slot adds.
 
         Gaps are scaled after subtracting, so that equal gaps tie exactly. All three distances take the same
         steps, so floating-point error cannot put a point outside the bounds of its box.
         """
         scales = [scale for _, scale in self.axes.values()]
         numbers = [f"pow(({gap}) * {1 / scale}D, 2)".format(x=f"axis{n}") for n, scale in enumerate(scales)]
-        changed = f"if({differs}, int({{x}} > 0) + int({other} > 0), 0)"
-        indicators = [changed.format(x=f"slot{n}") for n in range(len(self.slots))]
+        indicators = [(tiered if n < len(self.tiers) else untiered).format(n=n) for n in range(len(self.slots))]
         return F.expr(f"({' + '.join(numbers) or '0D'}) + ({' + '.join(indicators) or '0'})")
 
 
@@ -96,22 +120,33 @@ def nearest_points(points: DataFrame, queries: DataFrame, space: Space, k: int,
     """
     if k < 1 or slack < 0:
         raise ValueError(f"k must be at least 1 and slack at least 0, not {k} and {slack}")
-    blocks, block_count, placed = _lay_out(points, queries, space, k)
-    levels = _bundle(blocks, block_count, space)
+    # An approximate search needs no tight first radius, so it starts from one block per tier.
+    blocks, block_count, placed = _lay_out(points, queries, space, k, reach=0 if slack else BLOCK_POINTS // 4)
+    beside = _closest(_candidates(placed.withColumn("box", F.explode("homes")), blocks, space), k)
+    best = F.collect_list(F.struct(*_FOUND)).alias("best")
+    started = materialize(beside.groupBy(*placed.columns).agg(F.max("squared").alias("radius"), best))
 
-    # Rows multiply from here on, so they are spread before adaptive execution can find them few.
-    placed = placed.repartition(shuffle_partitions(placed.sparkSession), "query_id")
-    beside = _closest(placed.withColumn("box", F.explode(F.sequence("first_home", "last_home"))), blocks, space, k)
-    searches = beside.groupBy(*placed.columns).agg(F.max("squared").alias("radius"))
-    searches = searches.withColumns({"box": _ancestor("first_home", len(levels)), "enclosed": F.lit(False)})
-    for height, level in reversed(list(enumerate(levels))):
-        searches = _descend(searches, level, height, space, slack)
-    nearest = _closest(searches, blocks, space, k, within=F.col("squared") <= F.col("radius"))
+    levels = _bundle(blocks, block_count, space)
+    root = F.expr(f"homes[0] DIV {BOXES_PER_PARENT ** len(levels)}")
+    searches = space.in_tiers(_spread(started.drop("best")), 0, _ANY).where(space.to_tier() <= F.col("radius"))
+    searches = searches.withColumns({"box": root, "enclosed": F.lit(False)})
+    for level in reversed(levels):
+        searches = _descend(searches, level, space, slack)
+    unopened = searches.where("NOT array_contains(homes, box)")
+    further = _candidates(unopened, blocks, space, "point.shelf = shelf OR enclosed").where("squared <= radius")
+    nearest = _closest(started.select("query_id", F.inline("best")).union(further.select("query_id", *_FOUND)), k)
     return nearest.select("query_id", "point_id", "point_value", F.sqrt("squared").alias("distance"))
 
 
-def _lay_out(points: DataFrame, queries: DataFrame, space: Space, k: int) -> tuple[DataFrame, int, DataFrame]:
-    """The blocks with their points and bounds, their number, and each query with the blocks beside it."""
+def _spread(queries: DataFrame) -> DataFrame:
+    """Rows are about to multiply, so they are spread before adaptive execution can find them few."""
+    return queries.repartition(shuffle_partitions(queries.sparkSession), "query_id")
+
+
+def _lay_out(
+    points: DataFrame, queries: DataFrame, space: Space, k: int, reach: int
+) -> tuple[DataFrame, int, DataFrame]:
+    """The blocks with their points and bounds, their number, and each query with the ``homes`` within ``reach``."""
     located = points.select("point_id", "point_value", *space.coordinates())
     # Of coinciding points only the first k can be anyone's neighbours; all would tie in every search. Spark
     # applies such a limit before the shuffle too, so a huge set of them never meets in one task.
@@ -119,55 +154,53 @@ def _lay_out(points: DataFrame, queries: DataFrame, space: Space, k: int) -> tup
     eligible = located.withColumn("copy", F.row_number().over(coinciding)).where(F.col("copy") <= k).drop("copy")
     together = eligible.unionByName(queries.select("query_id", *space.coordinates()), allowMissingColumns=True)
     is_point = F.col("point_id").isNotNull()
-    slots, axes = space.columns[: len(space.slots)], space.columns[len(space.slots) :]
-    order = [*slots, "curve", *axes, "point_id", "query_id"]
-    numbered = materialize(with_running_count(materialize(space.with_curve(together)), order, is_point, "place"))
+    order = ["shelf", "curve", *space.columns[len(space.slots) :], "point_id", "query_id"]
+    tiered = space.in_tiers(materialize(space.with_curve(together)), _ANY)
+    numbered = materialize(with_running_count(tiered, order, is_point, "place"))
 
-    block_points = max(BLOCK_POINTS, k)
+    # A block is large enough to hold k different points even if it spans all tiers.
+    block_points = max(BLOCK_POINTS, k << len(space.tiers))
     block_count = max(numbered.where(is_point).count() // block_points, 1)
 
     def block(offset: int) -> Column:
         # The last block takes the remainder, so every block has k points unless there are fewer in all.
         return F.expr(f"least(greatest(place - 1 + {offset}, 0) DIV {block_points}, {block_count - 1})")
 
-    contents = F.collect_list(F.struct("point_id", "point_value", *space.columns)).alias("points")
+    contents = F.collect_list(F.struct("point_id", "point_value", "shelf", *space.columns)).alias("points")
     blocks = numbered.where(is_point).groupBy(block(0).alias("box")).agg(contents, *_bounds(space))
-    homes = block(1 - block_points // 2).alias("first_home"), block(block_points // 2).alias("last_home")
-    return materialize(blocks), block_count, numbered.where(~is_point).select("query_id", *space.columns, *homes)
+    beside = F.array(block(-reach), block(reach))
+    homes = F.array_distinct(F.flatten(F.collect_list(beside))).alias("homes")
+    placed = _spread(numbered.where(~is_point)).groupBy("query_id", *space.columns).agg(homes)
+    return materialize(blocks), block_count, placed
 
 
 def _bounds(space: Space, low: str = "", high: str = "") -> list[Column]:
     """The box around a group of rows, whose own corners have the name prefixes ``low`` and ``high``."""
+    names = ["shelf", *space.columns[len(space.slots) :]]
     return [
-        F.struct(*[F.min(f"{low}{name}").alias(name) for name in space.columns]).alias("low"),
-        F.struct(*[F.max(f"{high}{name}").alias(name) for name in space.columns]).alias("high"),
+        F.struct(*[F.min(f"{low}{name}").alias(name) for name in names]).alias("low"),
+        F.struct(*[F.max(f"{high}{name}").alias(name) for name in names]).alias("high"),
     ]
 
 
-def _ancestor(box: str, generations: int) -> Column:
-    return F.expr(f"{box} DIV {BOXES_PER_PARENT**generations}")
-
-
 def _bundle(blocks: DataFrame, block_count: int, space: Space) -> list[DataFrame]:
     """The levels above the blocks, up to a single box; each row is a ``box`` with its ``children``."""
     contents = [F.collect_list(F.struct("box", "low", "high")).alias("children"), *_bounds(space, "low.", "high.")]
     levels, below = [], blocks
     while BOXES_PER_PARENT ** len(levels) < block_count:
-        parents = below.groupBy(_ancestor("box", 1).alias("parent")).agg(*contents)
+        parents = below.groupBy(F.expr(f"box DIV {BOXES_PER_PARENT}").alias("parent")).agg(*contents)
         below = materialize(parents.withColumnRenamed("parent", "box"))
         levels.append(below)
     return levels
 
 
-def _descend(searches: DataFrame, level: DataFrame, height: int, space: Space, slack: float) -> DataFrame:
-    """Replace each open box by those of its children, ``height`` levels above the blocks, that are in reach."""
+def _descend(searches: DataFrame, level: DataFrame, space: Space, slack: float) -> DataFrame:
+    """Replace each open box by those of its children that are in reach."""
     opened = searches.join(level.select("box", "children"), "box").drop("box").select("*", F.inline("children"))
     near, far = space.to_nearest_corner(stretch=1 + slack), space.to_farthest_corner()
     measured = opened.select(*searches.columns, near.alias("near"), far.alias("far"))
-    # The radius comes from a home block or from an enclosed box. These always stay open, so that an
-    # approximate search also ends with k points.
-    is_home = F.col("box").between(_ancestor("first_home", height), _ancestor("last_home", height))
-    in_reach = (F.col("near") <= F.col("radius")) | ((is_home | F.col("enclosed")) & F.lit(slack > 0))
+    # A box that set the radius stays open, so that an approximate search also finds k points within it.
+    in_reach = (F.col("near") <= F.col("radius")) | (F.col("enclosed") & F.lit(slack > 0))
     # Every box holds k points, so no neighbour lies beyond the farthest corner of any of them.
     tighter = F.least("radius", F.min("far").over(Window.partitionBy("query_id")))
     return (
@@ -179,12 +212,14 @@ def _descend(searches: DataFrame, level: DataFrame, height: int, space: Space, s
     )
 
 
-def _closest(searches: DataFrame, blocks: DataFrame, space: Space, k: int, within: Column | None = None) -> DataFrame:
-    """Each query's ``k`` closest points in its open blocks, with their ``squared`` distance."""
-    candidates = searches.join(blocks.select("box", "points"), "box").withColumn("point", F.explode("points"))
-    squared = space.to_point().alias("squared")
-    measured = candidates.select(*searches.columns, "point.point_id", "point.point_value", squared)
-    if within is not None:
-        measured = measured.where(within)
-    closeness = Window.partitionBy("query_id").orderBy("squared", "point_id")
-    return measured.withColumn("rank", F.row_number().over(closeness)).where(F.col("rank") <= k)
+def _candidates(searches: DataFrame, blocks: DataFrame, space: Space, condition: str = "true") -> DataFrame:
+    """The points in each open block that meet the condition, with their ``squared`` distance."""
+    opened = searches.join(blocks.select("box", "points"), "box").withColumn("point", F.explode("points"))
+    opened = opened.where(condition)
+    return opened.select(*searches.columns, "point.point_id", "point.point_value", space.to_point().alias("squared"))
+
+
+def _closest(candidates: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` closest points; one that was found in several tiers counts once."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("squared", "point_id"))
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= k).dropDuplicates(["query_id", "point_id"])

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tallyloom.operators import nearest
 from tallyloom.operators.nearest import Space, nearest_points
 from tallyloom.session import small_table
 from tests.support.execution import physical_plan
@@ -60,3 +61,28 @@ def test_approximate_search_keeps_its_bound(spark):
     points, queries = scatter(3000, seed=3), scatter(400, seed=4)
     _, found = search(spark, points, queries, k=5, slack=2.0)
     assert (found <= 3 * np.sort(distances(points, queries), axis=1)[:, :5] + 1e-12).all()
+
+
+@pytest.mark.parametrize(("areas", "items"), [(200, 50), (1, 1)], ids=["sparse", "dense"])
+def test_few_distances_are_taken_and_the_approximate_search_takes_fewer(spark, monkeypatch, areas, items):
+    axes = {f"x{n}": (0.0, 1.0) for n in range(4)}
+    columns = [f"pmod(hash(id, 8), {areas}) AS area", f"pmod(hash(id, 9), {items}) AS item"]
+    rows = spark.range(20_300).selectExpr("id", *columns, *[f"hash(id, '{axis}') / 1.24e9 AS {axis}" for axis in axes])
+    points = rows.where("id < 20000").selectExpr("*", "id AS point_id", "0 AS point_value")
+    queries = rows.where("id >= 20000").withColumnRenamed("id", "query_id")
+    opened, candidates = [], nearest._candidates
+    monkeypatch.setattr(nearest, "_candidates", lambda *given: opened.append(candidates(*given)) or opened[-1])
+
+    def ids_and_work(slack):
+        found = nearest_points(points, queries, Space(axes, ["area", "item"]), 5, slack).toPandas()
+        return set(zip(found.query_id, found.point_id)), (opened.pop().count() + opened.pop().count()) / 300
+
+    table, expected = rows.toPandas().to_numpy(), set()
+    for query in table[20_000:]:
+        slots = table[:20_000, 1:3]
+        changed = ((slots != query[1:3]) * (1 * (slots > 0) + (query[1:3] > 0))).sum(axis=1)
+        squares = ((table[:20_000, 3:] - query[3:]) ** 2).sum(axis=1) + changed
+        expected |= {(query[0], point) for point in np.argsort(squares)[:5]}
+    (exact, exact_work), (approximate, approximate_work) = ids_and_work(0.0), ids_and_work(1.0)
+    assert exact == expected and len(approximate & expected) >= 0.9 * len(expected)
+    assert exact_work < 1_000 and approximate_work < 0.85 * exact_work
