@@ -18,6 +18,13 @@ from tallyloom.llm.toxicity import fit_toxicity, label_sentences, with_toxicity
 CONTEXT_TOKENS = 4096
 FOLDS = 5
 
+# What ``exact_dedup`` returns, for DuckDB.
+EXACT_COPIES_SQL = """
+    SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+           row_number() OVER (copies ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
+           sha256(coalesce(text, '')) AS text_sha256
+    FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))"""
+
 
 def secret_scan(spark: SparkSession, source: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts per kind and a digest of those that patterns found."""
