@@ -11,20 +11,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import with_computed_once
-from tallyloom.llm.frames import Carried, likely_among, listed, store
+from tallyloom.llm.frames import Carried, let, likely_among, listed, store
 from tallyloom.llm.linking import Matcher, connect, with_group
-from tallyloom.operators.joins import join_on_keys
 
 # Votes are counted in the eight bytes of an integer at once. A line with more distinct words than a byte can count
 # is fingerprinted in equal parts, any of which may bring it together with another line.
 PART_WORDS = 127
 _EVERY_BYTE = 0x0101010101010101
-_SEPARATORS = f"[{listed(character for character in map(chr, range(128)) if not character.isalnum())}]+"
+_SEPARATORS = listed(character for character in map(chr, range(128)) if not character.isalnum() and character != " ")
+# When two lines are aligned word by word, a word is sought among this many next ones of the other line.
+_LOOKAHEAD = 4
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), _SEPARATORS), "")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(line), f"[{_SEPARATORS}]", " "), " "), "")
+
+
+def _numbered_lines() -> Column:
+    return F.posexplode(F.split("text", "\n")).alias("line_no", "line")
 
 
 def _majority(votes: list[Column], voters: Column) -> Column:
@@ -37,62 +41,72 @@ def _majority(votes: list[Column], voters: Column) -> Column:
 def fingerprint_lines(rows: DataFrame, hashes: int) -> DataFrame:
     """A row for each ``part`` of each line with words in the rows' ``text``, with ``doc`` and ``line_no``.
 
-    ``digest``, ``check`` and ``length`` identify the normalised line, and ``simhash`` is ``hashes`` times 64 bits.
+    ``digest`` and ``check`` identify the line as it was written, and ``simhash_<n>`` are ``hashes`` times 64 bits.
     """
     # The row number keeps the votes of repeated rows apart. No result depends on its value.
     numbered = rows.select("doc.*", "text", F.monotonically_increasing_id().alias("row"))
-    lines = numbered.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = with_computed_once(lines.drop("text"), {"words": _words(F.col("line"))})
-    normalised = F.concat_ws(" ", "words")
-    identity = {"digest": F.xxhash64(normalised), "check": F.hash(normalised), "length": F.length(normalised)}
-    features = with_computed_once(worded, {"features": F.array_distinct("words")})
-    described = features.withColumns({**identity, "share": F.ceil(F.size("features") / PART_WORDS) / F.size("features")})
-    hashed = described.select("*", F.posexplode("features").alias("place", "word")).withColumns(
-        {
-            "part": ((F.col("place") + 0.5) * F.col("share")).cast("int"),
-            **{f"hash_{seed}": F.xxhash64("word", F.lit(seed)) for seed in range(hashes)},
-        }
+    lines = numbered.select("*", _numbered_lines()).withColumns(
+        {"digest": F.xxhash64("line"), "check": F.hash("line"), "features": F.array_distinct(_words(F.col("line")))}
     )
-    doc_fields = rows.select("doc.*").columns
-    occurrences = hashed.groupBy("row", *doc_fields, "line_no", "part", *identity)
-    simhash = [
-        _majority([F.sum(F.shiftright(f"hash_{seed}", k).bitwiseAND(_EVERY_BYTE)) for k in range(8)], F.count("*"))
-        for seed in range(hashes)
-    ]
-    return occurrences.agg(F.array(*simhash).alias("simhash")).select(
-        F.struct(*doc_fields).alias("doc"), "line_no", "part", *identity, "simhash"
+    parts_per_word = F.try_divide(F.ceil(F.size("features") / PART_WORDS), F.size("features"))
+    words = lines.withColumn("share", parts_per_word).select("*", F.posexplode_outer("features").alias("place", "word"))
+    hashed = words.where("word IS NOT NULL").withColumns(
+        {"part": ((F.col("place") + 0.5) * F.col("share")).cast("int"), "hash": F.xxhash64("word")}
     )
+    seeded = hashed.withColumns({f"hash_{seed}": F.xxhash64("hash", F.lit(seed)) for seed in range(hashes)})
+
+    def simhash(seed: int) -> Column:
+        votes = [F.sum(F.shiftright(f"hash_{seed}", k).bitwiseAND(_EVERY_BYTE)) for k in range(8)]
+        return _majority(votes, F.count("*")).alias(f"simhash_{seed}")
+
+    doc_fields = rows.select("doc.*").columns
+    voted = seeded.groupBy("row", "line_no", "part", "digest", "check", *doc_fields).agg(*map(simhash, range(hashes)))
+    return voted.withColumn("doc", F.struct(*doc_fields)).drop("row", *doc_fields)
 
 
 def _shared_blocks(lines: DataFrame, hashes: int) -> DataFrame:
     """The 32-bit blocks that several lines have, as buckets."""
-    halves = [F.shiftrightunsigned(F.shiftleft(F.col("simhash")[n // 2], 32 * (n % 2)), 32) for n in range(2 * hashes)]
+    halves = [F.shiftrightunsigned(F.shiftleft(f"simhash_{n // 2}", 32 * (n % 2)), 32) for n in range(2 * hashes)]
     numbered = F.array(*[half + (number << 32) for number, half in enumerate(halves)])
     blocks = lines.select("id", F.explode(numbered).alias("bucket"), (-F.col("count")).alias("rank"))
     shared = store(blocks.groupBy("bucket").count().where("count > 1").select("bucket"))
     return store(likely_among(blocks, shared, "bucket").join(shared, "bucket"))
 
 
+def _unaligned_characters(longer: Column, shorter: Column) -> Column:
+    """An upper bound on the edit distance, in linear time: all but the words that a greedy alignment pairs up."""
+
+    def aligned(others: Column) -> Column:
+        def step(done: Column, word: Column) -> Column:
+            def advanced(passed: Column) -> Column:
+                paired = done["paired"] + F.when(passed > 0, F.length(word) + 1).otherwise(0)
+                return F.struct((done["place"] + passed).alias("place"), paired.alias("paired"))
+
+            upcoming = F.array(*[F.get(others, done["place"] + ahead) for ahead in range(_LOOKAHEAD)])
+            return let(F.array_position(upcoming, word).cast("int"), advanced)
+
+        return F.aggregate(F.split(longer, " "), F.struct(F.lit(0).alias("place"), F.lit(0).alias("paired")), step)
+
+    return F.length(longer) + F.length(shorter) + 2 - 2 * let(F.split(shorter, " "), aligned)["paired"]
+
+
 def _edit_matcher(rows: DataFrame, candidates: DataFrame, percent: int) -> Matcher:
     """Reads the candidate lines back from their first occurrence, so that no other line's text is shuffled."""
-    wanted = candidates.select("id", "first.*", F.col("length").alias("summary"))
-    lines = likely_among(rows, wanted, "doc").select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    wanted = candidates.select("id", "first.*")
+    lines = likely_among(rows, wanted, "doc").select("doc", _numbered_lines())
     place = ["doc", "line_no"]
     found = likely_among(lines, wanted, *place).dropDuplicates(place).join(wanted, place)
-    items = store(found.select("id", "summary", F.concat_ws(" ", _words(F.col("line"))).alias("content")))
+    contents = found.select("id", F.concat_ws(" ", _words(F.col("line"))).alias("content"))
+    items = store(contents.withColumn("summary", F.length("content")))
 
     def allowed_edits(first_length: Column, second_length: Column) -> Column:
         return (F.greatest(first_length, second_length).cast("bigint") * (100 - percent) / 100).cast("int")
 
     def matches(first: Column, second: Column) -> Column:
         limit = allowed_edits(F.length(first), F.length(second))
-
-        def edits(one: Column, other: Column) -> Column:
-            return F.when(one == other, 0).otherwise(F.levenshtein(one, other))
-
-        # Editing word by word bounds the distance in linear time, and settles most pairs with equally many words.
-        by_word = F.aggregate(F.zip_with(F.split(first, " "), F.split(second, " "), edits), F.lit(0), lambda a, b: a + b)
-        return F.when(by_word <= limit, True).otherwise(F.call_function("levenshtein", first, second, limit) >= 0)
+        bound = F.when(F.length(first) >= F.length(second), _unaligned_characters(first, second))
+        is_surely_close = bound.otherwise(_unaligned_characters(second, first)) <= limit
+        return F.when(is_surely_close, True).otherwise(F.call_function("levenshtein", first, second, limit) >= 0)
 
     return Matcher(items, lambda first, second: F.abs(first - second) <= allowed_edits(first, second), matches)
 
@@ -108,7 +122,8 @@ def drop_repeated_lines(
 
     Lines without words always stay, and so does every row, even if no line is left. A null text stays null and has no
     lines. A null id comes last, and different texts with one id are ordered by their hashes. Rows equal in id and text
-    are one document and get equal results. An empty table stays empty.
+    are one document and get equal results. An empty table stays empty. The input is read three times, so it should be
+    a scan of stored rows.
     """
     if blocks < 2 or blocks % 2 or not 0 < percent <= 100:
         raise ValueError("blocks must be a positive even number, and the percentage from 1 to 100")
@@ -116,36 +131,45 @@ def drop_repeated_lines(
     keyed = given.rows.withColumn("doc", given.identity(id_column, text))
     rows = keyed.select("doc", given.text(text).alias("text"))
 
-    distinct = fingerprint_lines(rows, blocks // 2).groupBy(
-        F.struct("digest", "check").alias("id"), "part", "length", "simhash"
-    )
+    simhashes = [f"simhash_{seed}" for seed in range(blocks // 2)]
+    distinct = fingerprint_lines(rows, blocks // 2).groupBy("digest", "check", "part", *simhashes)
     parts = store(distinct.agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("count")))
-    lines = parts.where("part = 0").select("id", "first", "length")
+    parts = parts.withColumn("id", F.struct("digest", "check"))
+    lines = parts.where("part = 0").select("id", "first")
     members = _shared_blocks(parts, blocks // 2)
     candidates = store(likely_among(lines, members, "id").join(members, "id", "left_semi"))
     grouped = with_group(candidates, connect(members, _edit_matcher(rows, candidates, percent)))
 
-    # A first occurrence stays unless it is a candidate, and a candidate stays if it is the first of its group.
+    # A first occurrence stays if it is marked an odd number of times: as no candidate, or as the head of its group.
     heads = grouped.groupBy("group").agg(F.min("first").alias("first"))
-    marks = [frame.select("first.*", F.lit(kind).alias("kind")) for kind, frame in enumerate([lines, candidates, heads])]
-    firsts, doubtful, cleared = (F.collect_list(F.when(F.col("kind") == kind, F.col("line_no"))) for kind in range(3))
-    staying = F.concat(F.array_except(firsts, doubtful), cleared)
-    verdicts = store(marks[0].union(marks[1]).union(marks[2]).groupBy("doc").agg(staying.alias("staying")))
-    return given.restore(_with_lines_removed(keyed.join(verdicts, "doc", "left"), given, text), "n_lines", "n_removed")
+    marks = lines.select("first.*").union(candidates.select("first.*")).union(heads.select("first.*"))
+    cleaned = _with_lines_removed(keyed.join(store(_odd_marks(marks)), "doc", "left"), given, text)
+    return given.restore(cleaned, "n_lines", "n_removed")
+
+
+def _odd_marks(marks: DataFrame) -> DataFrame:
+    """Per ``doc``, a map ``staying`` of 64-bit words: a bit per ``line_no`` that occurs an odd number of times."""
+    doc_fields = marks.select("doc.*").columns
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("line_no") % 64)
+    flat = marks.select("doc.*", F.shiftright("line_no", 6).alias("word"), bit.alias("bit"))
+    words = flat.groupBy(*doc_fields, "word").agg(F.bit_xor("bit").alias("bits"))
+    staying = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("staying")
+    return words.groupBy(*reversed(doc_fields)).agg(staying).select(F.struct(*doc_fields).alias("doc"), "staying")
 
 
 def _with_lines_removed(rows: DataFrame, given: Carried, text: str) -> DataFrame:
     """Rebuild the text from the lines that are ``staying`` or have no words."""
-    lines = F.col("lines")
-    split = F.when(given.text(text) != "", F.split(given.text(text), "\n")).otherwise(F.array())
-    wordless = F.transform(lines, lambda line, number: F.when(line.rlike(rf"\A(?:{_SEPARATORS})?\z"), number))
-    numbers = F.sort_array(F.concat(F.array_compact(wordless), F.coalesce("staying", F.array())))
-    chosen = with_computed_once(with_computed_once(rows, {"lines": split}), {"numbers": numbers})
-    rebuilt = F.concat_ws("\n", F.transform("numbers", lambda number: lines[number]))
+
+    def stays(line: Column, number: Column) -> Column:
+        is_marked = F.getbit(F.try_element_at("staying", F.shiftright(number, 6)), number % 64).eqNullSafe(1)
+        return is_marked | ~line.rlike(f"[^ {_SEPARATORS}]")
+
+    lines = F.when(given.text(text) != "", F.split(given.text(text), "\n")).otherwise(F.array())
+    chosen = rows.withColumn("lines", lines).withColumn("left", F.filter("lines", stays))
     return chosen.withColumns(
         {
-            given.private(text): F.when(given[text].isNotNull(), rebuilt),
-            "n_lines": F.size(lines).cast("bigint"),
-            "n_removed": (F.size(lines) - F.size("numbers")).cast("bigint"),
+            given.private(text): F.when(given[text].isNotNull(), F.concat_ws("\n", "left")),
+            "n_lines": F.size("lines").cast("bigint"),
+            "n_removed": (F.size("lines") - F.size("left")).cast("bigint"),
         }
     )
