@@ -29,7 +29,7 @@ def cycle_quotas(weights: Sequence[float]) -> list[int]:
     """How many slots of one cycle each positive weight gets."""
     total = sum(map(Fraction, weights))
     shares = [(Fraction(weight) / total).limit_denominator(MAX_CYCLE**2) for weight in weights]
-    length = min(math.lcm(*[share.denominator for share in shares]), MAX_CYCLE)
+    length = min(math.lcm(*[share.denominator if share else MAX_CYCLE for share in shares]), MAX_CYCLE)
     return [max(1, round(share * length)) for share in shares]
 
 
