@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -20,13 +21,18 @@ from tallyloom.streaming import reviews as review_streams
 
 Job = Callable[..., DataFrame]
 
-# The public functions of these modules all take a session and a source, and return a DataFrame.
-JOBS: dict[str, Job] = {
-    name: member
-    for module in (covid, housing, crops, reviews, covid_streams, housing_streams, crop_streams, review_streams)
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own public functions, which all take a session and a source, and return a DataFrame."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(covid, housing, crops, reviews, covid_streams, housing_streams, crop_streams, review_streams)
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
@@ -38,10 +44,10 @@ def required_options(job: Job) -> list[str]:
     return [option.name for option in _options(job) if option.default is option.empty]
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyloom", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -60,9 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    job = JOBS[arguments.job]
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    arguments = _parser(jobs).parse_args(argv)
+    job = jobs[arguments.job]
     spark = build_session(arguments.job)
     result = job(spark, arguments.source, **{option.name: getattr(arguments, option.name) for option in _options(job)})
     if arguments.save:
