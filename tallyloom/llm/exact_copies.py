@@ -25,7 +25,8 @@ def misra_gries(batches: Iterator[pa.RecordBatch], counters: int) -> Iterator[pa
     summary = pa.table({"digest": pa.array([], pa.binary()), "count": pa.array([], pa.int64())})
     for batch in batches:
         arrived = pa.table([batch["digest"].cast(pa.binary()), np.ones(len(batch), np.int64)], summary.schema)
-        merged = pa.concat_tables([summary, arrived]).group_by("digest", use_threads=False).aggregate([("count", "sum")])
+        both = pa.concat_tables([summary, arrived])
+        merged = both.group_by("digest", use_threads=False).aggregate([("count", "sum")])
         counts = merged["count_sum"].to_numpy()
         if len(counts) > counters:
             counts = counts - np.partition(counts, -counters - 1)[-counters - 1]

@@ -126,7 +126,8 @@ def drop_near_copies(
     tie_break = F.struct(*join.given.others(text)).cast("string")
     place = F.row_number().over(Window.partitionBy("doc").orderBy(tie_break))
     once = join.rows.where(has_words).withColumn("place", place).where("place = 1")
-    return join.given.restore(once.join(heads, "doc", "left_semi")).union(join.given.restore(join.rows.where(~has_words)))
+    staying = once.join(heads, "doc", "left_semi").drop("place")
+    return join.given.restore(staying.unionByName(join.rows.where(~has_words)))
 
 
 def similar_pairs(

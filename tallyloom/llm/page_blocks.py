@@ -11,7 +11,9 @@ import xxhash
 from tallyloom.functions.markup import VOID_ELEMENTS, shorten_references
 
 # Elements without visible text, and those that do not start a new block.
-HIDDEN_TAGS = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+HIDDEN_TAGS = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 INLINE_TAGS = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var".split()
@@ -51,8 +53,10 @@ class _Element:
 
 @lru_cache(maxsize=4096)
 def _furniture_marks(tag: str, names: str) -> frozenset[str]:
+    if tag in ("html", "body", "main"):
+        return frozenset()
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
-    return frozenset() if tag in ("html", "body", "main") else frozenset(words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS)
+    return frozenset((words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS))
 
 
 class _Outline(HTMLParser):

@@ -19,10 +19,10 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 def _surfaces(model: PieceModel) -> pa.Array:
     """The bytes that each id stands for."""
     processor = model.processor
-    surfaces = [
-        (processor.decode([n]) if processor.is_control(n) or processor.is_unknown(n) else piece.replace(SPACE, " ")).encode()
-        for n, piece in enumerate(model.pieces)
-    ]
+    surfaces = [piece.replace(SPACE, " ").encode() for piece in model.pieces]
+    for number in range(len(surfaces)):
+        if processor.is_control(number) or processor.is_unknown(number):
+            surfaces[number] = processor.decode([number]).encode()
     for byte, number in model.byte_ids.items():
         surfaces[number] = bytes([byte])
     return pa.array(surfaces, pa.binary())
@@ -47,7 +47,9 @@ def decode_lists(model: PieceModel, lists: pa.Array) -> list[str]:
     return texts
 
 
-def with_piece_ids(docs: DataFrame, model_path: str | None = None, text: str = "text", verify: bool = False) -> DataFrame:
+def with_piece_ids(
+    docs: DataFrame, model_path: str | None = None, text: str = "text", verify: bool = False
+) -> DataFrame:
     """Add ``ids``, without begin or end markers, and their number ``n_tokens``.
 
     With ``verify`` the ids are decoded again, and ``round_trip`` says whether that gave the text. It cannot where the

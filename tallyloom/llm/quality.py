@@ -115,7 +115,8 @@ def fit_profiles(
     labelled = given.rows.withColumn("language", given[language].cast("string")).where("language IS NOT NULL")
     measured = _with_words_and_characters(labelled, given.text(text)).where(F.size("words") >= min_words)
     # Shares are counted in thousandths, so one pass gives both the counts of words and exact medians of small size.
-    levels = F.transform(_shares(F.col("characters")), lambda share, place: F.concat_ws(" ", place, F.ceil(share * 1000)))
+    shares = _shares(F.col("characters"))
+    levels = F.transform(shares, lambda share, place: F.concat_ws(" ", place, F.ceil(share * 1000)))
     both = with_computed_once(measured, {"levels": levels})
     items = both.select("language", F.explode(F.concat("words", "levels")).alias("item"))
     is_level = F.col("item").contains(" ")
@@ -139,8 +140,8 @@ def fit_profiles(
     if len(found) > max_languages:
         raise ValueError(f"column {language} names more than {max_languages} languages")
     return [
-        LanguageProfile(name, shares, [word for _, word, _ in words], [count / total for _, _, count in words])
-        for name, shares, total, words in found
+        LanguageProfile(name, classes, [word for _, word, _ in words], [count / total for _, _, count in words])
+        for name, classes, total, words in found
     ]
 
 
@@ -167,8 +168,8 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
     # The last two windows are shorter than all others, so they equal none.
     hashes = with_computed_once(rows, {"hashes": F.sort_array(F.transform(words, hashed_at))})
     suspects = F.transform(like_a_neighbour(F.col("hashes"), lambda hashed: F.shiftright(hashed, 32)), spelled)
-    starts = let(F.sort_array(suspects), lambda ordered: like_a_neighbour(ordered, lambda entry: entry["text"]))["start"]
-    covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    repeats = let(F.sort_array(suspects), lambda ordered: like_a_neighbour(ordered, lambda entry: entry["text"]))
+    covered = F.flatten(F.transform(repeats["start"], lambda start: F.array(start, start + 1, start + 2)))
     return hashes.withColumn("n_repeat_words", F.size(F.array_distinct(covered)))
 
 
@@ -211,7 +212,7 @@ def _with_distances(rows: DataFrame, declared: Column, profiles: Sequence[Langua
 
 
 def _is_too_far(distance: str, limit: float, bins: Column, size: Column, min_size: int) -> Column:
-    """A sample of ``size`` has a squared distance of about ``bins / (8 ln 2 size)`` by chance; twice that is allowed."""
+    """Chance alone gives a squared distance of about ``bins / (8 ln 2 size)``; twice that is allowed."""
     allowed = limit**2 + F.try_divide(bins, 4 * math.log(2) * size)
     return F.coalesce((size >= min_size) & (F.col(distance) ** 2 > allowed), F.lit(False))
 

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tallyloom.llm.tables import DOCUMENTS
 from tallyloom.session import small_table
 
-COMMON_WORDS = {"en": "the of and to a in is that it for".split(), "de": "der die und in den von zu das mit sich".split()}
+COMMON_WORDS = {
+    "en": "the of and to a in is that it for".split(),
+    "de": "der die und in den von zu das mit sich".split(),
+}
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va we xi yo zu ren mal tor sin".split()
 ODD_TEXTS = [None, "", " \t\n", "one", "a\x0bb\x0cc\rd e", "\U0001f600 naïve 漢字 \x00", "x" * 3_000]
 

@@ -13,7 +13,8 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.execution import largest_share
 
 LONG = "long " * 200_000
-ROWS = [(1, "a"), (5, "a"), (5, "a"), (None, "a"), (2, None), (3, ""), (None, "b"), (4, "A"), (4, LONG), (6, LONG + "x")]
+ROWS = [(1, "a"), (5, "a"), (5, "a"), (None, "a"), (2, None), (3, ""), (None, "b"), (4, "A")]
+ROWS += [(4, LONG), (6, LONG + "x")]
 
 
 @given(st.lists(st.lists(st.integers(0, 9), min_size=1), max_size=6), st.integers(1, 5))

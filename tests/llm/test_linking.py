@@ -23,7 +23,12 @@ def test_members_of_one_group_are_not_compared_with_each_other(spark, monkeypatc
     kind = F.when(F.col("id") == 0, -1).otherwise(F.col("id") % 2)
     items = spark.range(2_001).select("id", kind.alias("summary"), kind.alias("content"))
     compared, verified = [], Matcher.verified
-    monkeypatch.setattr(Matcher, "verified", lambda self, pairs: compared.append(pairs.count()) or verified(self, pairs))
+
+    def counted(matcher, pairs):
+        compared.append(pairs.count())
+        return verified(matcher, pairs)
+
+    monkeypatch.setattr(Matcher, "verified", counted)
     members = items.select("id", F.lit(7).alias("bucket"), F.col("id").alias("rank"))
     groups = connect(members, Matcher(items, lambda one, other: one == other, lambda one, other: one == other))
     assert dict(groups.groupBy("low").count().collect()) == {1: 999, 2: 999}

@@ -23,12 +23,12 @@ STORY = prose("story", 40)
     [
         ("<P>a <b>b</b>c&nbsp;&amp;\n d<br>e<p>&lt;f&#x3e;", ["a bc & d e", "<f>"]),
         ("<title>t</title><script>'<p>no'</script><style>p{}</style><!-- no --><p hidden>no</p>yes", ["yes"]),
-        ("<header>no</header><nav>no</nav><div>yes<ul><li>one<li>two</ul>too</div><form>no</form>", ["yes", "one", "two", "too"]),
-        ("<p>no<article><header><h1>Title</h1></header><p>yes<aside>no</aside><footer>no</footer></article>", ["Title", "yes"]),
+        ("<header>no</header><nav>no</nav><div>a<ul><li>b<li>c</ul>d</div><form>no</form>", ["a", "b", "c", "d"]),
+        ("<p>no<article><header><h1>A</h1></header><p>b<aside>no</aside><footer>no</footer></article>", ["A", "b"]),
         ("<article><p>yes</p><article>reply</article><span class='ad-slot'>no</span></article>", ["yes"]),
         (f"<div>yes</div><section id=userComments><article>{STORY}</article></section>", ["yes"]),
         (f"<form><div class='layout-sidebar'><h1>Title</h1><p>{STORY}</div></form>", ["Title", STORY]),
-        ("<div>no</div><main><p><a href=x>Home</a> <a href=y>News</a></p><p>see <a href=z>it</a> here</main>", ["see it here"]),
+        ("<div>no</div><main><p><a>Home</a> <a>News</a></p><p>see <a href=z>it</a> here</main>", ["see it here"]),
         ("<article class='post tag-cookies'><h1>yes</h1></article><article><h2>teaser</h2></article>", ["yes"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("<p>&#" + "0" * 5_000 + "65;&#" + "9" * 5_000 + ";", ["A�"]),

@@ -22,9 +22,11 @@ def shingles_of(text, width=5):
 
 def all_links(texts, width=5, percent=80):
     sets = {key: shingles_of(text, width) for key, text in texts.items()}
-    pairs = [(one, other, sets[one] & sets[other]) for one, other in combinations(sorted(sets), 2)]
-    sized = [(one, other, len(both), len(sets[one]) + len(sets[other]) - len(both)) for one, other, both in pairs if both]
-    return [(one, other, shared / union) for one, other, shared, union in sized if 100 * shared >= percent * union]
+    for one, other in combinations(sorted(sets), 2):
+        shared = len(sets[one] & sets[other])
+        union = len(sets[one]) + len(sets[other]) - shared
+        if shared and 100 * shared >= percent * union:
+            yield one, other, shared / union
 
 
 def plain_components(texts):
@@ -54,8 +56,12 @@ def test_linked_sets_share_a_block_in_any_selection_beyond_the_tolerance(size, d
     texts = [numbered(0, size + more), numbered(more, size + spare)]
     one, other = Sketcher(1, percent).sketches(pa.array(texts)).to_pylist()
     assert sum(((a ^ b) % 2**64).bit_count() for a, b in zip(one["bits"], other["bits"])) <= spare
-    bands = [(set(a["keys"]), a["tolerance"], set(b["keys"]), b["tolerance"]) for a in one["bands"] for b in other["bands"]]
-    assert any(a & b and len(a - b) <= most_a and len(b - a) <= most_b for a, most_a, b, most_b in bands)
+
+    def meet(first, second):
+        shared = len(set(first["keys"]) & set(second["keys"]))
+        return shared > 0 and all(len(band["keys"]) - shared <= band["tolerance"] for band in (first, second))
+
+    assert any(meet(first, second) for first in one["bands"] for second in other["bands"])
 
 
 def test_components_equal_brute_force(spark, tricky_texts):
@@ -70,7 +76,8 @@ def test_pairs_equal_brute_force_at_other_settings(spark, tricky_texts):
 
 def test_null_and_repeated_ids_long_texts_and_clashing_names(spark):
     long, short = prose("long", 60_000), prose("short", 30)
-    rows = [(None, long), (7, edited(long, 50, 0)), (3, short), (3, short), (3, "other"), (None, "alone"), (5, ""), (5, "")]
+    rows = [(None, long), (7, edited(long, 50, 0)), (3, short), (3, short), (3, "other"), (None, "alone")]
+    rows += [(5, ""), (5, "")]
     docs = with_clashing_columns(texts_table(spark, rows), "doc id place sketch component_id")
     components = find_near_copies(docs).select("doc_id", "component_id")
     assert_same_rows(components, [(None, 7), (7, 7), (3, 3), (3, 3), (3, 3), (None, None), (5, 5), (5, 5)])

@@ -24,7 +24,8 @@ def test_a_unigram_model_takes_the_highest_sum_of_scores():
     scores = {"▁": -2.1, "a": -3.3, "b": -3.7, "c": -4.1, "ab": -4.9, "bc": -2.3, "▁a": -2.9, "abc": -9.5, "cab": -3.05}
     content = unigram_model(scores)
     texts = ["abc", "abcab  cabc", " a漢字b ", "", "ccabab bca"]
-    assert encode_texts(PieceModel(content), texts).to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
+    expected = SentencePieceProcessor(model_proto=content).encode(texts)
+    assert encode_texts(PieceModel(content), texts).to_pylist() == expected
 
 
 def test_odd_rows_encode_and_come_back(spark, library):

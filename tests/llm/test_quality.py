@@ -87,5 +87,6 @@ def test_without_profiles_only_the_base_rules_apply(spark):
 def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, corpus, corpus_texts):
     rows = {row.doc_id: row for row in quality_rules(spark, corpus).collect()}
     assert {key: tuple(row[1:7]) for key, row in rows.items()} == {k: plain_counts(t) for k, t in corpus_texts.items()}
-    labels = [row for row in spark.read.parquet(f"{corpus}/labels.parquet").collect() if not rows[row.doc_id].base_failed]
+    labelled = spark.read.parquet(f"{corpus}/labels.parquet").collect()
+    labels = [label for label in labelled if not rows[label.doc_id].base_failed]
     assert np.mean([rows[label.doc_id].kept == label.quality for label in labels]) >= 0.95

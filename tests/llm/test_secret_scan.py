@@ -67,7 +67,8 @@ def test_held_out_samples_are_told_apart(spark, model):
 
 def test_repeated_rows_clashing_names_and_empty_tables(spark):
     docs = with_clashing_columns(texts_table(spark, [(None, "token=abcdef")] * 2), "secrets hash token")
-    untrained = RandomnessModel.fit(small_table(spark, [(None, True), ("abc", None)], "token string, is_random boolean"))
+    useless = small_table(spark, [(None, True), ("abc", None)], "token string, is_random boolean")
+    untrained = RandomnessModel.fit(useless)
     scanned = with_secret_spans(docs, untrained)
     assert [(row.hash, [tuple(span) for span in row.secrets]) for row in scanned.collect()] == [
         ("mine", [("assign", 0, 12)])

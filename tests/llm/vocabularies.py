@@ -4,7 +4,7 @@ import struct
 
 from hypothesis import strategies as st
 
-_FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\r", "the", "tion", "ing", "a", "é", ");", "▁", "12", "漢", "\U0001f600"])
+_FRAGMENTS = st.sampled_from([*" \n\raé▁漢\U0001f600", "  ", "the", "tion", "ing", ");", "12"])
 TEXTS = st.lists(_FRAGMENTS | st.text(max_size=4), max_size=12).map("".join)
 
 
@@ -15,5 +15,6 @@ def _field(number: int, content: bytes) -> bytes:
 def unigram_model(scores: dict[str, float]) -> bytes:
     """A SentencePiece model file, in the wire format of protocol buffers, with these pieces and an unknown one."""
     unknown = _field(1, _field(1, b"<unk>") + b"\x18\x02")
-    pieces = [_field(1, _field(1, piece.encode()) + b"\x15" + struct.pack("<f", score)) for piece, score in scores.items()]
+    scored = [_field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) for piece, score in scores.items()]
+    pieces = [_field(1, piece) for piece in scored]
     return b"".join([unknown, *pieces, _field(3, _field(1, b"identity"))])
