@@ -51,7 +51,8 @@ _VIEW_QUERY = """
     dealt AS (
         SELECT /*+ REPARTITION({tasks}, day, lane) */ continent, location, date, population, doses, day,
                pmod(xxhash64(number), lanes) AS lane
-        FROM (SELECT *, monotonically_increasing_id() AS number FROM cases) JOIN totals ON struct(location, date) = day),
+        FROM (SELECT *, monotonically_increasing_id() AS number FROM cases)
+        JOIN totals ON struct(location, date) = day),
     copied AS (
         SELECT new_vaccinations, day, explode(sequence(0, lanes - 1)) AS lane
         FROM {vaccinations} JOIN totals ON struct(location, date) = day)

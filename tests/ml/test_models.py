@@ -126,7 +126,7 @@ def test_pairs_of_categories_may_stay_in_spark(spark, rows, design, monkeypatch)
 def test_very_many_categories_still_give_the_smallest_solution(spark, places, crops):
     """Rain follows from the place, so an exact fit can shift weight between them in one direction."""
     table = spark.range(12 * places).selectExpr("id", f"id % {places} AS p", f"pmod(hash(id), {crops}) AS c")
-    table = table.selectExpr("id", "p % 10 AS rain", "string(1e4 + p) AS place", "string(c) AS crop", "3 * rain + c AS y")
+    table = table.selectExpr("id", "p % 10 AS rain", "string(1e4 + p) place", "string(c) crop", "3 * rain + c AS y")
     training = TrainingSet(Problem("id", ["rain"], ["place", "crop"], "y"), table)
     model = Model.fit("linear", training)
     assert regression_metrics(model.predict(table), "y").first().mae < 1e-6

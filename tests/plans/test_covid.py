@@ -125,7 +125,10 @@ def test_latest_reports_ignore_the_order_and_repetition_of_loads(spark, source,
 
 @pytest.mark.parametrize(
     ("query", "table"),
-    [(queries.covid_latest_reports_upsert, "latest_reports"), (queries.covid_vaccinated_refresh, "vaccination_reports")],
+    [
+        (queries.covid_latest_reports_upsert, "latest_reports"),
+        (queries.covid_vaccinated_refresh, "vaccination_reports"),
+    ],
 )
 def test_a_source_may_grow_between_runs_and_the_cutoff_may_change(spark, source, tmp_path, query, table):
     def grow_and_run(third, cutoff):
