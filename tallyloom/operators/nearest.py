@@ -155,12 +155,12 @@ def _lay_out(
     together = eligible.unionByName(queries.select("query_id", *space.coordinates()), allowMissingColumns=True)
     is_point = F.col("point_id").isNotNull()
     order = ["shelf", "curve", *space.columns[len(space.slots) :], "point_id", "query_id"]
-    tiered = space.in_tiers(materialize(space.with_curve(together)), _ANY)
-    numbered = materialize(with_running_count(tiered, order, is_point, "place"))
+    stored = materialize(space.with_curve(together))
+    numbered = materialize(with_running_count(space.in_tiers(stored, _ANY), order, is_point, "place"))
 
     # A block is large enough to hold k different points even if it spans all tiers.
     block_points = max(BLOCK_POINTS, k << len(space.tiers))
-    block_count = max(numbered.where(is_point).count() // block_points, 1)
+    block_count = max((stored.where(is_point).count() << len(space.tiers)) // block_points, 1)
 
     def block(offset: int) -> Column:
         # The last block takes the remainder, so every block has k points unless there are fewer in all.
