@@ -21,6 +21,7 @@ _EVERY_BYTE = 0x0101010101010101
 _SEPARATORS = listed(character for character in map(chr, range(128)) if not character.isalnum() and character != " ")
 # When two lines are aligned word by word, a word is sought among this many next ones of the other line.
 _LOOKAHEAD = 4
+_PIECE_CHARACTERS = 1_000
 
 
 def _words(line: Column) -> Column:
@@ -90,6 +91,22 @@ def _unaligned_characters(longer: Column, shorter: Column) -> Column:
     return F.length(longer) + F.length(shorter) + 2 - 2 * let(F.split(shorter, " "), aligned)["paired"]
 
 
+def _edits_by_piece(first: Column, second: Column) -> Column:
+    """Another such bound, for repetitive lines: both are cut into equally many pieces, which are edited separately."""
+
+    def edits(count: Column) -> Column:
+        def piece(line: Column, number: Column) -> Column:
+            width = F.ceil(F.length(line) / count).cast("int")
+            return F.substring(line, (number - 1) * width + 1, width)
+
+        def added(total: Column, number: Column) -> Column:
+            return total + F.levenshtein(piece(first, number), piece(second, number))
+
+        return F.aggregate(F.sequence(F.lit(1), count), F.lit(0), added)
+
+    return let(F.ceil(F.length(first) / _PIECE_CHARACTERS).cast("int"), lambda count: F.when(count > 1, edits(count)))
+
+
 def _edit_matcher(rows: DataFrame, candidates: DataFrame, percent: int) -> Matcher:
     """Reads the candidate lines back from their first occurrence, so that no other line's text is shuffled."""
     wanted = candidates.select("id", "first.*")
@@ -106,7 +123,8 @@ def _edit_matcher(rows: DataFrame, candidates: DataFrame, percent: int) -> Match
         limit = allowed_edits(F.length(first), F.length(second))
         bound = F.when(F.length(first) >= F.length(second), _unaligned_characters(first, second))
         is_surely_close = bound.otherwise(_unaligned_characters(second, first)) <= limit
-        return F.when(is_surely_close, True).otherwise(F.call_function("levenshtein", first, second, limit) >= 0)
+        is_close = F.call_function("levenshtein", first, second, limit) >= 0
+        return F.when(is_surely_close, True).when(_edits_by_piece(first, second) <= limit, True).otherwise(is_close)
 
     return Matcher(items, lambda first, second: F.abs(first - second) <= allowed_edits(first, second), matches)
 

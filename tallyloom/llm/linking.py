@@ -60,19 +60,28 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.agg(((F.min("pos") == 0) & (F.count("*") > 1)).alias("is_open")).where("is_open").count() == 0
 
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach each node, and all its smaller neighbours, to the smallest of them."""
+    around = join_on_keys(edges, edges.groupBy("high").agg(F.min("low").alias("least")), ["high"])
+    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return around.select(moved.alias("high"), F.col("least").alias("low"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Pass each node's larger neighbours on to its smallest neighbour."""
+    below = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+    return join_on_keys(edges, below, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
+
+
 def stars(edges: DataFrame) -> DataFrame:
     """Turn edges (``high`` > ``low``) into one edge from each node to the smallest node that it can reach.
 
-    These are the alternating large-star and small-star steps of Kiveris et al. (2014). They never add to the number
-    of edges, and shorten a chain by half each time. Adaptive execution splits the edges of a hub over tasks.
+    The steps are those of Kiveris et al. (2014), which never add to the number of edges. Each large-star step halves
+    a chain, and two of them share one write.
     """
     edges = store(edges)
     while not _are_stars(edges):
-        below = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-        lowered = join_on_keys(edges, below, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
-        around = join_on_keys(lowered, lowered.groupBy("high").agg(F.min("low").alias("least")), ["high"])
-        moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-        edges = store(around.select(moved.alias("high"), F.col("least").alias("low")).distinct())
+        edges = store(_large_star(_large_star(_small_star(edges))).distinct())
     return edges
 
 

@@ -66,11 +66,12 @@ def test_the_result_equals_comparing_all_pairs_and_most_misspelt_lines_go(spark)
     line, long = prose("line", 100), prose("long", 400)
     texts = [f"{prose(seed, 20)}\n{edited(line, 1, seed)}" for seed in range(30)]
     texts += [line, " ".join(reversed(line.split())), long, edited(long, 3, 0), f"inserted {long}"]
+    texts += ["la " * repeats + "other " * (900 - repeats) for repeats in (400, 420, 800)]
     found = drop_repeated_lines(texts_table(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert_same_rows(found, plain_dedup(dict(enumerate(texts))))
     assert sum(row.n_removed for row in found[:31]) >= 24
     # The reversed line has the same words, so only the edit distance tells it apart.
-    assert [row.n_removed for row in found[31:]] == [0, 0, 1, 1]
+    assert [row.n_removed for row in found[31:]] == [0, 0, 1, 1, 0, 1, 0]
 
 
 def test_odd_rows(spark):
