@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import any_of
@@ -45,10 +45,21 @@ def reviews_by_fetch(pages: DataFrame) -> DataFrame:
     return reviews.select("fetch_id", "card_no", *REVIEW_FIELDS, "page_number")
 
 
+def with_card_presence(pages: DataFrame, page_columns: Sequence[str]) -> DataFrame:
+    """A row per page with its ``page_columns`` and ``has_cards``."""
+    firsts = _cards(pages, page_columns, {}, outer=True).where("card_no IS NULL OR card_no = 1")
+    return firsts.select(*page_columns, F.col("card_no").isNotNull().alias("has_cards"))
+
+
+def rating_word(label: Column) -> Column:
+    """The second word of a label such as 'Rated 4 out of 5 stars'."""
+    return nth_token(label, " ", 2)
+
+
 def extract_ratings(pages: DataFrame, page_columns: Sequence[str]) -> DataFrame:
-    """A row per card with its label, as in 'Rated 4 out of 5 stars', and the second word as ``rating``."""
+    """A row per card with its label, and the label's :func:`rating_word` as ``rating``."""
     cards = _cards(pages, page_columns, {"review_rating": REVIEW_FIELDS["review_rating"]})
-    return cards.withColumn("rating", nth_token(F.col("review_rating"), " ", 2))
+    return cards.withColumn("rating", rating_word(F.col("review_rating")))
 
 
 def distinct_reviews(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.markup import Field
 from tallyloom.operators.cleaning import keep_last
 from tallyloom.operators.extraction import extract_records
-from tallyloom.plans.reviews import cards
+from tallyloom.plans.reviews import cards, crawl, trends
 from tallyloom.plans.reviews.tables import REVIEW_PAGES, WEB_PAGES
 from tallyloom.session import materialize, output_folder, use_all_cores
 from tallyloom.sources.csv_files import read_export, write_export
@@ -88,6 +88,18 @@ def reviews_page_audit(spark: SparkSession, source: str, strict: bool = False) -
     return audit
 
 
+def reviews_crawl_gaps(
+    spark: SparkSession, source: str, first_page: int = FIRST_PAGE, last_page: int = LAST_PAGE
+) -> DataFrame:
+    """List the pages of a range that are still to fetch, including those that were never fetched."""
+    return crawl.crawl_gaps(REVIEW_PAGES.read(spark, source), first_page, last_page)
+
+
+def reviews_trend_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the distinct reviews with typed dates and stars, and report each company's mean rating by month."""
+    return trends.store_trends(_pages_to_parse(spark, source), output_folder(spark, output))
+
+
 def pages_article_text(spark: SparkSession, source: str) -> DataFrame:
     """The heading and the full text of each article on general web pages."""
     fields = {"title": Field(tag="h1"), "article_text": Field()}

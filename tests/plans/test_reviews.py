@@ -1,16 +1,20 @@
+import re
 from collections import Counter
+from datetime import date, datetime
+from statistics import fmean
 
 import pytest
 
 from tallyloom.functions.markup import Field
-from tallyloom.plans.reviews import queries
+from tallyloom.plans.reviews import crawl, queries, trends
 from tallyloom.plans.reviews.cards import REVIEW_FIELDS, IncompletePagesError
 from tallyloom.plans.reviews.tables import REVIEW_PAGES, WEB_PAGES
-from tallyloom.sources.stored import VersionedFolder
+from tallyloom.session import small_table
+from tallyloom.sources.stored import StoredTable, VersionedFolder
 from tests.support.compare import assert_same_rows
 from tests.support.failures import stopped_while_writing
 from tests.support.pages import articles
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, write_rows
 
 # A made-up review.
 CARD = """<article><span data-consumer-name-typography="true">Ada <b>&amp;</b> Bo</span>
@@ -118,3 +122,67 @@ def test_pages_can_be_html_files(spark, tmp_path):
     expected = ("shop.example", "Ada & Bo", " Fine ", "1 May 2023", "Rated 4 out of 5 stars", "3 reviews", None, 7)
     assert queries.reviews_export(spark, f"files:{tmp_path}").collect() == [expected]
     assert queries.reviews_page_audit(spark, f"files:{tmp_path}", strict=True).count() == 2
+
+
+def plain_date(text):
+    if not re.fullmatch(r"[0-9]{1,2} [A-Za-z]+ (19|[2-9][0-9])[0-9]{2}", text or ""):
+        return None
+    try:
+        return datetime.strptime(text, "%d %B %Y").date()
+    except ValueError:
+        return None
+
+
+def test_the_trend_job_stores_each_table_once_after_a_stop(spark, source, reviews, tmp_path):
+    distinct = {values: review for review in reviews[::-1] for values in pick([review], ["company", *REVIEW_FIELDS])}
+    typed, invalid, months = [], [], {}
+    for review in distinct.values():
+        place, day = pick([review], ["fetch_id", "card_no", "company"])[0], plain_date(review["review_date_original"])
+        stars = int(review["rating"]) if review["rating"] in list("12345") else None
+        typed.append((*place, day, stars))
+        invalid += [] if day else [(*place, "review_date", review["review_date_original"])]
+        invalid += [] if stars else [(*place, "stars", review["review_rating"])]
+        months.setdefault((review["company"], day and day.replace(day=1)), []).append(stars)
+    rated = {key: [each for each in stars if each] for key, stars in months.items()}
+    expected = [(*key, len(months[key]), len(stars), fmean(stars) if stars else None) for key, stars in rated.items()]
+
+    with stopped_while_writing("monthly_ratings"):
+        queries.reviews_trend_job(spark, source, str(tmp_path))
+    assert_same_rows(queries.reviews_trend_job(spark, source, str(tmp_path)), expected)
+    stored = StoredTable(spark, f"{tmp_path}/reviews").read()
+    assert_same_rows(stored.select("fetch_id", "card_no", "company", "review_date", "stars"), typed)
+    assert_same_rows(StoredTable(spark, f"{tmp_path}/invalid_values").read(), invalid)
+
+
+def test_only_exactly_written_dates_and_stars_are_valid(spark):
+    valid = [
+        ("07 March 2021", "Rated 4 out of 5 stars", date(2021, 3, 7), 4),
+        ("29 fEBRUARY 2000", " 1", date(2000, 2, 29), 1),
+        ("1 january 1900", "x 5", date(1900, 1, 1), 5),
+    ]
+    dates = [None, "", "29 February 1900", "31 December 1899", "0 May 2021", "7 Mar 2021", "7 March 21", "007 May 2021"]
+    dates += [" 7 May 2021", "7  May 2021", "7 May 2021\n", "\u0667 May 2021", "7 Augu\u017ft 2021", "May 7, 2021"]
+    labels = [None, "", "4", "Rated 0", "Rated 6", "Rated 04", "Rated 4.5 out", "Rated  4", "Rated \u0664", "Rated 4\n"]
+    expected = [*valid, *[(text, label, None, None) for text in dates for label in labels]]
+    given = small_table(spark, [row[:2] for row in expected], "review_date_original string, review_rating string")
+    assert_same_rows(trends.with_typed_values(given), expected)
+
+
+def test_crawl_gaps(spark, tmp_path, monkeypatch):
+    fetched = [("a", 1, None), ("a", 1, CARD), ("a", 2, CARD * 2), ("a", 2, ""), ("a", 3, None), ("a", 3, None)]
+    fetched += [("a", 5, None), ("a", 5, ""), ("a", 6, f"<!--{CARD}"), ("A", 900, None), ("b", -1, None)]
+    times = [datetime(2024, 1, 20 - number) for number in range(len(fetched))]
+    rows = [(company, page, n, "url", times[n], html) for n, (company, page, html) in enumerate(fetched)]
+    write_rows(tmp_path, REVIEW_PAGES, rows)
+    expected = [("a", 3, 2, times[4], "no_html"), ("a", 4, 0, None, "never_fetched")]
+    expected += [("a", 5, 2, times[6], "no_articles"), ("a", 6, 1, times[8], "no_articles")]
+    expected += [("A", page, 0, None, "never_fetched") for page in range(1, 463)]
+    assert_same_rows(queries.reviews_crawl_gaps(spark, str(tmp_path)), expected)
+    monkeypatch.setattr(crawl, "RUN_PAGES", 4)
+    in_range = [row for row in expected if 5 <= row[1] <= 17]
+    assert_same_rows(queries.reviews_crawl_gaps(spark, str(tmp_path), 5, 17), in_range)
+
+
+@pytest.mark.parametrize("query", [queries.reviews_trend_job, queries.reviews_crawl_gaps])
+def test_no_pages_give_no_trends_and_no_gaps(spark, empty_source, query):
+    assert query(spark, empty_source).collect() == []
