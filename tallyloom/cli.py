@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -57,12 +57,13 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         for option in _options(job):
             flag = f"--{option.name.replace('_', '-')}"
             value_type = (get_args(option.annotation) or [option.annotation])[0]
+            values = {"type": value_type, "nargs": "+" if get_origin(option.annotation) is Sequence else None}
             if value_type is bool:
                 command.add_argument(flag, action="store_true")
             elif option.name in required_options(job):
-                command.add_argument(flag, type=value_type, required=True)
+                command.add_argument(flag, required=True, **values)
             else:
-                command.add_argument(flag, type=value_type, default=option.default, help="(default: %(default)s)")
+                command.add_argument(flag, default=option.default, help="(default: %(default)s)", **values)
     return parser
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.ml.model import KINDS, Model
@@ -12,20 +12,25 @@ from tallyloom.ml.training import TrainingSet
 from tallyloom.session import run_together, small_table
 
 
-def regression_metrics(predictions: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """``test_rows``, mean absolute error ``mae`` and ``r2``, overall or per group, in one pass.
+def metric_columns(label: str, predicted: str = "predicted") -> list[Column]:
+    """The aggregates ``test_rows``, mean absolute error ``mae`` and ``r2``.
 
     ``r2`` compares the squared errors with those of predicting the group's own mean label, so it can be
     negative, and it is null where the label is constant.
     """
     actual = F.col(label).cast("double")
-    error = actual - F.col("predicted")
+    error = actual - F.col(predicted)
     explained = 1 - F.try_divide(F.avg(error * error), F.var_pop(actual))
-    return predictions.groupBy(*by).agg(
+    return [
         F.count("*").alias("test_rows"),
         F.avg(F.abs(error)).alias("mae"),
         F.when(F.min(actual) < F.max(actual), explained).alias("r2"),
-    )
+    ]
+
+
+def regression_metrics(predictions: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`metric_columns`, overall or per group, in one pass."""
+    return predictions.groupBy(*by).agg(*metric_columns(label))
 
 
 @dataclass(frozen=True)

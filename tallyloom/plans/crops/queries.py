@@ -5,6 +5,8 @@ folder under ``spark.checkpoint.dir``. Models see only complete, distinct observ
 from the training rows, and are measured on the test rows whose area and item occur in training.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -196,6 +198,13 @@ def crop_decision_tree(spark: SparkSession, source: str, max_depth: int = MAX_DE
     return _held_out(spark, source, "tree", max_depth=max_depth).select("row_id", YIELD.label, "predicted")
 
 
+def crop_tree_tuning_job(
+    spark: SparkSession, source: str, output: str | None = None, depths: Sequence[int] = (4, 8, 12, 16)
+) -> DataFrame:
+    """Compare depth limits of the tree on the held-out observations, and save the best tree for scoring."""
+    return study.tune_and_save(OBSERVATIONS.read(spark, source), output_folder(spark, output), depths)
+
+
 def crop_knn_regression(spark: SparkSession, source: str, k: int = 5) -> DataFrame:
     """Predict each held-out yield as the mean of its exactly nearest training observations."""
     return _with_neighbours(_held_out(spark, source, "knn", k=k))
@@ -238,7 +247,18 @@ def crop_predictions_ridge(spark: SparkSession, source: str, output: str | None
     return crop_predictions(spark, source, output, kind="ridge")
 
 
-def crop_scoring_job(spark: SparkSession, source: str, model: str, output: str | None = None) -> DataFrame:
-    """Store the answers of a model saved earlier to each prediction request, marking those it cannot score."""
+def crop_scoring_job(
+    spark: SparkSession, source: str, model: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Store the answers of a model saved earlier to each prediction request, marking those it cannot score.
+
+    A named model is only read, and one that is missing or half-saved is an error. If none is named, the tree of
+    :func:`crop_training_job` is first fitted on the CSV lines and saved under ``training`` in the output.
+    """
+    folder = output_folder(spark, output)
+    if model is None:
+        model = f"{folder}/training/model"
+        observations = study.observations_from_lines(CSV_LINES.read(spark, source), f"{folder}/training")
+        study.fit_and_save(observations, model, "tree")
     answers = study.score_requests(spark, model, REQUESTS.read(spark, source))
-    return StoredTable(spark, f"{output_folder(spark, output)}/predictions").replace(answers)
+    return StoredTable(spark, f"{folder}/predictions").replace(answers)

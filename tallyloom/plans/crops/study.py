@@ -1,6 +1,6 @@
 """The yield study: cleaning and profiling observations, comparing models and keeping one for scoring."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from tallyloom.ml.model import KINDS, Model
 from tallyloom.ml.problem import train_and_test, with_split
 from tallyloom.ml.training import TrainingSet
 from tallyloom.ml.tree import MAX_DEPTH
+from tallyloom.ml.tuning import search_depths
 from tallyloom.operators import profiling
 from tallyloom.operators.cleaning import drop_duplicate_rows, nan_to_null
 from tallyloom.plans.crops.ingest import load_observations
@@ -19,6 +20,11 @@ from tallyloom.session import materialize, run_together
 from tallyloom.sources.stored import StoredTable
 
 
+def observations_from_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Load CSV lines into ``folder`` and return the observations, each with its line's id as ``row_id``."""
+    return load_observations(lines, folder).withColumnRenamed("line_id", "row_id").drop("file_name")
+
+
 def distinct_observations(observations: DataFrame) -> DataFrame:
     """The first of each set of observations that differ only in ``row_id``, with NaN turned into null."""
     return drop_duplicate_rows(nan_to_null(observations), "row_id")
@@ -49,6 +55,17 @@ def fit_and_save(observations: DataFrame, model_path: str, kind: str, max_depth:
     Model.fit(kind, training, **settings).save(observations.sparkSession, model_path, check_rows=test)
 
 
+def tune_and_save(observations: DataFrame, folder: str, depths: Sequence[int]) -> DataFrame:
+    """Save the best tree as ``model`` and store ``depth_metrics``; returns every tree's prediction for every row."""
+    spark, examples = observations.sparkSession, materialize(split_examples(observations))
+    train, test = train_and_test(examples)
+    search = search_depths(TrainingSet(YIELD, train), test, depths)
+    search.best.save(spark, f"{folder}/model", check_rows=test)
+    StoredTable(spark, f"{folder}/depth_metrics").replace(search.report)
+    saved = (F.col("max_depth") == search.best_depth).alias("saved")
+    return search.predict(examples).select("max_depth", "row_id", "split", YIELD.label, "predicted", saved)
+
+
 def score_requests(spark: SparkSession, model_path: str, requests: DataFrame) -> DataFrame:
     """Answer each distinct request from the saved model alone."""
     return Model.load(spark, model_path).score(requests.distinct(), "request_id")
@@ -93,7 +110,7 @@ def compare_and_save(distinct: DataFrame, folder: str, kept_kind: str, max_depth
 
 def run_study(lines: DataFrame, folder: str, kept_kind: str = "tree", max_depth: int = MAX_DEPTH) -> DataFrame:
     """From CSV lines to stored observations, profile, leaderboard and model; returns the leaderboard."""
-    observations = load_observations(lines, folder).withColumnRenamed("line_id", "row_id").drop("file_name")
+    observations = observations_from_lines(lines, folder)
     distinct = materialize(distinct_observations(observations))
     steps = {
         "profile": lambda: store_profile(observations, distinct, f"{folder}/profile"),

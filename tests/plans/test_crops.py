@@ -9,6 +9,7 @@ from tallyloom.plans.crops import queries, study
 from tallyloom.plans.crops.tables import CSV_LINES, OBSERVATIONS, REQUESTS, YIELD
 from tallyloom.sources.stored import StoredTable
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.failures import stopped_while_writing
 from tests.support.models import Design, metrics
 from tests.support.tables import read_rows, write_rows
 
@@ -210,6 +211,8 @@ def test_the_whole_study(spark, larger_source, tmp_path):
     assert board["Ridge"][2:5] == pytest.approx(metrics(test.hg_ha_yield, design.predict(design.ridge(1), test)))
     assert_a_good_tree(board["Decision Tree"].mae, board["Decision Tree"].r2, design, test)
     assert Model.load(spark, f"{tmp_path}/model").kind == "tree"
+    answers = queries.crop_scoring_job(spark, larger_source, f"{tmp_path}/model")
+    assert by_id(queries.crop_scoring_job(spark, larger_source)).equals(by_id(answers))
 
     stored = {
         "rejected_lines": sql.REJECTED_LINES,
@@ -222,3 +225,45 @@ def test_the_whole_study(spark, larger_source, tmp_path):
     for name, expected in stored.items():
         table = StoredTable(spark, f"{tmp_path}/{name}").read()
         assert_matches_sql(table, f"{as_observations} FROM ({expected})", larger_source)
+
+
+def test_tuning_saves_the_tree_with_the_least_test_error(spark, larger_source, tmp_path):
+    design, test = design_and_test(larger_source)
+    rows = queries.crop_tree_tuning_job(spark, larger_source, str(tmp_path)).toPandas()
+    report = by_id(StoredTable(spark, f"{tmp_path}/depth_metrics").read())
+    assert list(report.index) == sorted(set(rows.max_depth)) == [4, 8, 12, 16]
+    for depth, tree in rows.set_index("row_id").sort_index().groupby("max_depth"):
+        fitted, held_out = tree[tree.split == "train"], tree[tree.split == "test"]
+        assert fitted.index.equals(design.train.index) and held_out.index.equals(test.index)
+        leaves = fitted.groupby("predicted").hg_ha_yield.mean()
+        assert len(leaves) <= 2**depth and list(leaves) == pytest.approx(list(leaves.index))
+        assert tuple(report.loc[depth])[:3] == pytest.approx(metrics(test.hg_ha_yield, held_out.predicted))
+
+    errors = ((rows.hg_ha_yield - rows.predicted) ** 2).groupby([rows.split, rows.max_depth]).sum()
+    best = errors["test"].idxmin()
+    assert (errors["train"].diff().dropna() < 0).all() and report.r2[best] >= 0.8
+    assert rows.saved.equals(rows.max_depth == best) and list(report.index[report.saved]) == [best]
+    reloaded = by_id(Model.load(spark, f"{tmp_path}/model").predict(queries.crop_split(spark, larger_source)))
+    assert reloaded.predicted.equals(rows[rows.saved].set_index("row_id").sort_index().predicted)
+
+
+def test_trees_that_predict_alike_tie_and_the_lowest_limit_wins(spark, tmp_path):
+    observed = dict.fromkeys(OBSERVATIONS.columns) | dict.fromkeys(YIELD.numeric, 1)
+    rows = [
+        observed | {"row_id": n, "year": n, "area": "A", "item": "xy"[n % 2], YIELD.label: 7 + n % 2} for n in range(60)
+    ]
+    write_rows(tmp_path, OBSERVATIONS, [list(row.values()) for row in rows])
+    result = queries.crop_tree_tuning_job(spark, str(tmp_path), depths=[3, 0, 2, 3]).toPandas()
+    assert result.groupby("max_depth").saved.sum().to_dict() == {0: 0, 2: 60, 3: 0}
+
+
+def test_scoring_refuses_a_missing_or_half_saved_model(spark, source, empty_source, tmp_path):
+    with stopped_while_writing("model"):
+        queries.crop_tree_tuning_job(spark, empty_source, str(tmp_path))
+    for model in ("model", "absent"):
+        with pytest.raises(FileNotFoundError):
+            queries.crop_scoring_job(spark, source, f"{tmp_path}/{model}", f"{tmp_path}/answers")
+    assert [path.name for path in tmp_path.iterdir()] == ["model"]
+
+    assert queries.crop_tree_tuning_job(spark, empty_source, str(tmp_path)).collect() == []
+    assert set(by_id(queries.crop_scoring_job(spark, source, f"{tmp_path}/model")).status) == {"missing", "unseen"}

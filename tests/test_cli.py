@@ -1,3 +1,5 @@
+from collections.abc import Sequence
+
 import pytest
 
 from tallyloom.cli import JOBS, main
@@ -18,6 +20,18 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_missing_option_is_named(capsys):
+    def score(spark, source, model: str):
+        """A job that cannot do without its option."""
+
     with pytest.raises(SystemExit):
-        main(["crop_scoring_job", "anywhere"])
+        main(["score", "anywhere"], {"score": score})
     assert "--model" in capsys.readouterr().err
+
+
+def test_an_option_can_take_several_values(spark, capsys):
+    def total(spark, source, depths: Sequence[int] = (1,)):
+        """A job with a list among its options."""
+        return spark.range(sum(depths), sum(depths) + 1)
+
+    main(["total", "anywhere", "--depths", "700", "77"], {"total": total})
+    assert "777" in capsys.readouterr().out
