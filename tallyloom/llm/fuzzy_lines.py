@@ -17,7 +17,11 @@ from tallyloom.llm.linking import Matcher, connect, with_group
 # Votes are counted in the eight bytes of an integer at once. A line with more distinct words than a byte can count
 # is fingerprinted in equal parts, any of which may bring it together with another line.
 PART_WORDS = 127
+# Before that, this many words at a time are counted in half bytes, so that few rows reach the aggregate.
+_BATCH_WORDS = 7
 _EVERY_BYTE = 0x0101010101010101
+_EVERY_HALF = 0x1111111111111111
+_LOW_HALVES = 0x0F0F0F0F0F0F0F0F
 _SEPARATORS = listed(character for character in map(chr, range(128)) if not character.isalnum() and character != " ")
 # When two lines are aligned word by word, a word is sought among this many next ones of the other line.
 _LOOKAHEAD = 4
@@ -39,6 +43,39 @@ def _majority(votes: list[Column], voters: Column) -> Column:
     return reduce(lambda bits, more: bits.bitwiseOR(more), [F.shiftleft(bits, k) for k, bits in enumerate(won)])
 
 
+def _in_batches(lines: DataFrame) -> DataFrame:
+    """A row for each batch of a line's ``features``, with its ``part``, its ``start`` and its number of ``voters``."""
+    size, part = F.size("features"), F.col("part")
+    count = F.ceil(size / PART_WORDS).cast("int")
+
+    def first_word(number: Column) -> Column:
+        """The word on a cut goes to the part in which its middle lies."""
+        on_cut = (number.cast("double") * size / count).cast("int")
+        return on_cut + ((on_cut + 0.5) * (count / size) < number).cast("int")
+
+    # With an inner explode, Spark would compute the features once more to filter out the empty ones.
+    parts = lines.withColumn("part", F.explode_outer(F.when(size > 0, F.sequence(F.lit(0), count - 1))))
+    ended = parts.where(part.isNotNull()).withColumn("end", first_word(part + 1))
+    starts = F.sequence(first_word(part), F.col("end") - 1, F.lit(_BATCH_WORDS))
+    voters = F.least(F.col("end") - F.col("start"), F.lit(_BATCH_WORDS))
+    return ended.withColumn("start", F.explode_outer(starts)).withColumn("voters", voters)
+
+
+def _with_votes(batches: DataFrame, hashes: int) -> DataFrame:
+    """Add ``votes_<seed>_<k>``, whose half byte ``h`` counts the batch's words with bit ``4 h + k`` in their hash."""
+    places, seeds = range(_BATCH_WORDS), range(hashes)
+    words = {f"word_{n}": F.xxhash64(F.get("features", F.col("start") + n)) for n in places}
+    seeded = {
+        f"hash_{seed}_{n}": F.expr(f"if({n} < voters, xxhash64(word_{n}, {seed}), 0)") for seed in seeds for n in places
+    }
+    votes = {
+        f"votes_{seed}_{k}": F.expr(" + ".join(f"(shiftright(hash_{seed}_{n}, {k}) & {_EVERY_HALF})" for n in places))
+        for seed in seeds
+        for k in range(4)
+    }
+    return batches.withColumns(words).withColumns(seeded).withColumns(votes)
+
+
 def fingerprint_lines(rows: DataFrame, hashes: int) -> DataFrame:
     """A row for each ``part`` of each line with words in the rows' ``text``, with ``doc`` and ``line_no``.
 
@@ -49,20 +86,14 @@ def fingerprint_lines(rows: DataFrame, hashes: int) -> DataFrame:
     lines = numbered.select("*", _numbered_lines()).withColumns(
         {"digest": F.xxhash64("line"), "check": F.hash("line"), "features": F.array_distinct(_words(F.col("line")))}
     )
-    parts_per_word = F.try_divide(F.ceil(F.size("features") / PART_WORDS), F.size("features"))
-    words = lines.withColumn("share", parts_per_word).select("*", F.posexplode_outer("features").alias("place", "word"))
-    hashed = words.where("word IS NOT NULL").withColumns(
-        {"part": ((F.col("place") + 0.5) * F.col("share")).cast("int"), "hash": F.xxhash64("word")}
-    )
-    seeded = hashed.withColumns({f"hash_{seed}": F.xxhash64("hash", F.lit(seed)) for seed in range(hashes)})
 
     def simhash(seed: int) -> Column:
-        votes = [F.sum(F.shiftright(f"hash_{seed}", k).bitwiseAND(_EVERY_BYTE)) for k in range(8)]
-        return _majority(votes, F.count("*")).alias(f"simhash_{seed}")
+        votes = [F.sum(F.shiftright(f"votes_{seed}_{k % 4}", k - k % 4).bitwiseAND(_LOW_HALVES)) for k in range(8)]
+        return _majority(votes, F.sum("voters")).alias(f"simhash_{seed}")
 
     doc_fields = rows.select("doc.*").columns
-    voted = seeded.groupBy("row", "line_no", "part", "digest", "check", *doc_fields).agg(*map(simhash, range(hashes)))
-    return voted.withColumn("doc", F.struct(*doc_fields)).drop("row", *doc_fields)
+    by_part = _with_votes(_in_batches(lines), hashes).groupBy("row", "line_no", "part", "digest", "check", *doc_fields)
+    return by_part.agg(*map(simhash, range(hashes))).withColumn("doc", F.struct(*doc_fields)).drop("row", *doc_fields)
 
 
 def _shared_blocks(lines: DataFrame, hashes: int) -> DataFrame:
