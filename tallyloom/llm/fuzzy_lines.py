@@ -29,7 +29,7 @@ _PIECE_CHARACTERS = 1_000
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), f"[{_SEPARATORS}]", " "), " "), "")
+    return F.regexp_extract_all(F.lower(line), F.lit(f"[^ {_SEPARATORS}]+"), 0)
 
 
 def _numbered_lines() -> Column:
