@@ -105,8 +105,17 @@ def _shared_blocks(lines: DataFrame, hashes: int) -> DataFrame:
     return store(likely_among(blocks, shared, "bucket").join(shared, "bucket"))
 
 
+def _replaced_characters(first: Column, second: Column) -> Column:
+    """A cheap upper bound on the edit distance: each word that differs from the one in its place is rewritten."""
+
+    def edits(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+
+    return F.aggregate(F.zip_with(F.split(first, " "), F.split(second, " "), edits), F.lit(0), lambda a, b: a + b)
+
+
 def _unaligned_characters(longer: Column, shorter: Column) -> Column:
-    """An upper bound on the edit distance, in linear time: all but the words that a greedy alignment pairs up."""
+    """A bound that allows for added words, in linear time: all but the words that a greedy alignment pairs up."""
 
     def aligned(others: Column) -> Column:
         def step(done: Column, word: Column) -> Column:
@@ -153,7 +162,8 @@ def _edit_matcher(rows: DataFrame, candidates: DataFrame, percent: int) -> Match
     def matches(first: Column, second: Column) -> Column:
         limit = allowed_edits(F.length(first), F.length(second))
         bound = F.when(F.length(first) >= F.length(second), _unaligned_characters(first, second))
-        is_surely_close = bound.otherwise(_unaligned_characters(second, first)) <= limit
+        aligned = bound.otherwise(_unaligned_characters(second, first))
+        is_surely_close = (first == second) | (_replaced_characters(first, second) <= limit) | (aligned <= limit)
         is_close = F.call_function("levenshtein", first, second, limit) >= 0
         return F.when(is_surely_close, True).when(_edits_by_piece(first, second) <= limit, True).otherwise(is_close)
 
