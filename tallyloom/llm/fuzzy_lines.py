@@ -1,27 +1,31 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus, with built-in Spark functions only.
 
-A line is normalised to its lower-case words, without ASCII punctuation, and gets a SimHash of its distinct words. The
-fingerprint is cut into blocks, so by the pigeonhole principle two that differ in fewer bits than there are blocks agree
-in one. Two lines link if they agree in a block and their edit similarity is high enough. Blocks are wide enough that
-unrelated lines seldom meet. The price is that a changed word goes unnoticed more often the shorter the line is.
+A line is normalised to its lower-case words, without ASCII punctuation. Two lines link if their edit similarity is high
+enough, and every such link is found. All distinct lines whose lengths allow a link meet, and lower bounds on the edit
+distance spare most pairs its computation. The price is work that grows with the square of the distinct lines: edits to
+a fifth of a line can change most of its n-grams, so no short fingerprint is sure to bring its repeats together.
 """
 
-from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.frames import Carried, let, likely_among, listed, store
-from tallyloom.llm.linking import Matcher, connect, with_group
-
-# Votes are counted in the eight bytes of an integer at once. A line with more distinct words than a byte can count
-# is fingerprinted in equal parts, any of which may bring it together with another line.
-PART_WORDS = 127
-# Before that, this many words at a time are counted in half bytes, so that few rows reach the aggregate.
-_BATCH_WORDS = 7
-_EVERY_BYTE = 0x0101010101010101
-_EVERY_HALF = 0x1111111111111111
-_LOW_HALVES = 0x0F0F0F0F0F0F0F0F
+from tallyloom.functions.columns import with_computed_once
+from tallyloom.llm.frames import Carried, let, listed, store
+from tallyloom.llm.linking import stars
+from tallyloom.session import shuffle_partitions, small_table
+
+# A task compares a lane of longer lines, which it holds in memory, with a lane of shorter ones.
+LONG_LANE_CHARACTERS = 4_000_000
+SHORT_LANE_CHARACTERS = 500_000
+_BAND_RATIO = 1.25
+_COUNTED = ascii_lowercase + " "
+_CHUNK_CHARACTERS = 4
+# A chunk can move across about this many zones. Finer zones and more flags rule out more pairs; no result changes.
+_ZONES_IN_REACH = 4
+_FLAGS_PER_CHARACTER = 128
+_MAX_FLAGS = 1 << 20
 _SEPARATORS = listed(character for character in map(chr, range(128)) if not character.isalnum() and character != " ")
 # When two lines are aligned word by word, a word is sought among this many next ones of the other line.
 _LOOKAHEAD = 4
@@ -36,75 +40,6 @@ def _numbered_lines() -> Column:
     return F.posexplode(F.split("text", "\n")).alias("line_no", "line")
 
 
-def _majority(votes: list[Column], voters: Column) -> Column:
-    """The bits that over half of the voters set. Byte ``b`` of ``votes[k]`` counts bit ``8 b + k``."""
-    to_sixty_four = (63 - F.shiftright(voters, 1)) * _EVERY_BYTE
-    won = [F.shiftright(counts + to_sixty_four, 6).bitwiseAND(_EVERY_BYTE) for counts in votes]
-    return reduce(lambda bits, more: bits.bitwiseOR(more), [F.shiftleft(bits, k) for k, bits in enumerate(won)])
-
-
-def _in_batches(lines: DataFrame) -> DataFrame:
-    """A row for each batch of a line's ``features``, with its ``part``, its ``start`` and its number of ``voters``."""
-    size, part = F.size("features"), F.col("part")
-    count = F.ceil(size / PART_WORDS).cast("int")
-
-    def first_word(number: Column) -> Column:
-        """The word on a cut goes to the part in which its middle lies."""
-        on_cut = (number.cast("double") * size / count).cast("int")
-        return on_cut + ((on_cut + 0.5) * (count / size) < number).cast("int")
-
-    # With an inner explode, Spark would compute the features once more to filter out the empty ones.
-    parts = lines.withColumn("part", F.explode_outer(F.when(size > 0, F.sequence(F.lit(0), count - 1))))
-    ended = parts.where(part.isNotNull()).withColumn("end", first_word(part + 1))
-    starts = F.sequence(first_word(part), F.col("end") - 1, F.lit(_BATCH_WORDS))
-    voters = F.least(F.col("end") - F.col("start"), F.lit(_BATCH_WORDS))
-    return ended.withColumn("start", F.explode_outer(starts)).withColumn("voters", voters)
-
-
-def _with_votes(batches: DataFrame, hashes: int) -> DataFrame:
-    """Add ``votes_<seed>_<k>``, whose half byte ``h`` counts the batch's words with bit ``4 h + k`` in their hash."""
-    places, seeds = range(_BATCH_WORDS), range(hashes)
-    words = {f"word_{n}": F.xxhash64(F.get("features", F.col("start") + n)) for n in places}
-    seeded = {
-        f"hash_{seed}_{n}": F.expr(f"if({n} < voters, xxhash64(word_{n}, {seed}), 0)") for seed in seeds for n in places
-    }
-    votes = {
-        f"votes_{seed}_{k}": F.expr(" + ".join(f"(shiftright(hash_{seed}_{n}, {k}) & {_EVERY_HALF})" for n in places))
-        for seed in seeds
-        for k in range(4)
-    }
-    return batches.withColumns(words).withColumns(seeded).withColumns(votes)
-
-
-def fingerprint_lines(rows: DataFrame, hashes: int) -> DataFrame:
-    """A row for each ``part`` of each line with words in the rows' ``text``, with ``doc`` and ``line_no``.
-
-    ``digest`` and ``check`` identify the line as it was written, and ``simhash_<n>`` are ``hashes`` times 64 bits.
-    """
-    # The row number keeps the votes of repeated rows apart. No result depends on its value.
-    numbered = rows.select("doc.*", "text", F.monotonically_increasing_id().alias("row"))
-    lines = numbered.select("*", _numbered_lines()).withColumns(
-        {"digest": F.xxhash64("line"), "check": F.hash("line"), "features": F.array_distinct(_words(F.col("line")))}
-    )
-
-    def simhash(seed: int) -> Column:
-        votes = [F.sum(F.shiftright(f"votes_{seed}_{k % 4}", k - k % 4).bitwiseAND(_LOW_HALVES)) for k in range(8)]
-        return _majority(votes, F.sum("voters")).alias(f"simhash_{seed}")
-
-    doc_fields = rows.select("doc.*").columns
-    by_part = _with_votes(_in_batches(lines), hashes).groupBy("row", "line_no", "part", "digest", "check", *doc_fields)
-    return by_part.agg(*map(simhash, range(hashes))).withColumn("doc", F.struct(*doc_fields)).drop("row", *doc_fields)
-
-
-def _shared_blocks(lines: DataFrame, hashes: int) -> DataFrame:
-    """The 32-bit blocks that several lines have, as buckets."""
-    halves = [F.shiftrightunsigned(F.shiftleft(f"simhash_{n // 2}", 32 * (n % 2)), 32) for n in range(2 * hashes)]
-    numbered = F.array(*[half + (number << 32) for number, half in enumerate(halves)])
-    blocks = lines.select("id", F.explode(numbered).alias("bucket"), (-F.col("count")).alias("rank"))
-    shared = store(blocks.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return store(likely_among(blocks, shared, "bucket").join(shared, "bucket"))
-
-
 def _replaced_characters(first: Column, second: Column) -> Column:
     """A cheap upper bound on the edit distance: each word that differs from the one in its place is rewritten."""
 
@@ -147,61 +82,145 @@ def _edits_by_piece(first: Column, second: Column) -> Column:
     return let(F.ceil(F.length(first) / _PIECE_CHARACTERS).cast("int"), lambda count: F.when(count > 1, edits(count)))
 
 
-def _edit_matcher(rows: DataFrame, candidates: DataFrame, percent: int) -> Matcher:
-    """Reads the candidate lines back from their first occurrence, so that no other line's text is shuffled."""
-    wanted = candidates.select("id", "first.*")
-    lines = likely_among(rows, wanted, "doc").select("doc", _numbered_lines())
-    place = ["doc", "line_no"]
-    found = likely_among(lines, wanted, *place).dropDuplicates(place).join(wanted, place)
-    contents = found.select("id", F.concat_ws(" ", _words(F.col("line"))).alias("content"))
-    items = store(contents.withColumn("summary", F.length("content")))
+def _is_within(longer: Column, shorter: Column, limit: Column) -> Column:
+    """Whether the edit distance is at most ``limit``. For long lines the upper bounds are tried first."""
+    is_surely_close = (F.length(longer) > _PIECE_CHARACTERS) & (
+        (_replaced_characters(longer, shorter) <= limit) | (_unaligned_characters(longer, shorter) <= limit)
+    )
+    is_close_by_piece = (limit > _PIECE_CHARACTERS) & (_edits_by_piece(longer, shorter) <= limit)
+    is_close = F.call_function("levenshtein", longer, shorter, limit) >= 0
+    return F.when(is_surely_close, True).when(is_close_by_piece, True).otherwise(is_close)
+
+
+def _allowed_edits(length: Column, percent: int) -> Column:
+    return (length.cast("bigint") * (100 - percent) / 100).cast("int")
+
+
+def _described(lines: DataFrame, side: str) -> DataFrame:
+    """The lines with their count of each letter, under names that begin with ``side``."""
+    counts = [F.octet_length("content") - F.octet_length(F.replace("content", F.lit(letter))) for letter in _COUNTED]
+    counted = lines.withColumns({f"count_{place}": count for place, count in enumerate(counts)})
+    return counted.toDF(*[f"{side}_{name}" for name in counted.columns])
 
-    def allowed_edits(first_length: Column, second_length: Column) -> Column:
-        return (F.greatest(first_length, second_length).cast("bigint") * (100 - percent) / 100).cast("int")
 
-    def matches(first: Column, second: Column) -> Column:
-        limit = allowed_edits(F.length(first), F.length(second))
-        bound = F.when(F.length(first) >= F.length(second), _unaligned_characters(first, second))
-        aligned = bound.otherwise(_unaligned_characters(second, first))
-        is_surely_close = (first == second) | (_replaced_characters(first, second) <= limit) | (aligned <= limit)
-        is_close = F.call_function("levenshtein", first, second, limit) >= 0
-        return F.when(is_surely_close, True).when(_edits_by_piece(first, second) <= limit, True).otherwise(is_close)
+def _surplus_letters() -> Column:
+    """A lower bound on the edit distance: an edit takes at most one letter from the longer line."""
+    return F.expr(" + ".join(f"greatest(long_count_{n} - short_count_{n}, 0)" for n in range(len(_COUNTED))))
 
-    return Matcher(items, lambda first, second: F.abs(first - second) <= allowed_edits(first, second), matches)
+
+def _zone(place: Column, side: str) -> Column:
+    """Places count from the middle of a line, from where ``k`` edits move a character by at most ``k / 2``."""
+    return F.floor((place - F.col(f"{side}_length") / 2) / F.col("zone_width"))
+
+
+def _flag(chunk: Column, zone: Column) -> Column:
+    return F.pmod(F.hash(chunk, zone), F.col("n_flags"))
+
+
+def _chunk_flags() -> Column:
+    """The longer line cut into chunks, each as the number of the flag for its characters and its zone."""
+    chunks = F.regexp_extract_all("long_content", F.lit(f"(?s).{{{_CHUNK_CHARACTERS}}}"), 0)
+    return F.transform(chunks, lambda chunk, number: _flag(chunk, _zone(number * _CHUNK_CHARACTERS, "long")))
+
+
+def _offered_flags(percent: int) -> Column:
+    """``n_flags`` booleans, set for each chunk in the shorter line and each zone that it could have come from."""
+    longest = F.least("longest", F.floor(F.col("short_length").cast("bigint") * 100 / percent))
+    chunks = F.regexp_extract_all("short_content", F.lit(f"(?s)(?=(.{{{_CHUNK_CHARACTERS}}}))."), 1)
+
+    def numbers(reach: Column) -> Column:
+        def in_reach(chunk: Column, place: Column) -> Column:
+            zones = F.sequence(_zone(place - reach, "short"), _zone(place + reach, "short"))
+            return F.transform(zones, lambda zone: _flag(chunk, zone))
+
+        own = F.array_distinct(F.flatten(F.transform(chunks, in_reach)))
+        return F.sort_array(F.concat(own, F.array("n_flags")))
+
+    def spread(ordered: Column) -> Column:
+        def up_to(number: Column, place: Column) -> Column:
+            gap = number - F.coalesce(F.get(ordered, place - 1), F.lit(-1)) - 1
+            return F.concat(F.array_repeat(F.lit(False), gap), F.array(F.lit(True)))
+
+        return F.flatten(F.transform(ordered, up_to))
+
+    return let(let(_allowed_edits(longest, percent) / 2, numbers), spread)
+
+
+def _broken_chunks() -> Column:
+    """Another lower bound, if the lines link: each chunk that the shorter line does not offer took an edit."""
+    return F.size("chunks") - F.size(F.filter("chunks", lambda number: F.col("offered")[number]))
+
+
+def _band_pairs(lines: DataFrame, percent: int) -> tuple[DataFrame, int]:
+    """The pairs of length bands that can hold a link, and how many pairs of lanes they have in all."""
+    sizes = F.min("length").alias("shortest"), F.max("length").alias("longest"), F.sum("length").alias("characters")
+    bands = lines.groupBy("band").agg(*sizes).collect()
+    pairs, tiles = [], 0
+    for long in bands:
+        zone_width = 1 + long.longest * (100 - percent) // (100 * _ZONES_IN_REACH)
+        n_flags = min(_FLAGS_PER_CHARACTER * long.longest, _MAX_FLAGS)
+        for short in bands:
+            if short.band <= long.band and 100 * short.longest >= percent * long.shortest:
+                lanes = -(-long.characters // LONG_LANE_CHARACTERS), -(-short.characters // SHORT_LANE_CHARACTERS)
+                pairs.append((long.band, short.band, *lanes, long.longest, zone_width, n_flags))
+                tiles += lanes[0] * lanes[1]
+    names = "long_band", "short_band", "long_lanes", "short_lanes", "longest", "zone_width", "n_flags"
+    return small_table(lines.sparkSession, pairs, ", ".join(f"{name} int" for name in names)), tiles
+
+
+def _links(lines: DataFrame, percent: int) -> DataFrame:
+    """Every link between distinct lines, as the pair (``high``, ``low``) of their ``first`` occurrences."""
+    pairs, tiles = _band_pairs(lines, percent)
+    tile = ["long_band", "short_band", "long_lane", "short_lane"]
+
+    def dealt(side: str, other: str) -> DataFrame:
+        return (
+            _described(lines, side)
+            .join(F.broadcast(pairs), f"{side}_band")
+            .withColumn(f"{side}_lane", F.pmod(F.hash(f"{side}_first"), F.col(f"{side}_lanes")))
+            .withColumn(f"{other}_lane", F.explode(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1)))
+            .repartition(max(tiles, shuffle_partitions(lines.sparkSession)), *tile)
+        )
+
+    # The flags are large, so they are made after the shuffle and stream through a join that does not sort them.
+    longer = dealt("long", "short").withColumn("chunks", _chunk_flags()).hint("shuffle_hash")
+    shorter = dealt("short", "long").withColumn("offered", _offered_flags(percent))
+    limit, excess = _allowed_edits(F.col("long_length"), percent), F.col("long_length") - F.col("short_length")
+    is_link = (
+        F.when((excess < 0) | (excess > limit), False)
+        .when((excess == 0) & (F.col("long_content") <= F.col("short_content")), False)
+        .when(_surplus_letters() > limit, False)
+        .when(_broken_chunks() > limit, False)
+        .otherwise(_is_within(F.col("long_content"), F.col("short_content"), limit))
+    )
+    ends = "long_first", "short_first"
+    linked = shorter.join(longer, tile).where(is_link)
+    return linked.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
 
 
-def drop_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 80, blocks: int = 4
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Keep one occurrence of each connected group of lines in the text column; add ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds. Lines that are equal once normalised always link. Others link if their fingerprints agree
-    in one of ``blocks`` blocks of 32 bits and their edit distance is at most ``100 - percent`` percent of the longer;
-    more blocks find more links. The occurrence with the smallest id, then the earliest line, stays as it was written.
+    Lines end at line feeds. Two lines link if, once normalised, their edit distance is at most ``100 - percent``
+    percent of the longer. The occurrence with the smallest id, then the earliest line, stays as it was written.
 
     Lines without words always stay, and so does every row, even if no line is left. A null text stays null and has no
     lines. A null id comes last, and different texts with one id are ordered by their hashes. Rows equal in id and text
-    are one document and get equal results. An empty table stays empty. The input is read three times, so it should be
-    a scan of stored rows.
+    are one document and get equal results. An empty table stays empty. The input is read twice, so it should be a scan
+    of stored rows.
     """
-    if blocks < 2 or blocks % 2 or not 0 < percent <= 100:
-        raise ValueError("blocks must be a positive even number, and the percentage from 1 to 100")
+    if not 0 < percent <= 100:
+        raise ValueError("the percentage must be from 1 to 100")
     given = Carried(docs)
     keyed = given.rows.withColumn("doc", given.identity(id_column, text))
-    rows = keyed.select("doc", given.text(text).alias("text"))
-
-    simhashes = [f"simhash_{seed}" for seed in range(blocks // 2)]
-    distinct = fingerprint_lines(rows, blocks // 2).groupBy("digest", "check", "part", *simhashes)
-    parts = store(distinct.agg(F.min(F.struct("doc", "line_no")).alias("first"), F.count("*").alias("count")))
-    parts = parts.withColumn("id", F.struct("digest", "check"))
-    lines = parts.where("part = 0").select("id", "first")
-    members = _shared_blocks(parts, blocks // 2)
-    candidates = store(likely_among(lines, members, "id").join(members, "id", "left_semi"))
-    grouped = with_group(candidates, connect(members, _edit_matcher(rows, candidates, percent)))
-
-    # A first occurrence stays if it is marked an odd number of times: as no candidate, or as the head of its group.
-    heads = grouped.groupBy("group").agg(F.min("first").alias("first"))
-    marks = lines.select("first.*").union(candidates.select("first.*")).union(heads.select("first.*"))
+    written = keyed.select("doc", given.text(text).alias("text")).select("doc", _numbered_lines())
+    normalised = with_computed_once(written, {"content": F.concat_ws(" ", _words(F.col("line")))})
+    first, length = F.min(F.struct("doc", "line_no")).alias("first"), F.length("content")
+    distinct = normalised.where(length > 0).groupBy("content").agg(first)
+    lines = store(distinct.withColumns({"length": length, "band": F.log(_BAND_RATIO, length).cast("int")}))
+
+    # A first occurrence is marked a second time, and so goes, if its group has an earlier one.
+    marks = lines.select("first.*").union(stars(_links(lines, percent)).select("high.*"))
     cleaned = _with_lines_removed(keyed.join(store(_odd_marks(marks)), "doc", "left"), given, text)
     return given.restore(cleaned, "n_lines", "n_removed")
 

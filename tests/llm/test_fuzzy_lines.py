@@ -1,38 +1,22 @@
+import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import xxhash
+import pytest
 
-from tallyloom.llm.fuzzy_lines import PART_WORDS, drop_repeated_lines
+from tallyloom.llm import fuzzy_lines
+from tallyloom.llm.fuzzy_lines import drop_repeated_lines
 from tallyloom.llm.queries import line_dedup
 from tests.llm.corpus import edited, prose, smallest_reachable, texts_table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
-SPARK_HASH_SEED = 42
-
 
 def normalised(line):
     return " ".join(re.findall(r"[0-9a-z\x80-\U0010ffff]+", line.lower()))
 
 
-def plain_blocks(line):
-    """The numbered 32-bit blocks of the SimHash of each part of a normalised line, voted on bit by bit."""
-    words = list(dict.fromkeys(line.split(" ")))
-    count = -(-len(words) // PART_WORDS)
-    parts = ((np.arange(len(words)) + 0.5) * (count / len(words))).astype(int)
-    blocks = set()
-    once = [xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in words]
-    inner = [xxhash.xxh64_intdigest(value.to_bytes(8, "little"), SPARK_HASH_SEED) for value in once]
-    for seed in range(2):
-        hashes = np.array([xxhash.xxh64_intdigest(seed.to_bytes(4, "little"), value) for value in inner], np.uint64)
-        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 2, 32)
-        for part in range(count):
-            majority = bits[parts == part].mean(axis=0) > 0.5
-            blocks |= {(seed, half, votes.tobytes()) for half, votes in enumerate(majority)}
-    return blocks
-
-
 def edit_distance(one, other):
     steps, letters = np.arange(len(other) + 1), np.array(list(other))
     row = steps
@@ -42,17 +26,26 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def plain_dedup(texts):
+def trigrams(line):
+    counts = Counter(zip(line, line[1:], line[2:]))
+    return {f"{gram}{number}" for gram, count in counts.items() for number in range(count)}
+
+
+def plain_dedup(texts, percent=80):
     firsts = {}
     for key in sorted(texts):
         for number, line in enumerate(texts[key].split("\n")):
             firsts.setdefault(normalised(line), (key, number))
-    blocks = {line: plain_blocks(line) for line in firsts if line}
-    links = [
-        (firsts[one], firsts[other])
-        for one, other in combinations(blocks, 2)
-        if blocks[one] & blocks[other] and 5 * edit_distance(one, other) <= max(len(one), len(other))
-    ]
+    grams = {line: trigrams(line) for line in firsts if line}
+
+    def is_link(shorter, longer):
+        """An edit changes the length by at most one, and at most three trigrams."""
+        limit = len(longer) * (100 - percent) // 100
+        is_possible = len(longer) - len(shorter) <= limit and len(grams[longer] - grams[shorter]) <= 3 * limit
+        return is_possible and edit_distance(shorter, longer) <= limit
+
+    pairs = combinations(sorted(grams, key=len), 2)
+    links = [(firsts[one], firsts[other]) for one, other in pairs if is_link(one, other)]
     staying = set(smallest_reachable(firsts.values(), links).values())
     rows = []
     for key, text in texts.items():
@@ -74,6 +67,31 @@ def test_the_result_equals_comparing_all_pairs_and_most_misspelt_lines_go(spark)
     assert [row.n_removed for row in found[31:]] == [0, 0, 1, 1, 0, 1, 0]
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_every_repeat_up_to_the_edit_limit_goes(spark, monkeypatch, percent):
+    # The lines are made up for the test and deliberately corrupted, up to the limit and one edit beyond it.
+    monkeypatch.setattr(fuzzy_lines, "LONG_LANE_CHARACTERS", 4_000)
+    monkeypatch.setattr(fuzzy_lines, "SHORT_LANE_CHARACTERS", 3_000)
+    chance, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyzé漢\u2028\U0001f600"
+    changes = [
+        lambda line, edits: "".join("0" if n % 4 == 0 and n < 4 * edits else c for n, c in enumerate(line)),
+        lambda line, edits: "".join(c for n, c in enumerate(line) if n % 4 or n >= 4 * edits),
+        lambda line, edits: line[edits:],
+        lambda line, edits: line[:-edits],
+        lambda line, edits: line[edits // 2 :] + "0" * (edits - edits // 2),
+        lambda line, edits: "0" * (edits // 2) + line[: edits // 2 - edits],
+    ]
+    texts = []
+    for beyond in (0, 1):
+        for length in (10, 23, 60, 151, 400):
+            for change in changes:
+                line = "".join(chance.choices(letters, k=length))
+                texts.append(f"{line}\n{change(line, length * (100 - percent) // 100 + beyond)}")
+    found = drop_repeated_lines(texts_table(spark, enumerate(texts)), percent=percent).orderBy("doc_id").collect()
+    assert [row.n_removed for row in found[:30]] == [1] * 30
+    assert_same_rows(found, plain_dedup(dict(enumerate(texts)), percent))
+
+
 def test_odd_rows(spark):
     huge = prose("huge", 50_000)
     rows = [(2, "Hello, world!\n\n--\nhello   WORLD\nÉtat\r"), (None, "état\nlast"), (3, None), (4, "")]
