@@ -2,50 +2,60 @@
 
 This is proportionate-fair (Pfair) scheduling. Block ``j`` of a source with share ``w``, counted from 0, is released
 at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Each slot goes to the released block with the
-earliest deadline, which keeps every source less than one block from its share. The order repeats after one cycle and
-depends on the weights alone, so each row finds its slot by arithmetic, with built-in Spark functions only.
+earliest deadline, which keeps every source less than one block from its share.
+
+Sources of equal weight and length form a team and take its turns in rotation. Each turn's window lies within that of
+the block that takes it, so every source keeps its own bound. Only the order of the teams is worked out in one process,
+a step per slot until it repeats. Sources and rows stay in DataFrames, under built-in Spark functions only.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.frames import Carried, constant, store
-from tallyloom.session import shuffle_partitions
+from tallyloom.operators.joins import join_on_keys
+from tallyloom.session import shuffle_partitions, small_table
 
-# Weights that need a longer cycle than this to be met exactly are taken to the nearest such fraction.
-MAX_CYCLE = 10_000
 RANGES_PER_PARTITION = 4
-
-# The key None stands for a null source and for every source that is not listed.
-Weights = Mapping[str | None, float]
-
-
-def cycle_quotas(weights: Sequence[float]) -> list[int]:
-    """How many slots of one cycle each positive weight gets."""
-    total = sum(map(Fraction, weights))
-    shares = [(Fraction(weight) / total).limit_denominator(MAX_CYCLE**2) for weight in weights]
-    length = min(math.lcm(*[share.denominator if share else MAX_CYCLE for share in shares]), MAX_CYCLE)
-    return [max(1, round(share * length)) for share in shares]
-
-
-def cycle_slots(quotas: Sequence[int]) -> list[list[int]]:
-    """For each quota, the slots that earliest-deadline-first gives it in one cycle; the earlier quota wins a tie."""
-    length = sum(quotas)
-    slots: list[list[int]] = [[] for _ in quotas]
-    by_release, by_deadline = [(0, stream) for stream in range(len(quotas))], []
-    for slot in range(length):
+# The timetable is written out in batches of this many turns, so it is never held in memory whole.
+BATCH_TURNS = 100_000
+_LARGEST_BIGINT = (1 << 63) - 1
+
+# A table has one row per ``source`` with the whole ``amount`` wanted of it. Its weight is the number of blocks that
+# hold this amount, since a partly filled block takes a slot too. In a mapping of weights, the key None stands for a
+# null source and for every source that is not listed.
+Weights = DataFrame | Mapping[str | None, float]
+
+
+def cycle_quotas(weights: Sequence[float | str]) -> list[int]:
+    """The smallest whole numbers in exactly the ratio of the positive weights, as these are written."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    unit = Fraction(math.gcd(*[one.numerator for one in exact]), math.lcm(*[one.denominator for one in exact]))
+    return [int(weight / unit) for weight in exact]
+
+
+def earliest_deadline_first(quotas: Sequence[int], turns: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """The team, turn and slot of each quota's first ``turns``, in order of slots; the earlier quota wins a tie."""
+    length, slot = sum(quotas), 0
+    by_release, by_deadline = [(0, team, 0) for team in range(len(quotas))], []
+    while by_release or by_deadline:
+        if not by_deadline:
+            slot = max(slot, by_release[0][0])
         while by_release and by_release[0][0] <= slot:
-            _, stream = heapq.heappop(by_release)
-            heapq.heappush(by_deadline, (math.ceil((len(slots[stream]) + 1) * length / quotas[stream]), stream))
-        _, stream = heapq.heappop(by_deadline)
-        slots[stream].append(slot)
-        heapq.heappush(by_release, (len(slots[stream]) * length // quotas[stream], stream))
-    return slots
+            _, team, turn = heapq.heappop(by_release)
+            heapq.heappush(by_deadline, (-(-(turn + 1) * length // quotas[team]), team, turn))
+        _, team, turn = heapq.heappop(by_deadline)
+        yield team, turn, slot
+        slot += 1
+        if turn + 1 < turns[team]:
+            heapq.heappush(by_release, ((turn + 1) * length // quotas[team], team, turn + 1))
 
 
 def _amount(given: Carried, size: str | None) -> Column:
@@ -53,47 +63,103 @@ def _amount(given: Carried, size: str | None) -> Column:
 
 
 def balanced_weights(
-    docs: DataFrame, source: str = "source", size: str | None = None, coverage: float = 0.8, max_sources: int = 1_000
-) -> dict[str | None, int]:
+    docs: DataFrame, source: str = "source", size: str | None = None, coverage: float = 0.8
+) -> DataFrame:
     """The most even weights with which a mix holds about ``coverage`` of the corpus or more, repeating nothing.
 
-    Small sources are used up and the large ones share the rest equally. Sources beyond the ``max_sources`` largest,
-    and those too small for one slot of a cycle, are pooled with the null source under the key None.
+    Small sources are used up and the large ones share the rest equally. Every ``source``, null included, has a row
+    with its own ``amount``: how many of its rows, or how much of its ``size``, the mix should hold.
     """
     given = Carried(docs)
-    grouped = given.rows.groupBy(given[source].cast("string").alias("name"))
+    grouped = given.rows.groupBy(given[source].cast("string").alias("source"))
     totals = store(grouped.agg(F.sum(_amount(given, size)).alias("amount")))
-    whole = totals.agg(F.sum("amount")).first()[0] or 0
-    budget = coverage * whole
-    per_slot = max(1.0, budget / MAX_CYCLE)
-    listed = totals.where(F.col("name").isNotNull() & (F.col("amount") >= per_slot))
-    amounts = dict(listed.orderBy(F.desc("amount"), "name").take(max_sources))
-    amounts[None] = whole - sum(amounts.values())
-    weights = {}
-    for place, name in enumerate(sorted(amounts, key=amounts.get)):
-        taken = min(amounts[name], budget / (len(amounts) - place))
-        budget -= taken
-        weights[name] = int(math.ceil(round(taken, 6)) / per_slot)
-    return {name: weight for name, weight in weights.items() if weight}
+    # However many sources share an amount of n, they have fewer than sqrt(2 n) different sizes.
+    sizes = sorted(totals.groupBy("amount").count().collect())
+    budget = Fraction(str(coverage)) * sum(amount * count for amount, count in sizes)
+    sharing, level = sum(count for _, count in sizes), 0
+    for amount, count in sizes:
+        level = math.ceil(budget / sharing)
+        if amount >= level:
+            break
+        budget, sharing = budget - amount * count, sharing - count
+    return totals.select("source", F.least("amount", F.lit(level)).alias("amount"))
 
 
 def _floor_div(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
 
 
-def _with_offsets(rows: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Add the ``amount`` of each ``stream`` that comes before the row by ``draw``, and return each stream's total.
+def _blocks_holding(amount: Column, block_size: int) -> Column:
+    return _floor_div(amount, block_size) + F.signum(amount % block_size).cast("bigint")
+
+
+def _with_offsets(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Add as ``offset`` the ``amount`` of the row's ``key`` that comes before it by ``draw``; also give the totals.
 
-    The draws are cut into ranges that are summed separately, so a large source is spread over all tasks.
+    The draws are cut into ranges that are summed separately, so a large key is spread over all tasks.
     """
     bits = (RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
     ranged = rows.withColumn("range", F.shiftright("draw", 64 - bits))
-    sums = store(ranged.groupBy("stream", "range").agg(F.sum("amount").alias("sum")))
-    earlier = F.sum("sum").over(Window.partitionBy("stream").orderBy("range")) - F.col("sum")
-    within = Window.partitionBy("stream", "range").orderBy("draw", "amount").rowsBetween(Window.unboundedPreceding, 0)
-    placed = ranged.join(sums.select("stream", "range", earlier.alias("earlier")), ["stream", "range"])
+    sums = store(ranged.groupBy(key, "range").agg(F.sum("amount").alias("sum")))
+    earlier = F.sum("sum").over(Window.partitionBy(key).orderBy("range")) - F.col("sum")
+    within = Window.partitionBy(key, "range").orderBy("draw", "amount").rowsBetween(Window.unboundedPreceding, 0)
+    placed = join_on_keys(ranged, sums.select(key, "range", earlier.alias("earlier")), [key, "range"])
     offset = F.col("earlier") + F.sum("amount").over(within) - F.col("amount")
-    return placed.withColumn("offset", offset), dict(sums.groupBy("stream").agg(F.sum("sum")).collect())
+    return placed.withColumn("offset", offset), sums.groupBy(key).agg(F.sum("sum").alias("total"))
+
+
+def _streams(docs: DataFrame, weights: Weights, name: Column, block_size: int) -> tuple[Column, DataFrame]:
+    """The ``stream`` of a source's rows, and each stream's positive ``weight``, as text so that no digit is lost."""
+    if isinstance(weights, DataFrame):
+        weight = _blocks_holding(F.col("amount"), block_size).cast("string")
+        table = weights.select(F.col("source").cast("string").alias("stream"), weight.alias("weight"))
+    else:
+        rows = [(stream, str(weight)) for stream, weight in weights.items()]
+        table = small_table(docs.sparkSession, rows, "stream string, weight string")
+        name = F.when(F.array_contains(constant(list(weights), "array<string>"), name), name)
+    number = F.col("weight").try_cast("double")
+    is_valid = F.every(((number >= 0) & (number < math.inf)).eqNullSafe(True)) & (F.count("*") == 1)
+    if table.groupBy("stream").agg(is_valid.alias("is_valid")).where("NOT is_valid").count():
+        raise ValueError("weights must be finite and not negative, and one per source")
+    return name, table.where(number > 0)
+
+
+def _timetable(streams: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Each stream's ``seat`` in its ``team``, the teams' turns, and the first slot whose source has run out.
+
+    After ``n_turns`` of a team, its turns repeat ``period`` slots later.
+    """
+    spark = streams.sparkSession
+    grouped = streams.groupBy("weight", "blocks").agg(F.count("*").alias("seats"), F.min("stream").alias("name"))
+    teams = sorted(grouped.collect(), key=lambda team: (team.name is not None, team.name))
+    own = cycle_quotas([team.weight for team in teams])
+    quotas = [quota * team.seats for quota, team in zip(own, teams)]
+    # The turn after a team's last block is where it runs out.
+    needed, length = [team.seats * team.blocks + 1 for team in teams], sum(quotas)
+    n_turns, period = (quotas, length) if length <= sum(needed) else (needed, 0)
+    ends = []
+
+    def entries() -> Iterator[tuple[int | None, ...]]:
+        for number, turn, slot in earliest_deadline_first(quotas, n_turns):
+            cycles, last = divmod(needed[number] - 1, n_turns[number])
+            if turn == last:
+                ends.append(cycles * period + slot)
+            block = turn // teams[number].seats
+            times = block * length // own[number], -(-(block + 1) * length // own[number]), slot
+            yield number, turn, *[time if time <= _LARGEST_BIGINT else None for time in times]
+
+    pending, ddl = entries(), "team int, turn bigint, release bigint, deadline bigint, slot bigint"
+    batches = [store(small_table(spark, batch, ddl)) for batch in iter(lambda: list(islice(pending, BATCH_TURNS)), [])]
+    turns = reduce(lambda done, more: done.union(more), batches, small_table(spark, [], ddl))
+    described = small_table(
+        spark,
+        [(n, *team[:3], n_turns[n], period, own[n] / length) for n, team in enumerate(teams)],
+        "team int, weight string, blocks bigint, seats bigint, n_turns bigint, period bigint, share double",
+    )
+    draw = F.when(F.col("stream").isNull(), -_LARGEST_BIGINT - 1).otherwise(F.xxhash64("stream"))
+    members = streams.join(described, ["weight", "blocks"]).withColumns({"draw": draw, "amount": F.lit(1)})
+    seated = _with_offsets(members, "team")[0].withColumnRenamed("offset", "seat")
+    return seated.select("stream", "team", "seat", "seats", "n_turns", "period", "share"), turns, min(ends, default=0)
 
 
 def with_schedule(
@@ -116,45 +182,37 @@ def with_schedule(
 
     Rows of a source without weight have no slot and are not selected. A source without rows leaves its share to the
     others. A null or smaller size counts as 1, and null keys are hashed like any value. Rows that are equal in all
-    ``keys`` take neighbouring places. An empty table stays empty.
+    ``keys`` take neighbouring places. A time too late for 64 bits is null. An empty table stays empty.
     """
-    if block_size < 1 or epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_size and epochs must be at least 1, and weights finite and not negative")
+    if block_size < 1 or epochs < 1:
+        raise ValueError("block_size and epochs must be at least 1")
     given = Carried(docs)
-    names = [None, *sorted(name for name in weights if name is not None)]
-    listed_at = F.array_position(constant(names[1:], "array<string>"), given[source].cast("string"))
+    stream, weighted = _streams(docs, weights, given[source].cast("string"), block_size)
     drawn = {
-        "stream": F.coalesce(listed_at, F.lit(0)).cast("int"),
+        "stream": stream,
         "draw": F.xxhash64(F.lit(seed), *[given[key] for key in keys]),
         "amount": _amount(given, size),
     }
-    placed, totals = _with_offsets(given.rows.withColumns(drawn))
-
-    active = [stream for stream in sorted(totals) if weights.get(names[stream])]
-    quotas = cycle_quotas([weights[names[stream]] for stream in active])
-    length, slots = sum(quotas), dict(zip(active, cycle_slots(quotas)))
-    ends = [] if total_blocks is None else [total_blocks]
-    for stream, own in slots.items():
-        cycles, rest = divmod(-(-epochs * totals[stream] // block_size), len(own))
-        ends.append(cycles * length + own[rest])
-
-    streams = range(len(names))
-    own_slots = constant([slots.get(stream) for stream in streams], "array<array<int>>")[F.col("stream")]
-    own_total = constant([totals.get(stream) for stream in streams], "array<bigint>")[F.col("stream")]
-    quota, block = F.col("quota"), F.col("block")
+    placed, totals = _with_offsets(given.rows.withColumns(drawn), "stream")
+    n_blocks = _blocks_holding(epochs * F.col("total"), block_size)
+    seats, turns, end = _timetable(store(join_on_keys(totals, weighted, ["stream"]).withColumn("blocks", n_blocks)))
+
+    turn = F.col("block") * F.col("seats") + F.col("seat")
     blocks = (
-        placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("offset", F.col("offset") + F.col("epoch") * own_total)
-        .withColumns({"block": _floor_div(F.col("offset"), block_size), "quota": F.array_size(own_slots)})
+        join_on_keys(placed, store(join_on_keys(totals, seats, ["stream"], "left")), ["stream"])
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+        .withColumn("offset", F.col("offset") + F.col("epoch") * F.col("total"))
+        .withColumn("block", _floor_div(F.col("offset"), block_size))
+        .withColumn("start", _floor_div(turn, F.col("n_turns")) * F.col("period"))
+        # Rows without a team match no turn; their blocks only spread them over the join's tasks.
+        .withColumn("turn", F.coalesce(turn % F.col("n_turns"), "block"))
     )
     timing = {
-        "target_share": F.coalesce(F.try_divide(quota, F.lit(length)), F.lit(0.0)),
-        "release": _floor_div(block * length, quota),
-        "deadline": _floor_div((block + 1) * length + quota - 1, quota),
-        "slot": _floor_div(block, quota) * length + own_slots[(block % quota).cast("int")],
+        "target_share": F.coalesce("share", F.lit(0.0)),
+        **{name: F.col("start") + F.col(name) for name in ("release", "deadline", "slot")},
     }
-    selected = F.coalesce(F.col("slot") < min(ends, default=0), F.lit(False))
-    scheduled = blocks.withColumns(timing).withColumn("selected", selected)
+    selected = F.coalesce(F.col("slot") < (end if total_blocks is None else min(end, total_blocks)), F.lit(False))
+    scheduled = blocks.join(turns, ["team", "turn"], "left").withColumns(timing).withColumn("selected", selected)
     return given.restore(scheduled, "epoch", "offset", "block", *timing, "selected")
 
 
