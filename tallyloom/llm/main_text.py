@@ -28,43 +28,52 @@ def _parse(pages: pa.Array) -> pa.Array:
     return pa.array([page_blocks(html) for html in pages.to_pylist()], _BLOCKS_TYPE)
 
 
-def _templates(parsed: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Each host's recurring subtrees. There are at most ``1 / min_share`` times as many as an average story has."""
+def _templates(parsed: DataFrame, min_pages: int, min_share: float, many_pages: int) -> DataFrame:
+    """The recurring subtrees of each ``layout`` of each host, so that no list is longer than one page."""
     pages = parsed.where("host IS NOT NULL")
     totals = pages.groupBy("host").agg(F.count_distinct("story").alias("total"))
     subtrees = pages.select("host", "story", F.explode("blocks.subtree").alias("subtree"))
     counts = subtrees.groupBy("host", "subtree").agg(F.count_distinct("story").alias("count"))
     frequent = join_on_keys(counts.where(F.col("count") >= min_pages), totals, ["host"])
-    recurring = frequent.where(F.col("count") >= min_share * F.col("total"))
-    return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    recurring = frequent.where((F.col("count") >= min_share * F.col("total")) | (F.col("count") >= many_pages))
+    placed = pages.select("host", "layout", F.explode("blocks.subtree").alias("subtree"))
+    found = placed.join(store(recurring.select("host", "subtree")), ["host", "subtree"])
+    return found.groupBy("host", "layout").agg(F.collect_set("subtree").alias("template"))
 
 
 def extract_main_text(
-    pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = 4, min_share: float = 0.6
+    pages: DataFrame,
+    url: str = "url",
+    html: str = "html",
+    min_pages: int = 4,
+    min_share: float = 0.6,
+    many_pages: int = 100,
 ) -> DataFrame:
     """Replace the HTML column by the article's ``text``, its ``n_chars``, and ``n_template_blocks`` deleted.
 
-    A subtree is template if at least ``min_pages`` of a host's pages, and ``min_share`` of them, have it. Pages with
-    the same story count once, so repeated rows and refetched pages neither make a template nor lose their text.
+    A subtree is template if at least ``min_pages`` of a host's pages have it, and these make up ``min_share`` of the
+    host or number ``many_pages``, as in one section or language of a large site. Pages with the same story count once,
+    so repeated rows and refetched pages neither make a template nor lose their text.
     Character references are decoded, white space in a block becomes one space, and blocks are joined by a blank line.
 
     Null or empty HTML gives an empty text. A page whose URL is null or names no host has no template. Other columns
     pass through, and an empty table stays empty. The templates are broadcast if their stored size allows; otherwise
-    adaptive execution splits a large host.
+    the pages are shuffled by host and layout, which spreads a large host.
     """
-    if min_pages < 2 or not 0 < min_share <= 1:
-        raise ValueError("min_pages must be at least 2, and min_share above 0 and at most 1")
+    if min(min_pages, many_pages) < 2 or not 0 < min_share <= 1:
+        raise ValueError("min_pages and many_pages must be at least 2, and min_share above 0 and at most 1")
     given = Carried(pages)
     blocks = map_texts(pages.sparkSession, given.text(html), _parse, "array<struct<subtree:bigint, text:string>>")
     cut = given.rows.withColumns({"host": host_of(given.text(url)), "blocks": blocks})
-    parsed = store(cut.drop(given.private(html)).withColumn("story", F.xxhash64("blocks.text")))
+    hashes = {"story": F.xxhash64("blocks.text"), "layout": F.xxhash64("blocks.subtree")}
+    parsed = store(cut.drop(given.private(html)).withColumns(hashes))
 
     def is_own(block: Column) -> Column:
         return ~F.coalesce(F.array_contains("template", block["subtree"]), F.lit(False))
 
-    templates = store(_templates(parsed, min_pages, min_share))
+    templates = store(_templates(parsed, min_pages, min_share, many_pages))
     extracted = (
-        parsed.join(templates, "host", "left")
+        parsed.join(templates, ["host", "layout"], "left")
         .withColumn("own", F.filter("blocks", is_own))
         .withColumns({"text": F.concat_ws("\n\n", "own.text"), "n_template_blocks": F.size("blocks") - F.size("own")})
         .withColumn("n_chars", F.length("text").cast("bigint"))

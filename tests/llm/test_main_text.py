@@ -71,6 +71,15 @@ def test_recurring_subtrees_go_only_on_their_own_host(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_the_notice_of_a_large_section_goes_although_most_of_the_host_lacks_it(spark):
+    quotes = ["Sports desk notice."] * 100 + ["Hinweis der Redaktion."] * 150 + ["A saying."] * 99
+    rows = [(n, f"https://big.example/{n}", unmarked_page(prose(n, 12), quote)) for n, quote in enumerate(quotes)]
+    expected = [(n, prose(n, 12), 3) for n in range(250)]
+    expected += [(n, f"{prose(n, 12)}\n\nA saying.", 2) for n in range(250, 349)]
+    extracted = extract_main_text(small_table(spark, rows, PAGES.ddl))
+    assert_same_rows(extracted.select("page_id", "text", "n_template_blocks"), expected)
+
+
 def test_the_query_returns_each_sample_article_whole(spark, larger_source):
     expected = []
     for page in PAGES.read(spark, larger_source).collect():
