@@ -100,7 +100,6 @@ def fit_profiles(
     text: str = "text",
     language: str = "lang",
     common_words: int = 20,
-    max_word_length: int = 4,
     min_words: int = 50,
     min_documents: int = 10,
     max_languages: int = 1_000,
@@ -108,8 +107,8 @@ def fit_profiles(
     """Profile each language that has ``min_documents`` documents of ``min_words`` words, from all of those.
 
     Character shares are medians over documents, so a minority of junk does not move them. The common words are the
-    most frequent ones of up to ``max_word_length`` letters, with ties in alphabetical order. Documents without a
-    language add nothing. More than ``max_languages`` profiles are an error, since they become part of the plan.
+    most frequent ones that consist of letters, with ties in alphabetical order; a language may have none. Documents
+    without a language add nothing. More than ``max_languages`` profiles are an error, as they become part of the plan.
     """
     given = Carried(docs)
     labelled = given.rows.withColumn("language", given[language].cast("string")).where("language IS NOT NULL")
@@ -120,8 +119,7 @@ def fit_profiles(
     both = with_computed_once(measured, {"levels": levels})
     items = both.select("language", F.explode(F.concat("words", "levels")).alias("item"))
     is_level = F.col("item").contains(" ")
-    item = F.when(is_level | (F.length("item") <= max_word_length), F.col("item")).otherwise("")
-    counts = store(items.groupBy("language", item.alias("item")).count())
+    counts = store(items.groupBy("language", "item").count())
 
     place, level = (F.substring_index("item", " ", side).cast("int") for side in (1, -1))
     medians = counts.where(is_level).groupBy("language", place.alias("place")).agg(
@@ -136,7 +134,8 @@ def fit_profiles(
         F.sort_array(F.collect_list(F.struct("rank", "item", "count"))).alias("common")
     )
     totals = counts.where(~is_level).groupBy("language").agg(F.sum("count").alias("total"))
-    found = characters.join(totals, "language").join(common, "language").orderBy("language").take(max_languages + 1)
+    profiles = characters.join(totals, "language").join(common, "language", "left")
+    found = profiles.withColumn("common", F.coalesce("common", F.array())).orderBy("language").take(max_languages + 1)
     if len(found) > max_languages:
         raise ValueError(f"column {language} names more than {max_languages} languages")
     return [
@@ -182,7 +181,10 @@ def _with_distances(rows: DataFrame, declared: Column, profiles: Sequence[Langua
     def best_fit(present: Column) -> Column:
         def merit(candidate: Column) -> Column:
             shared = F.size(F.array_intersect(candidate["words"], present))
-            return F.struct(shared, candidate["language"].eqNullSafe(declared), candidate.alias("profile"))
+            is_declared = candidate["language"].eqNullSafe(declared)
+            # One stray foreign word would otherwise outvote a declared language that has no common words.
+            is_settled = is_declared & (F.size(candidate["words"]) == 0)
+            return F.struct(is_settled, shared, is_declared, candidate.alias("profile"))
 
         return F.array_max(F.transform(candidates, merit))["profile"]
 

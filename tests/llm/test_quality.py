@@ -39,6 +39,21 @@ def test_profiles_hold_the_common_words_of_well_attested_languages(profiles):
     }
 
 
+def test_long_words_can_be_common_and_a_language_without_any_is_still_judged(spark):
+    def numbered(seed):
+        return " ".join(f"{word}1" for word in prose(seed, 200).split())
+
+    rows = [(n, prose(n, 200).replace(" the ", " kuitenkin kuitenkin "), "long", None) for n in range(12)]
+    rows += [(n, numbered(n), "numbered", None) for n in range(12)]
+    fitted = fit_profiles(documents(spark, rows), common_words=1)
+    assert {profile.language: profile.words for profile in fitted} == {"long": ["kuitenkin"], "numbered": []}
+    # The last text is made up for the test and deliberately corrupted.
+    texts = [numbered(20), f"kuitenkin {numbered(21)}", numbered(22).upper()]
+    judged = with_quality(documents(spark, [(n, text, "numbered", None) for n, text in enumerate(texts)]), fitted)
+    found = judged.orderBy("doc_id").select("profile_language", "kept").collect()
+    assert found == [("numbered", True), ("numbered", True), ("numbered", False)]
+
+
 def test_counts_equal_plain_python(spark, profiles):
     half = prose(3, 25)
     texts = [*ODD_TEXTS, "a a a a", "a b c a b", "x <y>\n \nx <y>\n \nx <y>\r\n#", f"{half} {prose(4, 50)} {half}"]
