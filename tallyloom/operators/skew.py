@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import all_of
-from tallyloom.operators.joins import fan_out_join
+from tallyloom.operators.joins import fan_out_join, never_broadcast
 from tallyloom.session import materialize, shuffle_partitions
 
 SAMPLE_SHARE = 0.01
@@ -77,7 +77,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     loads = materialize(join_loads(left, right, keys))
     hot = HotKeys.heaviest(loads, keys, F.col("load"))
     if not hot.hashes:
-        return left.join(right, list(keys))
+        return left.join(never_broadcast(right), list(keys))
     longer_left = loads.where(hot.is_hot & F.col("left_is_longer")).select(F.xxhash64(*keys)).collect()
     by_left = HotKeys(hot.columns, tuple(row[0] for row in longer_left)).is_hot
 
@@ -86,6 +86,6 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
         numbered = materialize(rows.where(chosen).withColumn("_copy", F.monotonically_increasing_id()))
         return fan_out_join(numbered, partners.where(chosen), keys).drop("_copy")
 
-    joined = left.where(~hot.is_hot).join(right.where(~hot.is_hot), list(keys))
+    joined = left.where(~hot.is_hot).join(never_broadcast(right.where(~hot.is_hot)), list(keys))
     joined = joined.unionByName(spread(left, right, by_left)).unionByName(spread(right, left, hot.is_hot & ~by_left))
     return materialize(joined)

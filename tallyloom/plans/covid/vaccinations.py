@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import INTEGER_PATTERN, parse_integer, percent, summable, to_bigint
 from tallyloom.functions.text import trim_to_null
+from tallyloom.operators.joins import never_broadcast
 from tallyloom.operators.ordering import sort_rows
 from tallyloom.operators.panel import audit_join_keys, with_group_total, with_running_total
 from tallyloom.operators.skew import HotKeys, join_loads, salted_join
@@ -33,7 +34,8 @@ SESSION_TABLE_COLUMNS = {
 VIEW = "percent_population_vaccinated"
 # A view cannot look for hot keys beforehand, so it counts each day's reports itself. The counts give the day's doses
 # over all its pairs, and the number of lanes over which the pairs are then built, once. Row numbers are taken straight
-# from the scan, so they are the same when a task is retried.
+# from the scan, so they are the same when a task is retried. Every join is a merge join, since locations and dates
+# compress so well that Spark would take millions of reports for few enough to broadcast.
 _VIEW_QUERY = """
     WITH cases AS (
         SELECT continent, location, date, population FROM {deaths} WHERE continent IS NOT NULL),
@@ -49,12 +51,12 @@ _VIEW_QUERY = """
                sum(case_count * doses) OVER (PARTITION BY location ORDER BY date) AS doses
         FROM days WHERE case_count > 0 AND report_count > 0),
     dealt AS (
-        SELECT /*+ REPARTITION({tasks}, day, lane) */ continent, location, date, population, doses, day,
+        SELECT /*+ REPARTITION({tasks}, day, lane), MERGE(totals) */ continent, location, date, population, doses, day,
                pmod(xxhash64(number), lanes) AS lane
         FROM (SELECT *, monotonically_increasing_id() AS number FROM cases)
         JOIN totals ON struct(location, date) = day),
     copied AS (
-        SELECT new_vaccinations, day, explode(sequence(0, lanes - 1)) AS lane
+        SELECT /*+ MERGE(totals) */ new_vaccinations, day, explode(sequence(0, lanes - 1)) AS lane
         FROM {vaccinations} JOIN totals ON struct(location, date) = day)
     SELECT /*+ MERGE(copied) */ continent, location, date, population, new_vaccinations,
            try_cast(doses AS BIGINT) AS rolling_people_vaccinated
@@ -98,7 +100,7 @@ def pair_reports(deaths: DataFrame, vaccinations: DataFrame, hot: HotKeys) -> Da
     cases = countries(deaths).select("continent", *PANEL_KEY, "population")
     reported = vaccinations.select(*PANEL_KEY, "new_vaccinations")
     # Only a hot location can have a hot date, so other inputs are spared the search for one.
-    pairs = salted_join(cases, reported, PANEL_KEY) if hot.hashes else cases.join(reported, PANEL_KEY)
+    pairs = salted_join(cases, reported, PANEL_KEY) if hot.hashes else cases.join(never_broadcast(reported), PANEL_KEY)
     return pairs.select(*cases.columns, "new_vaccinations")
 
 

@@ -11,7 +11,7 @@ from tallyloom.plans.covid.tables import DEATHS, VACCINATIONS
 from tallyloom.session import small_table
 from tallyloom.sources.stored import StoredTable
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.support.execution import physical_plan
+from tests.support.execution import physical_plan, rows_broadcast
 from tests.support.failures import stopped_while_writing
 from tests.support.tables import read_rows, write_rows
 
@@ -213,3 +213,9 @@ def test_a_range_is_pushed_to_both_scans_and_unused_columns_are_not_read(spark,
     plan = physical_plan(queries.covid_percent_vaccinated_range(spark, source, "Huge", "2021-03-02", "2021-03-04"))
     assert plan.count("EqualTo(location,Huge)") == plan.count("GreaterThanOrEqual(date,2021-03-02)") == 2
     assert "iso_code" not in plan and "total_cases" not in plan
+
+
+def test_reports_are_not_broadcast_however_small_their_files_are(spark, source):
+    running = vaccinations.running_doses(DEATHS.read(spark, source), VACCINATIONS.read(spark, source))
+    assert rows_broadcast(running) == []
+    assert rows_broadcast(vaccinations.define_view(spark, source).groupBy().count()) == []

@@ -1,9 +1,11 @@
 """Looking at how Spark runs a DataFrame."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def physical_plan(df: DataFrame) -> str:
@@ -28,3 +30,42 @@ def rows_scanned(df: DataFrame) -> int:
     """How many rows the one Parquet scan of a plan without shuffles decodes."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def rows_shuffled(df: DataFrame) -> list[int]:
+    """How many rows each shuffle of the plan writes."""
+    return _measured(df, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
+def rows_broadcast(df: DataFrame) -> list[int]:
+    """How many rows each broadcast of the plan sends through the driver."""
+    return _measured(df, "BroadcastExchangeExec", "numOutputRows")
+
+
+def _measured(df: DataFrame, kind: str, metric: str) -> list[int]:
+    df.collect()
+    values, waiting = [], [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, children = node.getClass().getSimpleName(), node.children()
+        if name == kind:
+            values.append(node.metrics().apply(metric).value())
+        elif name == "AdaptiveSparkPlanExec":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            waiting.append(node.plan())
+        waiting += [children.apply(place) for place in range(children.size())]
+    return values
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Lists the DataFrames that are written as Parquet meanwhile."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *args, **options) -> None:
+        written.append(writer._df)
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written
