@@ -1,8 +1,10 @@
+import tracemalloc
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from tallyloom.functions.markup import Field
+from tallyloom.operators import extraction
 from tallyloom.operators.extraction import extract_records
 from tallyloom.session import small_table
 from tests.support.compare import assert_same_rows
@@ -22,3 +24,25 @@ def test_bytes_that_are_not_utf8_do_not_stop_the_job(spark):
     # Deliberately corrupted text.
     pages = spark.range(1).select(F.lit(b"<p>caf\xe9</p>").cast("string").alias("html"))
     assert extract_records(pages, "p", {"text": Field()}, "no").collect() == [(1, "caf\N{REPLACEMENT CHARACTER}")]
+
+
+def test_a_worker_holds_few_of_its_pages_at_once(spark, monkeypatch):
+    class MemoryProbe:
+        """Stands in for the reader, and reports the most bytes held between the first page and the last."""
+
+        def __init__(self, *_):
+            pass
+
+        def records(self, html):
+            if html == "first":
+                tracemalloc.start()
+            if html != "last":
+                return []
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            return [[str(peak)]]
+
+    monkeypatch.setattr(extraction, "PageReader", MemoryProbe)
+    html = "CASE id WHEN 0 THEN 'first' WHEN 19999 THEN 'last' ELSE rpad(string(id), 5000, 'x') END AS html"
+    (found,) = extract_records(spark.range(0, 20_000, 1, 1).selectExpr(html), "p", {"peak": Field()}, "no").collect()
+    assert int(found.peak) < 10_000_000
