@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.operators.joins import join_on_keys
+from tallyloom.operators.joins import join_on_keys, never_broadcast, screen
 from tallyloom.sources.files import is_file, matching_paths, total_bytes, write_text
 
 MARKER = "_SUCCESS"
@@ -187,8 +187,8 @@ class GrowingTable(StoredTable):
 class KeyedTable(StoredTable):
     """A stored table in which all rows of a key can be replaced, at the cost of writing only those rows.
 
-    Changes lie beside the last full copy and are applied by an anti join on reading. Every ``max_changes`` of
-    them are merged, or go into a new full copy if they have grown large.
+    Changes lie beside the last full copy and are applied by an anti join on reading, which most unchanged rows
+    bypass. Every ``max_changes`` of them are merged, or go into a new full copy if they have grown large.
     """
 
     def __init__(
@@ -205,11 +205,13 @@ class KeyedTable(StoredTable):
             return rows
         changes = self._scan_changes([write.path for write in later])
         newest = changes.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
-        candidates = rows.withColumn("_write", F.lit(base.number)).unionByName(
+        likely_changed, unchanged = screen(rows, changes, self.keys)
+        candidates = likely_changed.withColumn("_write", F.lit(base.number)).unionByName(
             changes.where(~F.col("_removed")).drop("_removed")
         )
         outdated = F.col("_write") < F.col("_newest")
-        return join_on_keys(candidates, newest, self.keys, "anti", outdated).drop("_write")
+        current = join_on_keys(candidates, never_broadcast(newest), self.keys, "anti", outdated)
+        return unchanged.unionByName(current.drop("_write"))
 
     def _scan_changes(self, paths: Sequence[str]) -> DataFrame:
         columns = self._schema or self._scan([self._live()[0].path]).schema
