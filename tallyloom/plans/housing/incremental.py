@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.changes import among, pending_changes
-from tallyloom.operators.joins import join_on_keys
+from tallyloom.operators.joins import rows_matching
 from tallyloom.plans.housing.cleaning import DEED, clean_sales, with_sale_day
 from tallyloom.plans.housing.tables import CHANGES, SALES
 from tallyloom.session import materialize
@@ -75,12 +75,12 @@ class CleanSales:
         parcels = touched_deeds.select("parcel_id").dropna().distinct()
         # Per parcel: one row with its least address, and one for each deed that has an entry without any.
         summary = materialize(
-            join_on_keys(sales, parcels, ["parcel_id"], "semi")
+            rows_matching(sales, parcels, ["parcel_id"])
             .groupBy("parcel_id", F.when(F.col("property_address").isNull(), F.struct(*DEED)).alias("gap"))
             .agg(F.min("property_address").alias("property_address"))
         )
         deeds = summary.where(F.col("gap").isNotNull()).select("gap.*").union(touched_deeds)
-        entries = materialize(join_on_keys(sales, deeds, DEED, "semi").hint("rebalance"))
+        entries = materialize(rows_matching(sales, deeds, DEED).hint("rebalance"))
         self.table.upsert(clean_sales(entries, peers=summary), clearing=touched_deeds)
 
     def read(self) -> DataFrame:
@@ -98,6 +98,7 @@ def apply_changes(register: SalesRegister, clean: CleanSales, changes: DataFrame
         register.by_parcel.replace(before)
     pending = materialize(register.pending(changes))
     register.by_parcel.upsert(_undeleted(pending), clearing=pending)
-    replaced = before.where(among(pending, "unique_id")).join(pending, "unique_id", "semi")
+    changed_ids = pending.select("unique_id").dropna()
+    replaced = rows_matching(before.where(among(pending, "unique_id")), changed_ids, ["unique_id"])
     clean.revise(register.by_parcel.read(), touched=replaced.unionByName(_undeleted(changes)))
     register.entries.upsert(pending)
