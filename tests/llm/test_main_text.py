@@ -14,6 +14,7 @@ from tallyloom.llm.tables import PAGES
 from tallyloom.session import small_table
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
+from tests.support.execution import recorded_writes
 
 STORY = prose("story", 40)
 
@@ -80,6 +81,14 @@ def test_the_notice_of_a_large_section_goes_although_most_of_the_host_lacks_it(s
     assert_same_rows(extracted.select("page_id", "text", "n_template_blocks"), expected)
 
 
+def test_no_copy_of_the_texts_is_stored_beside_their_shuffle(spark):
+    rows = [(n, f"https://big.example/{n}", unmarked_page(f"{STORY} {n}")) for n in range(10)]
+    with recorded_writes() as steps:
+        extracted = extract_main_text(small_table(spark, rows, PAGES.ddl))
+    assert_same_rows(extracted.select("text", "n_template_blocks"), [(f"{STORY} {n}", 2) for n in range(10)])
+    assert not any(STORY in str(step.collect()) for step in steps)
+
+
 def test_the_query_returns_each_sample_article_whole(spark, larger_source):
     expected = []
     for page in PAGES.read(spark, larger_source).collect():
