@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.ml.encoding import Encoder
 from tallyloom.ml.training import TrainingSet
+from tallyloom.operators.joins import never_broadcast
 from tallyloom.operators.nearest import Space, nearest_points
 
 
@@ -26,7 +27,7 @@ class NeighbourRegressor:
         answers = neighbours.groupBy(F.col("query_id").alias(id_column)).agg(
             F.sort_array(F.collect_list("point_id")).alias("neighbour_ids"), F.avg("point_value").alias("predicted")
         )
-        return rows.join(answers, id_column)
+        return rows.join(never_broadcast(answers), id_column)
 
     def save(self, folder: str) -> dict:
         self.points.write.parquet(f"{folder}/points")

@@ -4,7 +4,7 @@ import pytest
 from tallyloom.operators import nearest
 from tallyloom.operators.nearest import Space, nearest_points
 from tallyloom.session import small_table
-from tests.support.execution import physical_plan
+from tests.support.execution import physical_plan, recorded_writes, rows_broadcast
 
 # The second axis has the name of a column that the search uses itself.
 SPACE = Space({"x": (0.0, 2.0), "radius": (10.0, 0.5)}, ["kind"])
@@ -86,3 +86,12 @@ def test_few_distances_are_taken_and_the_approximate_search_takes_fewer(spark, m
     (exact, exact_work), (approximate, approximate_work) = ids_and_work(0.0), ids_and_work(1.0)
     assert exact == expected and len(approximate & expected) >= 0.9 * len(expected)
     assert exact_work < 1_000 and approximate_work < 0.85 * exact_work
+
+
+def test_only_small_levels_of_the_layout_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "MAX_BROADCAST_BOXES", 32, raising=False)
+    points, queries = scatter(1500, seed=1), scatter(50, seed=2)
+    with recorded_writes() as steps:
+        ids, _ = search(spark, points, queries, 5)
+    assert (ids == np.argsort(distances(points, queries), axis=1, kind="stable")[:, :5]).all()
+    assert [count for step in steps for count in rows_broadcast(step)] == []
