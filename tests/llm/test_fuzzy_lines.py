@@ -11,6 +11,7 @@ from tallyloom.llm.fuzzy_lines import drop_repeated_lines
 from tallyloom.llm.queries import line_dedup
 from tests.llm.corpus import edited, prose, smallest_reachable, texts_table, with_clashing_columns
 from tests.support.compare import assert_same_rows
+from tests.support.execution import recorded_writes, rows_shuffled
 
 
 def normalised(line):
@@ -92,6 +93,20 @@ def test_every_repeat_up_to_the_edit_limit_goes(spark, monkeypatch, percent):
     assert_same_rows(found, plain_dedup(dict(enumerate(texts)), percent))
 
 
+def test_no_step_holds_many_copies_of_the_lines_and_no_link_is_lost(spark, monkeypatch):
+    # The lines are made up for the test, and the second half is deliberately corrupted.
+    monkeypatch.setattr(fuzzy_lines, "LONG_LANE_CHARACTERS", 9_000)
+    monkeypatch.setattr(fuzzy_lines, "SHORT_LANE_CHARACTERS", 9_000)
+    monkeypatch.setattr(fuzzy_lines, "MIN_WAVE_CHARACTERS", 1, raising=False)
+    chance = random.Random(0)
+    lines = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=50)) for _ in range(150)]
+    texts = lines + [f"00{line[2:]}" for line in lines]
+    with recorded_writes() as steps:
+        found = drop_repeated_lines(texts_table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == lines + [""] * 150
+    assert max(sum(rows_shuffled(step)) for step in steps) <= 3 * len(texts)
+
+
 def test_odd_rows(spark):
     huge = prose("huge", 50_000)
     rows = [(2, "Hello, world!\n\n--\nhello   WORLD\nÉtat\r"), (None, "état\nlast"), (3, None), (4, "")]
