@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import named, with_computed_once
+from tallyloom.functions.columns import named
 from tallyloom.operators.joins import never_broadcast
 from tallyloom.operators.ordering import with_running_count
 from tallyloom.session import materialize, shuffle_partitions
@@ -80,27 +80,27 @@ class Space:
             terms.append(f"({' | '.join(spread)})")
         return df.withColumns(cells).withColumn("curve", F.expr(" | ".join(terms))).drop(*cells)
 
-    def to_point(self) -> str:
-        """SQL for the squared distance from a row to the struct ``point``, a column or the variable of a lambda."""
+    def to_point(self) -> Column:
+        """The squared distance from a row to its struct column ``point``."""
         changed = "if(point.slot{n} = slot{n}, 0, int(slot{n} > 0) + int(point.slot{n} > 0))"
         return self._squared("point.{x} - {x}", tiered=changed, untiered=changed)
 
     def to_tier(self) -> Column:
         """The squared distance that the row's tier adds."""
-        return F.expr(self._squared("0D", _TIER_DISTANCE, untiered="0"))
+        return self._squared("0D", _TIER_DISTANCE, untiered="0")
 
     def to_nearest_corner(self, stretch: float) -> Column:
         """A lower bound for the tier's own points in the box from ``low`` to ``high``, with gaps times ``stretch``."""
         gap = "greatest(low.{x} - {x}, {x} - high.{x}, 0D)" + f" * {stretch}D"
         is_on_shelf = F.col("shelf").between(F.col("low.shelf"), F.col("high.shelf"))
-        return F.when(is_on_shelf, F.expr(self._squared(gap, _TIER_DISTANCE, untiered="0"))).otherwise(math.inf)
+        return F.when(is_on_shelf, self._squared(gap, _TIER_DISTANCE, untiered="0")).otherwise(math.inf)
 
     def to_farthest_corner(self) -> Column:
         """An upper bound for all points in the box from ``low`` to ``high``."""
         tiered = f"if(shelf = low.shelf AND shelf = high.shelf, {_TIER_DISTANCE}, 2)"
-        return F.expr(self._squared("greatest({x} - low.{x}, high.{x} - {x})", tiered, untiered="2"))
+        return self._squared("greatest({x} - low.{x}, high.{x} - {x})", tiered, untiered="2")
 
-    def _squared(self, gap: str, tiered: str, untiered: str) -> str:
+    def _squared(self, gap: str, tiered: str, untiered: str) -> Column:
         """Sum SQL templates over the coordinates: each axis's ``gap``, and what each slot adds.
 
         Gaps are scaled after subtracting, so that equal gaps tie exactly. All three distances take the same
@@ -109,7 +109,7 @@ class Space:
         scales = [scale for _, scale in self.axes.values()]
         numbers = [f"pow(({gap}) * {1 / scale}D, 2)".format(x=f"axis{n}") for n, scale in enumerate(scales)]
         indicators = [(tiered if n < len(self.tiers) else untiered).format(n=n) for n in range(len(self.slots))]
-        return f"({' + '.join(numbers) or '0D'}) + ({' + '.join(indicators) or '0'})"
+        return F.expr(f"({' + '.join(numbers) or '0D'}) + ({' + '.join(indicators) or '0'})")
 
 
 def nearest_points(points: DataFrame, queries: DataFrame, space: Space, k: int, slack: float = 0.0) -> DataFrame:
@@ -125,7 +125,7 @@ def nearest_points(points: DataFrame, queries: DataFrame, space: Space, k: int,
         raise ValueError(f"k must be at least 1 and slack at least 0, not {k} and {slack}")
     # An approximate search needs no tight first radius, so it starts from one block per tier.
     blocks, block_count, placed = _lay_out(points, queries, space, k, reach=0 if slack else BLOCK_POINTS // 4)
-    beside = _closest(_best_in_homes(placed, blocks, space, k), k)
+    beside = _closest(_candidates(placed.withColumn("box", F.explode("homes")), blocks, space), k)
     best = F.collect_list(F.struct(*_FOUND)).alias("best")
     radii = beside.groupBy("query_id").agg(F.max("squared").alias("radius"), best)
     started = materialize(placed.join(never_broadcast(radii), "query_id"))
@@ -217,26 +217,11 @@ def _descend(searches: DataFrame, level: DataFrame, space: Space, slack: float)
     )
 
 
-def _with_points(searches: DataFrame, blocks: DataFrame) -> DataFrame:
-    return searches.join(never_broadcast(blocks.select("box", "points")), "box")
-
-
-def _best_in_homes(placed: DataFrame, blocks: DataFrame, space: Space, k: int) -> DataFrame:
-    """The ``k`` closest points in each of a query's home blocks. The others never become rows that a task must sort."""
-    opened = _with_points(placed.withColumn("box", F.explode("homes")), blocks)
-    entry = f"struct({space.to_point()} AS squared, point.point_id AS point_id, place)"
-    ordered = F.sort_array(F.expr(f"transform(points, (point, place) -> {entry})"))
-    # A block that spans tiers can hold a point several times.
-    different = F.expr("filter(ordered, (entry, n) -> n = 0 OR entry.point_id != ordered[n - 1].point_id)")
-    best = with_computed_once(opened, {"ordered": ordered}).select("*", F.inline(F.slice(different, 1, k)))
-    return best.select("query_id", "point_id", F.expr("points[place].point_value AS point_value"), "squared")
-
-
-def _candidates(searches: DataFrame, blocks: DataFrame, space: Space, condition: str) -> DataFrame:
+def _candidates(searches: DataFrame, blocks: DataFrame, space: Space, condition: str = "true") -> DataFrame:
     """The points in each open block that meet the condition, with their ``squared`` distance."""
-    opened = _with_points(searches, blocks).withColumn("point", F.explode("points")).where(condition)
-    squared = F.expr(space.to_point()).alias("squared")
-    return opened.select(*searches.columns, "point.point_id", "point.point_value", squared)
+    opened = searches.join(never_broadcast(blocks.select("box", "points")), "box")
+    opened = opened.withColumn("point", F.explode("points")).where(condition)
+    return opened.select(*searches.columns, "point.point_id", "point.point_value", space.to_point().alias("squared"))
 
 
 def _closest(candidates: DataFrame, k: int) -> DataFrame:
