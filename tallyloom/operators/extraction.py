@@ -1,15 +1,20 @@
 """From a table of HTML pages to a table of the records on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyloom.functions import markup
-from tallyloom.functions.columns import named
 from tallyloom.functions.markup import Field, PageReader
 
+# A worker holds a batch of pages and all their records at once.
+BATCH_BYTES = 2 << 20
+
 # The page reader travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
@@ -22,12 +27,29 @@ def extract_records(
     A row has the page's other columns, the element's ``position`` on the page from 1, and one text column per
     field, null where the record lacks it; these replace page columns of the same name. With ``outer``, a page
     without records gives one row with a null position.
+
+    Spark cannot prune columns through Python, so select only the page columns that are wanted in the result.
+    Spark sizes Arrow batches per session, so this sets the session's limit to ``BATCH_BYTES``.
     """
-    carried = [named(name) for name in pages.columns if name not in (html, position, *fields)]
-    reader = PageReader(tag, list(fields.values()))
-    # Pages are read one by one. Arrow would hand a worker thousands at once, where this way it holds a hundred.
-    read = F.udf(lambda page: reader.records(page or ""), "array<array<string>>", useArrow=False)
-    explode = F.posexplode_outer if outer else F.posexplode
-    records = pages.select(*carried, explode(read(F.make_valid_utf8(html))).alias("_place", "_values"))
-    values = [F.col("_values")[slot].alias(name) for slot, name in enumerate(fields)]
-    return records.select(*carried, (F.col("_place") + 1).alias(position), *values)
+    pages.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    carried = [name for name in pages.columns if name not in (html, position, *fields)]
+    wanted = list(fields.values())
+    added = pa.schema({position: pa.int32()} | dict.fromkeys(fields, pa.string()))
+    no_records = [[None] * len(added)] if outer else []
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = PageReader(tag, wanted)
+        for batch in batches:
+            page_rows, rows = [], []
+            for page_row, page in enumerate(batch.column(html)):
+                records = reader.records(page.as_py() or "")
+                numbered = [[number, *values] for number, values in enumerate(records, 1)] or no_records
+                page_rows += [page_row] * len(numbered)
+                rows += numbered
+            if rows:
+                columns = {name: batch.column(name).take(page_rows) for name in carried}
+                columns |= {field.name: pa.array(values, field.type) for field, values in zip(added, zip(*rows))}
+                yield pa.record_batch(columns)
+
+    schema = StructType([*[pages.schema[name] for name in carried], *from_arrow_schema(added)])
+    return pages.withColumn(html, F.make_valid_utf8(html)).mapInArrow(extract, schema)
