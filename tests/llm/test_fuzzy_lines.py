@@ -107,6 +107,15 @@ def test_no_step_holds_many_copies_of_the_lines_and_no_link_is_lost(spark, monke
     assert max(sum(rows_shuffled(step)) for step in steps) <= 3 * len(texts)
 
 
+def test_a_large_group_of_near_copies_is_connected_without_storing_its_pairs(spark):
+    # The lines are made up for the test, and every two of them link.
+    texts = [f"{prose('notice', 12)} {number}" for number in range(300)]
+    with recorded_writes() as steps:
+        found = drop_repeated_lines(texts_table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in found] == texts[:1] + [""] * 299
+    assert max(step.count() for step in steps) <= 2 * len(texts)
+
+
 def test_odd_rows(spark):
     huge = prose("huge", 50_000)
     rows = [(2, "Hello, world!\n\n--\nhello   WORLD\nÉtat\r"), (None, "état\nlast"), (3, None), (4, "")]
