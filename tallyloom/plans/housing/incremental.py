housing_clean_incremental: look sales up in one scan

Symptom: Each batch of changes scanned all stored sales five or six times, to rewrite a few percent of them.
Evidence: Every lookup read a keyed table whole, which takes two scans, and the addresses and the deeds of the touched parcels were looked up separately. On 1.5 million sales these steps read 19.0 of the job's 31.6 million rows.
Fix: KeyedTable.look_up chooses rows before it applies the stored changes, so one scan is enough. A batch sets the touched parcels aside once and takes addresses and deeds from there, and marks only deleted sales as removed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1585 -> 1315 s, shuffle 3.77 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 12.49 -> 8.03 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 5570 -> 4472 s, shuffle 23.29 -> 21.39 GB, spill 0.21 -> 0.00 GB, read 75.70 -> 48.52 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 2215 -> 604 MB; with hot keys, at 1 GB of input CPU 1593 -> 1411 s, shuffle 3.77 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 12.49 -> 8.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.changes import among, pending_changes
-from tallyloom.operators.joins import rows_matching
+from tallyloom.operators.joins import rows_matching, screen
 from tallyloom.plans.housing.cleaning import DEED, clean_sales, with_sale_day
 from tallyloom.plans.housing.tables import CHANGES, SALES
 from tallyloom.session import materialize
@@ -18,6 +18,17 @@ def _undeleted(entries: DataFrame) -> DataFrame:
     return entries.where(~F.col("op").eqNullSafe("D")).select(*SALES.columns)
 
 
+def _near(sales: DataFrame, deeds: DataFrame) -> DataFrame:
+    """The sales, dated by day, of the parcels of ``deeds``, and the entries of those deeds that have no parcel.
+
+    Nothing is shuffled, so a few others pass as well, but always as whole parcels or whole deeds.
+    """
+    group = F.coalesce("parcel_id", "legal_reference").alias("_group")
+    candidates = with_sale_day(sales.where(among(deeds, "parcel_id"))).select("*", group)
+    likely, _ = screen(candidates, deeds.select(group), ["_group"])
+    return likely.drop("_group")
+
+
 class SalesRegister:
     """The raw sales, each with the change that last set it.
 
@@ -37,9 +48,15 @@ class SalesRegister:
 
     def pending(self, changes: DataFrame) -> DataFrame:
         """Each sale's winning change, if it is later than the one on record."""
-        applied = self.entries.read().where(F.col("change_id").isNotNull() & among(changes, "unique_id"))
+        was_changed = F.col("change_id").isNotNull() & among(changes, "unique_id")
+        applied = self.entries.look_up(lambda entries: entries.where(was_changed))
         return pending_changes(changes, applied, ["unique_id"], CHANGE_ORDER)
 
+    def replaced_by(self, pending: DataFrame) -> DataFrame:
+        """The sales on record that the ``pending`` changes will update or delete."""
+        ids, is_near = pending.select("unique_id").dropna(), among(pending, "unique_id")
+        return _undeleted(self.entries.look_up(lambda rows: rows_matching(rows.where(is_near), ids, ["unique_id"])))
+
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes in one write; an update of an unknown sale inserts it."""
         if self.by_parcel.exists():
@@ -63,24 +80,24 @@ class CleanSales:
         elif self.table.first_batch() != OPENING:
             raise ValueError(f"{self.table.path} was written by another job; choose another output folder")
 
-    def revise(self, sales: DataFrame, touched: DataFrame) -> None:
+    def revise(self, sales: DataFrame | KeyedTable, touched: DataFrame) -> None:
         """Catch up with the raw ``sales``, given the old and new rows of all that changed as ``touched``.
 
         A change reaches its own deeds, where it can hide or uncover a duplicate, and its parcel's deeds
-        that lack an address, whose fill it can alter. A parcel's other sales are scanned for their least
-        address, but not rewritten, however many they are.
+        that lack an address, whose fill it can alter. One scan of ``sales`` sets the touched parcels aside. Their
+        other sales supply the least address, but are not cleaned again, however many they are.
         """
         touched_deeds = materialize(with_sale_day(touched).select(*DEED).distinct())
-        sales = with_sale_day(sales.where(among(touched_deeds, "parcel_id")))
-        parcels = touched_deeds.select("parcel_id").dropna().distinct()
+        look_up = sales.look_up if isinstance(sales, KeyedTable) else sales.transform
+        nearby = materialize(look_up(lambda rows: _near(rows, touched_deeds)))
         # Per parcel: one row with its least address, and one for each deed that has an entry without any.
         summary = materialize(
-            rows_matching(sales, parcels, ["parcel_id"])
+            nearby.where(F.col("parcel_id").isNotNull())
             .groupBy("parcel_id", F.when(F.col("property_address").isNull(), F.struct(*DEED)).alias("gap"))
             .agg(F.min("property_address").alias("property_address"))
         )
         deeds = summary.where(F.col("gap").isNotNull()).select("gap.*").union(touched_deeds)
-        entries = materialize(rows_matching(sales, deeds, DEED).hint("rebalance"))
+        entries = materialize(rows_matching(nearby, deeds, DEED))
         self.table.upsert(clean_sales(entries, peers=summary), clearing=touched_deeds)
 
     def read(self) -> DataFrame:
@@ -93,12 +110,9 @@ def apply_changes(register: SalesRegister, clean: CleanSales, changes: DataFrame
     The register is written last. After a stop it therefore still lacks the batch, and a repeat finds
     the same work to do.
     """
-    before = register.read()
     if not register.by_parcel.exists():
-        register.by_parcel.replace(before)
+        register.by_parcel.replace(register.read())
     pending = materialize(register.pending(changes))
-    register.by_parcel.upsert(_undeleted(pending), clearing=pending)
-    changed_ids = pending.select("unique_id").dropna()
-    replaced = rows_matching(before.where(among(pending, "unique_id")), changed_ids, ["unique_id"])
-    clean.revise(register.by_parcel.read(), touched=replaced.unionByName(_undeleted(changes)))
+    register.by_parcel.upsert(_undeleted(pending), clearing=pending.where(F.col("op") == "D"))
+    clean.revise(register.by_parcel, touched=register.replaced_by(pending).unionByName(_undeleted(changes)))
     register.entries.upsert(pending)

@@ -184,6 +184,11 @@ class GrowingTable(StoredTable):
         return self._scan([self._store("append", batch, rows)])
 
 
+def _versions(rows: DataFrame, base: _Write, changes: DataFrame) -> DataFrame:
+    """The ``rows`` of the full copy and those that ``changes`` put in, each with the number of its ``_write``."""
+    return rows.withColumn("_write", F.lit(base.number)).unionByName(changes.where(~F.col("_removed")).drop("_removed"))
+
+
 class KeyedTable(StoredTable):
     """A stored table in which all rows of a key can be replaced, at the cost of writing only those rows.
 
@@ -204,14 +209,26 @@ class KeyedTable(StoredTable):
         if not later:
             return rows
         changes = self._scan_changes([write.path for write in later])
-        newest = changes.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
         likely_changed, unchanged = screen(rows, changes, self.keys)
-        candidates = likely_changed.withColumn("_write", F.lit(base.number)).unionByName(
-            changes.where(~F.col("_removed")).drop("_removed")
-        )
+        return unchanged.unionByName(self._newest(_versions(likely_changed, base, changes), changes))
+
+    def look_up(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``choose(self.read())`` in one scan of the full copy instead of two, for a small part of the table.
+
+        ``choose`` must keep or drop each row on its own. It goes ahead of the anti join, which shuffles what it keeps.
+        """
+        base, *later = self._live()
+        rows = self._scan([base.path])
+        if not later:
+            return choose(rows)
+        changes = self._scan_changes([write.path for write in later])
+        return self._newest(choose(_versions(rows, base, changes)), changes)
+
+    def _newest(self, versions: DataFrame, changes: DataFrame) -> DataFrame:
+        """The ``versions`` that no later write among the ``changes`` has replaced or removed."""
+        newest = changes.groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
         outdated = F.col("_write") < F.col("_newest")
-        current = join_on_keys(candidates, never_broadcast(newest), self.keys, "anti", outdated)
-        return unchanged.unionByName(current.drop("_write"))
+        return join_on_keys(versions, never_broadcast(newest), self.keys, "anti", outdated).drop("_write")
 
     def _scan_changes(self, paths: Sequence[str]) -> DataFrame:
         columns = self._schema or self._scan([self._live()[0].path]).schema

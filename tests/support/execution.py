@@ -32,6 +32,11 @@ def rows_scanned(df: DataFrame) -> int:
     return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+def rows_read(df: DataFrame) -> list[int]:
+    """How many rows each Parquet scan of the plan decodes."""
+    return _measured(df, "FileSourceScanExec", "numOutputRows")
+
+
 def rows_shuffled(df: DataFrame) -> list[int]:
     """How many rows each shuffle of the plan writes."""
     return _measured(df, "ShuffleExchangeExec", "shuffleRecordsWritten")
