@@ -107,12 +107,16 @@ class StoredTable(VersionedFolder):
     """A Parquet table that is replaced as a whole.
 
     With ``sorted_by``, each file is sorted by that column, so that a filter on it skips nearly all pages. This needs no
-    shuffle, and leaves a frequent value spread over the files.
+    shuffle, and leaves a frequent value spread over the files. Rows with a null in ``gaps_in`` come first in a sorted
+    file, in the same order, so that a scan for just these skips the others. A lookup then reads up to three pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, sorted_by: str | None = None, gaps_in: str | None = None
+    ) -> None:
         super().__init__(spark, path)
         self.sorted_by = sorted_by
+        self.gaps_in = gaps_in
         self._schema: StructType | None = None
 
     def first_batch(self) -> str | None:
@@ -142,7 +146,9 @@ class StoredTable(VersionedFolder):
         if self.sorted_by is None:
             rows.write.parquet(path)
         else:
-            writer = rows.sortWithinPartitions(self.sorted_by).write
+            # Nulls sort first. Unlike a flag, this leading key settles nearly every comparison.
+            gaps_first = [F.when(F.col(self.gaps_in).isNotNull(), F.col(self.sorted_by))] if self.gaps_in else []
+            writer = rows.sortWithinPartitions(*gaps_first, self.sorted_by).write
             writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
 
     def _compact(self, max_writes: int, merged_kind: str, scan: Callable[[Sequence[str]], DataFrame]) -> None:
@@ -168,8 +174,15 @@ class StoredTable(VersionedFolder):
 class GrowingTable(StoredTable):
     """A stored table that grows by named batches, each of which it takes only once."""
 
-    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None, max_batches: int = 64) -> None:
-        super().__init__(spark, path, sorted_by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        sorted_by: str | None = None,
+        max_batches: int = 64,
+        gaps_in: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, sorted_by, gaps_in)
         self.max_batches = max_batches
 
     def append(self, rows: DataFrame, batch: str) -> DataFrame:

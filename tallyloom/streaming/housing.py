@@ -22,7 +22,8 @@ def stream_housing_clean(
     Both tables lie in the subfolder streamed, apart from those of the batch jobs.
     """
     folder = own_folder(spark, output)
-    raw, clean = GrowingTable(spark, f"{folder}/raw_sales", sorted_by="parcel_id"), CleanSales(spark, folder)
+    raw = GrowingTable(spark, f"{folder}/raw_sales", sorted_by="parcel_id", gaps_in="property_address")
+    clean = CleanSales(spark, folder)
 
     def merge(sales: DataFrame, batch: str) -> None:
         arrived = raw.append(sales, batch)

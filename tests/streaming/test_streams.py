@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -18,6 +19,7 @@ from tallyloom.plans.reviews.tables import REVIEW_PAGES
 from tallyloom.sources.stored import StoredTable
 from tallyloom.streaming import covid, crops, housing, reviews
 from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.execution import recorded_writes, rows_read
 from tests.support.failures import stopped_while_writing
 from tests.support.tables import read_rows, write_rows
 
@@ -103,6 +105,23 @@ def test_a_stream_leaves_a_batch_table_in_the_same_folder_alone(spark, source, d
     assert_matches_sql(StoredTable(spark, f"{tmp_path}/out/clean_sales").read(), housing_sql.CLEAN_SALES, source)
 
 
+def test_the_first_sales_are_not_all_scanned_for_those_without_an_address(run, tmp_path):
+    sales = [(n, f"parcel {n // 2}", "A RD" if n % 20 else None, None, 1.0, str(n), None, None) for n in range(10_000)]
+    write_rows(tmp_path / "in", SALES, sales)
+    with recorded_writes() as steps:
+        run(housing.stream_housing_clean)
+    assert sum(rows_read(steps[-1])) < 2.2 * len(sales)
+
+
+def test_streamed_sales_may_lack_keys_and_come_twice(run, tmp_path):
+    entries = product([None, "", "7"], [None, "", "A RD"], [None], [None, 1.0], [None, "7"])
+    sales = [(n, *entry, None, None) for n, entry in enumerate(entries)]
+    write_rows(tmp_path / "once", SALES, sales)
+    write_rows(tmp_path / "in", SALES, [sale for sale in sales if sale[2] != ""] * 2, days_old=1)
+    write_rows(tmp_path / "in", SALES, [sale for sale in sales if sale[2] == ""] + sales[::5])
+    assert_matches_sql(run(housing.stream_housing_clean), housing_sql.CLEAN_SALES, f"{tmp_path}/once")
+
+
 def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, source, deliver, tmp_path):
     deliver([DEATHS], 0)
     with ThreadPoolExecutor() as pool:
