op3_quality_rules: stop shuffling the whole vocabulary

Symptom: Fitting the language profiles shuffled 331 MB for 0.51 GB of documents, to keep 20 words per language.
Evidence: One stage wrote 330 MB of that: 17,397,494 partial counts, mostly of rare words that a task cannot combine.
Fix: Long words are first summed by hash bucket. Only buckets full enough to hold a common word are counted again word by word, so the profiles stay exact for words of any length. At most 2,048 bucket numbers per language are broadcast.
Effect: at 0.6 GB of input CPU 672 -> 620 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.81 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 134 -> 67 MB; at 6 GB of input CPU 4492 -> 4132 s, shuffle 1.82 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.73 -> 18.12 GB, longest task 62 -> 65 s, peak JVM execution memory of a task 235 -> 67 MB; with hot keys, at 0.6 GB of input CPU 393 -> 378 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.54 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 84 -> 67 MB.

@@ -6,7 +6,7 @@ Jensen-Shannon distance. Everything is a built-in Spark function, and judging ne
 
 import math
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,11 @@ CHARACTER_CLASSES = (SYMBOLS, ".,;:", r"\p{Lu}", "!?", r"\p{N}", r"\p{L}\p{M}")
 _PLAIN = " \n" + "".join(letter for letter in map(chr, range(256)) if unicodedata.category(letter) == "Ll")
 _RARE_SPACE = r"[\t\x0B\f\r]"
 
+# Frequent words tend to be short, so longer ones are first counted only by hash bucket. No result depends on these.
+SHORT_WORD_LENGTH = 4
+WORD_BUCKETS = 2048
+_NO_BUCKET = -1
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _PROFILES_TYPE = "array<struct<language:string, characters:array<double>, words:array<string>, shares:array<double>>>"
 
@@ -51,12 +56,17 @@ class QualityRules:
     min_histogram_words: int = 100
 
 
+def _pieces(text: Column, has_rare_space: Column) -> Column:
+    """The text cut at each white space character, with empty pieces where those adjoin."""
+    spaced = F.when(has_rare_space, F.regexp_replace(text, _RARE_SPACE, " ")).otherwise(text)
+    return F.split(F.replace(spaced, F.lit("\n"), F.lit(" ")), " ")
+
+
 def _with_words_and_characters(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``words``, ``word_chars``, ``n_symbols`` and the histogram ``characters``."""
     # Prose is nearly all small letters and spaces, so the other classes are taken from what remains without them.
     trimmed = with_computed_once(rows, {"rest": F.regexp_replace(text, f"[{listed(_PLAIN)}]+", "")})
-    spaced = F.when(F.col("rest").rlike(_RARE_SPACE), F.regexp_replace(text, _RARE_SPACE, " ")).otherwise(text)
-    pieces = F.split(F.replace(spaced, F.lit("\n"), F.lit(" ")), " ")
+    pieces = _pieces(text, F.col("rest").rlike(_RARE_SPACE))
     split = with_computed_once(trimmed, {"pieces": pieces, "length": F.length(text)})
 
     def lengths_left(rest: Column, classes: Sequence[str]) -> Column:
@@ -95,6 +105,35 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(_total(terms)) / 2)
 
 
+def _with_bucket(items: DataFrame) -> DataFrame:
+    """Add the ``bucket`` of each ``item`` that is a long word."""
+    item = F.col("item")
+    is_long_word = (F.length(item) > SHORT_WORD_LENGTH) & ~item.contains(" ")
+    return items.withColumn("bucket", F.when(is_long_word, F.pmod(F.hash(item), WORD_BUCKETS)).otherwise(_NO_BUCKET))
+
+
+def _most_frequent(counts: DataFrame, how_many: int) -> DataFrame:
+    """For each language, its most frequent items that consist of letters, as the list ``common``."""
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "item"))
+    ranked = counts.where(F.col("item").rlike(r"^[\p{L}\p{M}]+$")).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= how_many).groupBy("language").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "item", "count"))).alias("common")
+    )
+
+
+def _count_long_words(
+    labelled: DataFrame, text: Column, min_words: int, buckets: DataFrame, needed: Mapping[str, int]
+) -> DataFrame:
+    """The exact counts of the words in those ``buckets`` that reach the count ``needed`` in their language."""
+    words = F.array_remove(_pieces(text, text.rlike(_RARE_SPACE)), "")
+    split = with_computed_once(labelled.where(F.col("language").isin(*needed)), {"words": words})
+    items = split.where(F.size("words") >= min_words).select("language", F.explode("words").alias("item"))
+    # At most WORD_BUCKETS rows for each profile, however large the corpus.
+    full = buckets.where(F.col("count") >= constant(needed, "map<string, bigint>")[F.col("language")])
+    contenders = _with_bucket(items).join(F.broadcast(full), ["language", "bucket"], "semi")
+    return contenders.groupBy("language", "item").count()
+
+
 def fit_profiles(
     docs: DataFrame,
     text: str = "text",
@@ -109,6 +148,9 @@ def fit_profiles(
     Character shares are medians over documents, so a minority of junk does not move them. The common words are the
     most frequent ones that consist of letters, with ties in alphabetical order; a language may have none. Documents
     without a language add nothing. More than ``max_languages`` profiles are an error, as they become part of the plan.
+
+    Long words, which are most of a vocabulary, are not shuffled but summed by hash bucket. No word is more frequent
+    than its bucket, so a language is read again only if a bucket could hold a common word, and only for such buckets.
     """
     given = Carried(docs)
     labelled = given.rows.withColumn("language", given[language].cast("string")).where("language IS NOT NULL")
@@ -118,8 +160,9 @@ def fit_profiles(
     levels = F.transform(shares, lambda share, place: F.concat_ws(" ", place, F.ceil(share * 1000)))
     both = with_computed_once(measured, {"levels": levels})
     items = both.select("language", F.explode(F.concat("words", "levels")).alias("item"))
-    is_level = F.col("item").contains(" ")
-    counts = store(items.groupBy("language", "item").count())
+    is_level, is_bucket = F.col("item").contains(" "), F.col("bucket") != _NO_BUCKET
+    pooled = _with_bucket(items).withColumn("item", F.when(is_bucket, "").otherwise(F.col("item")))
+    counts = store(pooled.groupBy("language", "item", "bucket").count())
 
     place, level = (F.substring_index("item", " ", side).cast("int") for side in (1, -1))
     medians = counts.where(is_level).groupBy("language", place.alias("place")).agg(
@@ -128,19 +171,28 @@ def fit_profiles(
     characters = medians.where(F.col("documents") >= min_documents).groupBy("language").agg(
         F.sort_array(F.collect_list(F.struct("place", "share")))["share"].alias("characters")
     )
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "item"))
-    ranked = counts.where(F.col("item").rlike(r"^[\p{L}\p{M}]+$")).withColumn("rank", rank)
-    common = ranked.where(F.col("rank") <= common_words).groupBy("language").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "item", "count"))).alias("common")
+    totals = counts.where(~is_level).groupBy("language").agg(
+        F.sum("count").alias("total"), F.max(F.when(is_bucket, F.col("count")).otherwise(0)).alias("fullest_bucket")
     )
-    totals = counts.where(~is_level).groupBy("language").agg(F.sum("count").alias("total"))
-    profiles = characters.join(totals, "language").join(common, "language", "left")
-    found = profiles.withColumn("common", F.coalesce("common", F.array())).orderBy("language").take(max_languages + 1)
+    profiles = characters.join(totals, "language").join(_most_frequent(counts, common_words), "language", "left")
+    last_count = F.coalesce(F.get("common", common_words - 1)["count"], F.lit(1))
+    found = profiles.withColumn("needed", last_count).orderBy("language").take(max_languages + 1)
     if len(found) > max_languages:
         raise ValueError(f"column {language} names more than {max_languages} languages")
+
+    common = {row.language: row.common or [] for row in found}
+    if needed := {row.language: row.needed for row in found if row.fullest_bucket >= row.needed}:
+        long_words = _count_long_words(labelled, given.text(text), min_words, counts.where(is_bucket), needed)
+        short_words = counts.where(F.col("language").isin(*needed)).drop("bucket")
+        common.update(_most_frequent(short_words.unionByName(long_words), common_words).collect())
     return [
-        LanguageProfile(name, classes, [word for _, word, _ in words], [count / total for _, _, count in words])
-        for name, classes, total, words in found
+        LanguageProfile(
+            row.language,
+            row.characters,
+            [word for _, word, _ in common[row.language]],
+            [count / row.total for _, _, count in common[row.language]],
+        )
+        for row in found
     ]
 
 

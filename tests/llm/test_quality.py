@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.llm import quality
 from tallyloom.llm.quality import COUNTS, drop_low_quality, fit_profiles, jensen_shannon_distance, with_quality
 from tallyloom.llm.queries import quality_rules
 from tests.llm.corpus import COMMON_WORDS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
-from tests.support.execution import physical_plan
+from tests.support.execution import physical_plan, recorded_writes, rows_shuffled
 
 
 def plain_counts(text):
@@ -54,6 +55,34 @@ def test_long_words_can_be_common_and_a_language_without_any_is_still_judged(spa
     assert found == [("numbered", True), ("numbered", True), ("numbered", False)]
 
 
+def test_profiles_are_fitted_without_shuffling_the_vocabulary(spark):
+    texts = [prose(n, 3_000) for n in range(20)]
+    with recorded_writes() as steps:
+        fit_profiles(documents(spark, [(n, text, "en", None) for n, text in enumerate(texts)]).coalesce(1))
+    vocabulary = {word for text in texts for word in words_of(text)}
+    assert sum(count for step in steps for count in rows_shuffled(step)) < len(vocabulary) / 10
+
+
+@pytest.mark.parametrize("buckets", [1, 2048])
+def test_common_words_are_exact_whatever_their_length_and_bucket(spark, monkeypatch, buckets):
+    monkeypatch.setattr(quality, "WORD_BUCKETS", buckets, raising=False)
+    # All texts are made up for the test.
+    corpus = {
+        "mixed": [prose(1, 300).replace(" the ", "\tkuitenkin\x0bkuitenkin\n"), "uncounted " * 49, *ODD_TEXTS],
+        "tied": ["zz yy xx " * 20 + "alphabetical " * 20],
+        "flat": [" ".join(word for word in prose(2, 400).split() if len(word) > 5)],
+        "unlettered": ["12345 often, " * 30 + "\u6f22\u5b57 " + "na\u00efvet\u00e9 " * 2],
+        None: [prose(3, 100)],
+    }
+    rows = [(None, text, language, None) for language, texts in corpus.items() for text in texts * 2]
+    fitted = fit_profiles(documents(spark, rows), common_words=3, min_documents=2)
+    assert [profile.language for profile in fitted] == ["flat", "mixed", "tied", "unlettered"]
+    for profile in fitted:
+        seen = Counter(word for words in map(words_of, corpus[profile.language]) if len(words) >= 50 for word in words)
+        expected = sorted(filter(str.isalpha, seen), key=lambda word: (-seen[word], word))[:3]
+        assert (profile.words, profile.shares) == (expected, [seen[word] / seen.total() for word in expected])
+
+
 def test_counts_equal_plain_python(spark, profiles):
     half = prose(3, 25)
     texts = [*ODD_TEXTS, "a a a a", "a b c a b", "x <y>\n \nx <y>\n \nx <y>\r\n#", f"{half} {prose(4, 50)} {half}"]
