housing_clean_incremental: find missing addresses without a full scan

Symptom: Cleaning the opening state decoded every sale of the register three times.
Evidence: Sales without an address lay on every Parquet page, so that step read 4,499,993 rows for 1.5 million sales.
Fix: The job's register puts those sales first in each file, and the page index skips the rest. This costs a second sort key, and up to three pages a file for a lookup by id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1585 -> 1315 s, shuffle 3.77 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 12.49 -> 8.03 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 5570 -> 4472 s, shuffle 23.29 -> 21.39 GB, spill 0.21 -> 0.00 GB, read 75.70 -> 48.52 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 2215 -> 604 MB; with hot keys, at 1 GB of input CPU 1593 -> 1411 s, shuffle 3.77 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 12.49 -> 8.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -34,10 +34,13 @@ class SalesRegister:
 
     Deletes stay on record, so an older update that is delivered after one cannot bring the sale back.
     The entries are laid out for lookups by id. A register that feeds a clean table has a copy laid out by parcel.
+    ``gaps_in`` names a column whose nulls will be filled, so that they can be found without a full scan.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.entries = KeyedTable(spark, f"{folder}/sales_register", ["unique_id"], sorted_by="unique_id")
+    def __init__(self, spark: SparkSession, folder: str, gaps_in: str | None = None) -> None:
+        self.entries = KeyedTable(
+            spark, f"{folder}/sales_register", ["unique_id"], sorted_by="unique_id", gaps_in=gaps_in
+        )
         self.by_parcel = KeyedTable(spark, f"{folder}/sales_by_parcel", ["unique_id"], sorted_by="parcel_id")
 
     def start_from(self, sales: DataFrame) -> None:

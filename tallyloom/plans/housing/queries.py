@@ -139,7 +139,7 @@ def housing_clean_incremental(
     """Store the cleaned sales and keep them right through the changes before a cutoff, then the rest."""
     folder = output_folder(spark, output)
     sales, changes = SALES.read(spark, source), CHANGES.read(spark, source)
-    register, clean = SalesRegister(spark, folder), CleanSales(spark, folder)
+    register, clean = SalesRegister(spark, folder, gaps_in="property_address"), CleanSales(spark, folder)
     register.start_from(sales)
     clean.start_from(register.read())
     for in_batch in split_at("changed_at", cutoff):

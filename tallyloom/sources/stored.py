@@ -210,9 +210,15 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], sorted_by: str | None = None, max_changes: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        sorted_by: str | None = None,
+        max_changes: int = 32,
+        gaps_in: str | None = None,
     ) -> None:
-        super().__init__(spark, path, sorted_by)
+        super().__init__(spark, path, sorted_by, gaps_in)
         self.keys = list(keys)
         self.max_changes = max_changes
 
