@@ -56,11 +56,11 @@ def test_long_words_can_be_common_and_a_language_without_any_is_still_judged(spa
 
 
 def test_profiles_are_fitted_without_shuffling_the_vocabulary(spark):
-    texts = [prose(n, 3_000) for n in range(20)]
+    texts = [prose(n, 3_000) for n in range(60)]
     with recorded_writes() as steps:
-        fit_profiles(documents(spark, [(n, text, "en", None) for n, text in enumerate(texts)]).coalesce(1))
+        fit_profiles(documents(spark, [(n, text, "en", None) for n, text in enumerate(texts)]).coalesce(2))
     vocabulary = {word for text in texts for word in words_of(text)}
-    assert sum(count for step in steps for count in rows_shuffled(step)) < len(vocabulary) / 10
+    assert 0 < sum(count for step in steps for count in rows_shuffled(step)) < len(vocabulary) / 10
 
 
 @pytest.mark.parametrize("buckets", [1, 2048])
